@@ -1,0 +1,100 @@
+"""Questions to ask of each station's series before choosing a model."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokeflow.models.filters import lagged
+from spokeflow.operators.series import StationSeries
+
+Z_95 = 1.96
+# MacKinnon's asymptotic 5% critical values of the Dickey-Fuller statistic, with and without a trend.
+CRITICAL_WITH_TREND = -3.41
+CRITICAL_WITHOUT_TREND = -2.86
+_COLLINEAR = 1e-11
+
+
+def _partial(acf: np.ndarray) -> np.ndarray:
+    """The Durbin-Levinson recursion."""
+    partial, weights = np.zeros_like(acf), np.zeros(0)
+    for order in range(len(acf)):
+        partial[order] = (acf[order] - weights @ acf[:order][::-1]) / (1 - weights @ acf[:order])
+        weights = np.append(weights - partial[order] * weights[::-1], partial[order])
+    return partial
+
+
+def correlogram(series: StationSeries, max_lag: int) -> DataFrame:
+    """Per station and ``lag_hours``: ``acf``, its 5% ``bound`` by Bartlett's formula, ``pacf`` and ``peak``.
+
+    ``peak`` marks an acf above both its neighbours. A constant series has nulls throughout.
+    """
+
+    def measure(balances: np.ndarray) -> dict:
+        if np.ptp(balances) == 0:
+            return {}
+        deviations = balances - balances.mean()
+        products = [deviations[lag:] @ deviations[: -lag or None] for lag in range(max_lag + 2)]
+        around = np.array(products) / products[0]
+        acf = around[1:-1]
+        return {
+            "acf": acf,
+            "bound": Z_95 * np.sqrt((1 + 2 * (np.cumsum(acf**2) - acf**2)) / len(balances)),
+            "pacf": _partial(acf),
+            "peak": (acf > around[:-2]) & (acf > around[2:]),
+        }
+
+    return (
+        series.map(measure, "acf array<double>, bound array<double>, pacf array<double>, peak array<boolean>")
+        .selectExpr("*", f"explode(sequence(1, {max_lag})) AS lag_hours")
+        .selectExpr("station", "lag_hours", *(f"{name}[lag_hours - 1] AS {name}" for name in ("acf", "bound", "pacf", "peak")))
+    )
+
+
+def seasonal_peaks(series: StationSeries, max_period: int) -> DataFrame:
+    """Whether each period from 2 hours up is a significant local peak of the autocorrelation."""
+    return correlogram(series, max_period).where("lag_hours >= 2").selectExpr(
+        "station", "lag_hours AS period_hours", "acf", "coalesce(peak AND acf > bound, false) AS seasonal"
+    )
+
+
+def _dickey_fuller_factor(balances: np.ndarray, n_lags: int, trend: bool) -> tuple[np.ndarray | None, int]:
+    """The Cholesky factor of [time,] level, lagged changes and change, centred; None if they are collinear."""
+    changes = lagged(np.diff(balances), n_lags)
+    n_obs = changes.shape[1]
+    time = [np.arange(n_obs)] if trend else []
+    rows = np.vstack([*time, balances[n_lags:-1], changes[1:], changes[0]])
+    rows -= rows.mean(axis=1, keepdims=True)
+    gram = rows @ rows.T
+    try:
+        factor = np.linalg.cholesky(gram)
+    except np.linalg.LinAlgError:
+        return None, n_obs
+    return (factor if (np.diag(factor) ** 2 > _COLLINEAR * np.diag(gram)).all() else None), n_obs
+
+
+def unit_root_test(series: StationSeries, max_lags: int, trend: bool) -> DataFrame:
+    """The augmented Dickey-Fuller test per station, with the number of lags chosen by AIC.
+
+    The candidate regressions are nested, so one factorisation gives the residual sums of all of them.
+    """
+    level = int(trend)
+
+    def test(balances: np.ndarray) -> dict:
+        if len(balances) < 2 * max_lags + 5:
+            return {}
+        factor, n_obs = _dickey_fuller_factor(balances, max_lags, trend)
+        if factor is None:
+            return {}
+        unexplained = np.cumsum(factor[-1, ::-1] ** 2)[::-1][level + 1 :]
+        used_lags = int(np.argmin(n_obs * np.log(unexplained / n_obs) + 2 * np.arange(max_lags + 1)))
+        factor, n_obs = _dickey_fuller_factor(balances, used_lags, trend)
+        if factor is None:
+            return {}
+        level_weights = np.linalg.inv(factor[:-1, :-1])[:, level]
+        noise = factor[-1, -1] / np.sqrt(n_obs - len(factor))
+        statistic = level_weights @ factor[-1, :-1] / (noise * np.linalg.norm(level_weights))
+        return {"used_lags": used_lags, "n_obs": n_obs, "adf_stat": statistic}
+
+    return series.map(test, "used_lags int, n_obs bigint, adf_stat double").withColumn(
+        "stationary", F.col("adf_stat") <= (CRITICAL_WITH_TREND if trend else CRITICAL_WITHOUT_TREND)
+    )

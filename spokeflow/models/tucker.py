@@ -1,0 +1,162 @@
+"""Low-rank decompositions of the trip cube.
+
+The station factors are the leading singular vectors of the cube's two station unfoldings (the
+higher-order SVD of De Lathauwer et al., 2000). The time factor is then the best one for those two,
+so the core keeps at least as much of the cube as the higher-order SVD does.
+"""
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from spokeflow.operators.broadcasts import check_matrix_size
+from spokeflow.operators.sparse_tensor import DESTINATION, ORIGIN, Batches, Planes, SparseTensor, as_lists, as_matrix
+from spokeflow.session import concurrently
+
+FACTOR_SCHEMA = "code bigint, loadings array<double>"
+_SEED = 12345
+_TOLERANCE = 1e-3
+_MAX_PASSES = 100
+_SMALL_GRAM = 1024
+_NEGLIGIBLE = 1e-9
+
+
+def _descending(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    values, vectors = np.linalg.eigh(symmetric)
+    return values[::-1][:count], vectors[:, ::-1][:, :count]
+
+
+def _oriented(vectors: np.ndarray) -> np.ndarray:
+    """Give each column the sign that makes its largest entry positive, so that fits are repeatable."""
+    if not vectors.size:
+        return vectors
+    return vectors * np.sign(vectors[np.abs(vectors).round(9).argmax(axis=0), np.arange(vectors.shape[1])])
+
+
+def leading_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, rank: int, tolerance: float = _TOLERANCE
+) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues and their vectors for a Gram matrix known only through ``multiply``.
+
+    This is a restarted block Lanczos iteration. Each product is a pass over the data, so it works
+    on wide blocks to need few of them, and on the whole matrix at once when that is about as cheap.
+    """
+    width = rank + max(10, rank // 2)
+    if size <= 4 * width:
+        return _descending(multiply(np.eye(size)), rank)
+    check_matrix_size(size, 4 * width)
+    basis = np.linalg.qr(np.random.default_rng(_SEED).standard_normal((size, width)))[0]
+    image, previous = multiply(basis), 0.0
+    for _ in range(_MAX_PASSES):
+        values, rotation = _descending(basis.T @ image, 3 * width)
+        basis, image, leading = basis @ rotation, image @ rotation, values[:rank]
+        if (leading - previous <= tolerance * leading + 1e-12 * leading[0]).all():
+            break
+        fresh = np.linalg.qr(np.hstack([basis, image[:, :width]]))[0][:, -width:]
+        basis, image, previous = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)]), leading
+    return leading, basis[:, :rank]
+
+
+def station_factor(tensor: SparseTensor, axis: str, rank: int, tolerance: float = _TOLERANCE) -> np.ndarray:
+    """An orthonormal stations x components matrix; the rank is capped at the number of stations."""
+    multiply = partial(tensor.station_gram_times, axis)
+    return _oriented(leading_eigenvectors(multiply, tensor.n_stations, min(rank, tensor.n_stations), tolerance)[1])
+
+
+def station_factors(tensor: SparseTensor, origin_rank: int, destination_rank: int) -> list[np.ndarray]:
+    return concurrently(
+        tensor.spark,
+        lambda: station_factor(tensor, ORIGIN, origin_rank),
+        lambda: station_factor(tensor, DESTINATION, destination_rank),
+    )
+
+
+def factor_frame(spark: SparkSession, factor: np.ndarray) -> DataFrame:
+    return spark.createDataFrame(pa.table({"code": np.arange(len(factor)), "loadings": as_lists(factor)}))
+
+
+def factor_matrix(factor: DataFrame, n_rows: int, rank: int) -> np.ndarray:
+    """The first ``n_rows`` rows of a distributed factor."""
+    check_matrix_size(n_rows, rank)
+    rows = factor.where(F.col("code") < n_rows).select("code", "loadings").toArrow().sort_by("code")
+    return as_matrix(rows["loadings"].combine_chunks())
+
+
+@dataclass(frozen=True)
+class Tucker:
+    """A core with orthonormal factors. The time factor is a frame of ``code`` and ``loadings``."""
+
+    core: np.ndarray
+    origin: np.ndarray
+    destination: np.ndarray
+    time: DataFrame
+
+    @property
+    def energy(self) -> float:
+        """The core's sum of squares: how much of the cube's own the model keeps."""
+        return float(np.sum(self.core**2))
+
+
+def fit_tucker(tensor: SparseTensor, ranks: tuple[int, int, int]) -> Tucker:
+    """Decompose the cube at the given origin, destination and time ranks, each capped at its axis."""
+    origin, destination = station_factors(tensor, *ranks[:2])
+    size, rank = origin.shape[1] * destination.shape[1], min(ranks[2], tensor.n_times)
+    multiply = partial(tensor.plane_gram_times, origin, destination)
+    energies, patterns = _descending(multiply(None), rank) if size <= _SMALL_GRAM else leading_eigenvectors(multiply, size, rank)
+    found = int(np.sum(energies > _NEGLIGIBLE * energies.max(initial=0.0)))
+    strengths, patterns = np.sqrt(energies[:found]), _oriented(patterns[:, :found])
+
+    def time_factor(spare: np.ndarray) -> DataFrame:
+        def run(steps: Iterator[Planes]) -> Batches:
+            for codes, planes in steps:
+                filler = spare[np.minimum(codes, rank - 1)] * (codes < rank)[:, None]
+                loadings = np.hstack([planes @ patterns / strengths, filler])
+                yield pa.record_batch({"code": codes, "loadings": as_lists(loadings)})
+
+        return tensor.map_planes(origin, destination, run, FACTOR_SCHEMA)
+
+    time = time_factor(np.zeros((rank, 0)))
+    if found < rank:
+        # The planes span fewer patterns than were asked for. Directions among the first few times that
+        # are orthogonal to the real components complete the factor; they carry nothing of the cube.
+        time = time_factor(np.linalg.qr(factor_matrix(time, rank, found), mode="complete")[0][:, found:])
+    core = np.pad(patterns * strengths, ((0, 0), (0, rank - found)))
+    return Tucker(core.reshape(origin.shape[1], destination.shape[1], rank), origin, destination, time)
+
+
+def projected_planes(tensor: SparseTensor, origin: np.ndarray, destination: np.ndarray) -> DataFrame:
+    """The core that keeps every time: per ``date_code``, its ``plane`` row by row and that plane's ``energy``."""
+
+    def run(steps: Iterator[Planes]) -> Batches:
+        for codes, planes in steps:
+            yield pa.record_batch({"date_code": codes, "plane": as_lists(planes), "energy": (planes**2).sum(axis=1)})
+
+    return tensor.map_planes(origin, destination, run, "date_code bigint, plane array<double>, energy double")
+
+
+def factor_routes(routes: DataFrame, n_stations: int, rank: int) -> DataFrame:
+    """The best CP decomposition of a (so_code, sd_code, value) matrix, per station ``code`` and ``component``.
+
+    For a matrix that is its truncated SVD: orthonormal origin patterns, and the least-squares
+    destination patterns that go with them. Components beyond the number of stations are 0.
+    """
+    spark = routes.sparkSession
+    tensor = SparseTensor(routes.selectExpr("*", "0L AS date_code", f"{routes.count()}L AS n_rows"), n_stations, 1)
+    found = station_factor(tensor, ORIGIN, rank, tolerance=1e-8)
+    origins = factor_frame(spark, np.pad(found, ((0, 0), (0, rank - found.shape[1]))))
+    destinations = (
+        routes.join(origins.withColumnRenamed("code", "so_code"), "so_code")
+        .selectExpr("sd_code AS code", "value", "posexplode(loadings) AS (component, loading)")
+        .groupBy("code", "component")
+        .agg(F.expr("sum(value * loading) AS destination_loading"))
+    )
+    return (
+        origins.selectExpr("code", "posexplode(loadings) AS (component, origin_loading)")
+        .join(destinations, ["code", "component"], "left")
+        .fillna(0.0)
+    )

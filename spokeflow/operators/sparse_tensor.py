@@ -1,0 +1,204 @@
+"""Distributed products of the sparse trip cube with thin factor matrices.
+
+The cells are shuffled once, into one row of coordinate lists per time. Every product after that is a
+scan of those rows followed by a tree sum, and only matrices of stations x components are broadcast;
+their size is checked first. The time axis, which grows with the data, stays distributed throughout.
+
+A time too crowded for one row is split, once by origin and once by destination, so that each product
+finds the sums it needs within a single row.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import pairwise
+from operator import add
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from spokeflow.functions.vectors import dense_vector
+from spokeflow.operators.broadcasts import check_matrix_size
+from spokeflow.session import spread_by, task_count
+from spokeflow.sources.scratch import materialize
+
+ORIGIN, DESTINATION, TIME = "origin", "destination", "time"
+CELLS_PER_ROW = 200_000
+_ROWS_PER_STEP = 512
+
+# The codes of some times, and a matrix with one flattened plane for each.
+Planes = tuple[np.ndarray, np.ndarray]
+Batches = Iterator[pa.RecordBatch]
+
+
+class _Cells(NamedTuple):
+    """The cells of a batch of rows; those of row i lie from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    bounds: np.ndarray
+    origins: np.ndarray
+    destinations: np.ndarray
+    values: np.ndarray
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch) -> "_Cells":
+        bounds = batch["values"].offsets.to_numpy()
+        return cls(bounds - bounds[0], *(batch[name].flatten().to_numpy() for name in cls._fields[1:]))
+
+    def rows(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for start, stop in pairwise(self.bounds.tolist()):
+            yield self.origins[start:stop], self.destinations[start:stop], self.values[start:stop]
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def as_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
+
+
+def _in_steps(batches: Batches) -> Batches:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS_PER_STEP):
+            yield batch.slice(start, _ROWS_PER_STEP)
+
+
+def _task_total(terms: Iterator[np.ndarray]) -> Batches:
+    total = sum(terms)
+    if isinstance(total, np.ndarray):
+        yield pa.record_batch({"total": [total.tobytes()]})
+
+
+def _tree_sum(totals: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    summed = totals.rdd.treeAggregate(0.0, lambda so_far, row: so_far + np.frombuffer(row.total).reshape(shape), add, 3)
+    return summed + np.zeros(shape)
+
+
+def _fibre_products(cells: _Cells, axis: str, vectors: np.ndarray) -> np.ndarray:
+    """``vectors @ M @ M.T``, where M has a row per station of ``axis`` and a column per (other station, time)."""
+    size = vectors.shape[1]
+    own, other = (cells.origins, cells.destinations) if axis == ORIGIN else (cells.destinations, cells.origins)
+    row = np.repeat(np.arange(len(cells.bounds) - 1), np.diff(cells.bounds))
+    _, fibre, members = np.unique(row * size + other, return_inverse=True, return_counts=True)
+    # Most columns hold one cell. They only add to the diagonal, which takes a single sum.
+    alone = members[fibre] == 1
+    products = vectors * np.bincount(own[alone], cells.values[alone] ** 2, size)
+    own, values, fibre = own[~alone].astype(np.intp), cells.values[~alone], np.cumsum(members > 1)[fibre[~alone]]
+    for vector, product in zip(vectors, products):
+        product += np.bincount(own, values * np.bincount(fibre, values * vector[own])[fibre], size)
+    return products
+
+
+class SparseTensor:
+    """A stations x stations x times array, given as cells.
+
+    ``cells`` has ``so_code``, ``sd_code``, ``date_code``, ``value`` and ``n_rows``, which must not be
+    below the number of cells with that ``date_code``.
+    """
+
+    def __init__(self, cells: DataFrame, n_stations: int, n_times: int, cells_per_row: int = CELLS_PER_ROW) -> None:
+        self.spark, self.n_stations, self.n_times = cells.sparkSession, n_stations, n_times
+        self._rows = materialize(
+            cells.selectExpr("*", f"ceil(least(n_rows, {n_stations**2}) / {cells_per_row}) AS n_parts")
+            .selectExpr("*", f"explode_outer(if(n_parts > 1, array('{ORIGIN}', '{DESTINATION}'), NULL)) AS split_by")
+            .selectExpr(
+                "date_code",
+                "split_by",
+                f"pmod(hash(if(split_by = '{ORIGIN}', so_code, sd_code)), n_parts) AS part",
+                "struct(int(so_code) AS origins, int(sd_code) AS destinations, double(value) AS `values`) AS cell",
+            )
+            .transform(spread_by, "date_code", "split_by", "part")
+            .groupBy("date_code", "split_by", "part")
+            .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+            .select("date_code", "split_by", "cells.origins", "cells.destinations", "cells.values")
+        ).coalesce(task_count(self.spark))
+        self._any_split = n_stations**2 > cells_per_row and not self._rows.where("split_by IS NOT NULL").isEmpty()
+
+    def _whole_by(self, axis: str) -> DataFrame:
+        """Every cell once, in rows that keep the cells of one time and one station of ``axis`` together."""
+        return self._rows.where(f"split_by IS NULL OR split_by = '{axis}'").drop("split_by")
+
+    def _share(self, *matrices: np.ndarray) -> Broadcast:
+        for matrix in matrices:
+            check_matrix_size(*matrix.shape)
+        return self.spark.sparkContext.broadcast([np.ascontiguousarray(matrix) for matrix in matrices])
+
+    def station_gram_times(self, axis: str, basis: np.ndarray) -> np.ndarray:
+        """``M @ M.T @ basis`` for the cube's unfolding M along a station axis. ``M @ M.T`` is never formed."""
+        shared = self._share(basis.T)
+
+        def run(batches: Batches) -> Batches:
+            return _task_total(_fibre_products(_Cells.of(batch), axis, *shared.value) for batch in batches)
+
+        rows = self._whole_by(DESTINATION if axis == ORIGIN else ORIGIN)
+        product = _tree_sum(rows.mapInArrow(run, "total binary"), basis.T.shape).T
+        shared.destroy()
+        return product
+
+    def map_planes(
+        self, origin: np.ndarray, destination: np.ndarray, consume: Callable[[Iterator[Planes]], Batches], schema: str
+    ) -> DataFrame:
+        """Stream each time's projected plane, ``origin.T @ plane @ destination``, through ``consume``."""
+        shared = self._share(origin, destination)
+
+        def project(batches: Batches) -> Iterator[Planes]:
+            left, right = shared.value
+            for step in _in_steps(batches):
+                planes = [(left[starts].T * values) @ right[ends] for starts, ends, values in _Cells.of(step).rows()]
+                yield step["date_code"].to_numpy(), np.reshape(planes, (len(planes), -1))
+
+        whole = self._rows.where("split_by IS NULL").mapInArrow(lambda batches: consume(project(batches)), schema)
+        if not self._any_split:
+            return whole
+
+        def emit(batches: Batches) -> Batches:
+            for codes, planes in project(batches):
+                yield pa.record_batch({"date_code": codes, "plane": as_lists(planes)})
+
+        def resume(batches: Batches) -> Batches:
+            return consume((step["date_code"].to_numpy(), as_matrix(step["plane"])) for step in _in_steps(batches))
+
+        reunited = (
+            self._rows.where(F.col("split_by") == ORIGIN)
+            .mapInArrow(emit, "date_code bigint, plane array<double>")
+            .selectExpr("date_code", "posexplode(plane) AS (position, value)")
+            .groupBy("date_code", "position")
+            .agg(F.sum("value").alias("value"))
+            .groupBy("date_code")
+            .agg(dense_vector("position", "value", origin.shape[1] * destination.shape[1]).alias("plane"))
+        )
+        return whole.union(reunited.mapInArrow(resume, schema))
+
+    def plane_gram_times(self, origin: np.ndarray, destination: np.ndarray, basis: np.ndarray | None) -> np.ndarray:
+        """``Z.T @ Z @ basis`` for the matrix Z of projected planes, or ``Z.T @ Z`` itself without a basis."""
+        size = origin.shape[1] * destination.shape[1]
+        shared = None if basis is None else self._share(basis)
+
+        def run(steps: Iterator[Planes]) -> Batches:
+            return _task_total(planes.T @ (planes if shared is None else planes @ shared.value[0]) for _, planes in steps)
+
+        totals = self.map_planes(origin, destination, run, "total binary")
+        return _tree_sum(totals, (size, size) if basis is None else basis.shape)
+
+    def with_fitted(self, origin: np.ndarray, destination: np.ndarray, time: DataFrame, core: np.ndarray) -> DataFrame:
+        """Every cell with the value ``fitted`` there by a Tucker model; ``time`` has ``code`` and ``loadings``."""
+        plane_shape = core.shape[:2]
+        shared = self._share(origin, destination, core.reshape(plane_shape[0] * plane_shape[1], core.shape[2]).T)
+
+        def run(batches: Batches) -> Batches:
+            left, right, flat_core = shared.value
+            for step in _in_steps(batches):
+                cells, planes = _Cells.of(step), (as_matrix(step["loadings"]) @ flat_core).reshape(-1, *plane_shape)
+                fitted = [
+                    np.einsum("ij,ij->i", left[starts] @ plane, right[ends])
+                    for (starts, ends, _), plane in zip(cells.rows(), planes)
+                ]
+                times = np.repeat(step["date_code"].to_numpy(), np.diff(cells.bounds))
+                columns = [cells.origins, cells.destinations, times, cells.values, np.concatenate(fitted)]
+                yield pa.record_batch(columns, ["so_code", "sd_code", "date_code", "value", "fitted"])
+
+        rows = self._whole_by(ORIGIN).join(time.withColumnRenamed("code", "date_code"), "date_code", "left")
+        return rows.mapInArrow(run, "so_code int, sd_code int, date_code bigint, value double, fitted double")

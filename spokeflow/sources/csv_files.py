@@ -1,0 +1,22 @@
+"""CSV files that keep padding, quotes, line breaks and the difference between null and empty text."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+_DIALECT = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
+def write_csv(frame: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files, each under a header."""
+    frame.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+
+
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
+    """Read CSV files with a header and a declared schema. A value of the wrong type becomes null."""
+    # A bare empty field is null whatever the marker; the default marker would also swallow "".
+    return spark.read.schema(schema).options(**_DIALECT, multiLine="true", nullValue="\0").csv(paths)

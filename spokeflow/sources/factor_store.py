@@ -1,0 +1,67 @@
+"""Stored Tucker decompositions: the core as Parquet and each factor matrix as its own CSV table."""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from spokeflow.models.tucker import Tucker, factor_frame, factor_matrix
+from spokeflow.operators.cube import TripCube
+from spokeflow.operators.sparse_tensor import DESTINATION, ORIGIN, TIME
+from spokeflow.session import concurrently
+from spokeflow.sources.tables import CsvTable, Table
+
+_LABELS = {ORIGIN: "station_name string", DESTINATION: "station_name string", TIME: "startdate timestamp_ntz"}
+_CORE_INDEX = [f"{axis}_component" for axis in _LABELS]
+
+
+def _as_lists(wide: DataFrame) -> DataFrame:
+    code, label, *components = wide.columns
+    return wide.selectExpr(code, label, f"CAST(array({', '.join(components)}) AS array<double>) AS loadings")
+
+
+class FactorStore:
+    """The tables ``core``, ``origin_factor``, ``destination_factor`` and ``time_factor`` under one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark, self._folder = spark, folder
+        self._core = Table(spark, f"{folder}/core")
+
+    def _factor(self, axis: str, rank: int) -> CsvTable:
+        schema = ", ".join(["code bigint", _LABELS[axis], *(f"component_{index} double" for index in range(rank))])
+        return CsvTable(self._spark, f"{self._folder}/{axis}_factor", schema)
+
+    def save(self, model: Tucker, cube: TripCube) -> dict[str, DataFrame]:
+        """Store a model with its cube's labels. Returns each axis's code, label and ``loadings`` as read back."""
+        labelled = {
+            ORIGIN: factor_frame(self._spark, model.origin).join(cube.stations.rows, "code"),
+            DESTINATION: factor_frame(self._spark, model.destination).join(cube.stations.rows, "code"),
+            TIME: model.time.join(cube.times.rows.withColumnRenamed("date_code", "code"), "code", "left"),
+        }
+
+        def save_factor(axis: str, rank: int) -> DataFrame:
+            components = (f"loadings[{index}] AS component_{index}" for index in range(rank))
+            wide = labelled[axis].selectExpr("code", _LABELS[axis].split()[0], *components)
+            return _as_lists(self._factor(axis, rank).replace(wide))
+
+        def save_core() -> None:
+            index = np.indices(model.core.shape, np.int32).reshape(3, model.core.size)
+            entries = pa.table([*index, model.core.ravel()], [*_CORE_INDEX, "value"])
+            self._core.replace(self._spark.createDataFrame(entries).coalesce(1))
+
+        saves = (partial(save_factor, axis, rank) for axis, rank in zip(_LABELS, model.core.shape))
+        return dict(zip(_LABELS, concurrently(self._spark, *saves, save_core)))
+
+    def load(self, n_stations: int) -> Tucker:
+        entries = self._core.read().toArrow()
+        index = tuple(entries[name].to_numpy() for name in _CORE_INDEX)
+        core = np.zeros([components.max(initial=-1) + 1 for components in index])
+        core[index] = entries["value"].to_numpy()
+        origin, destination, time = (_as_lists(self._factor(*each).read()) for each in zip(_LABELS, core.shape))
+        return Tucker(
+            core,
+            factor_matrix(origin, n_stations, core.shape[0]),
+            factor_matrix(destination, n_stations, core.shape[1]),
+            time.select("code", "loadings"),
+        )
