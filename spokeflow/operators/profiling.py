@@ -14,6 +14,17 @@ _STATISTICS = {
     **dict.fromkeys(("mean", "std", "min_value", *QUARTILES, "max_value"), "double"),
     **dict.fromkeys(("earliest", "latest"), "timestamp_ntz"),
 }
+_FORMULAS = {
+    "number": {
+        # Summed exactly, because doubles cannot hold large ids.
+        "mean": "try_divide(double(sum(CAST({0} AS decimal(28, 0)))), count({0}))",
+        "std": "stddev_samp({0})",
+        "min_value": "min({0})",
+        "max_value": "max({0})",
+    },
+    "time": {"earliest": "min({0})", "latest": "max({0})"},
+    "text": {},
+}
 
 
 class _Bracket(NamedTuple):
@@ -117,12 +128,7 @@ def profile(frame: DataFrame) -> DataFrame:
     quartiles = exact_quantiles(frame, columns_of_type(frame, IntegralType), list(QUARTILES.values()))
 
     def described(index: int, name: str) -> str:
-        functions = {
-            "number": {"mean": "avg", "std": "stddev_samp", "min_value": "min", "max_value": "max"},
-            "time": {"earliest": "min", "latest": "max"},
-            "text": {},
-        }[kinds[name]]
-        known = {statistic: f"{function}(`{name}`)" for statistic, function in functions.items()}
+        known = {statistic: formula.format(f"`{name}`") for statistic, formula in _FORMULAS[kinds[name]].items()}
         known |= {statistic: f"{value!r}D" for statistic, value in zip(QUARTILES, quartiles.get(name, ()))}
         values = ", ".join(f"CAST({known.get(each, 'NULL')} AS {to}) AS {each}" for each, to in _STATISTICS.items())
         return (

@@ -1,6 +1,6 @@
 """Fetched JSON documents: hourly weather, sun times and bank holidays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import evaluated_once
@@ -25,12 +25,17 @@ def _section(documents: DataFrame, feed: str, member: str, fields: str) -> DataF
     return documents.where(F.col("feed") == feed).select(evaluated_once(parsed).alias("section")).select("section.*")
 
 
+def _side_by_side(*arrays: str) -> Column:
+    """One row per position of parallel arrays. An array that is missing or ends early gives nulls."""
+    return F.inline(F.arrays_zip(*(F.expr(f"coalesce({name}, array())") for name in arrays)))
+
+
 def weather_readings(documents: DataFrame) -> DataFrame:
-    """One row per valid time in the weather documents. An array that ends early gives nulls."""
+    """One row per valid time in the weather documents."""
     fields = ",".join(["time:array<string>", *(f"{array}:array<double>" for array in WEATHER_ARRAYS.values())])
     return (
         _section(documents, "weather_hourly", "hourly", fields)
-        .select(F.inline(F.arrays_zip("time", *WEATHER_ARRAYS.values())).alias("startdate", *WEATHER))
+        .select(_side_by_side("time", *WEATHER_ARRAYS.values()).alias("startdate", *WEATHER))
         .withColumn("startdate", evaluated_once(parse_feed_time("startdate")))
         .where("startdate IS NOT NULL")
     )
@@ -40,7 +45,7 @@ def sun_times(documents: DataFrame) -> DataFrame:
     """One row per valid sunrise in the sun documents, with its sunset if there is one."""
     return (
         _section(documents, "sun_daily", "daily", "sunrise:array<string>,sunset:array<string>")
-        .select(F.inline(F.arrays_zip("sunrise", "sunset")).alias("sunrise", "sunset"))
+        .select(_side_by_side("sunrise", "sunset").alias("sunrise", "sunset"))
         .withColumns({name: parse_feed_time(name) for name in ("sunrise", "sunset")})
         .where("sunrise IS NOT NULL")
     )
