@@ -12,14 +12,11 @@ _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d(?::\d\d)?"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "misfit",
-}
+_STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit'"
 
 
 def _cast_matching(text: Column | str, pattern: str, data_type: str) -> Column:
+    # A failing cast costs an exception, so text that does not match never reaches it.
     text = as_column(text)
     return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
 
@@ -73,20 +70,18 @@ def csv_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_json(text: Column | str, schema: str) -> Column:
+def parse_json(text: str, schema: str) -> Column:
     """A JSON document as ``schema``, or null unless the whole text is valid JSON.
 
     A member or element of the wrong type becomes null without harming its neighbours. ``from_json``
     cannot promise that, so the rare documents it stumbles over are read again as variants. Both
     parsers stop at the end of the first value; the marker behind the text exposes trailing junk.
     """
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    quick = F.from_json(wrapped, f"body {schema}, complete boolean, misfit string", _STRICT_JSON)
-    tolerant = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<body:{schema},complete:boolean>")
-    parsed = F.transform(
-        F.array(quick), lambda read: F.when(read.misfit.isNull(), read.dropFields("misfit")).otherwise(tolerant)
-    )
-    return F.get(F.filter(parsed, lambda read: read.complete), 0).body
+    wrapped = f"""concat('{{"body":', `{text}`, ',"complete":true}}')"""
+    quick = f"from_json({wrapped}, 'body {schema}, complete boolean, misfit string', map({_STRICT_JSON}))"
+    tolerant = f"try_variant_get(try_parse_json({wrapped}), '$', 'struct<body:{schema},complete:boolean>')"
+    parsed = f"transform(array({quick}), q -> if(q.misfit IS NULL, struct(q.body, q.complete), {tolerant}))"
+    return F.expr(f"get(filter({parsed}, document -> document.complete), 0).body")
 
 
 def json_number(variant: Column | str) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import as_column
 
 
-def dense_vector(position: Column | str, value: Column | str, length: int) -> Column:
-    """Aggregate: a list of ``length`` numbers with each value at its position and 0 elsewhere.
+def dense_vector(position: Column | str, value: Column | str, length: int, zero: Column | int = 0) -> Column:
+    """Aggregate: a list of ``length`` elements with each value at its position and ``zero`` elsewhere.
 
     Positions count from 0 and must be distinct within a group, so a group holds at most ``length``
     rows. Rows with a null position add nothing.
@@ -18,7 +18,7 @@ def dense_vector(position: Column | str, value: Column | str, length: int) -> Co
     gap_starts = F.concat(F.array(F.lit(0)), F.transform(entries, lambda each: each.at + 1))
 
     def zeros_then_value(each: Column, gap_start: Column) -> Column:
-        zeros = F.array_repeat(F.lit(0), F.coalesce(each.at, F.lit(length)) - gap_start)
+        zeros = F.array_repeat(F.lit(zero), F.coalesce(each.at, F.lit(length)) - gap_start)
         return F.when(each.isNull(), zeros).otherwise(F.concat(zeros, F.array(each.value)))
 
     return F.flatten(F.zip_with(entries, gap_starts, zeros_then_value))

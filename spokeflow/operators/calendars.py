@@ -32,7 +32,8 @@ LOCKDOWNS = (("2020-03-24", "2020-05-28"), ("2020-11-05", "2020-12-02"), ("2021-
 EVENT_COLUMNS = (
     "event_title", "event_start_date", "event_end_date", "event_location", "event_latitude", "event_longitude",
 )
-ZONE_FLAGS = ("zone_central", "zone_north", "zone_west", "zone_south_west", "zone_south_east", "zone_east")
+_FLAGGED_ZONES = ("Central", "North", "West", "South_West", "South_East", "East")
+ZONE_FLAGS = tuple(f"zone_{zone.lower()}" for zone in _FLAGGED_ZONES)
 
 
 def days_off(documents: DataFrame, holiday_list: DataFrame) -> DataFrame:
@@ -73,7 +74,7 @@ def with_event_zone(events: DataFrame) -> DataFrame:
         .when(all_present("lat", "lon"), zone_name("lat", "lon"))
         .otherwise(OTHER)
     )
-    flags = (f"int(zone = '{CITY_WIDE}' OR 'zone_' || lower(zone) = '{flag}') AS {flag}" for flag in ZONE_FLAGS)
+    flags = (f"int(zone IN ('{zone}', '{CITY_WIDE}')) AS {flag}" for zone, flag in zip(_FLAGGED_ZONES, ZONE_FLAGS))
     return (
         events.withColumns({"lat": parse_decimal("event_latitude"), "lon": parse_decimal("event_longitude")})
         .withColumn("zone", zone)

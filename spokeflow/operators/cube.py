@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.times import floor_hour
 from spokeflow.functions.vectors import dense_vector
-from spokeflow.operators.flows import ROUTE, flows_by_name
+from spokeflow.operators.flows import ROUTE, balance_changes
 from spokeflow.operators.ordering import Numbered, numbered
 from spokeflow.session import concurrently, task_count
 
@@ -66,11 +66,13 @@ class TripCube:
         Rows are placed in time ranges while still sparse, so the wide lists are never shuffled.
         """
         return (
-            flows_by_name(self.routes, "startdate")
+            balance_changes(self.routes)
+            .groupBy("startdate", "station_name")
+            .agg(F.sum("balance").alias("balance"))
             .join(self.stations.rows, "station_name")
             .repartitionByRange(task_count(self.routes.sparkSession), "startdate")
             .groupBy("startdate")
-            .agg(dense_vector("code", F.expr("arrivals - departures"), self.stations.size).alias("balances"))
+            .agg(dense_vector("code", "balance", self.stations.size).alias("balances"))
             .sortWithinPartitions("startdate")
         )
 

@@ -2,9 +2,6 @@
 
 The operators share one input shape, *route counts*: ``startdate``, ``startstation``, ``endstation``
 and ``nooftrips``. A single trip is a count of 1, so they work alike on raw and on stored hourly rows.
-
-Sums are taken by raw name first and by station key afterwards. That way a busy station shrinks to a
-row per hour before any shuffle, and names are cleaned once per group instead of once per trip.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +10,9 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import all_present
 from spokeflow.functions.names import station_key
 from spokeflow.functions.times import hour_number, hour_start
+from spokeflow.operators.day_sheets import active_hours, day_sheets
 from spokeflow.periods import Period
+from spokeflow.sources.scratch import materialize
 
 ROUTE = ("startstation", "endstation")
 LONG_TRIP_SECONDS = 3600
@@ -48,54 +47,60 @@ def short_trip_counts(trips: DataFrame, period: Period) -> DataFrame:
     return short.groupBy("startdate", *ROUTE).agg(F.count("*").alias("nooftrips"))
 
 
-def flows_by_name(routes: DataFrame, *keys: str) -> DataFrame:
-    """``departures`` and ``arrivals`` per ``keys`` and raw ``station_name``, with its ``station`` key."""
-    ends = routes.selectExpr(
-        *keys,
-        "inline(array(named_struct('station_name', startstation, 'departures', nooftrips, 'arrivals', 0L),"
-        " named_struct('station_name', endstation, 'departures', 0L, 'arrivals', nooftrips)))",
+def balance_changes(routes: DataFrame) -> DataFrame:
+    """Both ends of every route as ``station_name`` and a signed ``balance``, both at the start time."""
+    return routes.selectExpr(
+        "startdate", "stack(2, startstation, -nooftrips, endstation, nooftrips) AS (station_name, balance)"
+    )
+
+
+def _route_ends(routes: DataFrame) -> DataFrame:
+    return routes.selectExpr(
+        "startdate",
+        "stack(2, startstation, nooftrips, 0L, endstation, 0L, nooftrips) AS (station_name, departures, arrivals)",
     )
-    return _summed(ends, *keys, "station_name").withColumn("station", station_key("station_name"))
 
 
-def _summed(flows: DataFrame, *keys: str) -> DataFrame:
-    return flows.groupBy(*keys).agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+def _summed(ends: DataFrame, key: str) -> DataFrame:
+    return ends.groupBy(key).agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
+
+
+def _traffic_by_name(routes: DataFrame) -> DataFrame:
+    return _summed(_route_ends(routes), "station_name").withColumn("station", station_key("station_name"))
 
 
 def hourly_flows(routes: DataFrame) -> DataFrame:
     """Outflow (negative), inflow and balance per hour and station. Both ends count in the start hour."""
-    named = flows_by_name(routes.withColumn("hour", hour_number("startdate")), "hour")
-    return _summed(named, "hour", "station").select(
-        hour_start("hour").alias("startdate"),
-        "station",
-        F.expr("-departures AS outflow"),
-        F.expr("arrivals AS inflow"),
-        F.expr("arrivals - departures AS balance"),
+    return active_hours(day_sheets(_route_ends(routes), ["departures", "arrivals"])).selectExpr(
+        "startdate", "station", "-departures AS outflow", "arrivals AS inflow", "arrivals - departures AS balance"
     )
 
 
 def net_balance(routes: DataFrame) -> DataFrame:
     """Arrivals minus departures per hour and station."""
-    return hourly_flows(routes).select("startdate", "station", "balance")
+    return active_hours(day_sheets(balance_changes(routes), ["balance"]))
 
 
 def unambiguous_net_balance(routes: DataFrame) -> DataFrame:
     """Net balance without the departures, or arrivals, of a key spelled in several ways in that role."""
-    single_spelling = flows_by_name(routes).groupBy("station").agg(
-        F.expr("count_if(departures > 0) = 1 AS keep_outflow"), F.expr("count_if(arrivals > 0) = 1 AS keep_inflow")
+    roles = (
+        _traffic_by_name(routes)
+        .selectExpr("station", "station_name", "stack(2, false, departures, true, arrivals) AS (arriving, trips)")
+        .where("trips > 0")
     )
-    return (
-        hourly_flows(routes)
-        .join(single_spelling, "station")
-        .withColumns({"outflow": F.expr("if(keep_outflow, outflow, 0)"), "inflow": F.expr("if(keep_inflow, inflow, 0)")})
-        .where("outflow != 0 OR inflow != 0")
-        .selectExpr("startdate", "station", "inflow + outflow AS balance")
+    only_spellings = materialize(
+        roles.groupBy("station", "arriving")
+        .agg(F.first("station_name").alias("station_name"), F.count("*").alias("spellings"))
+        .where("spellings = 1")
+        .select("station_name", "arriving")
     )
+    changes = balance_changes(routes).withColumn("arriving", F.expr("balance > 0"))
+    return active_hours(day_sheets(changes.join(only_spellings, only_spellings.columns, "left_semi"), ["balance"]))
 
 
 def station_traffic(routes: DataFrame) -> DataFrame:
     """All-time departures, arrivals and their total per station."""
-    return _summed(flows_by_name(routes), "station").withColumn("total", F.expr("departures + arrivals"))
+    return _summed(_traffic_by_name(routes), "station").withColumn("total", F.expr("departures + arrivals"))
 
 
 def with_grand_total(traffic: DataFrame) -> DataFrame:

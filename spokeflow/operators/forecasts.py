@@ -26,7 +26,7 @@ def forecast_at(step: Column | str) -> Column:
 def forecast_rows(states: DataFrame, horizon: int) -> DataFrame:
     """Each state with ``step``, ``startdate`` and ``forecast`` for every hour of the horizon."""
     return (
-        spread_by(states.withColumn("trained_to", floor_hour("trained_to")), "station")
+        spread_by(states.withColumn("trained_to", floor_hour("trained_to")))
         .selectExpr("*", f"explode(sequence(1, {horizon}, 1)) AS step")
         .withColumns({"startdate": add_hours("trained_to", "step"), "forecast": forecast_at("step")})
     )
@@ -41,7 +41,7 @@ def forecast_documents(states: DataFrame, horizon: int) -> DataFrame:
         F.transform(steps, lambda step: F.array(forecast_at(step))).alias("data"),
     )
     on_the_hour = states.withColumn("trained_to", floor_hour("trained_to"))
-    return spread_by(on_the_hour, "station").select(F.to_json(document).alias("document"))
+    return spread_by(on_the_hour).select(F.to_json(document).alias("document"))
 
 
 def document_index(documents: DataFrame) -> DataFrame:

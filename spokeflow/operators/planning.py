@@ -26,7 +26,7 @@ def project_stock(stations: DataFrame, states: DataFrame, hours: int, horizon: i
         .join(states, "station")
         .withColumns({"now": hour_number("polled_at"), "age": hour_number("polled_at") - hour_number("trained_to")})
         .where(F.col("age").between(0, horizon - hours))
-        .transform(spread_by, "station")
+        .transform(spread_by)
         .select("station", "now", "docks", F.posexplode(stocks).alias("ahead", "bikes"))
         .where("ahead > 0")
         .select(

@@ -1,6 +1,6 @@
 """Gap-free hourly balance series for all stations.
 
-Most station hours have no trips. Only the hours that do are shuffled; the zeros are filled in
+Most station hours have no trips. Only the days that have some are shuffled; the zeros are filled in
 afterwards, inside the task that owns the station. A series is as long as its period however many
 trips the station has, so the busiest station weighs no more than the quietest.
 """
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spokeflow.functions.times import EPOCH
 from spokeflow.functions.vectors import dense_vector
-from spokeflow.operators.flows import flows_by_name
+from spokeflow.operators.day_sheets import day_sheets
+from spokeflow.operators.flows import balance_changes
 from spokeflow.periods import Period
 from spokeflow.session import spread_by
 from spokeflow.sources.scratch import materialize
@@ -61,22 +63,19 @@ class StationSeries:
     @classmethod
     def from_routes(cls, routes: DataFrame, period: Period, station: str | None = None) -> "StationSeries":
         """Net the period's route counts per station and hour, for all stations or just one."""
-        placed = routes.where(period.contains("startdate")).withColumn("t", period.position("startdate"))
-        flows = flows_by_name(placed, "t").selectExpr("station", "t", "arrivals - departures AS balance")
-        return cls._packed(flows, period, station)
+        return cls.from_balances(balance_changes(routes), period, station)
 
     @classmethod
     def from_balances(cls, balances: DataFrame, period: Period, station: str | None = None) -> "StationSeries":
-        """Fill the gaps of a (startdate, station, balance) table."""
-        placed = balances.where(period.contains("startdate")).withColumn("t", period.position("startdate"))
-        return cls._packed(placed.select("station", "t", "balance"), period, station)
-
-    @classmethod
-    def _packed(cls, sparse: DataFrame, period: Period, station: str | None) -> "StationSeries":
+        """Sum ``balance`` rows per station and hour, and fill the hours without any."""
+        sheets = day_sheets(balances.where(period.contains("startdate")), ["balance"], by_station=True)
         if station is not None:
-            sparse = sparse.where(F.col("station") == station)
-        hourly = spread_by(sparse, "station").groupBy("station", "t").agg(F.sum("balance").alias("balance"))
-        return cls(hourly.groupBy("station").agg(dense_vector("t", "balance", period.n_hours).alias("balances")), period)
+            sheets = sheets.where(F.col("station") == station)
+        hours = F.expr(f"array({', '.join(f'coalesce(balance[{hour}], 0)' for hour in range(24))})")
+        day = F.col("day") - (period.first - EPOCH).days
+        days = dense_vector(day, hours, period.n_days, zero=F.expr("array_repeat(0L, 24)"))
+        in_period = F.slice(F.flatten(days), period.first.hour + 1, period.n_hours)
+        return cls(sheets.groupBy("station").agg(in_period.alias("balances")), period)
 
     def materialized(self) -> "StationSeries":
         """The same series, computed once for several uses."""

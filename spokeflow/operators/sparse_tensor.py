@@ -10,7 +10,6 @@ finds the sums it needs within a single row.
 
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +26,8 @@ from spokeflow.sources.scratch import materialize
 ORIGIN, DESTINATION, TIME = "origin", "destination", "time"
 CELLS_PER_ROW = 200_000
 _ROWS_PER_STEP = 512
+_COLLECT_LIMIT_BYTES = 256 << 20
+_FAN_IN = 16
 
 # The codes of some times, and a matrix with one flattened plane for each.
 Planes = tuple[np.ndarray, np.ndarray]
@@ -72,9 +73,17 @@ def _task_total(terms: Iterator[np.ndarray]) -> Batches:
         yield pa.record_batch({"total": [total.tobytes()]})
 
 
+def _totals_in(batches: Batches) -> Iterator[np.ndarray]:
+    return (np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"])
+
+
 def _tree_sum(totals: DataFrame, shape: tuple[int, int]) -> np.ndarray:
-    summed = totals.rdd.treeAggregate(0.0, lambda so_far, row: so_far + np.frombuffer(row.total).reshape(shape), add, 3)
-    return summed + np.zeros(shape)
+    """Add up one matrix per task. Executors add them in groups until the rest is small enough to collect."""
+    remaining = 2 * task_count(totals.sparkSession)
+    while remaining > 1 and remaining * shape[0] * shape[1] * 8 > _COLLECT_LIMIT_BYTES:
+        remaining = -(-remaining // _FAN_IN)
+        totals = totals.repartition(remaining).mapInArrow(lambda part: _task_total(_totals_in(part)), "total binary")
+    return sum((total.reshape(shape) for total in _totals_in(totals.toArrow().to_batches())), np.zeros(shape))
 
 
 def _fibre_products(cells: _Cells, axis: str, vectors: np.ndarray) -> np.ndarray:

@@ -146,7 +146,7 @@ def evaluate_station_arimax(
     _train_arimax(train, hourly_matrix(hourly, COVARIATES, train.period), ar_order, store)
 
     ahead = hourly_matrix(hourly, COVARIATES, Period(holdout.first - HOUR, holdout.last))
-    models = spread_by(store.newest("arimax", arima.ARIMAX_SCHEMA, station), "station").drop("n_hours")
+    models = spread_by(store.newest("arimax", arima.ARIMAX_SCHEMA, station)).drop("n_hours")
     forecasts = series.holdout(holdout).drop("train").join(arima.forecast_arimax(models, ahead).hint("merge"), "station")
     scores = materialize(
         hourly_rows(forecasts, holdout, "actual", *arima.INTERVAL_COLUMNS)

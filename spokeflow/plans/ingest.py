@@ -1,21 +1,17 @@
 """Jobs that load landed trip files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeflow.operators.flows import hourly_route_counts, routed_trips
-from spokeflow.session import spread_scan
+from spokeflow.session import concurrently, spread_scan
 from spokeflow.sources import trip_files
 from spokeflow.sources.inputs import load
 from spokeflow.sources.scratch import materialize, scratch_folder
-from spokeflow.sources.tables import PartitionedTable, Table, output_root
+from spokeflow.sources.tables import KeyedTable, Table, output_root
 
 BATCH_SCHEMA = "batch_year int, startdate timestamp_ntz, startstation string, endstation string, nooftrips bigint"
 
-# The history is partitioned into runs of consecutive ids, so a week of new trips touches few partitions.
-IDS_PER_RUN = 1 << 22
-HISTORY_PARTITIONS = 4096
-
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_scan(load(spark, data_dir, "trip_lines"))
@@ -56,24 +52,20 @@ def trip_file_quality(spark: SparkSession, data_dir: str, *, output_dir: str | N
         tallies.where(rejected).selectExpr("file_id", "line_id", "status AS reason", "csv_line")
     )
 
-    def total(name: str, status: str):
+    def total(name: str, status: str) -> Column:
         return F.expr(f"sum(if(status = '{status}', {name}, 0))")
 
-    return (
-        trip_files.selected_files(listing)
-        .join(tallies.groupBy("file_id").agg(
-            F.sum("n").alias("n_lines"),
-            total("n", trip_files.UNREADABLE).alias("n_unreadable"),
-            total("n", trip_files.BAD_START).alias("n_bad_start"),
-            total("n", trip_files.TRIP).alias("n_trips"),
-            total("no_duration", trip_files.TRIP).alias("n_no_duration"),
-            total("no_station", trip_files.TRIP).alias("n_no_station"),
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-        ), "file_id", "left")
-        .drop("listed_name", "header_line", "landed_at")
-        .fillna(0)
+    per_file = tallies.groupBy("file_id").agg(
+        F.sum("n").alias("n_lines"),
+        total("n", trip_files.UNREADABLE).alias("n_unreadable"),
+        total("n", trip_files.BAD_START).alias("n_bad_start"),
+        total("n", trip_files.TRIP).alias("n_trips"),
+        total("no_duration", trip_files.TRIP).alias("n_no_duration"),
+        total("no_station", trip_files.TRIP).alias("n_no_station"),
+        F.min("first_start").alias("first_start"),
+        F.max("last_start").alias("last_start"),
     )
+    return trip_files.selected_files(listing).select("file_id").join(per_file, "file_id", "left").fillna(0)
 
 
 def ingest_folder(listing: DataFrame, input_folder: str, target: Table) -> DataFrame:
@@ -120,30 +112,23 @@ def append_trip_batches(spark: SparkSession, data_dir: str, *, output_dir: str |
     return target.read()
 
 
-def merge_trips(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Let each change replace all history rows of its rental id. ``changes`` has one row per id."""
-    known = history.select("rental_id").distinct().withColumn("outcome", F.lit("updated"))
-    changed = changes.join(known, "rental_id", "left").fillna({"outcome": "inserted"})
-    return history.join(changes, "rental_id", "left_anti").unionByName(changed)
-
-
 def upsert_landed_trips(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge landed trips into ``trip_history`` by rental id; the line that landed last wins.
 
     The table starts as a copy of the rentals. ``outcome`` tells what a merge last did to each row.
     """
+    history = KeyedTable(spark, f"{output_root(spark, output_dir)}/trip_history", "rental_id")
     rentals = load(spark, data_dir, "rentals").withColumns(
         {"duration": F.col("duration").cast("bigint"), "outcome": F.lit("kept")}
     )
-    history = PartitionedTable(
-        spark,
-        f"{output_root(spark, output_dir)}/trip_history",
-        rentals.schema,
-        F.expr(f"pmod(rental_id DIV {IDS_PER_RUN}, {HISTORY_PARTITIONS})"),
-    )
-    if not history.exists():
-        history.replace(rentals)
-    latest = F.max_by(F.struct(*trip_files.TRIP_COLUMNS), F.struct("landed_at", "line_id"))
-    changes = _landed_trips(spark, data_dir).where("rental_id IS NOT NULL").groupBy("rental_id").agg(latest.alias("trip"))
-    history.merge(materialize(changes.select("trip.*")), merge_trips)
+
+    def latest_changes() -> DataFrame:
+        newest_first = Window.partitionBy("rental_id").orderBy(F.desc("landed_at"), F.desc("line_id"))
+        ranked = _landed_trips(spark, data_dir).withColumn("age", F.row_number().over(newest_first))
+        return materialize(ranked.where("age = 1 AND rental_id IS NOT NULL").select(*trip_files.TRIP_COLUMNS))
+
+    stored, changes = concurrently(spark, lambda: history.read_or_build(lambda: rentals), latest_changes)
+    known = stored.select("rental_id").distinct().join(changes, "rental_id", "left_semi")
+    labelled = changes.join(known.withColumn("outcome", F.lit("updated")), "rental_id", "left")
+    history.upsert(labelled.fillna({"outcome": "inserted"}).select(rentals.columns))
     return history.read()

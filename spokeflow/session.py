@@ -30,10 +30,10 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` ahead of a fit or an explode.
+    """Partition by ``keys``, or evenly without any, ahead of a fit or an explode.
 
-    The count is explicit because adaptive execution sees only the few bytes going in and would
-    merge them into one task.
+    The count is explicit because adaptive execution sees only the few bytes going in and would merge
+    them into one task. Spark drops the request if the frame was just grouped by the same keys.
     """
     return frame.repartition(task_count(frame.sparkSession), *keys)
 

@@ -54,20 +54,20 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's only content. Returns them as read back from storage."""
-        return self._commit(self._draft(rows, "replace", label))
+        self._commit(self._draft(rows, "replace", label))
+        return self.read()
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add ``rows`` to the table. Returns just these rows, as read back from storage."""
-        return self._commit(self._draft(rows, "append", label))
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        self._commit(self._draft(rows, "append", label))
 
     def read_or_build(self, build: Callable[[], DataFrame], min_rows: int = 0) -> DataFrame:
         """Use the table as a cache. A result under ``min_rows`` rows is returned but not cached."""
-        if self.exists():
-            return self.read()
-        name = self._draft(build(), "replace", "")
-        if min_rows and (rows := self._load_write(name)).limit(min_rows).count() < min_rows:
-            return rows
-        return self._commit(name)
+        if not self.exists():
+            name = self._draft(build(), "replace", "")
+            if min_rows and (rows := self._load([f"{self.path}/{name}"])).limit(min_rows).count() < min_rows:
+                return rows
+            self._commit(name)
+        return self.read()
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
@@ -92,12 +92,8 @@ class Table:
         self.schema = rows.schema
         return name
 
-    def _commit(self, name: str) -> DataFrame:
+    def _commit(self, name: str) -> None:
         self._folder.touch(f"{name}/{_MARKER}")
-        return self._load_write(name)
-
-    def _load_write(self, name: str) -> DataFrame:
-        return self._load([f"{self.path}/{name}"])
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -153,11 +149,34 @@ class MatrixCsvTable(Table):
         )
 
 
+class KeyedTable(Table):
+    """A large Parquet table in which appended rows replace all earlier rows with their key.
+
+    Changes that are scattered over the whole table would have every partition rewritten. So they
+    are only appended, applied when the table is read, and folded in once several have piled up.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, max_pending: int = 8) -> None:
+        super().__init__(spark, path)
+        self._key, self._max_pending = key, max_pending
+
+    def upsert(self, changes: DataFrame) -> None:
+        self.append(changes)
+        if len(self.folders()) > self._max_pending + 1:
+            self.replace(self.read())
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        rows, *pending = [Table._load(self, [folder]) for folder in folders]
+        for changes in pending:
+            rows = rows.join(changes, self._key, "left_anti").select(rows.columns).unionByName(changes)
+        return rows
+
+
 class PartitionedTable(Table):
     """A Parquet table that takes upserts by rewriting only the partitions they touch.
 
     ``partition`` maps a row's key to one of a modest number of integers, such as its month. The
-    newest copy of each partition is the current one.
+    newest copy of each partition is the current one, so an append stands in for the partitions it has.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column) -> None:
@@ -167,21 +186,17 @@ class PartitionedTable(Table):
     def folders(self) -> list[str]:
         return list(self._current_partitions().values())
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str = "") -> None:
-        """Store ``combine(rows of the touched partitions, changes)``, at most once for any label."""
+    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+        """Upsert ``rows``, one per key, at most once for any label. ``reduce`` folds a key's old and new row."""
         if label and label in self.labels():
             return
         current = self._current_partitions()
         try:
-            touched = changes.persist().select(self._partition).distinct().collect() if current else []
-            stored = self._load([current[number] for (number,) in touched if number in current])
-            self._commit(self._draft(combine(stored, changes), "append", label))
+            touched = rows.persist().select(self._partition).distinct().collect() if current else []
+            stored = [current[number] for (number,) in touched if number in current]
+            self.append(reduce(self._load(stored).unionByName(rows)) if stored else rows, label)
         finally:
-            changes.unpersist()
-
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        self.merge(rows, lambda stored, added: stored.unionByName(added), label)
-        return rows
+            rows.unpersist()
 
     def _current_partitions(self) -> dict[int, str]:
         return {

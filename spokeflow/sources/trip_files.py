@@ -76,6 +76,7 @@ def file_layouts(listing: DataFrame) -> DataFrame:
 def _typed(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumns({name: read(name) for name, (read, _) in _FIELDS.items()})
+        .withColumn("start_date", evaluated_once(F.col("start_date")))
         .withColumn("duration", F.expr("coalesce(duration, duration_ms DIV 1000)"))
         .drop("duration_ms")
     )

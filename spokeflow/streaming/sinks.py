@@ -37,6 +37,6 @@ def merge_stream(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(summarise(batch), lambda stored, new: reduce(stored.unionByName(new)), f"batch_{batch_id}")
+        table.merge(summarise(batch), reduce, f"batch_{batch_id}")
 
     return _start(rows.writeStream.foreachBatch(merge_batch), table.path, keep_running)
