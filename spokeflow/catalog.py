@@ -2,29 +2,52 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from spokeflow.plans import cubes, demand, features, forecasting, ingest, preparation, series, serving, stations, trips
+from spokeflow.plans import (
+    autoregression,
+    cubes,
+    demand,
+    features,
+    forecasting,
+    ingest,
+    preparation,
+    series,
+    serving,
+    stations,
+    trips,
+)
 from spokeflow.streaming import status as status_streams
 from spokeflow.streaming import trips as trip_streams
 
+Job = Callable[..., DataFrame]
+
 MODULES = (
-    ingest, trips, stations, features, preparation, series, demand, forecasting, serving, cubes,
-    trip_streams, status_streams,
+    ingest,
+    trips,
+    stations,
+    features,
+    preparation,
+    series,
+    demand,
+    forecasting,
+    autoregression,
+    serving,
+    cubes,
+    trip_streams,
+    status_streams,
 )
 
 
-def _is_job(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
+def _is_job(member: object, module: ModuleType) -> bool:
+    if not inspect.isfunction(member) or member.__module__ != module.__name__ or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
     return [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> dict[str, Job]:
     """The public functions of the job modules that need nothing but a session and the input folder."""
-    return {
-        name: member
-        for module in MODULES
-        for name, member in vars(module).items()
-        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_" and _is_job(member)
-    }
+    return {name: member for module in MODULES for name, member in vars(module).items() if _is_job(member, module)}

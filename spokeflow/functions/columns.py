@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
+    """A column, whether it is given as one or by name."""
     return F.col(value) if isinstance(value, str) else value
 
 
@@ -19,10 +20,18 @@ def is_finite(value: Column | str) -> Column:
 
 
 def evaluated_once(value: Column) -> Column:
-    """Keep a costly expression from being copied into every filter and projection that reads it."""
+    """Keep a costly expression from being copied into every filter and projection that reads it.
+
+    The optimizer inlines a plain column wherever it is used, but never looks behind a generator.
+    """
     return F.explode_outer(F.array(value))
 
 
 def most_frequent(name: str) -> Column:
     """Aggregate: the commonest number, the smallest on ties. Adding zero makes -0.0 count as 0.0."""
     return F.mode(F.col(name) + 0.0, deterministic=True)
+
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates: the sum of each column, under its own name."""
+    return [F.sum(name).alias(name) for name in names]

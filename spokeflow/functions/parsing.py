@@ -1,6 +1,7 @@
 """Strict readers for dirty text. Whatever is not exactly of the expected form becomes null.
 
 Spark's own casts forgive padding, signs and partial dates, so each value is matched before it is cast.
+That is also faster, because a cast that fails costs an exception.
 """
 
 from pyspark.sql import Column
@@ -9,16 +10,19 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import as_column
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
+_YEAR_FIRST = rf"{_YEAR}-\d\d-\d\d"
+_DAY_FIRST = rf"\d\d/\d\d/{_YEAR}"
 _CLOCK = r"\d\d:\d\d(?::\d\d)?"
 _CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_STRICT_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit'"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+
+
+def _matches(text: Column | str, pattern: str) -> Column:
+    return as_column(text).rlike(rf"\A{pattern}\z")
 
 
 def _cast_matching(text: Column | str, pattern: str, data_type: str) -> Column:
-    # A failing cast costs an exception, so text that does not match never reaches it.
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A{pattern}\z"), text.try_cast(data_type))
+    return F.when(_matches(text, pattern), as_column(text).try_cast(data_type))
 
 
 def parse_integer(text: Column | str) -> Column:
@@ -28,7 +32,7 @@ def parse_integer(text: Column | str) -> Column:
 
 def parse_count(text: Column | str) -> Column:
     """Up to nine digits without a sign."""
-    return F.regexp_extract(text, r"\A\d{1,9}\z", 0).try_cast("int")
+    return _cast_matching(text, r"\d{1,9}", "int")
 
 
 def parse_decimal(text: Column | str) -> Column:
@@ -38,30 +42,37 @@ def parse_decimal(text: Column | str) -> Column:
 
 def parse_date(text: Column | str) -> Column:
     """``yyyy-MM-dd``."""
-    return _cast_matching(text, _ISO_DAY, "date")
+    return _cast_matching(text, _YEAR_FIRST, "date")
 
 
 def parse_feed_time(text: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm``."""
-    return _cast_matching(text, rf"{_ISO_DAY}T\d\d:\d\d", "timestamp_ntz")
+    return _cast_matching(text, rf"{_YEAR_FIRST}T\d\d:\d\d", "timestamp_ntz")
 
 
 def parse_trip_time(text: Column | str) -> Column:
     """``dd/MM/yyyy HH:mm`` or ``yyyy-MM-dd HH:mm``, either with optional seconds."""
-    year_first = F.regexp_replace(text, r"\A(\d\d)/(\d\d)/(\d{4})", "$3-$2-$1")
-    return F.regexp_extract(year_first, rf"\A{_ISO_DAY} {_CLOCK}\z", 0).try_cast("timestamp_ntz")
+    text = as_column(text)
+    day, month, year, clock = text.substr(1, 2), text.substr(4, 2), text.substr(7, 4), text.substr(11, 9)
+    return (
+        F.when(_matches(text, f"{_DAY_FIRST} {_CLOCK}"), F.concat(F.concat_ws("-", year, month, day), clock))
+        .when(_matches(text, f"{_YEAR_FIRST} {_CLOCK}"), text)
+        .try_cast("timestamp_ntz")
+    )
 
 
 def is_csv_record(line: Column | str, n_fields: int | None = None) -> Column:
     """Whether a line is well-formed CSV, with exactly ``n_fields`` fields if that is given."""
     repeats = "*" if n_fields is None else f"{{{n_fields - 1}}}"
-    return as_column(line).rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){repeats}+\z")
+    return _matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD}){repeats}+")
 
 
 def csv_fields(line: Column | str) -> Column:
-    """The fields of a line, still quoted, or null if it is not well-formed. See :func:`csv_value`."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(is_csv_record(line), fields)
+    """The fields of a line, still quoted, up to the first malformed one.
+
+    So the line is well-formed exactly if its fields, joined by commas, give it back.
+    """
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
 
 
 def csv_value(field: Column) -> Column:
@@ -70,18 +81,23 @@ def csv_value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def parse_json(text: str, schema: str) -> Column:
+def parse_json(text: Column | str, schema: str) -> Column:
     """A JSON document as ``schema``, or null unless the whole text is valid JSON.
 
     A member or element of the wrong type becomes null without harming its neighbours. ``from_json``
-    cannot promise that, so the rare documents it stumbles over are read again as variants. Both
-    parsers stop at the end of the first value; the marker behind the text exposes trailing junk.
+    cannot promise that, so the rare documents it stumbles over are read again as variants.
     """
-    wrapped = f"""concat('{{"body":', `{text}`, ',"complete":true}}')"""
-    quick = f"from_json({wrapped}, 'body {schema}, complete boolean, misfit string', map({_STRICT_JSON}))"
-    tolerant = f"try_variant_get(try_parse_json({wrapped}), '$', 'struct<body:{schema},complete:boolean>')"
-    parsed = f"transform(array({quick}), q -> if(q.misfit IS NULL, struct(q.body, q.complete), {tolerant}))"
-    return F.expr(f"get(filter({parsed}, document -> document.complete), 0).body")
+    # Both parsers stop at the end of the first value. A marker behind the text exposes trailing junk.
+    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
+    quick = F.from_json(wrapped, f"body {schema}, complete boolean, misfit string", _STRICT_JSON)
+    tolerant = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<body:{schema},complete:boolean>")
+
+    def repaired(document: Column) -> Column:
+        return F.when(document.misfit.isNull(), document.dropFields("misfit")).otherwise(tolerant)
+
+    # Inside a list of one, the parsed document can be looked at several times without being parsed again.
+    documents = F.filter(F.transform(F.array(quick), repaired), lambda document: document.complete)
+    return F.get(documents, 0)["body"]
 
 
 def json_number(variant: Column | str) -> Column:

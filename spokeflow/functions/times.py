@@ -14,15 +14,24 @@ from spokeflow.functions.columns import as_column
 EPOCH = datetime(1970, 1, 1)
 DATE_PARTS = ("year", "month", "day", "hour", "weekday")
 
+# The lengths of a day and a week, in hours.
+DAY = 24
+WEEK = 7 * DAY
+
 
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
 
 
+def day_number(time: Column | str) -> Column:
+    """Whole days since 1970."""
+    return F.unix_date(as_column(time).cast("date"))
+
+
 def hour_number(time: Column | str) -> Column:
-    """Whole hours since 1970: a compact key for grouping by hour."""
-    return F.unix_date(as_column(time).cast("date")) * 24 + F.hour(time)
+    """Whole hours since 1970."""
+    return day_number(time) * DAY + F.hour(time)
 
 
 def month_number(time: Column | str) -> Column:
@@ -31,16 +40,26 @@ def month_number(time: Column | str) -> Column:
 
 
 def add_hours(time: Column | str, hours: Column | str) -> Column:
+    """The time that many hours later on the wall clock."""
     return F.timestamp_add("HOUR", hours, time)
 
 
-def hour_start(number: Column | str) -> Column:
+def from_hour_number(number: Column | str) -> Column:
     """The inverse of :func:`hour_number`."""
     return add_hours(moment(EPOCH), number)
 
 
 def floor_hour(time: Column | str) -> Column:
-    return hour_start(hour_number(time))
+    """A time cut to the hour."""
+    return from_hour_number(hour_number(time))
+
+
+def hour_window(time: str) -> Column:
+    """:func:`floor_hour` for the large tables, as a tumbling window needs only integer arithmetic.
+
+    As with any window, a projection can hold just one, and rows without a time are dropped.
+    """
+    return F.window(time, "1 hour")["start"]
 
 
 def floor_month(time: Column | str) -> Column:
@@ -48,6 +67,11 @@ def floor_month(time: Column | str) -> Column:
     return F.trunc(as_column(time).cast("date"), "month")
 
 
+def hours_from(first: Column, count: Column | int) -> Column:
+    """The list of ``count`` hours, at least one, from ``first`` on. Far cheaper than adding hours row by row."""
+    return F.sequence(first, add_hours(first, F.lit(count) - 1), F.expr("INTERVAL 1 HOUR"))
+
+
 def date_parts(time: str) -> dict[str, Column]:
     """Year, month, day, hour and weekday (Monday is 0), by name."""
     return {part: F.expr(f"{part}(`{time}`)") for part in DATE_PARTS}

@@ -1,4 +1,4 @@
-"""Dense vectors built from sparse (position, value) rows."""
+"""Lists of numbers used as vectors."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +27,13 @@ def dense_vector(position: Column | str, value: Column | str, length: int, zero:
 def one_hot(position: Column, value: Column, length: int) -> Column:
     """A list of ``length`` zeros with ``value`` at ``position``."""
     return F.array_insert(F.array_repeat(F.lit(0.0), length - 1), position + 1, value)
+
+
+def total(vector: Column | str) -> Column:
+    """The sum of a list's elements, as a double."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, element: so_far + element)
+
+
+def dot(left: Column | str, right: Column | str) -> Column:
+    """The inner product of two lists of the same length."""
+    return total(F.zip_with(left, right, lambda one, other: one * other))

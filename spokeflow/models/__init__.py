@@ -1 +1,5 @@
-"""Forecasting models, fitted for all stations at once."""
+"""Forecasting models and statistical tests, fitted for all stations at once.
+
+Spark builds and partitions the series, joins saved states to them, expands forecasts and scores them.
+Only what is sequential by nature, the fit of a single series, runs as NumPy inside a task.
+"""

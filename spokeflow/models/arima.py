@@ -1,87 +1,90 @@
-"""ARIMA models, estimated by conditional least squares: residuals before the sample count as 0."""
+"""ARIMA models of the hourly balance, with one difference and covariates.
 
-from collections.abc import Sequence
-from itertools import product
+Each regresses the balance's hourly change on its own past and on the covariates' changes. The
+covariates are a broadcast matrix with one row per hour.
+"""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from spokeflow.models.diagnostics import Z_95
-from spokeflow.models.filters import lagged, least_squares, without_echo
-from spokeflow.operators.series import StationSeries, map_stations
+from spokeflow.models.arma import INTERVAL_SCHEMA, Outlook, refine
+from spokeflow.models.filters import undo_moving_average
+from spokeflow.models.per_station import map_stations
+from spokeflow.models.regression import lagged, least_squares
+from spokeflow.operators.series import StationSeries
 
-ARIMAX_SCHEMA = (
+STATE_SCHEMA = (
     "ar array<double>, ma double, beta array<double>, n_hours bigint, mse double, "
     "recent array<double>, last_residual double"
 )
-INTERVAL_COLUMNS = ("forecast", "lower_bound", "upper_bound")
-_INTERVAL_SCHEMA = ", ".join(f"{name} array<double>" for name in INTERVAL_COLUMNS)
 
 # Differencing a balance that is already stationary pushes the best weight towards -1.
-_MA_WEIGHTS = (-1.0, -0.9997, -0.998, -0.98, -0.9, -0.7, -0.5, 0.0, 0.5, 0.9)
-_SEASONAL_WEIGHTS = (0.0, -0.5, 0.5, 0.9)
+_MA_GRID = (-1.0, -0.9997, -0.998, -0.98, -0.9, -0.7, -0.5, 0.0, 0.5, 0.9)
+
 
+def _shifts(covariates: np.ndarray) -> np.ndarray:
+    """The hourly changes, a row per covariate."""
+    return np.ascontiguousarray(np.diff(covariates, axis=0).T)
 
-def autoregress(history: np.ndarray, ar: np.ndarray, pushes: np.ndarray) -> np.ndarray:
-    """Continue ``history``: each new value is its push plus ``ar`` times the values before, nearest first."""
-    order = len(ar)
-    values = np.concatenate([np.zeros(order), history[-order:] if order else [], pushes])
-    for at in range(len(values) - len(pushes), len(values)):
-        values[at] += ar[::-1] @ values[at - order : at]
-    return values[len(values) - len(pushes) :]
 
+class _SharedRegressors(NamedTuple):
+    """The regressors that all stations have in common, with their Gram matrix."""
 
-def _intervals(forecast: np.ndarray, responses: np.ndarray, variance: float) -> dict:
-    margin = Z_95 * np.sqrt(variance * np.cumsum(responses**2))
-    return dict(zip(INTERVAL_COLUMNS, (forecast, forecast - margin, forecast + margin)))
+    rows: np.ndarray
+    gram: np.ndarray
 
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "_SharedRegressors":
+        rows = np.ascontiguousarray(rows)
+        return cls(rows, rows @ rows.T)
 
-def _regress(changes: np.ndarray, covariates: np.ndarray, covariate_gram: np.ndarray) -> tuple[np.ndarray, float]:
-    """Fit the first row of ``changes`` on its other rows and the covariates: weights and residual sum."""
-    own, cross = changes @ changes.T, changes @ covariates.T
-    moments = np.concatenate([own[0, 1:], cross[0]])
-    weights = least_squares(np.block([[own[1:, 1:], cross[1:]], [cross[1:].T, covariate_gram]]), moments)
-    return weights, own[0, 0] - weights @ moments
+    def solve(self, changes: np.ndarray) -> tuple[np.ndarray, float]:
+        """Fit the first row of ``changes`` on its other rows and these: the weights and the residual sum."""
+        own, cross = changes @ changes.T, changes @ self.rows.T
+        moments = np.concatenate([own[0, 1:], cross[0]])
+        weights = least_squares(np.block([[own[1:, 1:], cross[1:]], [cross[1:].T, self.gram]]), moments)
+        return weights, own[0, 0] - weights @ moments
 
 
-def _with_gram(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    rows = np.ascontiguousarray(rows)
-    return rows, rows @ rows.T
+def _best_ma(attempt: Callable[[float], tuple[np.ndarray, float]]) -> tuple[float, np.ndarray]:
+    """The best moving-average weight of the grid or of a parabola through its best points, with its fit."""
+    tried = {ma: attempt(ma) for ma in _MA_GRID}
+    sums = [residual_sum for _, residual_sum in tried.values()]
+    middle = np.clip(np.argmin(sums), 1, len(sums) - 2)
+    nearby = np.array(_MA_GRID[middle - 1 : middle + 2])
+    bend, slope, _ = np.polyfit(nearby - nearby[1], sums[middle - 1 : middle + 2], 2)
+    vertex = float(nearby[1] - slope / (2 * bend)) if bend > 0 else np.nan
+    if nearby[0] < vertex < nearby[2]:
+        tried[vertex] = attempt(vertex)
+    best = min(tried, key=lambda ma: (tried[ma][1], abs(ma)))
+    return best, tried[best][0]
 
 
 def fit_arimax(series: StationSeries, covariates: Broadcast, ar_order: int) -> DataFrame:
-    """Fit ARIMA(``ar_order``, 1, 1) with the covariates' hourly changes as regressors, per station.
+    """Fit ARIMA(``ar_order``, 1, 1) per station, giving the columns of ``STATE_SCHEMA``.
 
-    For a given moving-average weight the rest is linear, so only that weight is searched. What
-    depends on the covariates alone is prepared once per task.
+    For a given moving-average weight the rest is linear, so only that weight is searched.
     """
     n_hours = series.period.n_hours
-    prepared: dict[float, tuple[np.ndarray, np.ndarray]] = {}
 
-    def regressors(ma: float) -> tuple[np.ndarray, np.ndarray]:
-        if ma in prepared:
-            return prepared[ma]
-        return _with_gram(without_echo(np.diff(covariates.value[ar_order:n_hours], axis=0).T, [ma]))
+    def filtered_covariates() -> dict[float, _SharedRegressors]:
+        shifts = _shifts(covariates.value[ar_order:n_hours])
+        return {ma: _SharedRegressors.of(undo_moving_average(shifts, [ma])) for ma in _MA_GRID}
 
-    def fit(balances: np.ndarray) -> dict:
-        prepared.update({ma: regressors(ma) for ma in _MA_WEIGHTS})
-        changes = lagged(np.diff(balances), ar_order)
+    def fit(shared: dict[float, _SharedRegressors], balances: np.ndarray) -> dict:
+        changes, shifts = lagged(np.diff(balances), ar_order), shared[0.0].rows
 
         def attempt(ma: float) -> tuple[np.ndarray, float]:
-            return _regress(without_echo(changes, [ma]), *regressors(ma))
-
-        tried = {ma: attempt(ma) for ma in _MA_WEIGHTS}
-        sums = [residual_sum for _, residual_sum in tried.values()]
-        middle = np.clip(np.argmin(sums), 1, len(sums) - 2)
-        nearby = np.array(_MA_WEIGHTS[middle - 1 : middle + 2])
-        bend, slope, _ = np.polyfit(nearby - nearby[1], sums[middle - 1 : middle + 2], 2)
-        if bend > 0:
-            vertex = float(np.clip(nearby[1] - slope / (2 * bend), nearby[0], nearby[2]))
-            tried[vertex] = attempt(vertex)
-        ma = min(tried, key=lambda weight: (tried[weight][1], abs(weight)))
-        ar, beta = np.split(tried[ma][0], [ar_order])
-        residuals = without_echo(changes[0] - ar @ changes[1:] - beta @ regressors(0.0)[0], [ma])
+            regressors = shared.get(ma) or _SharedRegressors.of(undo_moving_average(shifts, [ma]))
+            return regressors.solve(undo_moving_average(changes, [ma]))
+
+        ma, weights = _best_ma(attempt)
+        ar, beta = np.split(weights, [ar_order])
+        residuals = undo_moving_average(changes[0] - ar @ changes[1:] - beta @ shifts, [ma])
         return {
             "ar": ar,
             "ma": ma,
@@ -92,78 +95,48 @@ def fit_arimax(series: StationSeries, covariates: Broadcast, ar_order: int) -> D
             "last_residual": residuals[-1],
         }
 
-    return series.map(fit, ARIMAX_SCHEMA)
+    return map_stations(series.frame, fit, ["balances"], STATE_SCHEMA, setup=filtered_covariates)
 
 
-def forecast_arimax(models: DataFrame, covariates: Broadcast) -> DataFrame:
-    """Forecast with intervals from saved ARIMAX states. Covariates run from the last trained hour on."""
+def forecast_arimax(models: DataFrame, covariates: Broadcast, n_trained: int) -> DataFrame:
+    """Forecast with intervals from saved states, for the covariates' hours after the first ``n_trained``."""
 
     def forecast(ar: np.ndarray, ma: float, beta: np.ndarray, mse: float, recent: np.ndarray, residual: float) -> dict:
-        pushes = np.diff(covariates.value, axis=0) @ beta
-        pushes[0] += ma * residual
-        shock = np.concatenate([[1.0, ma], np.zeros(len(pushes))])[: len(pushes)]
-        balances = recent[-1] + np.cumsum(autoregress(np.diff(recent), ar, pushes))
-        return _intervals(balances, np.cumsum(autoregress(np.zeros(0), ar, shock)), mse)
+        pushes = beta @ _shifts(covariates.value[n_trained - 1 :])
+        return Outlook.of(np.diff(recent), ar, [residual], [ma], pushes).integrated(recent[-1]).with_intervals(mse)
 
-    return map_stations(models, forecast, ["ar", "ma", "beta", "mse", "recent", "last_residual"], _INTERVAL_SCHEMA)
+    return map_stations(models, forecast, ["ar", "ma", "beta", "mse", "recent", "last_residual"], INTERVAL_SCHEMA)
 
 
-def forecast_seasonal_arx(holdout: DataFrame, covariates: Broadcast, lags: Sequence[int]) -> DataFrame:
-    """Regress the change in ``train`` on its ``lags`` and the covariates' changes; forecast their remaining hours."""
-    longest = max(lags)
-    prepared: list[np.ndarray] = []
+def forecast_chosen_order(holdout: DataFrame, covariates: Broadcast, max_order: int) -> DataFrame:
+    """Add the covariates to each station's searched ``ar`` and ``ma``, refit on ``train`` and forecast."""
 
-    def forecast(train: np.ndarray) -> dict:
-        if not prepared:
-            prepared.extend(_with_gram(np.diff(covariates.value[longest : len(train)], axis=0).T))
-        changes = lagged(np.diff(train), longest)[[0, *lags]]
-        own, beta = np.split(_regress(changes, *prepared)[0], [len(lags)])
-        variance = np.mean((changes[0] - own @ changes[1:] - beta @ prepared[0]) ** 2)
-        ar = np.zeros(longest)
-        ar[np.array(lags) - 1] = own
-        pushes = np.diff(covariates.value[len(train) - 1 :], axis=0) @ beta
-        responses = np.cumsum(autoregress(np.zeros(0), ar, np.eye(1, len(pushes))[0]))
-        return _intervals(train[-1] + np.cumsum(autoregress(np.diff(train), ar, pushes)), responses, variance)
+    def forecast(shifts: np.ndarray, train: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> dict:
+        changes = lagged(np.diff(train), max_order)
+        seen, ahead = shifts[:, max_order : len(train) - 1], shifts[:, len(train) - 1 :]
+        fit = refine(changes[0], np.vstack([changes[1 : len(ar) + 1], seen]), np.append(ar, np.zeros(len(seen))), ma)
+        ar, beta = np.split(fit.weights, [len(ar)])
+        outlook = Outlook.of(np.diff(train), ar, fit.residuals, fit.ma, beta @ ahead)
+        return outlook.integrated(train[-1]).with_intervals(fit.mse)
 
-    return map_stations(holdout, forecast, ["train"], _INTERVAL_SCHEMA)
+    inputs = ["train", "ar", "ma"]
+    return map_stations(holdout, forecast, inputs, INTERVAL_SCHEMA, setup=lambda: _shifts(covariates.value))
 
 
-def _seasonal_residuals(values: np.ndarray, season: int, candidates: np.ndarray) -> np.ndarray:
-    """Residuals per step (rows) and candidate (ar, sar, ma, sma) of SARIMA(1,0,1)(1,0,1)."""
-    ar, sar, ma, sma = candidates.T
-    past = lagged(values, season + 1)[:, :, None]
-    residuals = np.zeros((len(values), len(candidates)))
-    residuals[season + 1 :] = past[0] - ar * past[1] - sar * (past[season] - ar * past[season + 1])
-    for at in range(season + 1, len(values)):
-        residuals[at] -= ma * residuals[at - 1] + sma * (residuals[at - season] + ma * residuals[at - season - 1])
-    return residuals
+def forecast_seasonal_arx(holdout: DataFrame, covariates: Broadcast, n_train: int, lags: Sequence[int]) -> DataFrame:
+    """Regress the change in ``train`` on its ``lags``, without a moving average, and forecast with intervals."""
+    longest = max(lags)
 
+    def training_covariates() -> _SharedRegressors:
+        return _SharedRegressors.of(_shifts(covariates.value[longest:n_train]))
 
-def forecast_sarima(frame: DataFrame, column: str, season: int, horizon: int) -> DataFrame:
-    """Fit SARIMA(1,0,1)(1,0,1) to each station's short list in ``column`` and forecast with intervals.
+    def forecast(shared: _SharedRegressors, train: np.ndarray) -> dict:
+        changes = lagged(np.diff(train), longest)[[0, *lags]]
+        own, beta = np.split(shared.solve(changes)[0], [len(lags)])
+        residuals = changes[0] - own @ changes[1:] - beta @ shared.rows
+        ar = np.zeros(longest)
+        ar[np.array(lags) - 1] = own
+        outlook = Outlook.of(np.diff(train), ar, residuals, [], beta @ _shifts(covariates.value[n_train - 1 :]))
+        return outlook.integrated(train[-1]).with_intervals(np.mean(residuals**2))
 
-    The weights start at the best point of a grid and are refined by a shrinking pattern search.
-    """
-    grid = np.array(list(product(_SEASONAL_WEIGHTS, repeat=4)))
-    moves = np.array(list(product((0, -1, 1), repeat=4)))
-
-    def polynomial(short: float, seasonal: float) -> np.ndarray:
-        return np.convolve([1, short], [1, *np.zeros(season - 1), seasonal])
-
-    def forecast(values: np.ndarray) -> dict:
-        def best_of(candidates: np.ndarray) -> np.ndarray:
-            return candidates[(_seasonal_residuals(values, season, candidates) ** 2).sum(axis=0).argmin()]
-
-        best = best_of(grid)
-        for stride in 0.25 * 0.7 ** np.arange(14):
-            best = best_of(np.clip(best + stride * moves, -1, 1))
-        ar, sar, ma, sma = best
-        residuals = _seasonal_residuals(values, season, best[None, :])[:, 0]
-        mse = np.mean(residuals[season + 1 :] ** 2)
-        feedback, echo = -polynomial(-ar, -sar)[1:], np.append(polynomial(ma, sma), np.zeros(horizon))
-        ahead = autoregress(values, feedback, np.convolve(residuals, echo)[len(values) :][:horizon])
-        responses = autoregress(np.zeros(0), feedback, echo[:horizon])
-        return {**_intervals(ahead, responses, mse), "ar": ar, "sar": sar, "ma": ma, "sma": sma, "mse": mse}
-
-    schema = f"{_INTERVAL_SCHEMA}, ar double, sar double, ma double, sma double, mse double"
-    return map_stations(frame, forecast, [column], schema)
+    return map_stations(holdout, forecast, ["train"], INTERVAL_SCHEMA, setup=training_covariates)

@@ -1,59 +1,90 @@
-"""Simple forecasts that any serious model has to beat."""
+"""Simple forecasts that any serious model has to beat. All of them are plain Spark expressions."""
+
+import math
+from types import ModuleType
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.models.filters import least_squares
-from spokeflow.operators.forecasts import error_metrics
+from spokeflow.functions.columns import evaluated_once
+from spokeflow.functions.statistics import error_metrics
+from spokeflow.functions.times import DAY
+from spokeflow.functions.vectors import dot, total
 from spokeflow.operators.series import StationSeries
 
-DAY = 24
-WEEK = 7 * DAY
 NAIVE_MODELS = ("naive_1", "naive_24", "naive_adjusted")
 
 
 def with_naive_forecasts(holdout: DataFrame, horizon: int) -> DataFrame:
     """Add three lists that continue ``train``: its last value, its last day, and the second minus the first."""
 
-    def repeated(day: str) -> str:
-        return f"slice(flatten(array_repeat({day}, {horizon // DAY + 1})), 1, {horizon})"
+    def repeated(day: Column) -> Column:
+        return F.slice(F.flatten(F.array_repeat(day, horizon // DAY + 1)), 1, horizon)
 
-    return holdout.withColumn("last_day", F.slice("train", -DAY, DAY)).selectExpr(
-        "* EXCEPT (last_day)",
-        f"array_repeat(last_day[{DAY - 1}], {horizon}) AS naive_1",
-        f"{repeated('last_day')} AS naive_24",
-        f"{repeated(f'transform(last_day, balance -> balance - last_day[{DAY - 1}])')} AS naive_adjusted",
+    last_day, last_value = F.col("last_day"), F.element_at("last_day", -1)
+    forecasts = (
+        F.array_repeat(last_value, horizon),
+        repeated(last_day),
+        repeated(F.transform(last_day, lambda balance: balance - last_value)),
     )
+    with_last_day = holdout.withColumn("last_day", F.slice("train", -DAY, DAY))
+    return with_last_day.withColumns(dict(zip(NAIVE_MODELS, forecasts))).drop("last_day")
+
+
+def _curve_terms(hour: Column | np.ndarray, n_train: int, order: int, library: ModuleType) -> list:
+    """A constant, a centred line and the daily harmonics, as Spark columns or as NumPy arrays."""
+    angle = hour % DAY * (2 * math.pi / DAY)
+    waves = (wave(angle * multiple) for multiple in range(1, order + 1) for wave in (library.cos, library.sin))
+    return [hour * 0 + 1, hour / n_train - 0.5, *waves]
 
 
-def harmonics(hours: np.ndarray, period: int, count: int) -> np.ndarray:
-    """Rows of cosine and sine, in turn, for the first ``count`` harmonics of a period."""
-    angles = np.outer(np.arange(1, count + 1), np.arange(period)) * (2 * np.pi / period)
-    return np.stack([np.cos(angles), np.sin(angles)], axis=1).reshape(2 * count, period)[:, hours % period]
+def with_fourier_forecast(holdout: DataFrame, n_train: int, horizon: int, order: int = 1) -> DataFrame:
+    """Add the list ``fourier``: a straight line plus ``order`` daily harmonics, fitted to ``train`` and continued.
 
+    All stations share their regressors, so the normal equations are inverted once, ahead of the job.
+    """
+    design = np.array(_curve_terms(np.arange(n_train), n_train, order, np))
+    inverse = np.linalg.pinv(design @ design.T)
+
+    def terms(hour: Column) -> list[Column]:
+        return _curve_terms(hour, n_train, order, F)
 
-def fourier_curve(train: np.ndarray, horizon: int, order: int = 1) -> np.ndarray:
-    """Continue a least-squares fit of a straight line plus ``order`` daily harmonics."""
-    hours = np.arange(len(train) + horizon)
-    terms = np.vstack([np.ones(len(hours)), hours / len(train) - 0.5, harmonics(hours, DAY, order)])
-    seen, ahead = terms[:, : len(train)], terms[:, len(train) :]
-    return least_squares(seen @ seen.T, seen @ train) @ ahead
+    def moment(index: int) -> Column:
+        return total(F.transform("train", lambda balance, hour: balance * terms(hour)[index]))
+
+    def curve(hour: Column) -> Column:
+        return sum(F.col("weights")[index] * term for index, term in enumerate(terms(hour)))
+
+    return (
+        holdout.withColumn("moments", evaluated_once(F.array(*map(moment, range(len(design))))))
+        .withColumn("weights", evaluated_once(F.array(*(dot(F.lit(row), "moments") for row in inverse.tolist()))))
+        .withColumn("fourier", F.transform(F.sequence(F.lit(n_train), F.lit(n_train + horizon - 1)), curve))
+        .drop("moments", "weights")
+    )
 
 
 def backtest(series: StationSeries, start_percent: int, horizon: int) -> DataFrame:
     """Score three forecasts of ``horizon`` hours ahead from every cut-off after the first share of a series.
 
-    Each needs only a lag or a running mean, so all cut-offs are evaluated in one pass.
+    Each needs only a lag or a running mean, so all cut-offs are evaluated in one pass. The running
+    means of the 24 hours advance side by side, so the window sorts days rather than hours.
     """
-    days_back = -(-horizon // DAY)
-    first_cutoff = -(-series.period.n_hours * start_percent // 100)
-    same_hour = Window.partitionBy("station", F.col("t") % DAY).orderBy("t")
+    back = math.ceil(horizon / DAY) * DAY
+    first_target = math.ceil(series.period.n_hours * start_percent / 100) + horizon - 1
+    so_far = Window.partitionBy("station").orderBy("first").rowsBetween(Window.unboundedPreceding, 0)
+    # A block begins with the last day that is known in full when any hour of its own day is forecast.
+    hour_means = F.array(*(F.avg(F.get("block", hour)).over(so_far) for hour in range(DAY)))
+
+    def hours_before(count: int) -> Column:
+        return F.get("block", F.col("hour") + back - count)
+
     return (
-        series.rows(naive_1=-horizon, naive_24=-DAY * days_back)
-        .withColumn("hour_mean", F.avg("balance").over(same_hour.rowsBetween(Window.unboundedPreceding, -days_back)))
-        .where(F.col("t") >= first_cutoff + horizon - 1)
-        .withColumnRenamed("balance", "actual")
+        series.blocks(DAY, back=back)
+        .withColumn("hour_means", hour_means)
+        .select("station", "first", "block", F.posexplode("hour_means").alias("hour", "hour_mean"))
+        .where(F.col("first") + F.col("hour") >= first_target)
+        .withColumns({"actual": hours_before(0), "naive_1": hours_before(horizon), "naive_24": hours_before(back)})
         .unpivot(["station", "actual"], ["naive_1", "naive_24", "hour_mean"], "model", "forecast")
         .groupBy("station", "model")
         .agg(*error_metrics())

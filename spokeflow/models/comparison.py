@@ -1,37 +1,40 @@
 """Fitting the candidate models side by side and ranking them on held-out hours."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.models.baselines import DAY, NAIVE_MODELS, WEEK, fourier_curve, with_naive_forecasts
-from spokeflow.models.smoothing import continued, smooth
-from spokeflow.operators.forecasts import error_metrics
-from spokeflow.operators.series import map_stations
+from spokeflow.functions.statistics import error_metrics
+from spokeflow.functions.times import DAY, WEEK
+from spokeflow.models.baselines import NAIVE_MODELS, with_fourier_forecast, with_naive_forecasts
+from spokeflow.models.per_station import map_stations
+from spokeflow.models.smoothing import smooth
 
 WEIGHTS = ("alpha", "beta", "gamma")
-_ENTRIES = "array<struct<model:string,forecasts:array<double>,alpha:double,beta:double,gamma:double>>"
+_ENTRY = "struct<model:string,forecasts:array<double>,alpha:double,beta:double,gamma:double>"
 
 
-def leaderboard(holdout: DataFrame, horizon: int) -> DataFrame:
+def _unweighted_entry(model: str) -> Column:
+    return F.struct(F.lit(model), F.col(model), *(F.lit(None) for _ in WEIGHTS)).cast(_ENTRY)
+
+
+def leaderboard(holdout: DataFrame, n_train: int, horizon: int) -> DataFrame:
     """Score six models fitted on ``train`` against ``actual``; ``best`` marks each station's lowest mse."""
 
-    def fit(train: np.ndarray) -> dict:
+    def fit_smoothers(train: np.ndarray) -> dict:
         daily, weekly = smooth(train, DAY, trend=True), smooth(train, WEEK, trend=False)
         return {
-            "fitted": [
-                {"model": "fourier", "forecasts": fourier_curve(train, horizon)},
-                {"model": "trend_smoothing", "forecasts": continued(daily, horizon), **daily},
-                {"model": "weekly_smoothing", "forecasts": continued(weekly, horizon), **weekly, "beta": None},
-            ]
+            "daily": {**daily._asdict(), "model": "trend_smoothing", "forecasts": daily.ahead(horizon)},
+            "weekly": {**weekly._asdict(), "model": "weekly_smoothing", "forecasts": weekly.ahead(horizon)},
         }
 
-    naive = ", ".join(f"CAST(array(struct('{name}', {name}, NULL, NULL, NULL)) AS {_ENTRIES})" for name in NAIVE_MODELS)
+    baselines = with_fourier_forecast(with_naive_forecasts(holdout, horizon), n_train, horizon)
+    entries = F.array("daily", "weekly", *map(_unweighted_entry, (*NAIVE_MODELS, "fourier")))
     ranking = Window.partitionBy("station").orderBy("mse", "model")
     return (
-        map_stations(with_naive_forecasts(holdout, horizon), fit, ["train"], f"fitted {_ENTRIES}")
-        .selectExpr("station", "actual", f"inline(concat(fitted, {naive}))")
-        .selectExpr("station", "model", *WEIGHTS, "inline(arrays_zip(actual, forecasts)) AS (actual, forecast)")
+        map_stations(baselines, fit_smoothers, ["train"], f"daily {_ENTRY}, weekly {_ENTRY}")
+        .select("station", "actual", F.inline(entries))
+        .select("station", "model", *WEIGHTS, F.inline(F.arrays_zip("actual", "forecasts")).alias("actual", "forecast"))
         .groupBy("station", "model", *WEIGHTS)
         .agg(*error_metrics())
         .select("station", "model", "n_hours", "mse", "mae", "rmse", *WEIGHTS)

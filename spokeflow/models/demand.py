@@ -11,52 +11,64 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.vectors import one_hot
+from spokeflow.functions.times import DAY, WEEK
+from spokeflow.functions.vectors import one_hot, total
 from spokeflow.sources.feeds import WEATHER
 
 WINDOW_COLUMNS = (*WEATHER, "weekday", "strike", "school_holidays", "hour", "day", "month")
-STATE_SCHEMA = "weights array<double>, intercept double, center double, spread double"
 _RIDGE = 1e-4
 
 
-def _latest(name: str) -> str:
-    return f"coalesce(element_at(features, -1)[{WINDOW_COLUMNS.index(name)}], 0)"
-
+class _Effect(NamedTuple):
+    """Adds ``amount`` times the weight of the window's ``level``, one of ``n_levels``."""
 
-def _mean(name: str) -> str:
-    return f"aggregate(features, 0D, (total, row) -> total + coalesce(row[{WINDOW_COLUMNS.index(name)}], 0)) / size(features)"
+    amount: Column
+    level: Column
+    n_levels: int
 
 
-class _Effect(NamedTuple):
-    factor: str
-    n_levels: int
-    amount: str = "1D"
-
-
-_EFFECTS = (
-    _Effect(f"{_latest('weekday')} * 24 + {_latest('hour')}", 168),
-    _Effect(f"{_latest('month')} % 12", 12),
-    *(_Effect(_latest("hour"), 24, _latest(name)) for name in ("temperature", "rainfall", "school_holidays", "strike")),
-    *(_Effect("0", 1, _latest(name)) for name in ("snowfall", "cloudcover", "wind_speed")),
-    *(_Effect("0", 1, _mean(name)) for name in ("temperature", "rainfall")),
-)
-
-
-def fit_demand(windows: DataFrame) -> tuple[list[float], float]:
-    """The weights and intercept that predict ``target_scaled`` from ``features``, in one distributed pass."""
-    if windows.isEmpty():
-        return [0.0] * sum(effect.n_levels for effect in _EFFECTS), 0.0
-    blocks = (one_hot(F.expr(f"int({each.factor})"), F.expr(each.amount), each.n_levels) for each in _EFFECTS)
-    design = windows.select(array_to_vector(F.concat(*blocks)).alias("features"), F.col("target_scaled").alias("label"))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(design)
-    return model.coefficients.toArray().tolist(), model.intercept
-
-
-def scaled_demand(weights: list[float], intercept: float) -> Column:
-    """The model's output for the window in ``features``."""
-    terms, start = [f"{intercept!r}D"], 0
-    for effect in _EFFECTS:
-        own = ", ".join(f"{weight!r}D" for weight in weights[start : start + effect.n_levels])
-        terms.append(f"array({own})[int({effect.factor})] * {effect.amount}")
-        start += effect.n_levels
-    return F.expr(" + ".join(terms))
+def _effects() -> list[_Effect]:
+    def value(row: Column, name: str) -> Column:
+        return F.coalesce(row[WINDOW_COLUMNS.index(name)], F.lit(0.0))
+
+    def latest(name: str) -> Column:
+        return value(F.element_at("features", -1), name)
+
+    def mean(name: str) -> Column:
+        return total(F.transform("features", lambda row: value(row, name))) / F.array_size("features")
+
+    always, hour, anytime = F.lit(1.0), latest("hour").cast("int"), F.lit(0)
+    return [
+        _Effect(always, latest("weekday").cast("int") * DAY + hour, WEEK),
+        _Effect(always, latest("month").cast("int") % 12, 12),
+        *(_Effect(latest(name), hour, DAY) for name in ("temperature", "rainfall", "school_holidays", "strike")),
+        *(_Effect(latest(name), anytime, 1) for name in ("snowfall", "cloudcover", "wind_speed")),
+        *(_Effect(mean(name), anytime, 1) for name in ("temperature", "rainfall")),
+    ]
+
+
+class DemandModel(NamedTuple):
+    """The weights of all effects, one effect after the other, and the intercept."""
+
+    weights: list[float]
+    intercept: float
+
+    @classmethod
+    def fit(cls, windows: DataFrame) -> "DemandModel":
+        """Learn ``target_scaled`` from ``features``, in one distributed pass."""
+        effects = _effects()
+        if windows.isEmpty():
+            return cls([0.0] * sum(effect.n_levels for effect in effects), 0.0)
+        design = F.concat(*(one_hot(effect.level, effect.amount, effect.n_levels) for effect in effects))
+        examples = windows.select(array_to_vector(design).alias("features"), F.col("target_scaled").alias("label"))
+        fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+        return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
+
+    def output(self) -> Column:
+        """The scaled demand that follows the window in ``features``."""
+        output, start = F.lit(self.intercept), 0
+        for effect in _effects():
+            own = ", ".join(f"{weight!r}D" for weight in self.weights[start : start + effect.n_levels])
+            output += F.expr(f"array({own})")[effect.level] * effect.amount
+            start += effect.n_levels
+        return output

@@ -1,6 +1,6 @@
 """Error-correcting recursions, run a block of hours at a time.
 
-Exponential smoothing, moving-average terms and trigonometric seasons are all the same machine
+Exponential smoothing, moving-average terms and trigonometric seasons are all the same recursion
 (Hyndman et al., *Forecasting with Exponential Smoothing*, 2008)::
 
     error = value - readout @ state
@@ -9,39 +9,36 @@ Exponential smoothing, moving-average terms and trigonometric seasons are all th
 It is linear, so a block of steps is one matrix product and no Python loop runs per hour.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+
+from spokeflow.models.regression import lagged
 
 _BLOCK = 48
+_FORGOTTEN = 1e-18
 
 
 def orbit(start: np.ndarray, matrix: np.ndarray, length: int) -> np.ndarray:
     """The rows ``start @ matrix**k`` for k from 0 to ``length - 1``."""
     rows = start[None, :]
     while len(rows) < length:
-        rows, matrix = np.vstack([rows, rows[: length - len(rows)] @ matrix]), matrix @ matrix
+        rows = np.vstack([rows, rows[: length - len(rows)] @ matrix])
+        matrix = matrix @ matrix
     return rows
 
 
-def lagged(values: np.ndarray, count: int) -> np.ndarray:
-    """Row k holds the values k steps earlier, k from 0 to ``count``, for each step that has them all."""
-    return sliding_window_view(values, len(values) - count)[::-1]
-
-
 class Recursion(NamedTuple):
+    """The three parts of the recursion in the module's description."""
+
     transition: np.ndarray
     gain: np.ndarray
     readout: np.ndarray
 
-    @property
-    def closed_loop(self) -> np.ndarray:
-        return self.transition - np.outer(self.gain, self.readout)
-
     def block(self, length: int) -> np.ndarray:
         """The matrix that takes the row [values, state] to [errors, state] ``length`` steps later."""
-        loop = self.closed_loop
+        loop = self.transition - np.outer(self.gain, self.readout)
         seen = orbit(self.readout, loop, length)
         response = np.concatenate([np.zeros(length - 1), [1.0], -seen[:-1] @ self.gain])
         matrix = np.empty((length + len(loop),) * 2)
@@ -56,34 +53,20 @@ class Recursion(NamedTuple):
         *leading, length = values.shape
         blocks = np.zeros((*leading, -(-length // _BLOCK), _BLOCK))
         blocks.reshape(*leading, -1)[..., :length] = values
-        matrix = self.block(_BLOCK)
-        states, carry, reach = blocks @ matrix[:_BLOCK, _BLOCK:], matrix[_BLOCK:, _BLOCK:], 1
+        from_values, from_state = np.split(self.block(_BLOCK), [_BLOCK])
+        states, carry, reach = blocks @ from_values[:, _BLOCK:], from_state[:, _BLOCK:], 1
         # Each doubling adds what twice as many earlier blocks still contribute to a block's final state.
-        while reach < states.shape[-2] and np.abs(carry).max() > 1e-18:
+        while reach < states.shape[-2] and np.abs(carry).max() > _FORGOTTEN:
             states[..., reach:, :] += states[..., :-reach, :] @ carry
             carry, reach = carry @ carry, reach * 2
-        errors = blocks @ matrix[:_BLOCK, :_BLOCK]
-        errors[..., 1:, :] += states[..., :-1, :] @ matrix[_BLOCK:, :_BLOCK]
+        errors = blocks @ from_values[:, :_BLOCK]
+        errors[..., 1:, :] += states[..., :-1, :] @ from_state[:, :_BLOCK]
         return errors.reshape(*leading, -1)[..., :length]
 
 
-def without_echo(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def undo_moving_average(values: np.ndarray, weights: Sequence[float]) -> np.ndarray:
     """Solve ``e[t] = values[t] - sum(weights[j] * e[t - 1 - j])``, with earlier ``e`` at 0."""
     order = len(weights)
     if not order:
         return values
     return Recursion(np.eye(order, k=-1), np.eye(order)[0], np.asarray(weights, float)).errors(values)
-
-
-def least_squares(gram: np.ndarray, moments: np.ndarray) -> np.ndarray:
-    """Solve normal equations; where they leave a choice, take the solution of smallest norm."""
-    scale = np.sqrt(np.diag(gram))
-    scale[scale == 0] = 1.0
-    # The rank is judged after scaling, so that a regressor is never dropped for its units alone.
-    strengths, directions = np.linalg.eigh(gram / np.outer(scale, scale))
-    known = strengths > 1e-12 * strengths.max(initial=0.0)
-    solution = directions[:, known] @ (directions[:, known].T @ (moments / scale) / strengths[known]) / scale
-    if known.all():
-        return solution
-    free = np.linalg.qr(directions[:, ~known] / scale[:, None])[0]
-    return solution - free @ (free.T @ solution)

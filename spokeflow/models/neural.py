@@ -5,14 +5,18 @@ recently done in the same hour of the week. All of these are known months ahead,
 never feeds on its own output. The end of the training period is held out to pick the best checkpoint.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from spokeflow.models.baselines import DAY, WEEK, harmonics
-from spokeflow.operators.series import StationSeries, map_stations
+from spokeflow.functions.times import DAY, WEEK
+from spokeflow.models.per_station import map_stations
+from spokeflow.models.regression import harmonics
+from spokeflow.operators.series import StationSeries
 from spokeflow.periods import Period
 
 STATE_SCHEMA = (
@@ -21,10 +25,13 @@ STATE_SCHEMA = (
 )
 _MEMORY_WEIGHT = 0.04
 _DAILY_HARMONICS = 6
+_MAX_DEVIATIONS = 4
 
 
 @dataclass(frozen=True)
 class Training:
+    """The size of the network and how it is trained."""
+
     hidden: int = 20
     max_epochs: int = 50
     patience: int = 4
@@ -35,14 +42,16 @@ class Training:
     seed: int = 42
 
 
-def _shared_inputs(covariates: np.ndarray, training: Period) -> np.ndarray:
-    """Inputs per hour, standardised on the training hours. The last column is left for the station's memory."""
-    of_week = np.arange(len(covariates)) + training.first.weekday() * DAY + training.first.hour
-    inputs = np.column_stack([covariates, harmonics(of_week, DAY, _DAILY_HARMONICS).T, of_week % WEEK >= 5 * DAY])
-    seen = inputs[: training.n_hours]
+def _shared_inputs(covariates: np.ndarray, trained: Period) -> np.ndarray:
+    """Inputs per hour, standardised on the trained hours. The last column is left for the station's memory."""
+    of_week = np.arange(len(covariates)) + trained.first.weekday() * DAY + trained.first.hour
+    weekend = of_week % WEEK >= 5 * DAY
+    inputs = np.column_stack([covariates, harmonics(of_week, DAY, _DAILY_HARMONICS).T, weekend])
+    seen = inputs[: trained.n_hours]
     # What never varied in training is silenced, and rare extremes such as snow are kept from dominating.
-    standard = np.clip((inputs - seen.mean(axis=0)) / np.where(np.ptp(seen, axis=0) > 0, seen.std(axis=0), np.inf), -4, 4)
-    return np.column_stack([standard, np.ones(len(inputs)), np.zeros(len(inputs))]).astype(np.float32)
+    spread = np.where(np.ptp(seen, axis=0) > 0, seen.std(axis=0), np.inf)
+    standard = np.clip((inputs - seen.mean(axis=0)) / spread, -_MAX_DEVIATIONS, _MAX_DEVIATIONS)
+    return np.ascontiguousarray(np.column_stack([standard, np.ones(len(inputs)), np.zeros(len(inputs))]), np.float32)
 
 
 def _weekly_memory(values: np.ndarray) -> np.ndarray:
@@ -51,7 +60,7 @@ def _weekly_memory(values: np.ndarray) -> np.ndarray:
     for start in range(0, len(values), WEEK):
         week = slice(start, min(start + WEEK, len(values)))
         memory[week.start + WEEK : week.stop + WEEK] = memory[week] + _MEMORY_WEIGHT * (values[week] - memory[week])
-    return memory
+    return memory / (memory.std() or 1.0)
 
 
 def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -60,61 +69,72 @@ def _forward(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.nd
     return hidden, hidden @ weights[-1]
 
 
-def _train(inputs: np.ndarray, targets: np.ndarray, settings: Training) -> dict:
-    """AdamW with early stopping. The untrained network, which predicts the mean, is checkpoint 0."""
+def _gradient(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    hidden, outputs = _forward(weights, inputs)
+    misses = (outputs - targets) / len(targets)
+    return np.vstack([inputs.T @ (misses[:, None] * (hidden > 0)) * weights[-1], misses @ hidden])
+
+
+def _checkpoints(inputs: np.ndarray, targets: np.ndarray, settings: Training) -> Iterator[np.ndarray]:
+    """The weights before training, which predict the mean, and after each epoch of AdamW."""
     random = np.random.default_rng(settings.seed)
-    n_fit = len(targets) - max(1, int(len(targets) * settings.holdout_share))
     weights = np.zeros((inputs.shape[1] + 1, settings.hidden), np.float32)
     weights[:-1] = random.normal(0, 0.5 / np.sqrt(inputs.shape[1]), weights[:-1].shape)
     momentum, energy, steps = np.zeros_like(weights), np.zeros_like(weights), 0
-    best = {"holdout_mse": np.inf}
-    for epoch in range(settings.max_epochs + 1):
-        loss = float(np.mean((_forward(weights, inputs[n_fit:])[1] - targets[n_fit:]) ** 2))
-        if loss < best["holdout_mse"]:
-            best = {"weights": weights.flatten(), "best_epoch": epoch, "holdout_mse": loss}
-        if epoch in (best["best_epoch"] + settings.patience, settings.max_epochs):
-            break
-        for batch in np.array_split(random.permutation(n_fit), -(-n_fit // settings.batch_hours)):
-            given = inputs[batch]
-            hidden, outputs = _forward(weights, given)
-            misses = (outputs - targets[batch]) / len(batch)
-            gradient = np.vstack([given.T @ (np.outer(misses, weights[-1]) * (hidden > 0)), misses @ hidden])
+    yield weights
+    for _ in range(settings.max_epochs):
+        for batch in np.array_split(random.permutation(len(targets)), math.ceil(len(targets) / settings.batch_hours)):
+            gradient = _gradient(weights, inputs.take(batch, axis=0), targets[batch])
             steps += 1
             momentum += 0.1 * (gradient - momentum)
             energy += 0.001 * (gradient**2 - energy)
             direction = momentum / (1 - 0.9**steps) / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-8)
-            weights -= settings.learning_rate * (direction + settings.weight_decay * weights)
+            weights = weights - settings.learning_rate * (direction + settings.weight_decay * weights)
+        yield weights
+
+
+def _best_checkpoint(inputs: np.ndarray, targets: np.ndarray, settings: Training) -> dict:
+    """Train until the held-out error has not improved for ``patience`` epochs."""
+    n_fit = len(targets) - max(1, int(len(targets) * settings.holdout_share))
+    best = {"holdout_mse": np.inf}
+    for epoch, weights in enumerate(_checkpoints(inputs[:n_fit], targets[:n_fit], settings)):
+        _, outputs = _forward(weights, inputs[n_fit:])
+        loss = float(np.mean((outputs - targets[n_fit:]) ** 2))
+        if loss < best["holdout_mse"]:
+            best = {"weights": weights.ravel(), "best_epoch": epoch, "holdout_mse": loss}
+        if epoch == best["best_epoch"] + settings.patience:
+            break
     return {**best, "epochs": epoch}
 
 
-def train_networks(series: StationSeries, covariates: Broadcast, settings: Training = Training()) -> DataFrame:
+def train_networks(series: StationSeries, covariates: Broadcast, settings: Training) -> DataFrame:
     """The best checkpoint of each station's network. ``covariates`` start at the series' first hour."""
-    period, prepared = series.period, []
+    trained = series.period
+
+    def training_inputs() -> np.ndarray:
+        return _shared_inputs(covariates.value[: trained.n_hours], trained)
 
-    def train(balances: np.ndarray) -> dict:
-        if not prepared:
-            prepared.append(_shared_inputs(covariates.value[: period.n_hours], period))
-        inputs, center, spread = prepared[0], balances.mean(), balances.std() or 1.0
+    def train(inputs: np.ndarray, balances: np.ndarray) -> dict:
+        center, spread = balances.mean(), balances.std() or 1.0
         targets = (balances - center) / spread
-        memory = _weekly_memory(targets)
-        memory /= memory.std() or 1.0
-        inputs[:, -1] = memory[:-WEEK]
-        best = _train(inputs, targets.astype(np.float32), settings)
+        inputs[:, -1], coming_week = np.split(_weekly_memory(targets), [-WEEK])
+        best = _best_checkpoint(inputs, targets.astype(np.float32), settings)
         best["holdout_mse"] *= spread**2
-        return {**best, "center": center, "spread": spread, "memory": memory[-WEEK:]}
+        return {**best, "center": center, "spread": spread, "memory": coming_week}
+
+    return map_stations(series.frame, train, ["balances"], STATE_SCHEMA, setup=training_inputs)
 
-    return series.map(train, STATE_SCHEMA)
 
+def forecast_networks(checkpoints: DataFrame, covariates: Broadcast, trained: Period) -> DataFrame:
+    """Add a ``forecast`` list for the hours that ``covariates`` cover beyond the trained period."""
 
-def forecast_networks(checkpoints: DataFrame, covariates: Broadcast, training: Period) -> DataFrame:
-    """Add a ``forecast`` list for the hours that ``covariates`` cover beyond the training period."""
-    prepared = []
+    def future_inputs() -> np.ndarray:
+        return _shared_inputs(covariates.value, trained)[trained.n_hours :]
 
-    def forecast(weights: np.ndarray, center: float, spread: float, memory: np.ndarray) -> dict:
-        if not prepared:
-            prepared.append(_shared_inputs(covariates.value, training)[training.n_hours :])
-        inputs = prepared[0]
+    def forecast(inputs: np.ndarray, weights: np.ndarray, center: float, spread: float, memory: np.ndarray) -> dict:
         inputs[:, -1] = np.resize(memory, len(inputs))
-        return {"forecast": center + spread * _forward(weights.reshape(inputs.shape[1] + 1, -1), inputs)[1]}
+        _, outputs = _forward(weights.reshape(inputs.shape[1] + 1, -1), inputs)
+        return {"forecast": center + spread * outputs}
 
-    return map_stations(checkpoints, forecast, ["weights", "center", "spread", "memory"], "forecast array<double>")
+    state = ["weights", "center", "spread", "memory"]
+    return map_stations(checkpoints, forecast, state, "forecast array<double>", setup=future_inputs)

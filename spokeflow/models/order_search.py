@@ -1,104 +1,67 @@
 """Stepwise choice of an ARIMA(p, 1, q) order by AIC, after Hyndman and Khandakar (2008)."""
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.models.filters import lagged, least_squares, without_echo
+from spokeflow.models.arma import Fit, refine
+from spokeflow.models.per_station import map_stations
+from spokeflow.models.regression import lagged, least_squares
 from spokeflow.operators.series import StationSeries
 
+_CANDIDATE = "struct<p:int,q:int,ar:array<double>,ma:array<double>,n_obs:bigint,mse:double,aic:double>"
 _NEIGHBOURS = ((1, 0), (0, 1), (-1, 0), (0, -1), (1, 1), (-1, -1))
-_MAX_ITERATIONS = 12
-_NEGLIGIBLE_AIC = 0.1
-
-
-class _Fit(NamedTuple):
-    ar: np.ndarray
-    ma: np.ndarray
-    residuals: np.ndarray
-    mse: float
-
-    @classmethod
-    def of(cls, changes: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> "_Fit":
-        residuals = without_echo(changes[0] - ar @ changes[1 : len(ar) + 1], ma)
-        return cls(ar, ma, residuals, residuals @ residuals / len(residuals))
-
-    @property
-    def aic(self) -> float:
-        if self.mse == 0:
-            return -np.inf
-        return len(self.residuals) * np.log(self.mse) + 2 * (len(self.ar) + len(self.ma) + 1)
-
+_FIRST_MA = -0.95
 
-def _invertible(ma: np.ndarray) -> np.ndarray:
-    """Pull explosive roots of the moving-average polynomial back onto the unit circle."""
-    roots = np.roots([1.0, *ma])
-    return ma if np.abs(roots).max() <= 1 else np.poly(roots / np.maximum(np.abs(roots), 1))[1:].real
 
-
-def _refined(changes: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> _Fit:
-    """Gauss-Newton steps from the given weights, shortened until they lower the squared residuals."""
-    p, q = len(ar), len(ma)
-    fit = _Fit.of(changes, ar, _invertible(ma))
-    for _ in range(_MAX_ITERATIONS):
-        filtered = without_echo(np.vstack([changes[1 : p + 1], fit.residuals]), fit.ma)
-        slopes = np.vstack([filtered[:p], lagged(np.append(np.zeros(q), filtered[p]), q)[1:]])
-        step = least_squares(slopes @ slopes.T, slopes @ fit.residuals)
-        trials = (
-            _Fit.of(changes, fit.ar + share * step[:p], _invertible(fit.ma + share * step[p:]))
-            for share in (1.0, 0.3, 0.1, 0.01)
-        )
-        previous, fit = fit, next((trial for trial in trials if trial.mse < fit.mse), fit)
-        if (previous.mse - fit.mse) * len(fit.residuals) <= _NEGLIGIBLE_AIC * fit.mse:
-            break
-    return fit
-
-
-def _search(balances: np.ndarray, max_order: int) -> dict[tuple[int, int], _Fit | None]:
-    """Every pure autoregression, then a walk from (1, 1) to better neighbours. A failed fit is None."""
+def _search(balances: np.ndarray, max_order: int) -> list[Fit]:
+    """Fit every pure autoregression, then walk from (1, 1) to better neighbours. Failed fits are left out."""
     changes = np.ascontiguousarray(lagged(np.diff(balances), max_order))
-    gram = changes @ changes.T
-    tried: dict[tuple[int, int], _Fit | None] = {
-        (p, 0): _Fit.of(changes, least_squares(gram[1 : p + 1, 1 : p + 1], gram[0, 1 : p + 1]), np.zeros(0))
+    target, lags = changes[0], changes[1:]
+    gram, moments = lags @ lags.T, lags @ target
+    tried: dict[tuple[int, int], Fit | None] = {
+        (p, 0): Fit.at(target, lags[:p], least_squares(gram[:p, :p], moments[:p]), np.zeros(0))
         for p in range(max_order + 1)
     }
 
-    def attempt(p: int, q: int, ar: np.ndarray, ma: np.ndarray) -> _Fit | None:
+    def attempt(p: int, q: int, ar: np.ndarray, ma: np.ndarray) -> Fit | None:
         try:
-            fit = _refined(changes, np.append(ar, 0.0)[:p], np.append(ma, 0.0)[:q])
+            fit = refine(target, lags[:p], np.append(ar, 0.0)[:p], np.append(ma, 0.0)[:q])
         except np.linalg.LinAlgError:
             fit = None
         tried[p, q] = fit if fit and np.isfinite(fit.mse) else None
         return tried[p, q]
 
-    current = attempt(1, 1, np.zeros(1), np.array([-0.95]))
-    while current:
-        orders = [(len(current.ar) + more_ar, len(current.ma) + more_ma) for more_ar, more_ma in _NEIGHBOURS]
-        fresh = [order for order in orders if order not in tried and 0 <= min(order) and max(order) <= max_order]
-        fits = (attempt(*order, current.ar, current.ma) for order in fresh)
-        current = next((fit for fit in fits if fit and fit.aic < current.aic), None)
-    return tried
+    def better_neighbour(current: Fit) -> Fit | None:
+        for more_ar, more_ma in _NEIGHBOURS:
+            order = len(current.weights) + more_ar, len(current.ma) + more_ma
+            if order not in tried and min(order) >= 0 and max(order) <= max_order:
+                fit = attempt(*order, current.weights, current.ma)
+                if fit and fit.aic < current.aic:
+                    return fit
+        return None
+
+    best = attempt(1, 1, np.zeros(1), np.array([_FIRST_MA]))
+    while best:
+        best = better_neighbour(best)
+    return [fit for fit in tried.values() if fit]
 
 
 def tried_orders(series: StationSeries, max_order: int) -> DataFrame:
     """One row per station and fitted candidate, with its weights, ``mse`` and ``aic`` (null for a perfect fit)."""
 
+    def described(fit: Fit) -> dict:
+        orders = {"p": len(fit.weights), "q": len(fit.ma), "ar": fit.weights, "ma": fit.ma}
+        return {**orders, "n_obs": len(fit.residuals), "mse": fit.mse, "aic": fit.aic if fit.mse else None}
+
     def search(balances: np.ndarray) -> dict:
-        return {
-            "tried": [
-                (*order, fit.ar, fit.ma, len(fit.residuals), fit.mse, fit.aic if fit.mse else None)
-                for order, fit in _search(balances, max_order).items()
-                if fit
-            ]
-        }
+        return {"tried": [described(fit) for fit in _search(balances, max_order)]}
 
-    schema = "tried array<struct<p:int,q:int,ar:array<double>,ma:array<double>,n_obs:bigint,mse:double,aic:double>>"
-    return series.map(search, schema).select("station", F.inline("tried"))
+    searched = map_stations(series.frame, search, ["balances"], f"tried array<{_CANDIDATE}>")
+    return searched.select("station", F.inline("tried"))
 
 
 def best_orders(tried: DataFrame) -> DataFrame:
     """Each station's candidate with the lowest criterion; null is lowest and ties go to the smaller model."""
-    best = F.max_by(F.struct("*"), F.expr("struct(aic IS NULL, -aic, -p - q, p)"))
+    best = F.min_by(F.struct("*"), F.expr("struct(aic IS NOT NULL, aic, p + q, q)"))
     return tried.groupBy("station").agg(best.alias("best")).select("best.*")

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from spokeflow.models.filters import Recursion
+from spokeflow.models.per_station import map_stations
 from spokeflow.operators.series import StationSeries
 
 STATE_SCHEMA = (
@@ -19,39 +21,53 @@ _TREND_WEIGHTS = (0.0, 0.01)
 _LEVEL_AND_TREND = np.array([[1.0, 1.0], [0.0, 1.0]])
 
 
+class State(NamedTuple):
+    """The weights of a fit and where it ended. ``season`` begins with the hour after the series."""
+
+    alpha: float
+    beta: float | None
+    gamma: float
+    mse: float
+    base_level: float
+    trend: float
+    season: np.ndarray
+
+    def ahead(self, horizon: int) -> np.ndarray:
+        """The forecasts for the next ``horizon`` hours."""
+        return self.base_level + np.arange(1, horizon + 1) * self.trend + np.resize(self.season, horizon)
+
+
 def _best_of(
     values: np.ndarray, season: int, alphas: Sequence[float], betas: Sequence[float], gammas: Sequence[float]
-) -> dict:
+) -> State:
     """Smooth with every combination of weights at once and return the final state of the best.
 
     No slot is used twice within a season, so a whole season of hours is one block of the recursion.
+    Arrays are indexed by the pair of alpha and beta, then by gamma.
     """
-    pairs = np.array(list(product(alphas, betas)))
+    pairs, gamma = np.array(list(product(alphas, betas))), np.array(gammas)[:, None]
     recursions = [Recursion(_LEVEL_AND_TREND, np.array([alpha, alpha * beta]), np.ones(2)) for alpha, beta in pairs]
-    blocks = {size: np.stack([each.block(size) for each in recursions]) for size in {season, len(values) % season} - {0}}
-    gamma, level = np.array(gammas)[:, None], values[:season].mean()
+    sizes = {season, len(values) % season} - {0}
+    blocks = {size: np.stack([recursion.block(size) for recursion in recursions]) for size in sizes}
+
+    level = values[:season].mean()
     slots = np.tile(values[:season] - level, (len(pairs), len(gammas), 1))
-    state = np.tile([level, 0.0], (len(pairs), len(gammas), 1))
+    level_and_trend = np.tile([level, 0.0], (len(pairs), len(gammas), 1))
     squares = np.zeros_like(slots)
     with np.errstate(over="ignore", invalid="ignore"):
         for start in range(season, len(values), season):
             size = min(season, len(values) - start)
-            stepped = np.concatenate([values[start : start + size] - slots[..., :size], state], axis=2) @ blocks[size]
-            errors, state = stepped[..., :size], stepped[..., size:]
+            adjusted = values[start : start + size] - slots[..., :size]
+            stepped = np.concatenate([adjusted, level_and_trend], axis=2) @ blocks[size]
+            errors, level_and_trend = stepped[..., :size], stepped[..., size:]
             slots[..., :size] += gamma * errors
             squares[..., :size] += errors * errors
         mse = squares.sum(axis=2) / (len(values) - season)
+
     allowed = np.isfinite(mse) & (pairs[:, :1] + gamma.T <= 1)
     best = np.unravel_index(np.where(allowed, mse, np.inf).argmin(), mse.shape)
-    return {
-        "alpha": pairs[best[0], 0],
-        "beta": pairs[best[0], 1],
-        "gamma": gammas[best[1]],
-        "mse": mse[best],
-        "base_level": state[best][0],
-        "trend": state[best][1],
-        "season": np.roll(slots[best], -len(values)),
-    }
+    coming_slots = np.roll(slots[best], -len(values))
+    return State(*pairs[best[0]], gammas[best[1]], mse[best], *level_and_trend[best], coming_slots)
 
 
 def _around(weight: float) -> list[float]:
@@ -60,19 +76,19 @@ def _around(weight: float) -> list[float]:
     return [min(weight * factor, 1.0) for factor in (1.0, 0.3, 0.6, 1.5, 2.2)]
 
 
-def smooth(values: np.ndarray, season: int, trend: bool) -> dict:
+def smooth(values: np.ndarray, season: int, trend: bool) -> State:
     """Fit one series: a coarse grid of weights, then a finer one around its best point."""
     if len(values) <= season:
         raise ValueError(f"smoothing with a season of {season} hours needs a longer series than {len(values)}")
     coarse = _best_of(values, season, _LEVEL_WEIGHTS, [0.0], _SEASON_WEIGHTS)
-    return _best_of(values, season, _around(coarse["alpha"]), _TREND_WEIGHTS if trend else [0.0], _around(coarse["gamma"]))
-
-
-def continued(state: dict, horizon: int) -> np.ndarray:
-    """The forecasts of a fitted state for the next ``horizon`` hours."""
-    return state["base_level"] + np.arange(1, horizon + 1) * state["trend"] + np.resize(state["season"], horizon)
+    fine = _best_of(values, season, _around(coarse.alpha), _TREND_WEIGHTS if trend else [0.0], _around(coarse.gamma))
+    return fine if trend else fine._replace(beta=None)
 
 
 def fit_smoothing(series: StationSeries, season: int, trend: bool = False) -> DataFrame:
     """One fitted state per station, with the columns of ``STATE_SCHEMA``."""
-    return series.map(lambda balances: smooth(balances, season, trend), STATE_SCHEMA)
+
+    def fit(balances: np.ndarray) -> dict:
+        return smooth(balances, season, trend)._asdict()
+
+    return map_stations(series.frame, fit, ["balances"], STATE_SCHEMA)

@@ -10,21 +10,24 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from spokeflow.models.baselines import harmonics
-from spokeflow.models.filters import Recursion, lagged, least_squares, orbit
-from spokeflow.operators.series import map_stations
+from spokeflow.models.filters import Recursion, orbit
+from spokeflow.models.per_station import map_stations
+from spokeflow.models.regression import harmonics, lagged, least_squares
 
-SCHEMA = (
+COMPONENTS = ("harmonics", "trend", "ar_order", "alpha", "beta", "gamma", "aic")
+_SCHEMA = (
     "forecast array<double>, harmonics int, trend string, ar_order int, "
     "alpha double, beta double, gamma double, aic double"
 )
+
 _DAMPING = {"none": 0.0, "damped": 0.95, "linear": 1.0}
-_CHOICES = {
-    "alpha": (0.0, 0.0005, 0.003, 0.015, 0.06, 0.2, 0.6),
-    "gamma": (0.0, 0.0003, 0.001, 0.004, 0.015),
-}
+_TREND_PARAMETERS = {"none": 0, "damped": 3, "linear": 2}
+_LEVEL_WEIGHTS = (0.0, 0.0005, 0.003, 0.015, 0.06, 0.2, 0.6)
+_SEASON_WEIGHTS = (0.0, 0.0003, 0.001, 0.004, 0.015)
 _TREND_SHARES = (0.0, 0.02)
 _MAX_AR_ORDER = 5
+# A term that lowers AIC by this much is significant at about 0.1%.
+_CLEAR_AIC_GAIN = 10
 
 
 class _Structure(NamedTuple):
@@ -38,43 +41,58 @@ class _Structure(NamedTuple):
 
     def recursion(self) -> Recursion:
         """States: level, trend, a rotating pair per harmonic, then the latest autoregressive errors."""
-        smooth, damping = 2 + 2 * self.harmonics, _DAMPING[self.trend]
-        transition = np.eye(smooth + len(self.ar), k=-1)
-        transition[: smooth + 1] = 0
+        n_smoothed, damping = 2 + 2 * self.harmonics, _DAMPING[self.trend]
+        transition = np.eye(n_smoothed + len(self.ar), k=-1)
+        transition[: n_smoothed + 1] = 0
         transition[:2, :2] = [[1, damping], [0, damping]]
-        for at in range(2, smooth, 2):
+        for at in range(2, n_smoothed, 2):
             angle = np.pi * at / self.period
             transition[at : at + 2, at : at + 2] = [[np.cos(angle), np.sin(angle)], [-np.sin(angle), np.cos(angle)]]
         gain = np.array([self.alpha, self.beta, *[self.gamma, 0.0] * self.harmonics, *np.eye(1, len(self.ar))[0]])
-        transition[:, smooth:] += np.outer(gain, self.ar)
+        transition[:, n_smoothed:] += np.outer(gain, self.ar)
         return Recursion(transition, gain, np.array([1.0, damping, *[1.0, 0.0] * self.harmonics, *self.ar]))
 
     @property
     def n_parameters(self) -> int:
-        return 3 + 2 * self.harmonics + {"none": 0, "linear": 2, "damped": 3}[self.trend] + len(self.ar)
+        return 3 + 2 * self.harmonics + _TREND_PARAMETERS[self.trend] + len(self.ar)
 
 
 def _aic(residual_sum: float, n_obs: int, n_parameters: int) -> float:
-    return n_obs * np.log(max(residual_sum / n_obs, 1e-20)) + 2 * n_parameters if np.isfinite(residual_sum) else np.inf
+    if not np.isfinite(residual_sum):
+        return np.inf
+    return n_obs * np.log(max(residual_sum / n_obs, 1e-20)) + 2 * n_parameters
 
 
 def _nested_fit(target: np.ndarray, terms: np.ndarray, sizes: range) -> np.ndarray:
-    """The least-squares weights for as many leading ``terms``, out of ``sizes``, as AIC prefers."""
+    """The least-squares weights for a number of leading ``terms``, one of ``sizes``.
+
+    Terms are taken up to the last clearly significant one, and from there for as long as AIC falls.
+    """
     gram, moments, total = terms @ terms.T, terms @ target, target @ target
     fits = [least_squares(gram[:size, :size], moments[:size]) for size in sizes]
-    return min(fits, key=lambda fit: _aic(total - fit @ moments[: len(fit)], len(target), len(fit)))
+    gains = -np.diff([_aic(total - fit @ moments[: len(fit)], len(target), len(fit)) for fit in fits])
+    chosen = np.flatnonzero(gains > _CLEAR_AIC_GAIN).max(initial=-1) + 1
+    while chosen < len(gains) and gains[chosen] > 0:
+        chosen += 1
+    return fits[chosen]
 
 
-def _forecast(values: np.ndarray, period: int, horizon: int) -> dict:
-    # A fixed curve fitted by regression seeds the states; the recursion tracks departures from it.
-    hours, n_obs = np.arange(len(values) + horizon), len(values)
+def _seed_curves(values: np.ndarray, period: int, horizon: int) -> tuple[int, dict[str, np.ndarray]]:
+    """The number of harmonics and, per kind of trend, the fixed curve that the initial states would trace."""
+    n_obs, hours = len(values), np.arange(len(values) + horizon)
     terms = np.vstack([np.ones(len(hours)), harmonics(hours, period, (period - 1) // 2)])
     weights = _nested_fit(values, terms[:, :n_obs], range(3, len(terms) + 1, 2))
     flat, elapsed = weights @ terms[: len(weights)], hours - (n_obs - 1) / 2
-    sloped = flat + elapsed * (elapsed[:n_obs] @ (values - flat[:n_obs]) / (elapsed[:n_obs] @ elapsed[:n_obs]))
-    curves = {"none": flat, "damped": flat, "linear": sloped}
+    slope = elapsed[:n_obs] @ (values - flat[:n_obs]) / (elapsed[:n_obs] @ elapsed[:n_obs])
+    return len(weights) // 2, {"none": flat, "damped": flat, "linear": flat + slope * elapsed}
+
+
+def _forecast(values: np.ndarray, period: int, horizon: int) -> dict:
+    n_obs = len(values)
+    n_harmonics, curves = _seed_curves(values, period, horizon)
 
     def errors(structure: _Structure) -> np.ndarray:
+        # The recursion is linear, so it can start at zero and track the departures from the seed curve.
         return structure.recursion().errors(values - curves[structure.trend][:n_obs])
 
     def criterion(structure: _Structure) -> float:
@@ -82,16 +100,16 @@ def _forecast(values: np.ndarray, period: int, horizon: int) -> dict:
             return _aic(np.sum(errors(structure) ** 2), n_obs, structure.n_parameters)
 
     def tuned(structure: _Structure) -> _Structure:
-        for name, choices in _CHOICES.items():
-            structure = min((structure._replace(**{name: choice}) for choice in choices), key=criterion)
-        return structure
+        structure = min((structure._replace(alpha=weight) for weight in _LEVEL_WEIGHTS), key=criterion)
+        return min((structure._replace(gamma=weight) for weight in _SEASON_WEIGHTS), key=criterion)
 
-    plain = _Structure(period, len(weights) // 2)
-    past = np.ascontiguousarray(lagged(values - sloped[:n_obs], _MAX_AR_ORDER))
+    past = np.ascontiguousarray(lagged(values - curves["linear"][:n_obs], _MAX_AR_ORDER))
     ar = tuple(_nested_fit(past[0], past[1:], range(_MAX_AR_ORDER + 1)))
-    best = min((tuned(plain._replace(ar=choice)) for choice in dict.fromkeys([(), ar])), key=criterion)
-    trends = [best._replace(trend=kind, beta=best.alpha * share) for kind in ("damped", "linear") for share in _TREND_SHARES]
-    best = min([best, *trends], key=criterion)
+    flat = min((tuned(_Structure(period, n_harmonics, ar=choice)) for choice in sorted({(), ar})), key=criterion)
+    sloped = (
+        flat._replace(trend=kind, beta=flat.alpha * share) for kind in ("damped", "linear") for share in _TREND_SHARES
+    )
+    best = min([flat, *sloped], key=criterion)
 
     recursion = best.recursion()
     state = errors(best)[::-1] @ orbit(recursion.gain, recursion.transition.T, n_obs)
@@ -100,5 +118,5 @@ def _forecast(values: np.ndarray, period: int, horizon: int) -> dict:
 
 
 def forecast_tbats(holdout: DataFrame, period: int, horizon: int) -> DataFrame:
-    """Replace each station's ``train`` list by a forecast and the components chosen for it."""
-    return map_stations(holdout, lambda train: _forecast(train, period, horizon), ["train"], SCHEMA)
+    """Replace each station's ``train`` list by a ``forecast`` list and the ``COMPONENTS`` chosen for it."""
+    return map_stations(holdout, lambda train: _forecast(train, period, horizon), ["train"], _SCHEMA)

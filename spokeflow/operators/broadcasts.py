@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from spokeflow.periods import Period
 
 JOIN_SIDE_LIMIT_BYTES = 64 << 20
-MATRIX_LIMIT_BYTES = 1 << 30
 
 
 def join_side(frame: DataFrame, max_rows: int) -> DataFrame:
@@ -18,24 +17,13 @@ def join_side(frame: DataFrame, max_rows: int) -> DataFrame:
     return frame.hint("broadcast" if fits else "merge")
 
 
-def check_matrix_size(n_rows: int, n_columns: int) -> None:
-    if n_rows * n_columns * 8 > MATRIX_LIMIT_BYTES:
-        raise ValueError(f"a {n_rows} x {n_columns} matrix is too large to hand to every task")
-
-
 def hourly_matrix(hourly: DataFrame, columns: Sequence[str], period: Period) -> Broadcast:
-    """Share a frame with one row per hour as an hours x columns matrix; missing values are 0.
+    """Share a gap-free hourly series with every task, as a matrix of the period's hours x columns.
 
-    Its size follows from the period alone, whatever the number of trips or stations.
+    Its size follows from the period alone, whatever the number of trips or stations: 70 kB a year per column.
     """
-    check_matrix_size(period.n_hours, len(columns))
-    rows = (
-        hourly.where(period.contains("startdate"))
-        .withColumn("position", period.position("startdate"))
-        .where(period.hour_at("position") == hourly["startdate"])
-        .selectExpr("position", *(f"coalesce(double({name}), 0) AS {name}" for name in columns))
-        .toArrow()
-    )
-    matrix = np.zeros((period.n_hours, len(columns)))
-    matrix[rows["position"].to_numpy()] = np.column_stack([rows[name].to_numpy() for name in columns])
+    rows = hourly.where(period.contains("startdate")).select("startdate", *columns).toArrow().sort_by("startdate")
+    if rows.num_rows != period.n_hours:
+        raise ValueError(f"the series has {rows.num_rows} rows for the {period.n_hours} hours of {period}")
+    matrix = np.column_stack([rows[name].to_numpy().astype(float) for name in columns])
     return hourly.sparkSession.sparkContext.broadcast(matrix)

@@ -30,8 +30,14 @@ NEW_LINE_OPENS = "2022-05-24"
 LOCKDOWNS = (("2020-03-24", "2020-05-28"), ("2020-11-05", "2020-12-02"), ("2021-01-04", "2021-04-12"))
 
 EVENT_COLUMNS = (
-    "event_title", "event_start_date", "event_end_date", "event_location", "event_latitude", "event_longitude",
+    "event_title",
+    "event_start_date",
+    "event_end_date",
+    "event_location",
+    "event_latitude",
+    "event_longitude",
 )
+_DAY_CONDITIONS = ("new_line", "lockdown", "school_holidays", "strike")
 _FLAGGED_ZONES = ("Central", "North", "West", "South_West", "South_East", "East")
 ZONE_FLAGS = tuple(f"zone_{zone.lower()}" for zone in _FLAGGED_ZONES)
 
@@ -85,14 +91,12 @@ def with_event_zone(events: DataFrame) -> DataFrame:
 def daylit_weather(documents: DataFrame) -> DataFrame:
     """Weather readings paired with the sun times of their date and marked as day or night."""
     sun = sun_times(documents).withColumn("date", F.col("sunrise").cast("date"))
+    daytime = F.when(F.expr("sunrise <= startdate AND startdate < sunset"), "daytime").otherwise("nighttime")
     return (
         weather_readings(documents)
         .withColumn("date", F.col("startdate").cast("date"))
         .join(sun, "date")
-        .selectExpr(
-            "startdate", "date", *WEATHER, "sunrise", "sunset",
-            "if(sunrise <= startdate AND startdate < sunset, 'daytime', 'nighttime') AS daytime",
-        )
+        .select("startdate", "date", *WEATHER, "sunrise", "sunset", daytime.alias("daytime"))
     )
 
 
@@ -128,8 +132,5 @@ def raw_features(conditions: DataFrame, events: DataFrame, period: Period) -> Da
         spread_by(conditions, "startdate")
         .join(padded, "date")
         .withColumns(date_parts("startdate"))
-        .select(
-            "startdate", *WEATHER, "date", *DATE_PARTS, "daytime", *EVENT_COLUMNS,
-            "new_line", "lockdown", "school_holidays", "strike",
-        )
+        .select("startdate", *WEATHER, "date", *DATE_PARTS, "daytime", *EVENT_COLUMNS, *_DAY_CONDITIONS)
     )

@@ -1,27 +1,29 @@
 """The origin x destination x time cube of trips, kept as its occupied cells."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import floor_hour
+from spokeflow.functions.columns import sums
+from spokeflow.functions.times import hour_window, moment
 from spokeflow.functions.vectors import dense_vector
-from spokeflow.operators.flows import ROUTE, balance_changes
+from spokeflow.operators.flows import ROUTE, route_ends, summed_routes
 from spokeflow.operators.ordering import Numbered, numbered
+from spokeflow.operators.profiling import value_counts
 from spokeflow.session import concurrently, task_count
+from spokeflow.sources.scratch import materialize
 
 # Repair depots. They only receive bikes and would distort the station patterns.
 WORKSHOPS = ("Workshop Tarnlode", "Workshop Oxmerrow")
 
+ROUTE_CODES = ("so_code", "sd_code")
+
 
 def public_hourly_trips(routes: DataFrame) -> DataFrame:
     """Route counts without trips to workshops, with ``startdate`` cut to the hour."""
-    return routes.where(~F.col("endstation").isin(*WORKSHOPS)).withColumn("startdate", floor_hour("startdate"))
-
-
-def cell_counts(routes: DataFrame) -> DataFrame:
-    return routes.groupBy(*ROUTE, "startdate").agg(F.sum("nooftrips").alias("nooftrips"))
+    return routes.where(~F.col("endstation").isin(*WORKSHOPS)).withColumn("startdate", hour_window("startdate"))
 
 
 def station_codes(routes: DataFrame) -> Numbered:
@@ -31,16 +33,25 @@ def station_codes(routes: DataFrame) -> Numbered:
 
 
 def with_station_codes(routes: DataFrame, stations: Numbered) -> DataFrame:
-    for name, code in zip(ROUTE, ("so_code", "sd_code")):
+    """Add the ``so_code`` and ``sd_code`` of a route's two names."""
+    for name, code in zip(ROUTE, ROUTE_CODES):
         routes = routes.join(stations.rows.toDF(name, code), name)
     return routes
 
 
+def with_station_names(cells: DataFrame, stations: Numbered) -> DataFrame:
+    """The inverse of :func:`with_station_codes`."""
+    for name, code in zip(ROUTE, ROUTE_CODES):
+        cells = cells.join(stations.rows.toDF(name, code), code)
+    return cells
+
+
 @dataclass(frozen=True)
 class TripCube:
     """Route counts with gap-free codes along the axes. Both station axes share one set of codes.
 
     ``times`` has ``startdate``, ``date_code`` and ``n_rows``, an upper bound on the cells of that time.
+    The code tables are stored, so Spark knows their size and broadcasts them only while they are small.
     """
 
     routes: DataFrame
@@ -49,55 +60,78 @@ class TripCube:
 
     @classmethod
     def of(cls, routes: DataFrame) -> "TripCube":
-        times = routes.groupBy("startdate").agg(F.count("*").alias("n_rows"))
-        axes = concurrently(
-            routes.sparkSession, lambda: station_codes(routes), lambda: numbered(times, "startdate", "date_code")
+        """Number the stations and times that occur in some route counts."""
+        stations, times = concurrently(
+            routes.sparkSession,
+            lambda: station_codes(routes),
+            lambda: numbered(value_counts(routes, "startdate"), "startdate", "date_code"),
         )
-        return cls(routes, *axes)
+        return cls(routes, stations, times)
 
     def cells(self) -> DataFrame:
-        """One row per occupied cell with its three codes, their labels, ``nooftrips`` and its time's ``n_rows``."""
-        coded = with_station_codes(cell_counts(self.routes), self.stations).join(self.times.rows, "startdate")
-        return coded.select("so_code", "sd_code", "date_code", *ROUTE, "startdate", "nooftrips", "n_rows")
+        """One row per occupied cell with its three codes, ``startdate``, ``nooftrips`` and its time's ``n_rows``.
+
+        Names are coded before the trips are summed, so the shuffle carries numbers only.
+        """
+        return (
+            with_station_codes(self.routes, self.stations)
+            .groupBy(*ROUTE_CODES, "startdate")
+            .agg(*sums("nooftrips"))
+            .join(self.times.rows, "startdate")
+        )
 
     def balance_matrix(self) -> DataFrame:
         """Per ``startdate``, in time order, the list of every station's ``balances`` by station code.
 
         Rows are placed in time ranges while still sparse, so the wide lists are never shuffled.
         """
+        n_ranges = task_count(self.routes.sparkSession)
         return (
-            balance_changes(self.routes)
-            .groupBy("startdate", "station_name")
-            .agg(F.sum("balance").alias("balance"))
+            route_ends(self.routes)
             .join(self.stations.rows, "station_name")
-            .repartitionByRange(task_count(self.routes.sparkSession), "startdate")
-            .groupBy("startdate")
+            .groupBy("startdate", "code")
+            .agg(*sums("balance"))
+            .join(self.times.rows, "startdate")
+            .withColumn("time_range", F.expr(f"int(date_code * {n_ranges} DIV {max(self.times.size, 1)})"))
+            .repartitionById(n_ranges, "time_range")
+            .groupBy("time_range", "startdate")
             .agg(dense_vector("code", "balance", self.stations.size).alias("balances"))
             .sortWithinPartitions("startdate")
+            .drop("time_range")
         )
 
 
 def plane_norms(routes: DataFrame) -> DataFrame:
     """The cells, trips and Euclidean norm of each time's plane, beside the norms of the whole cube."""
-    sums = cell_counts(routes).groupBy("startdate").agg(
-        F.count("*").alias("n_cells"),
-        F.sum("nooftrips").alias("trips"),
-        F.expr("sum(double(nooftrips) * nooftrips) AS energy"),
-    )
-    planes = numbered(sums, "startdate", "date_code").rows
+    measures = F.count("*").alias("n_cells"), F.sum("nooftrips").alias("trips")
+    energy = F.sum(F.col("nooftrips").cast("double") * F.col("nooftrips")).alias("energy")
+    planes = numbered(summed_routes(routes).groupBy("startdate").agg(*measures, energy), "startdate", "date_code").rows
     norms = planes.selectExpr("sqrt(sum(energy)) AS cube_norm", "sqrt(sum(n_cells)) AS presence_norm").first()
     return planes.selectExpr("date_code", "startdate", "n_cells", "trips", "sqrt(energy) AS plane_norm").withColumns(
         {name: F.lit(norm).cast("double") for name, norm in norms.asDict().items()}
     )
 
 
+def fullest_time(routes: DataFrame) -> datetime | None:
+    """The ``startdate`` with the most cells, the earliest on ties, found without building the whole cube.
+
+    A time has no more cells than rows. So it cannot win with fewer rows than the busiest time has cells.
+    """
+    sizes = materialize(value_counts(routes, "startdate"))
+    (busiest,) = sizes.agg(F.max_by("startdate", "n_rows")).first()
+    if busiest is None:
+        return None
+    to_match = summed_routes(routes.where(F.col("startdate") == moment(busiest))).count()
+    contenders = routes.join(sizes.where(F.col("n_rows") >= to_match), "startdate", "left_semi")
+    return value_counts(summed_routes(contenders), "startdate").orderBy(F.desc("n_rows"), "startdate").first().startdate
+
+
 def sparse_rows(plane: DataFrame, stations: Numbered) -> DataFrame:
     """The route counts of one time as a row per origin. A row lists each station at most once."""
-    total = plane.agg(F.sum("nooftrips")).scalar()
+    cells = F.sort_array(F.collect_list(F.struct("sd_code", "nooftrips")))
     return (
-        with_station_codes(cell_counts(plane), stations)
+        with_station_codes(summed_routes(plane), stations)
         .groupBy("startdate", "so_code", "startstation")
-        .agg(F.expr("sort_array(collect_list(struct(sd_code, nooftrips))) AS cells"), F.sum("nooftrips").alias("row_total"))
-        .selectExpr("startdate", "so_code", "startstation", "cells.sd_code AS sd_codes", "cells.nooftrips AS trips", "row_total")
-        .withColumn("plane_total", total)
+        .agg(cells.sd_code.alias("sd_codes"), cells.nooftrips.alias("trips"), F.sum("nooftrips").alias("row_total"))
+        .withColumn("plane_total", plane.agg(F.sum("nooftrips")).scalar())
     )

@@ -5,47 +5,53 @@ hashes, shuffles and sorts up to 24 times fewer rows. The sums are taken by raw
 cleaned, so a busy station shrinks before any shuffle and cleaning runs once per day, not per trip.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.names import station_key
-from spokeflow.functions.times import hour_start
+from spokeflow.functions.times import DAY, day_number, from_hour_number, hours_from
 from spokeflow.session import spread_by
 
-_HOURS = range(24)
 
+def _listed(name: str, hours: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(hours)})").alias(name)
 
-def day_sheets(rows: DataFrame, measures: Sequence[str], *, by_station: bool = False) -> DataFrame:
-    """Sum rows into ``station``, ``day`` (since 1970) and a list per measure, null in hours without rows.
 
-    ``rows`` have a ``startdate`` and either a raw ``station_name`` or a ready ``station`` key. With
-    ``by_station`` the result is partitioned by station, so per-station work needs no further shuffle.
+def _measures(sheets: DataFrame) -> list[str]:
+    return sheets.columns[2:]
+
+
+def day_sheets(rows: DataFrame, station: str, measures: Sequence[str]) -> DataFrame:
+    """Sum rows by the column ``station`` and the ``day`` of their ``startdate``, counted from 1970.
+
+    Each measure becomes a list of 24 sums, null in the hours without rows.
     """
-    keyed = "station" in rows.columns
-    sheets = (
-        rows.selectExpr("*", "unix_date(date(startdate)) AS day", "hour(startdate) AS hour")
-        .groupBy("station" if keyed else "station_name", "day")
-        .agg(*(F.expr(_listed(f"sum(if(hour = {{}}, {name}, NULL))", name)) for name in measures))
-    )
-    if not keyed:
-        sheets = sheets.select(station_key("station_name").alias("station"), "day", *measures)
-    if by_station:
-        sheets = spread_by(sheets, "station")
-    return sheets.groupBy("station", "day").agg(*(F.expr(_listed(f"sum({name}[{{}}])", name)) for name in measures))
+    lists = (_listed(name, (f"sum({name}) FILTER (WHERE hour = {at})" for at in range(DAY))) for name in measures)
+    timed = rows.withColumns({"day": day_number("startdate"), "hour": F.hour("startdate")})
+    return timed.groupBy(station, "day").agg(*lists)
+
 
+def station_sheets(rows: DataFrame, measures: Sequence[str], *, by_station: bool = False) -> DataFrame:
+    """Day sheets per ``station`` key, from rows with a raw ``station_name`` that is never null.
 
-def _listed(per_hour: str, name: str) -> str:
-    return f"array({', '.join(map(per_hour.format, _HOURS))}) AS {name}"
+    With ``by_station`` the result is partitioned by station, so per-station work needs no further shuffle.
+    """
+    # Were the key nullable, a later join would push its null check, and so the cleaning, down to every trip.
+    key = F.coalesce(station_key("station_name"), F.lit(""))
+    sheets = day_sheets(rows, "station_name", measures).select(key.alias("station"), "day", *measures)
+    if by_station:
+        sheets = spread_by(sheets, "station")
+    lists = (_listed(name, (f"sum(get({name}, {at}))" for at in range(DAY))) for name in measures)
+    return sheets.groupBy("station", "day").agg(*lists)
 
 
 def active_hours(sheets: DataFrame) -> DataFrame:
     """Day sheets as ``startdate``, ``station`` and the measures, for the hours that had rows."""
-    measures = sheets.columns[2:]
+    hours = hours_from(from_hour_number(F.col("day") * DAY), DAY)
     return (
-        sheets.selectExpr("*", "explode(sequence(0, 23)) AS hour")
-        .select(hour_start(F.expr("day * 24 + hour")).alias("startdate"), "*")
-        .selectExpr("startdate", "station", *(f"{name}[hour] AS {name}" for name in measures))
-        .where(f"coalesce({', '.join(measures)}) IS NOT NULL")
+        sheets.select("*", F.posexplode(hours).alias("hour", "startdate"))
+        .selectExpr("startdate", "station", *(f"{name}[hour] AS {name}" for name in _measures(sheets)))
+        .where(F.coalesce(*_measures(sheets)).isNotNull())
     )

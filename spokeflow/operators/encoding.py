@@ -58,16 +58,19 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, hourly: DataFrame) -> "FeatureEncoder":
+        """Learn the range of each weather column from hourly summaries."""
         extremes = (f"{end}({name}) AS {name}_{end}" for name in WEATHER for end in ("min", "max"))
         return cls(hourly.selectExpr(*extremes).first().asDict())
 
     @classmethod
     def load(cls, table: Table) -> "FeatureEncoder":
+        """Read an encoder stored by :meth:`save`."""
         return cls(table.read().first().asDict())
 
     def save(self, table: Table) -> None:
+        """Replace a table with the single row of minima and maxima."""
         columns = (F.lit(value).cast("double").alias(name) for name, value in self.bounds.items())
-        table.replace(table.spark.range(0, 1, 1, 1).select(*columns))
+        table.replace(table.spark.range(1, numPartitions=1).select(*columns))
 
     def transform(self, hourly: DataFrame) -> DataFrame:
         """``startdate`` and the 23 features. Weather outside the fitted range is not clipped."""

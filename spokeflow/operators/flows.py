@@ -4,17 +4,20 @@ The operators share one input shape, *route counts*: ``startdate``, ``startstati
 and ``nooftrips``. A single trip is a count of 1, so they work alike on raw and on stored hourly rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import all_present
+from spokeflow.functions.columns import all_present, sums
 from spokeflow.functions.names import station_key
-from spokeflow.functions.times import hour_number, hour_start
-from spokeflow.operators.day_sheets import active_hours, day_sheets
+from spokeflow.functions.times import hour_window
+from spokeflow.operators.day_sheets import active_hours, station_sheets
 from spokeflow.periods import Period
 from spokeflow.sources.scratch import materialize
 
 ROUTE = ("startstation", "endstation")
+ROUTE_COUNT_SCHEMA = "startdate timestamp_ntz, startstation string, endstation string, nooftrips bigint"
 LONG_TRIP_SECONDS = 3600
 
 
@@ -29,84 +32,84 @@ def routed_trips(trips: DataFrame, period: Period | None = None) -> DataFrame:
 
 def counted_trips(trips: DataFrame, period: Period | None = None) -> DataFrame:
     """The routed trips that were completed, which a duration shows, as route counts of 1."""
-    return routed_trips(trips, period).where(all_present("duration")).withColumn("nooftrips", F.expr("1L"))
+    return routed_trips(trips, period).where(all_present("duration")).withColumn("nooftrips", F.lit(1).cast("bigint"))
 
 
 def hourly_route_counts(routed: DataFrame) -> DataFrame:
     """Completed trips per start hour and route. A route with only unfinished trips stays, with 0."""
-    return (
-        routed.groupBy(hour_number("startdate").alias("hour"), *ROUTE)
-        .agg(F.count("duration").alias("nooftrips"))
-        .select(hour_start("hour").alias("startdate"), *ROUTE, "nooftrips")
-    )
+    hourly = routed.withColumn("startdate", hour_window("startdate"))
+    return hourly.groupBy("startdate", *ROUTE).agg(F.count("duration").alias("nooftrips"))
 
 
-def short_trip_counts(trips: DataFrame, period: Period) -> DataFrame:
-    """The period's trips of under an hour, per exact start time and route."""
-    short = counted_trips(trips, period).where(F.col("duration") < LONG_TRIP_SECONDS)
-    return short.groupBy("startdate", *ROUTE).agg(F.count("*").alias("nooftrips"))
+def summed_routes(routes: DataFrame) -> DataFrame:
+    """Route counts with one row per time and route."""
+    return routes.groupBy("startdate", *ROUTE).agg(*sums("nooftrips"))
 
 
-def balance_changes(routes: DataFrame) -> DataFrame:
-    """Both ends of every route as ``station_name`` and a signed ``balance``, both at the start time."""
-    return routes.selectExpr(
-        "startdate", "stack(2, startstation, -nooftrips, endstation, nooftrips) AS (station_name, balance)"
-    )
+def short_trip_counts(trips: DataFrame, period: Period) -> DataFrame:
+    """The period's trips of under an hour, per exact start time and route."""
+    return summed_routes(counted_trips(trips, period).where(F.col("duration") < LONG_TRIP_SECONDS))
 
 
-def _route_ends(routes: DataFrame) -> DataFrame:
-    return routes.selectExpr(
+def route_ends(routes: DataFrame) -> DataFrame:
+    """A row for each end of every route, both at the start time, with what it adds to that station."""
+    return routes.selectExpr("*", "explode(array(false, true)) AS arriving").selectExpr(
         "startdate",
-        "stack(2, startstation, nooftrips, 0L, endstation, 0L, nooftrips) AS (station_name, departures, arrivals)",
+        "arriving",
+        "if(arriving, endstation, startstation) AS station_name",
+        "if(arriving, 0, nooftrips) AS departures",
+        "if(arriving, nooftrips, 0) AS arrivals",
+        "if(arriving, nooftrips, -nooftrips) AS balance",
     )
 
 
-def _summed(ends: DataFrame, key: str) -> DataFrame:
-    return ends.groupBy(key).agg(F.sum("departures").alias("departures"), F.sum("arrivals").alias("arrivals"))
-
-
-def _traffic_by_name(routes: DataFrame) -> DataFrame:
-    return _summed(_route_ends(routes), "station_name").withColumn("station", station_key("station_name"))
-
-
 def hourly_flows(routes: DataFrame) -> DataFrame:
-    """Outflow (negative), inflow and balance per hour and station. Both ends count in the start hour."""
-    return active_hours(day_sheets(_route_ends(routes), ["departures", "arrivals"])).selectExpr(
+    """Outflow (negative), inflow and balance per hour and station."""
+    return active_hours(station_sheets(route_ends(routes), ["departures", "arrivals"])).selectExpr(
         "startdate", "station", "-departures AS outflow", "arrivals AS inflow", "arrivals - departures AS balance"
     )
 
 
 def net_balance(routes: DataFrame) -> DataFrame:
     """Arrivals minus departures per hour and station."""
-    return active_hours(day_sheets(balance_changes(routes), ["balance"]))
+    return active_hours(station_sheets(route_ends(routes), ["balance"]))
 
 
 def unambiguous_net_balance(routes: DataFrame) -> DataFrame:
     """Net balance without the departures, or arrivals, of a key spelled in several ways in that role."""
-    roles = (
-        _traffic_by_name(routes)
-        .selectExpr("station", "station_name", "stack(2, false, departures, true, arrivals) AS (arriving, trips)")
-        .where("trips > 0")
-    )
+    ends, role = route_ends(routes), ["station_name", "arriving"]
     only_spellings = materialize(
-        roles.groupBy("station", "arriving")
-        .agg(F.first("station_name").alias("station_name"), F.count("*").alias("spellings"))
+        ends.select(role)
+        .distinct()
+        .groupBy(station_key("station_name"), "arriving")
+        .agg(F.min("station_name").alias("station_name"), F.count("*").alias("spellings"))
         .where("spellings = 1")
-        .select("station_name", "arriving")
+        .select(role)
     )
-    changes = balance_changes(routes).withColumn("arriving", F.expr("balance > 0"))
-    return active_hours(day_sheets(changes.join(only_spellings, only_spellings.columns, "left_semi"), ["balance"]))
+    return active_hours(station_sheets(ends.join(only_spellings, role, "left_semi"), ["balance"]))
+
+
+def balances_side_by_side(balances: DataFrame, stations: Sequence[str]) -> DataFrame:
+    """Net balances in wide form: a row per hour and a column for each of the given station keys."""
+    return balances.groupBy("startdate").pivot("station", list(stations)).sum("balance").fillna(0)
 
 
 def station_traffic(routes: DataFrame) -> DataFrame:
     """All-time departures, arrivals and their total per station."""
-    return _summed(_traffic_by_name(routes), "station").withColumn("total", F.expr("departures + arrivals"))
+    return (
+        route_ends(routes)
+        .groupBy("station_name")
+        .agg(*sums("departures", "arrivals"))
+        .groupBy(station_key("station_name").alias("station"))
+        .agg(*sums("departures", "arrivals"))
+        .withColumn("total", F.col("departures") + F.col("arrivals"))
+    )
 
 
 def with_grand_total(traffic: DataFrame) -> DataFrame:
     """Add a row "TOTAL", which no lower-case key can collide with. It is there even without stations."""
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in traffic.columns if name != "station"]
-    return traffic.unionByName(traffic.agg(F.lit("TOTAL").alias("station"), *sums))
+    totals = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in traffic.columns if name != "station")
+    return traffic.unionByName(traffic.agg(F.lit("TOTAL").alias("station"), *totals))
 
 
 def busiest_stations(traffic: DataFrame, top: int) -> DataFrame:
@@ -130,6 +133,6 @@ def median_durations(trips: DataFrame) -> DataFrame:
         .groupBy(*ROUTE, "duration")
         .agg(F.count("*").alias("trips"))
     )
-    return histogram.groupBy(
-        station_key("startstation").alias("origin_station"), station_key("endstation").alias("destination_station")
-    ).agg(F.sum("trips").alias("trips"), F.percentile("duration", 0.5, F.col("trips")).alias("median_duration"))
+    keys = station_key("startstation").alias("origin_station"), station_key("endstation").alias("destination_station")
+    median = F.percentile("duration", 0.5, frequency=F.col("trips"))
+    return histogram.groupBy(*keys).agg(*sums("trips"), median.alias("median_duration"))

@@ -1,4 +1,4 @@
-"""Forecasts from saved seasonal states, and their errors.
+"""Forecasts from saved seasonal states.
 
 A state is a row with ``station``, ``trained_to``, ``base_level`` and ``season``, whose first element
 belongs to the hour after ``trained_to``. States are joined and shuffled; their thousands of forecast
@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import as_column
 from spokeflow.functions.names import station_title
-from spokeflow.functions.times import add_hours, floor_hour, iso_milliseconds
+from spokeflow.functions.statistics import error_metrics
+from spokeflow.functions.times import DAY, from_hour_number, hour_number, hours_from, iso_milliseconds
 from spokeflow.operators.series import StationSeries
 from spokeflow.session import spread_by
 from spokeflow.sources.model_store import is_sound_model
@@ -23,25 +24,30 @@ def forecast_at(step: Column | str) -> Column:
     return F.col("base_level") + F.get("season", (as_column(step) - 1) % F.array_size("season"))
 
 
+def _forecast_hours(horizon: int) -> Column:
+    if horizon < 1:
+        raise ValueError(f"a forecast reaches at least one hour ahead, not {horizon}")
+    return hours_from(from_hour_number(hour_number("trained_to") + 1), horizon)
+
+
 def forecast_rows(states: DataFrame, horizon: int) -> DataFrame:
     """Each state with ``step``, ``startdate`` and ``forecast`` for every hour of the horizon."""
     return (
-        spread_by(states.withColumn("trained_to", floor_hour("trained_to")))
-        .selectExpr("*", f"explode(sequence(1, {horizon}, 1)) AS step")
-        .withColumns({"startdate": add_hours("trained_to", "step"), "forecast": forecast_at("step")})
+        spread_by(states)
+        .select("*", F.posexplode(_forecast_hours(horizon)).alias("step", "startdate"))
+        .withColumn("step", F.col("step") + 1)
+        .withColumn("forecast", forecast_at("step"))
     )
 
 
 def forecast_documents(states: DataFrame, horizon: int) -> DataFrame:
     """One JSON ``document`` per state: its station as ``columns``, hours as ``index``, forecasts as ``data``."""
-    steps = F.expr(f"sequence(1, {horizon}, 1)")
     document = F.struct(
         F.array("station").alias("columns"),
-        F.transform(steps, lambda step: iso_milliseconds(add_hours("trained_to", step))).alias("index"),
-        F.transform(steps, lambda step: F.array(forecast_at(step))).alias("data"),
+        F.transform(_forecast_hours(horizon), iso_milliseconds).alias("index"),
+        F.transform(_forecast_hours(horizon), lambda _, at: F.array(forecast_at(at + 1))).alias("data"),
     )
-    on_the_hour = states.withColumn("trained_to", floor_hour("trained_to"))
-    return spread_by(on_the_hour).select(F.to_json(document).alias("document"))
+    return spread_by(states).select(F.to_json(document).alias("document"))
 
 
 def document_index(documents: DataFrame) -> DataFrame:
@@ -50,37 +56,32 @@ def document_index(documents: DataFrame) -> DataFrame:
         "columns[0] AS station",
         "CAST(index[0] AS timestamp_ntz) AS first_hour",
         "CAST(element_at(index, -1) AS timestamp_ntz) AS last_hour",
-        "flatten(slice(data, 1, 24)) AS first_day",
+        f"flatten(slice(data, 1, {DAY})) AS first_day",
         "document",
     )
 
 
-def error_metrics() -> list[Column]:
-    """Aggregates over the rows that have both ``actual`` and ``forecast``: n_hours, mse, mae and rmse."""
-    error = "(double(actual) - forecast)"
-    return [
-        F.expr(f"count({error}) AS n_hours"),
-        F.expr(f"avg({error} * {error}) AS mse"),
-        F.expr(f"avg(abs({error})) AS mae"),
-        F.expr(f"sqrt(avg({error} * {error})) AS rmse"),
-    ]
-
-
 def _with_states(series: StationSeries, states: DataFrame, how: str) -> DataFrame:
     """Bring states to their series, which stay where they are. ``first`` is the position of step 1."""
     joined = series.frame.join(states.hint("shuffle_hash"), "station", how)
     return joined.withColumn("first", series.period.position("trained_to") + 1)
 
 
-def score_model_files(series: StationSeries, model_files: DataFrame, horizon: int) -> DataFrame:
-    """Errors over the hours that a station's forecast and series share; none for a broken or missing model."""
-    n_shared = F.expr(f"least(first + {horizon}, {series.period.n_hours}) - begin")
-    shared = F.when(is_sound_model() & (n_shared > 0), F.slice("balances", F.col("begin") + 1, n_shared))
+def score_states(series: StationSeries, states: DataFrame, horizon: int) -> DataFrame:
+    """Errors per station and ``file_path`` over the hours that forecast and series share.
+
+    A station with a broken or missing model keeps its row, without hours.
+    """
+    begin = F.greatest("first", F.lit(0))
+    n_shared = F.least(F.col("first") + horizon, F.lit(series.period.n_hours)) - begin
+    shared = F.when(is_sound_model() & (n_shared > 0), F.slice("balances", begin + 1, n_shared))
+
+    def paired(balance: Column, at: Column) -> Column:
+        return F.struct(balance.alias("actual"), forecast_at(begin + at - F.col("first") + 1).alias("forecast"))
+
     return (
-        _with_states(series, model_files, "left")
-        .withColumn("begin", F.expr("greatest(first, 0)"))
-        .select("*", F.posexplode_outer(shared).alias("offset", "actual"))
-        .withColumn("forecast", forecast_at(F.expr("begin + offset - first + 1")))
+        _with_states(series, states, "left")
+        .select("station", "file_path", F.inline_outer(F.transform(shared, paired)))
         .groupBy("station", "file_path")
         .agg(*error_metrics())
     )
@@ -88,17 +89,16 @@ def score_model_files(series: StationSeries, model_files: DataFrame, horizon: in
 
 def chart_rows(series: StationSeries, states: DataFrame, hours_back: int, hours_ahead: int) -> DataFrame:
     """Real balances around the end of each model's training, beside its first forecasts."""
-    steps = F.expr(f"sequence({1 - hours_back}, {hours_ahead})")
 
     def point(step: Column) -> Column:
+        position = F.col("first") + step - 1
         return F.struct(
             step.alias("step"),
-            series.period.hour_at(F.col("first") + step - 1).alias("startdate"),
-            F.get("balances", F.col("first") + step - 1).alias("actual"),
+            series.period.hour_at(position).alias("startdate"),
+            F.get("balances", position).alias("actual"),
             F.when(step >= 1, forecast_at(step)).alias("forecast"),
         )
 
-    return (
-        _with_states(series, states.withColumn("title", station_title("station")), "inner")
-        .select("station", "title", F.inline(F.transform(steps, point)))
-    )
+    steps = F.sequence(F.lit(1 - hours_back), F.lit(hours_ahead))
+    titled = _with_states(series, states.withColumn("title", station_title("station")), "inner")
+    return titled.select("station", "title", F.inline(F.transform(steps, point)))

@@ -13,6 +13,8 @@ _ROW_BITS = 33
 
 
 class Numbered(NamedTuple):
+    """Stored rows that are numbered from 0 to ``size - 1``."""
+
     rows: DataFrame
     size: int
 

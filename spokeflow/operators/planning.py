@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import most_frequent
 from spokeflow.functions.names import station_key
-from spokeflow.functions.times import floor_hour, hour_number, hour_start
+from spokeflow.functions.times import floor_hour, from_hour_number, hour_number
 from spokeflow.operators.forecasts import forecast_at
 from spokeflow.session import spread_by
 
+_ENDS = ["origin_station", "destination_station"]
+_SHOWN_WEATHER = ("temperature", "rainfall")
+
 
 def project_stock(stations: DataFrame, states: DataFrame, hours: int, horizon: int) -> DataFrame:
     """Run each station's stock forward by its forecast balances, never below empty or above full.
@@ -20,51 +23,48 @@ def project_stock(stations: DataFrame, states: DataFrame, hours: int, horizon: i
         stock = F.element_at(stocks, -1) + forecast_at(step)
         return F.array_append(stocks, F.least(F.greatest(stock, F.lit(0.0)), F.col("docks")))
 
-    stocks = F.aggregate(F.expr(f"sequence(age + 1, age + {hours})"), F.expr("array(double(bikes))"), advance)
+    steps = F.sequence(F.col("model_age") + 1, F.col("model_age") + hours)
+    stocks = F.aggregate(steps, F.array(F.col("bikes").cast("double")), advance)
     return (
         stations.where("docks IS NOT NULL")
         .join(states, "station")
-        .withColumns({"now": hour_number("polled_at"), "age": hour_number("polled_at") - hour_number("trained_to")})
-        .where(F.col("age").between(0, horizon - hours))
+        .withColumn("now", hour_number("polled_at"))
+        .withColumn("model_age", F.col("now") - hour_number("trained_to"))
+        .where(F.col("model_age").between(0, horizon - hours))
         .transform(spread_by)
         .select("station", "now", "docks", F.posexplode(stocks).alias("ahead", "bikes"))
         .where("ahead > 0")
-        .select(
-            "station", hour_start(F.expr("now + ahead")).alias("startdate"),
-            "bikes", F.expr("docks - bikes AS free_docks"), "docks",
-        )
+        .withColumn("startdate", from_hour_number(F.col("now") + F.col("ahead")))
+        .selectExpr("station", "startdate", "bikes", "docks - bikes AS free_docks", "docks")
     )
 
 
 def schedule_requests(requests: DataFrame, durations: DataFrame, availability: DataFrame) -> DataFrame:
     """Give each request its stations, riding time and hours, and the bikes and docks it will find."""
-    origin = availability.selectExpr("station AS origin_station", "startdate AS depart_hour", "bikes")
-    destination = availability.selectExpr("station AS destination_station", "startdate AS arrive_hour", "free_docks")
+    at_origin = availability.selectExpr("station AS origin_station", "startdate AS depart_hour", "bikes")
+    at_destination = availability.selectExpr("station AS destination_station", "startdate AS arrive_hour", "free_docks")
     arrival = F.expr("depart_at + coalesce(duration, 0) * INTERVAL 1 SECOND")
     return (
-        requests.withColumns({f"{end}_station": station_key(end) for end in ("origin", "destination")})
-        .join(durations.withColumnRenamed("median_duration", "duration"), ["origin_station", "destination_station"], "left")
+        requests.withColumn("origin_station", station_key("origin"))
+        .withColumn("destination_station", station_key("destination"))
+        .join(durations.withColumnRenamed("median_duration", "duration"), _ENDS, "left")
         .withColumns({"depart_hour": floor_hour("depart_at"), "arrive_hour": floor_hour(arrival)})
-        .join(origin, ["origin_station", "depart_hour"], "left")
-        .join(destination, ["destination_station", "arrive_hour"], "left")
-        .select(
-            "request_id", "origin_station", "destination_station", "duration",
-            "depart_hour", "arrive_hour", "bikes", "free_docks",
-        )
+        .join(at_origin, ["origin_station", "depart_hour"], "left")
+        .join(at_destination, ["destination_station", "arrive_hour"], "left")
+        .select("request_id", *_ENDS, "duration", "depart_hour", "arrive_hour", "bikes", "free_docks")
     )
 
 
 def with_outlook(scheduled: DataFrame, expected_conditions: DataFrame) -> DataFrame:
     """Add the weather at departure and whether the trip is ``feasible``, null while an end is unknown."""
-    shown = ("temperature", "rainfall")
     weather = (
-        expected_conditions.selectExpr("startdate AS depart_hour", *(f"nanvl({name}, NULL) AS {name}" for name in shown))
-        .groupBy("depart_hour")
-        .agg(*(most_frequent(name).alias(name) for name in shown))
-    )
-    return scheduled.join(weather, "depart_hour", "left").selectExpr(
-        *scheduled.columns, *shown, "bikes >= 1 AND free_docks >= 1 AS feasible"
+        expected_conditions.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in _SHOWN_WEATHER})
+        .groupBy(F.col("startdate").alias("depart_hour"))
+        .agg(*(most_frequent(name).alias(name) for name in _SHOWN_WEATHER))
     )
+    feasible = (F.col("bikes") >= 1) & (F.col("free_docks") >= 1)
+    with_weather = scheduled.join(weather, "depart_hour", "left")
+    return with_weather.select(*scheduled.columns, *_SHOWN_WEATHER, feasible.alias("feasible"))
 
 
 def alternatives(scheduled: DataFrame, neighbours: DataFrame, availability: DataFrame) -> DataFrame:
@@ -72,21 +72,15 @@ def alternatives(scheduled: DataFrame, neighbours: DataFrame, availability: Data
 
     The answer is worked out once per station, hour and side, however many riders ask for it.
     """
-    shortages = scheduled.selectExpr(
-        "request_id",
-        "stack(2, 'origin', origin_station, depart_hour, bikes,"
-        " 'destination', destination_station, arrive_hour, free_docks) AS (side, station, needed_at, found)",
-    ).where("found < 1")
-    offers = availability.selectExpr(
-        "station AS neighbour",
-        "startdate AS needed_at",
-        "stack(2, 'origin', bikes, 'destination', free_docks) AS (side, available)",
-    ).where("available >= 1")
-    closest = (
-        neighbours.join(offers, "neighbour")
-        .groupBy("side", "station", "needed_at")
-        .agg(F.expr("min_by(struct(neighbour AS alternative, distance_m, available), place) AS offer"))
-    )
-    return shortages.join(closest, ["side", "station", "needed_at"], "left").select(
-        "request_id", "side", "station", "needed_at", "offer.*"
-    )
+    needs = """stack(2,
+        'origin', origin_station, depart_hour, bikes,
+        'destination', destination_station, arrive_hour, free_docks
+    ) AS (side, station, needed_at, found)"""
+    supplies = "stack(2, 'origin', bikes, 'destination', free_docks) AS (side, available)"
+    shortages = scheduled.selectExpr("request_id", needs).where("found < 1")
+    offers = availability.selectExpr("station AS neighbour", "startdate AS needed_at", supplies).where("available >= 1")
+
+    question = ["side", "station", "needed_at"]
+    offer = F.struct(F.col("neighbour").alias("alternative"), "distance_m", "available")
+    closest = neighbours.join(offers, "neighbour").groupBy(question).agg(F.min_by(offer, "place").alias("offer"))
+    return shortages.join(closest, question, "left").select("request_id", *question, "offer.*")

@@ -1,143 +1,75 @@
-"""Column profiles of a large table, with exact quartiles."""
+"""Column profiles of a large table."""
 
-import math
-from collections.abc import Mapping, Sequence
-from typing import NamedTuple
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZType
 
-QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
-_HISTOGRAM_BITS = 12
+from spokeflow.functions.statistics import QUARTILES
+from spokeflow.operators.quantiles import Span, exact_quantiles
+
+# The statistics that apply to some column types only, with their own types.
 _STATISTICS = {
     **dict.fromkeys(("mean", "std", "min_value", *QUARTILES, "max_value"), "double"),
-    **dict.fromkeys(("earliest", "latest"), "timestamp_ntz"),
-}
-_FORMULAS = {
-    "number": {
-        # Summed exactly, because doubles cannot hold large ids.
-        "mean": "try_divide(double(sum(CAST({0} AS decimal(28, 0)))), count({0}))",
-        "std": "stddev_samp({0})",
-        "min_value": "min({0})",
-        "max_value": "max({0})",
-    },
-    "time": {"earliest": "min({0})", "latest": "max({0})"},
-    "text": {},
+    "earliest": "timestamp_ntz",
+    "latest": "timestamp_ntz",
+    "top_value": "string",
+    "top_count": "bigint",
 }
 
 
-class _Bracket(NamedTuple):
-    """The value looked for is the one at ``rank``, from 0, among those from ``low`` to ``high``."""
-
-    column: str
-    low: int
-    high: int
-    rank: int
-
-
 def columns_of_type(frame: DataFrame, data_type: type[DataType]) -> list[str]:
+    """The names of the columns of a type, such as ``StringType``."""
     return [field.name for field in frame.schema if isinstance(field.dataType, data_type)]
 
 
-def _narrowed(frame: DataFrame, brackets: set[_Bracket]) -> dict[_Bracket, _Bracket]:
-    """Shrink every bracket to one bin of a histogram over it. One scan serves them all."""
-    spans = sorted({bracket[:3] for bracket in brackets})
-    probes = ", ".join(
-        f"named_struct('span', {number}, 'value', if(`{column}` BETWEEN {low} AND {high}, bigint(`{column}`), NULL),"
-        f" 'shift', {max((high - low).bit_length() - _HISTOGRAM_BITS, 0)})"
-        for number, (column, low, high) in enumerate(spans)
-    )
-    bins = (
-        frame.selectExpr(f"inline(array({probes}))")
-        .where("value IS NOT NULL")
-        .groupBy("span", F.expr("shiftright(value, shift)"))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
-        .select("span", "low", "high", "size")
-    )
-    histograms: dict[tuple, list] = {span: [] for span in spans}
-    for span, *one_bin in sorted(bins.collect()):
-        histograms[spans[span]].append(one_bin)
-
-    def narrow(bracket: _Bracket) -> _Bracket:
-        rank = bracket.rank
-        for low, high, size in histograms[bracket[:3]]:
-            if rank < size:
-                return _Bracket(bracket.column, low, high, rank)
-            rank -= size
-        raise RuntimeError("the table changed while its quantiles were being computed")
+def value_counts(frame: DataFrame, *columns: str) -> DataFrame:
+    """Each combination of values in the columns, nulls included, with its ``n_rows``."""
+    return frame.groupBy(*columns).agg(F.count("*").alias("n_rows"))
 
-    return {bracket: narrow(bracket) for bracket in brackets}
 
+def _integer_statistics(frame: DataFrame) -> dict[str, dict[str, Column]]:
+    """The mean, spread, extremes and quartiles of each integer column that has values, as literals."""
 
-def exact_quantiles(frame: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> dict[str, list[float]]:
-    """Linearly interpolated quantiles of integer columns. Columns without values are left out.
-
-    Spark's ``percentile`` gathers all distinct values in one task, which an id column does not
-    survive. Here each pass counts a few thousand bins and keeps the one holding the wanted rank;
-    six passes settle any 64-bit column and nothing but bin counts is shuffled.
-    """
-    if not columns:
-        return {}
-    extents = frame.selectExpr(*(f"struct(count(`{name}`), min(`{name}`), max(`{name}`))" for name in columns)).first()
-    positions, brackets = {}, {}
-    for name, (count, low, high) in zip(columns, extents):
-        if count:
-            positions[name] = [share * (count - 1) for share in shares]
-            ranks = {nearest(at) for at in positions[name] for nearest in (math.floor, math.ceil)}
-            brackets |= {(name, rank): _Bracket(name, low, high, rank) for rank in ranks}
-    while unsettled := {bracket for bracket in brackets.values() if bracket.low < bracket.high}:
-        narrowed = _narrowed(frame, unsettled)
-        brackets = {wanted: narrowed.get(bracket, bracket) for wanted, bracket in brackets.items()}
-
-    def interpolated(name: str, at: float) -> float:
-        below, above = brackets[name, math.floor(at)].low, brackets[name, math.ceil(at)].low
-        return below + (above - below) * (at % 1)
-
-    return {name: [interpolated(name, at) for at in wanted] for name, wanted in positions.items()}
-
-
-def _value_summary(frame: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
-    """Null and distinct counts of every column, and the commonest value of the text columns."""
-    slots = ("number", "time", "text")
-    cells = ", ".join(
-        f"named_struct('column', {index}, "
-        + ", ".join(f"'{slot}', " + (f"`{name}`" if slot == kind else "NULL") for slot in slots)
-        + ")"
-        for index, (name, kind) in enumerate(kinds.items())
-    )
-    counts = (
-        frame.selectExpr(f"inline(array({cells}))")
-        .where(" OR ".join(f"{slot} IS NOT NULL" for slot in slots))
-        .groupBy("column", *slots)
-        .agg(F.count("*").alias("n"))
-    )
-    # Summing distinct numbers away first leaves only text values for the slower, sorting aggregate.
-    by_text = counts.groupBy("column", "text").agg(F.count("*").alias("n_distinct"), F.max("n").alias("n"))
-    return by_text.groupBy("column").agg(
-        F.sum("n_distinct").alias("n_distinct"),
-        F.expr("string(min_by(text, struct(-n, text))) AS top_value"),
-        F.expr("max(if(text IS NULL, NULL, n)) AS top_count"),
+    def moments(name: str) -> Column:
+        # Summed exactly, because doubles cannot hold large ids.
+        total = F.sum(F.col(name).cast("decimal(28, 0)"))
+        return F.struct(F.min(name), F.max(name), F.count(name), total, F.stddev_samp(name)).alias(name)
+
+    names = columns_of_type(frame, IntegralType)
+    measured = frame.select(*map(moments, names)).first().asDict() if names else {}
+    spans, statistics = [], {}
+    for name, (low, high, size, total, std) in measured.items():
+        if size:
+            spans.append(Span(name, low, high, size))
+            statistics[name] = {"mean": int(total) / size, "std": std, "min_value": low, "max_value": high}
+    for name, quartiles in exact_quantiles(frame, spans, list(QUARTILES.values())).items():
+        statistics[name] |= zip(QUARTILES, quartiles)
+    return {name: {key: F.lit(value) for key, value in values.items()} for name, values in statistics.items()}
+
+
+def _column_profile(frame: DataFrame, name: str, statistics: dict[str, Column]) -> DataFrame:
+    """A single row about one column. ``statistics`` aggregate its distinct ``value`` and their ``n_rows``."""
+    counts = value_counts(frame, name).toDF("value", "n_rows")
+    return counts.agg(
+        F.lit(name).alias("column_name"),
+        F.expr("coalesce(sum(n_rows) FILTER (WHERE value IS NULL), 0) AS n_null"),
+        F.expr("coalesce(sum(n_rows) FILTER (WHERE value IS NOT NULL), 0) AS n_present"),
+        F.count("value").alias("n_distinct"),
+        *(statistics.get(key, F.lit(None)).cast(data_type).alias(key) for key, data_type in _STATISTICS.items()),
     )
 
 
 def profile(frame: DataFrame) -> DataFrame:
-    """One row per integer, time and text column: nulls, distinct values, spread and commonest value."""
-    types = {"number": IntegralType, "time": TimestampNTZType, "text": StringType}
-    kinds = {name: kind for kind, data_type in types.items() for name in columns_of_type(frame, data_type)}
-    quartiles = exact_quantiles(frame, columns_of_type(frame, IntegralType), list(QUARTILES.values()))
-
-    def described(index: int, name: str) -> str:
-        known = {statistic: formula.format(f"`{name}`") for statistic, formula in _FORMULAS[kinds[name]].items()}
-        known |= {statistic: f"{value!r}D" for statistic, value in zip(QUARTILES, quartiles.get(name, ()))}
-        values = ", ".join(f"CAST({known.get(each, 'NULL')} AS {to}) AS {each}" for each, to in _STATISTICS.items())
-        return (
-            f"struct({index} AS column, '{name}' AS column_name, count(*) - count(`{name}`) AS n_null,"
-            f" count(`{name}`) AS n_present, {values})"
-        )
-
-    statistics = frame.selectExpr(f"inline(array({', '.join(described(*each) for each in enumerate(kinds))}))")
-    return statistics.join(_value_summary(frame, kinds), "column", "left").selectExpr(
-        "column_name", "n_null", "n_present", "coalesce(n_distinct, 0) AS n_distinct", *_STATISTICS,
-        "top_value", "top_count",
-    )
+    """One row per column with its nulls and distinct values and, by type, its spread or commonest value.
+
+    Every column is scanned and counted on its own, which keeps the aggregation keys narrow.
+    """
+    statistics = _integer_statistics(frame)
+    for name in columns_of_type(frame, TimestampNTZType):
+        statistics[name] = {"earliest": F.min("value"), "latest": F.max("value")}
+    top = F.expr("min(struct(-n_rows AS rarity, value)) FILTER (WHERE value IS NOT NULL)")
+    for name in columns_of_type(frame, StringType):
+        statistics[name] = {"top_value": top["value"], "top_count": -top["rarity"]}
+    return reduce(DataFrame.union, (_column_profile(frame, name, statistics.get(name, {})) for name in frame.columns))

@@ -15,9 +15,11 @@ class Scaler(NamedTuple):
     spread: Column | float
 
     def scale(self, value: Column | str) -> Column:
+        """The value on the common scale."""
         return (as_column(value) - self.center) / self.spread
 
     def unscale(self, value: Column | str) -> Column:
+        """A scaled value back in its own units."""
         return as_column(value) * self.spread + self.center
 
 
@@ -39,5 +41,5 @@ def robust_scaler(value: Column | str, over: WindowSpec | None = None) -> Scaler
 
 
 def split_by_share(position: Column, size: Column | int, train_percent: int) -> Column:
-    """ "train" for the first share of ``size`` rows, counted from 0 and taken up to a whole row, else "test"."""
+    """Label the first share of ``size`` rows, taken up to a whole row, "train" and the rest "test"."""
     return F.when(position * 100 < size * train_percent, "train").otherwise("test")

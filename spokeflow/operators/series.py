@@ -5,52 +5,21 @@ afterwards, inside the task that owns the station. A series is as long as its pe
 trips the station has, so the busiest station weighs no more than the quietest.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from spokeflow.functions.times import EPOCH
+from spokeflow.functions.times import DAY, EPOCH, hours_from
 from spokeflow.functions.vectors import dense_vector
-from spokeflow.operators.day_sheets import day_sheets
-from spokeflow.operators.flows import balance_changes
+from spokeflow.operators.day_sheets import day_sheets, station_sheets
+from spokeflow.operators.flows import route_ends
 from spokeflow.periods import Period
 from spokeflow.session import spread_by
 from spokeflow.sources.scratch import materialize
 
-_BLOCK_HOURS = 256
-
-
-def map_stations(
-    frame: DataFrame, compute: Callable[..., Mapping[str, Any]], inputs: Sequence[str], schema: str
-) -> DataFrame:
-    """In each station's row, replace the ``inputs`` by the columns of ``schema`` that ``compute`` returns.
-
-    ``compute`` gets the inputs in order, lists as float arrays. Columns that it leaves out are null.
-    """
-    kept = [name for name in frame.columns if name not in inputs]
-    added = StructType.fromDDL(schema)
-    arrow_added = to_arrow_schema(added)
-
-    def plain(value: pa.Scalar) -> Any:
-        if isinstance(value, pa.ListScalar) and value.is_valid:
-            return value.values.to_numpy(zero_copy_only=False).astype(float)
-        return value.as_py()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(batch.num_rows):
-                computed = compute(*(plain(batch[name][index]) for name in inputs))
-                new = pa.RecordBatch.from_pylist([computed], arrow_added)
-                yield pa.record_batch(batch.select(kept).take([index]).columns + new.columns, kept + new.column_names)
-
-    return frame.mapInArrow(run, StructType([frame.schema[name] for name in kept] + added.fields))
+_HOURS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -61,78 +30,86 @@ class StationSeries:
     period: Period
 
     @classmethod
-    def from_routes(cls, routes: DataFrame, period: Period, station: str | None = None) -> "StationSeries":
-        """Net the period's route counts per station and hour, for all stations or just one."""
-        return cls.from_balances(balance_changes(routes), period, station)
+    def from_routes(cls, routes: DataFrame, period: Period) -> "StationSeries":
+        """Net the period's route counts per station and hour."""
+        ends = route_ends(routes.where(period.contains("startdate")))
+        return cls._from_sheets(station_sheets(ends, ["balance"], by_station=True), period)
 
     @classmethod
-    def from_balances(cls, balances: DataFrame, period: Period, station: str | None = None) -> "StationSeries":
-        """Sum ``balance`` rows per station and hour, and fill the hours without any."""
-        sheets = day_sheets(balances.where(period.contains("startdate")), ["balance"], by_station=True)
-        if station is not None:
-            sheets = sheets.where(F.col("station") == station)
-        hours = F.expr(f"array({', '.join(f'coalesce(balance[{hour}], 0)' for hour in range(24))})")
+    def from_balances(cls, balances: DataFrame, period: Period) -> "StationSeries":
+        """Fill the gaps in rows of ``station``, ``startdate`` and ``balance``."""
+        sheets = day_sheets(balances.where(period.contains("startdate")), "station", ["balance"])
+        return cls._from_sheets(spread_by(sheets, "station"), period)
+
+    @classmethod
+    def _from_sheets(cls, sheets: DataFrame, period: Period) -> "StationSeries":
+        hours = F.expr(f"array({', '.join(f'coalesce(get(balance, {hour}), 0)' for hour in range(DAY))})")
         day = F.col("day") - (period.first - EPOCH).days
-        days = dense_vector(day, hours, period.n_days, zero=F.expr("array_repeat(0L, 24)"))
+        days = dense_vector(day, hours, period.n_days, zero=F.expr(f"array_repeat(0L, {DAY})"))
         in_period = F.slice(F.flatten(days), period.first.hour + 1, period.n_hours)
         return cls(sheets.groupBy("station").agg(in_period.alias("balances")), period)
 
+    def only(self, station: str | None) -> "StationSeries":
+        """The series of one station key, or all of them for None."""
+        return self if station is None else StationSeries(self.frame.where(F.col("station") == station), self.period)
+
     def materialized(self) -> "StationSeries":
         """The same series, computed once for several uses."""
         return StationSeries(spread_by(materialize(self.frame), "station"), self.period)
 
+    def with_columns(self, **columns: Column) -> "StationSeries":
+        """Add per-station values, which :meth:`blocks` and :meth:`rows` repeat, or recompute ``balances``."""
+        return StationSeries(self.frame.withColumns(columns), self.period)
+
     def values_in(self, period: Period) -> Column:
         """The part of ``balances`` that covers a shorter period."""
         if period.first < self.period.first or period.last > self.period.last:
             raise ValueError(f"{period} reaches beyond the series, which covers {self.period}")
         return F.slice("balances", self.period.index_of(period.first) + 1, period.n_hours)
 
-    def within(self, period: Period) -> "StationSeries":
-        return StationSeries(self.frame.withColumn("balances", self.values_in(period)), period)
-
     def before(self, cut: datetime) -> "StationSeries":
-        return self.within(self.period.before(cut))
-
-    def since(self, cut: datetime) -> "StationSeries":
-        return self.within(self.period.since(cut))
-
-    def with_columns(self, **columns: Column) -> "StationSeries":
-        """Add per-station values, which :meth:`rows` repeats in every hour."""
-        return StationSeries(self.frame.withColumns(columns), self.period)
+        """The series without the hours from ``cut`` on."""
+        period = self.period.before(cut)
+        return StationSeries(self.frame.withColumn("balances", self.values_in(period)), period)
 
     def holdout(self, period: Period) -> DataFrame:
         """Per station, the balances before ``period`` as ``train`` and those within it as ``actual``."""
         train = self.values_in(self.period.before(period.first))
         return self.frame.select("station", train.alias("train"), self.values_in(period).alias("actual"))
 
-    def map(self, compute: Callable[..., Mapping[str, Any]], schema: str) -> DataFrame:
-        """Replace each station's balances by what ``compute`` makes of them."""
-        return map_stations(self.frame, compute, ["balances"], schema)
+    def blocks(self, size: int, back: int = 0, ahead: int = 0, padding: float | None = None) -> DataFrame:
+        """One row per station and run of ``size`` hours, with the number of its ``first`` hour from 0.
+
+        The list ``block`` holds the run's balances between ``back`` earlier and ``ahead`` later ones,
+        so lags are read by position and no rows are sorted. Hours beyond the series hold ``padding``.
+        """
+        kept = self.frame.drop("balances").columns
+        before, after = (F.array_repeat(F.lit(padding), count) for count in (back, ahead))
+        return (
+            self.frame.select(*kept, F.concat(before, "balances", after).alias("padded"))
+            .selectExpr("*", f"explode(sequence(0, {self.period.n_hours - 1}, {size})) AS first")
+            .select(*kept, "first", F.slice("padded", F.col("first") + 1, back + size + ahead).alias("block"))
+        )
 
     def rows(self, **shifts: int) -> DataFrame:
         """One row per station and hour, with the hour's number ``t``, ``startdate`` and ``balance``.
 
-        Each keyword adds the balance that many hours later, or earlier if negative, null beyond the
-        ends. Lags are read from short overlapping blocks of the list, so no rows are sorted.
+        Each keyword adds the balance that many hours later, or earlier if negative, null beyond the ends.
         """
-        back, ahead = max(0, -min(shifts.values(), default=0)), max(0, *shifts.values(), 0)
-        kept, n_hours = [f"`{name}`" for name in self.frame.columns if name != "balances"], self.period.n_hours
-        padded = f"concat(array_repeat(NULL, {back}), balances, array_repeat(NULL, {ahead}))" if shifts else "balances"
+        shifts = {"balance": 0, **shifts}
+        back, ahead = -min(shifts.values()), max(shifts.values())
+        n_hours = F.least(F.lit(_HOURS_PER_BLOCK), self.period.n_hours - F.col("first"))
         return (
-            self.frame.selectExpr(*kept, f"{padded} AS padded")
-            .selectExpr("*", f"explode(sequence(0, {n_hours - 1}, {_BLOCK_HOURS})) AS first")
-            .selectExpr(*kept, "first", f"slice(padded, first + 1, {back + _BLOCK_HOURS + ahead}) AS block")
-            .selectExpr("*", f"explode(sequence(first, least(first + {_BLOCK_HOURS}, {n_hours}) - 1)) AS t")
-            .selectExpr(
-                *kept, "t", *(f"block[t - first + {back + by}] AS {name}" for name, by in {"balance": 0, **shifts}.items())
-            )
-            .withColumn("startdate", self.period.hour_at("t"))
+            self.blocks(_HOURS_PER_BLOCK, back, ahead)
+            .select("*", F.posexplode(hours_from(self.period.hour_at("first"), n_hours)).alias("at", "startdate"))
+            .withColumn("t", F.col("first") + F.col("at"))
+            .withColumns({name: F.expr(f"get(block, at + {back + shift})") for name, shift in shifts.items()})
+            .drop("first", "block", "at")
         )
 
 
 def hourly_rows(frame: DataFrame, period: Period, *lists: str) -> DataFrame:
     """Unpack parallel lists that each cover ``period`` into one row per hour, with its ``startdate``."""
-    kept = [name for name in frame.columns if name not in lists]
-    return frame.select(*kept, F.posexplode(F.arrays_zip(*lists)).alias("t", "hour")).select(
-        *kept, period.hour_at("t").alias("startdate"), "hour.*"
-    )
+    kept = frame.drop(*lists).columns
+    unpacked = frame.select(*kept, F.posexplode(F.arrays_zip(*lists)).alias("t", "hour"))
+    return unpacked.select(*kept, period.hour_at("t").alias("startdate"), "hour.*")

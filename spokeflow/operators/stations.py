@@ -1,45 +1,77 @@
 """What is known about stations, from the trip history and from the live feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import all_present
 from spokeflow.functions.geography import zone_area, zone_name
 from spokeflow.functions.names import station_key
-from spokeflow.sources.station_feed import recency
+from spokeflow.session import spread_scan
+from spokeflow.sources.scratch import materialize
+from spokeflow.sources.station_feed import listed_names, readings, recency
 
 UNKNOWN_AREA = "7"
 
 
+def _named_ends(trips: DataFrame) -> DataFrame:
+    """A row for each end of every trip that has a station name."""
+    return (
+        trips.selectExpr("*", "explode(array(true, false)) AS starts")
+        .selectExpr(
+            "starts",
+            "if(starts, start_station_id, end_station_id) AS station_id",
+            "if(starts, start_station_name, end_station_name) AS station_name",
+        )
+        .where(all_present("station_name"))
+    )
+
+
 def name_roles(trips: DataFrame) -> DataFrame:
     """Every station name as written, marked "start_only", "end_only" or "both"."""
-    role = "CASE WHEN every(starts) THEN 'start_only' WHEN any(starts) THEN 'both' ELSE 'end_only' END"
+    role = F.when(F.every("starts"), "start_only").when(F.some("starts"), "both").otherwise("end_only")
+    return _named_ends(trips).groupBy("station_name").agg(role.alias("station_role"))
+
+
+def names_by_id(trips: DataFrame) -> DataFrame:
+    """How often each station id comes with each name on each side of a trip, the commonest name first."""
+    ranking = Window.partitionBy("starts", "station_id").orderBy(F.desc("n_rows"), "station_name")
     return (
-        trips.selectExpr("stack(2, start_station_name, true, end_station_name, false) AS (station_name, starts)")
-        .where("station_name IS NOT NULL")
-        .groupBy("station_name")
-        .agg(F.expr(role).alias("station_role"))
+        _named_ends(trips)
+        .where(all_present("station_id"))
+        .groupBy("starts", "station_id", "station_name")
+        .agg(F.count("*").alias("n_rows"))
+        .withColumn("place", F.row_number().over(ranking))
+        .selectExpr("if(starts, 'start', 'end') AS side", "station_id", "station_name", "n_rows", "place")
     )
 
 
-def newest_reading(readings: DataFrame, key: str) -> DataFrame:
+def newest_reading(rows: DataFrame, key: str) -> DataFrame:
     """The newest reading per ``key``. Each task sends on only its own newest."""
-    return readings.groupBy(key).agg(F.max_by(F.struct("*"), recency()).alias("newest")).select("newest.*")
+    return rows.groupBy(key).agg(F.max_by(F.struct("*"), recency()).alias("newest")).select("newest.*")
 
 
-def station_list(readings: DataFrame) -> DataFrame:
-    """One row per station key, with every column taken from its newest named reading."""
-    by_name = newest_reading(readings.where("station_name IS NOT NULL"), "station_name")
-    return newest_reading(by_name.withColumn("station", station_key("station_name")), "station").select(
-        "station", "station_name", "s_id", "polled_at", "lat", "lon",
-        "bikes", "empty_docks", "standard_bikes", "e_bikes", "docks",
-    )
+def _latest_pages(polls: DataFrame) -> DataFrame:
+    """The pages on which some station name appears for the last time."""
+    last_page = F.max(F.struct("polled_at", "poll_id"))["poll_id"].alias("poll_id")
+    wanted = listed_names(spread_scan(polls)).groupBy("station_name").agg(last_page).select("poll_id")
+    return polls.join(materialize(wanted), "poll_id", "left_semi")
+
+
+def station_list(polls: DataFrame) -> DataFrame:
+    """One row per station key, with every column taken from its newest named reading.
+
+    All pages are searched for names, but only the few that matter are parsed in full.
+    """
+    named = readings(_latest_pages(polls)).where(all_present("station_name"))
+    stock = ("bikes", "empty_docks", "standard_bikes", "e_bikes", "docks")
+    newest = newest_reading(named.withColumn("station", station_key("station_name")), "station")
+    return newest.select("station", "station_name", "s_id", "polled_at", "lat", "lon", *stock)
 
 
 def zoned(stations: DataFrame) -> DataFrame:
-    return stations.select(
-        "station", "station_name", "lat", "lon",
-        zone_name("lat", "lon").alias("zone"), zone_area("lat", "lon").alias("area"),
-    )
+    """Stations with their position, its ``zone`` and that zone's ``area`` code."""
+    located = stations.select("station", "station_name", "lat", "lon")
+    return located.withColumns({"zone": zone_name("lat", "lon"), "area": zone_area("lat", "lon")})
 
 
 def with_area(rows: DataFrame, stations: DataFrame, name: str = "station_name", area: str = "area") -> DataFrame:

@@ -2,75 +2,86 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokeflow.functions.times import DAY
 from spokeflow.operators.series import StationSeries
 from spokeflow.session import spread_by
 
 _ROWS_PER_BLOCK = 1024
 
 
-def _lag_names(count: int) -> dict[str, int]:
+def _lag_shifts(count: int) -> dict[str, int]:
     return {f"lag_{lag}": -lag for lag in range(1, count + 1)}
 
 
 def rolling_statistics(series: StationSeries, hours: int) -> DataFrame:
     """The trailing mean and sample standard deviation, null until the window is full."""
-    lags = _lag_names(hours - 1)
+    lags = _lag_shifts(hours - 1)
     window = ["balance", *lags]
+    total = " + ".join(window)
     squares = " + ".join(f"({name} - rolling_mean) * ({name} - rolling_mean)" for name in window)
-    return series.rows(**lags).selectExpr(
-        "station", "startdate", "balance",
-        f"({' + '.join(window)}) / {hours} AS rolling_mean",
-        f"sqrt(try_divide({squares}, {hours - 1})) AS rolling_std",
+    return (
+        series.rows(**lags)
+        .withColumn("rolling_mean", F.expr(total) / hours)
+        .withColumn("rolling_std", F.sqrt(F.try_divide(F.expr(squares), F.lit(hours - 1))))
+        .select("station", "startdate", "balance", "rolling_mean", "rolling_std")
     )
 
 
 def lags_and_difference(series: StationSeries, count: int) -> DataFrame:
     """The change since the hour before, and the ``count`` previous balances, nearest first."""
-    lags = _lag_names(count)
-    return series.rows(**lags).selectExpr(
-        "station", "startdate", "balance", "balance - lag_1 AS difference", f"array({', '.join(lags)}) AS lags"
+    lags = _lag_shifts(count)
+    return (
+        series.rows(**lags)
+        .withColumns({"difference": F.col("balance") - F.col("lag_1"), "lags": F.array(*lags)})
+        .select("station", "startdate", "balance", "difference", "lags")
     )
 
 
 def daily_swings(series: StationSeries) -> DataFrame:
     """Per station and day, how far the balance summed from midnight falls and rises, and where it ends."""
-    period = series.period
-    before, after = period.first.hour, 23 - period.last.hour
-    step = (
-        "(so_far, change) -> named_struct('bikes_needed', greatest(so_far.bikes_needed, -so_far.net_change - change),"
-        " 'docks_needed', greatest(so_far.docks_needed, so_far.net_change + change),"
-        " 'net_change', so_far.net_change + change)"
-    )
-    midnight = "named_struct('bikes_needed', 0L, 'docks_needed', 0L, 'net_change', 0L)"
+
+    def swing(lowest: Column, highest: Column, total: Column) -> Column:
+        return F.struct(lowest.alias("lowest"), highest.alias("highest"), total.alias("total"))
+
+    def advance(so_far: Column, balance: Column) -> Column:
+        total = so_far.total + balance
+        return swing(F.least(so_far.lowest, total), F.greatest(so_far.highest, total), total)
+
+    zero, period = F.lit(0).cast("bigint"), series.period
+    from_midnight = series.frame.withColumn("balances", F.concat(F.array_repeat(zero, period.first.hour), "balances"))
     return (
-        series.frame.selectExpr("station", f"concat(array_repeat(0, {before}), balances, array_repeat(0, {after})) AS days")
-        .selectExpr("*", f"explode(sequence(0, {period.n_days - 1})) AS day")
+        StationSeries(from_midnight, period.whole_days())
+        .blocks(DAY)
+        .select("station", "first", F.inline(F.array(F.aggregate("block", swing(zero, zero, zero), advance))))
         .selectExpr(
             "station",
-            f"DATE '{period.first.date()}' + day AS trip_date",
-            "slice(days, day * 24 + 1, 24) AS hours",
+            f"DATE '{period.first.date()}' + int(first / {DAY}) AS trip_date",
+            "-lowest AS bikes_needed",
+            "highest AS docks_needed",
+            "total AS net_change",
         )
-        .selectExpr("station", "trip_date", f"inline(array(aggregate(hours, {midnight}, {step})))")
     )
 
 
 def decomposed(rows: DataFrame, value: str, season: int) -> DataFrame:
     """Split gap-free (station, t, value) rows into a centred moving average, a season and the rest."""
     reach = season // 2
-    in_order = Window.partitionBy("station").orderBy("t")
+    station = Window.partitionBy("station")
+    in_order = station.orderBy("t")
+    span = F.sum(value).over(in_order.rowsBetween(-reach, reach))
+    ends = F.lag(value, reach).over(in_order) + F.lead(value, reach).over(in_order)
     # An even season has no middle row, so it spans one row more and its two ends count half.
-    overhang = (F.lag(value, reach).over(in_order) + F.lead(value, reach).over(in_order)) * (0.0 if season % 2 else 0.5)
-    trend = (F.sum(value).over(in_order.rowsBetween(-reach, reach)) - overhang) / season
+    trend = (span - ends * (0.0 if season % 2 else 0.5)) / season
     phase_mean = F.avg(F.col(value) - F.col("trend")).over(Window.partitionBy("station", F.col("t") % season))
-    overall = F.avg(F.when(F.col("t") < season, F.col("phase_mean"))).over(Window.partitionBy("station"))
+    mean_of_phases = F.avg(F.when(F.col("t") < season, F.col("phase_mean"))).over(station)
     return (
         rows.withColumn("trend", trend)
         .withColumn("phase_mean", phase_mean)
-        .withColumn("seasonal", F.col("phase_mean") - overall)
-        .withColumn("residual", F.expr(f"{value} - trend - seasonal"))
+        .withColumn("seasonal", F.col("phase_mean") - mean_of_phases)
+        .withColumn("residual", F.col(value) - F.col("trend") - F.col("seasonal"))
         .drop("phase_mean")
     )
 
@@ -80,12 +91,12 @@ def with_preceding_rows(rows: DataFrame, columns: Sequence[str], length: int, na
 
     The table is cut into blocks that each repeat the end of the one before, so they run in parallel.
     """
-    block = max(_ROWS_PER_BLOCK, length)
+    size = max(_ROWS_PER_BLOCK, length)
     earlier = Window.partitionBy("block").orderBy("position").rowsBetween(-length, -1)
     return (
-        rows.selectExpr("*", f"explode(sequence(position DIV {block}, (position + {length}) DIV {block})) AS block")
+        rows.withColumn("block", F.expr(f"explode(sequence(position DIV {size}, (position + {length}) DIV {size}))"))
         .transform(spread_by, "block")
         .withColumn(name, F.collect_list(F.array(*columns).cast("array<double>")).over(earlier))
-        .where(f"block = position DIV {block} AND position >= {length}")
+        .where(f"block = position DIV {size} AND position >= {length}")
         .drop("block")
     )

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import EPOCH, add_hours, hour_number, moment
+from spokeflow.functions.times import EPOCH, add_hours, floor_month, hour_number, moment
 
 HOUR = timedelta(hours=1)
 
@@ -29,33 +29,49 @@ class Period:
         """Read ISO dates or times. A bare date means its midnight hour."""
         return cls(datetime.fromisoformat(first), datetime.fromisoformat(last))
 
+    @classmethod
+    def parse(cls, text: str) -> "Period":
+        """Read ``FIRST/LAST``, the form in which a period is printed."""
+        return cls.of(*text.split("/"))
+
+    def __str__(self) -> str:
+        return f"{self.first:%Y-%m-%dT%H:%M}/{self.last:%Y-%m-%dT%H:%M}"
+
     @property
     def n_hours(self) -> int:
+        """The number of hours."""
         return self.index_of(self.last) + 1
 
     @property
     def n_days(self) -> int:
+        """The number of calendar days that the period touches."""
         return (self.last.date() - self.first.date()).days + 1
 
     @property
     def n_months(self) -> int:
+        """The number of calendar months that the period touches."""
         return (self.last.year - self.first.year) * 12 + self.last.month - self.first.month + 1
 
+    @property
+    def month_numbers(self) -> range:
+        """A range that holds the period's months, written like 202306, and no others."""
+        return range(self.first.year * 100 + self.first.month, self.last.year * 100 + self.last.month + 1)
+
     @property
     def tag(self) -> str:
         """A name for the period that is safe in paths."""
         return f"{self.first:%Y%m%d%H}_{self.last:%Y%m%d%H}"
 
     def whole_days(self) -> "Period":
+        """The period widened to all hours of its first and last day."""
         return Period(self.first.replace(hour=0), self.last.replace(hour=23))
 
     def before(self, cut: datetime) -> "Period":
+        """The period without the hours from ``cut`` on."""
         return Period(self.first, min(self.last, cut - HOUR))
 
-    def since(self, cut: datetime) -> "Period":
-        return Period(max(self.first, cut), self.last)
-
     def index_of(self, hour: datetime) -> int:
+        """The number of an hour, counting from 0 at ``first``."""
         return (hour - self.first) // HOUR
 
     def contains(self, time: str) -> Column:
@@ -70,10 +86,15 @@ class Period:
         """The inverse of :meth:`position`."""
         return add_hours(moment(self.first), position)
 
+    def month_at(self, number: Column | str) -> Column:
+        """The first day of a month, counting from 0 at the month of ``first``."""
+        return F.add_months(floor_month(moment(self.first)), number)
+
 
 HISTORY = Period.of("2020-01-01", "2023-06-19")
+HISTORY_MONTHS = Period.of("2020-01-01", "2023-06-30").whole_days()
 SUMMER = Period.of("2022-06-21", "2022-09-23").whole_days()
 
-# Station series are trained before the first of these hours and tested from the second.
-VALIDATION_START = datetime(2022, 12, 31)
-TEST_START = datetime(2023, 6, 15)
+# The end of the history is held out. Station models are trained on the hours before it.
+VALIDATION = Period.of("2022-12-31", "2023-06-14").whole_days()
+TEST = Period.of("2023-06-15", "2023-06-19")

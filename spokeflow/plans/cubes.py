@@ -3,31 +3,51 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import EPOCH
-from spokeflow.models import tucker
-from spokeflow.operators import cube as cubes
-from spokeflow.operators.cube import TripCube
-from spokeflow.operators.flows import ROUTE, counted_trips, short_trip_counts
-from spokeflow.operators.sparse_tensor import DESTINATION, ORIGIN, SparseTensor
+from spokeflow.operators.cube import (
+    ROUTE_CODES,
+    TripCube,
+    fullest_time,
+    plane_norms,
+    public_hourly_trips,
+    sparse_rows,
+    station_codes,
+    with_station_codes,
+    with_station_names,
+)
+from spokeflow.operators.flows import ROUTE
 from spokeflow.operators.stations import with_area
 from spokeflow.periods import SUMMER, Period
 from spokeflow.plans.stations import current_stations
+from spokeflow.plans.trips import counted_rentals, summer_od_counts
 from spokeflow.session import concurrently
-from spokeflow.sources.factor_store import FactorStore
-from spokeflow.sources.inputs import load
+from spokeflow.sources.exports import CsvTable, MatrixCsvTable
 from spokeflow.sources.scratch import materialize
-from spokeflow.sources.tables import CsvTable, MatrixCsvTable, Table, output_root
+from spokeflow.sources.tables import Table, output_root
+from spokeflow.tensors.matrices import DESTINATION, ORIGIN, TIME
+from spokeflow.tensors.store import TuckerStore
+from spokeflow.tensors.tucker import Tensor, Tucker, factor_routes, fit_tucker, sparse_tensor, station_factors
+
+Ranks = tuple[int, int, int]
 
 
 def _hourly_trips(spark: SparkSession, data_dir: str, period: Period | None) -> DataFrame:
-    return cubes.public_hourly_trips(counted_trips(load(spark, data_dir, "rentals"), period))
+    return public_hourly_trips(counted_rentals(spark, data_dir, period))
+
+
+def _tensor(cube: TripCube, value: Column, station_rank: int) -> Tensor:
+    return sparse_tensor(cube.cells().withColumn("value", value), cube.stations.size, cube.times.size, station_rank)
 
 
-def _tensor(cube: TripCube, value: str) -> SparseTensor:
-    return SparseTensor(cube.cells().withColumn("value", F.expr(value)), cube.stations.size, cube.times.size)
+def _stored_model(cube: TripCube, tensor: Tensor, ranks: Ranks, folder: str) -> Tucker:
+    """Fit a model, store it with the cube's labels and return it as read back."""
+    stations, times = cube.stations.rows, cube.times.rows.withColumnRenamed("date_code", "code")
+    store = TuckerStore(tensor.spark, folder)
+    store.save(fit_tucker(tensor, ranks), {ORIGIN: stations, DESTINATION: stations, TIME: times})
+    return store.load(cube.stations.size, cube.times.size)
 
 
 def _loadings(factors: dict[str, DataFrame], *labels: str) -> DataFrame:
@@ -35,31 +55,29 @@ def _loadings(factors: dict[str, DataFrame], *labels: str) -> DataFrame:
     axes = (factor.withColumn("axis", F.lit(axis)) for axis, factor in factors.items())
     return (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), axes)
-        .selectExpr("*", "posexplode(loadings) AS (component, loading)")
+        .select("*", F.posexplode_outer("loadings").alias("component", "loading"))
         .select("axis", "code", "component", *labels, "loading")
     )
 
 
 def coded_od_cube(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """List the cube's occupied cells with dense station and hour codes, without trips to workshops."""
-    return TripCube.of(_hourly_trips(spark, data_dir, period)).cells().drop("n_rows")
+    cube = TripCube.of(_hourly_trips(spark, data_dir, period))
+    cells = with_station_names(cube.cells(), cube.stations)
+    return cells.select(*ROUTE_CODES, "date_code", *ROUTE, "startdate", "nooftrips")
 
 
 def cube_plane_norms(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Measure each hourly plane of the cube, and the norm of the whole."""
-    return cubes.plane_norms(_hourly_trips(spark, data_dir, period))
+    return plane_norms(_hourly_trips(spark, data_dir, period))
 
 
 def od_matrix_at_hour(spark: SparkSession, data_dir: str, *, hour: datetime | None = None) -> DataFrame:
     """Cut one hour's origin x destination matrix out of the cube; by default the hour with the most cells."""
     trips = _hourly_trips(spark, data_dir, None)
-
-    def fullest_hour() -> datetime:
-        fullest = cubes.cell_counts(trips).groupBy("startdate").count().orderBy(F.desc("count"), "startdate").first()
-        return fullest.startdate if fullest else EPOCH
-
-    chosen, stations = concurrently(spark, lambda: hour or fullest_hour(), lambda: cubes.station_codes(trips))
-    return cubes.sparse_rows(_hourly_trips(spark, data_dir, Period(chosen, chosen)), stations)
+    # An empty cube has no fullest hour, and then any hour gives the empty answer.
+    chosen, stations = concurrently(spark, lambda: hour or fullest_time(trips) or EPOCH, lambda: station_codes(trips))
+    return sparse_rows(_hourly_trips(spark, data_dir, Period(chosen, chosen)), stations)
 
 
 def export_balance_matrix(
@@ -70,12 +88,11 @@ def export_balance_matrix(
     Returns the entries other than 0, read back from the three exports and decoded.
     """
     root, cube = output_root(spark, output_dir), TripCube.of(_hourly_trips(spark, data_dir, period))
+    station_lookup = cube.stations.rows.selectExpr("code AS station_code", "station_name")
     matrix, stations, hours = concurrently(
         spark,
         lambda: MatrixCsvTable(spark, f"{root}/balance_matrix", cube.stations.size).replace(cube.balance_matrix()),
-        lambda: CsvTable(spark, f"{root}/station_codes").replace(
-            cube.stations.rows.selectExpr("code AS station_code", "station_name")
-        ),
+        lambda: CsvTable(spark, f"{root}/station_codes").replace(station_lookup),
         lambda: CsvTable(spark, f"{root}/hour_codes").replace(cube.times.rows.select("date_code", "startdate")),
     )
     return (
@@ -92,22 +109,26 @@ def trip_cube_analysis(
     data_dir: str,
     *,
     period: Period | None = None,
-    ranks: tuple[int, int, int] = (30, 30, 35),
+    ranks: Ranks = (30, 30, 35),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Find station and time patterns in which routes are used in which hours, and store them in ``trip_cube``.
 
     Returns the factors, stations labelled with their city area and times with their hour.
     """
+    folder = f"{output_root(spark, output_dir)}/trip_cube"
 
-    def decompose() -> dict[str, DataFrame]:
+    def decompose() -> Tucker:
         cube = TripCube.of(_hourly_trips(spark, data_dir, period))
-        store = FactorStore(spark, f"{output_root(spark, output_dir)}/trip_cube")
-        return store.save(tucker.fit_tucker(_tensor(cube, "1"), ranks), cube)
+        return _stored_model(cube, _tensor(cube, F.lit(1), max(ranks[:2])), ranks, folder)
 
-    factors, stations = concurrently(spark, decompose, lambda: materialize(current_stations(spark, data_dir)))
-    placed = {axis: with_area(factors[axis], stations) for axis in (ORIGIN, DESTINATION)}
-    return _loadings(factors | placed, "station_name", "area", "startdate")
+    model, stations = concurrently(spark, decompose, lambda: materialize(current_stations(spark, data_dir)))
+    factors = {
+        ORIGIN: with_area(model.origin.rows, stations),
+        DESTINATION: with_area(model.destination.rows, stations),
+        TIME: model.time.rows,
+    }
+    return _loadings(factors, "station_name", "area", "startdate")
 
 
 def summer_cube_analysis(
@@ -115,14 +136,19 @@ def summer_cube_analysis(
     data_dir: str,
     *,
     period: Period = SUMMER,
-    ranks: tuple[int, int, int] = (25, 25, 30),
+    ranks: Ranks = (25, 25, 30),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Find station and time patterns in the summer's short trips; ``summer_cube`` holds cells, core and factors."""
     folder = f"{output_root(spark, output_dir)}/summer_cube"
-    counts = materialize(short_trip_counts(load(spark, data_dir, "rentals"), period))
-    cube, _ = concurrently(spark, lambda: TripCube.of(counts), lambda: CsvTable(spark, f"{folder}/cells").replace(counts))
-    factors = FactorStore(spark, folder).save(tucker.fit_tucker(_tensor(cube, "nooftrips"), ranks), cube)
+    counts = materialize(summer_od_counts(spark, data_dir, period=period))
+
+    def decompose() -> Tucker:
+        cube = TripCube.of(counts)
+        return _stored_model(cube, _tensor(cube, F.col("nooftrips"), max(ranks[:2])), ranks, folder)
+
+    model, _ = concurrently(spark, decompose, lambda: CsvTable(spark, f"{folder}/cells").replace(counts))
+    factors = {ORIGIN: model.origin.rows, DESTINATION: model.destination.rows, TIME: model.time.rows}
     return _loadings(factors, "station_name", "startdate")
 
 
@@ -131,13 +157,13 @@ def tucker_partial(
 ) -> DataFrame:
     """Compress only the station axes of the cube. ``partial_core`` gets one small plane per hour."""
     cube = TripCube.of(_hourly_trips(spark, data_dir, period))
-    tensor = _tensor(cube, "nooftrips")
-    origin, destination = tucker.station_factors(tensor, rank, rank)
+    tensor = _tensor(cube, F.col("nooftrips"), rank)
+    origin, destination = station_factors(tensor, rank, rank)
     core = Table(spark, f"{output_root(spark, output_dir)}/partial_core")
-    energy = core.replace(tucker.projected_planes(tensor, origin, destination)).agg(F.sum("energy")).first()[0]
+    (energy,) = core.replace(tensor.planes(origin, destination).rows()).agg(F.sum("energy")).first()
     factors = {
-        axis: tucker.factor_frame(spark, factor).join(cube.stations.rows, "code")
-        for axis, factor in ((ORIGIN, origin), (DESTINATION, destination))
+        ORIGIN: origin.rows.join(cube.stations.rows, "code"),
+        DESTINATION: destination.rows.join(cube.stations.rows, "code"),
     }
     return _loadings(factors, "station_name").withColumn("core_energy", F.lit(energy or 0.0))
 
@@ -147,27 +173,24 @@ def tucker_reconstruct(
     data_dir: str,
     *,
     period: Period | None = None,
-    ranks: tuple[int, int, int] = (10, 10, 15),
+    ranks: Ranks = (10, 10, 15),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Store a low-rank model of the cube in ``cube_model`` and rebuild every occupied cell from what was stored."""
     cube = TripCube.of(_hourly_trips(spark, data_dir, period))
-    tensor = _tensor(cube, "nooftrips")
-    store = FactorStore(spark, f"{output_root(spark, output_dir)}/cube_model")
-    store.save(tucker.fit_tucker(tensor, ranks), cube)
-    model = store.load(cube.stations.size)
-    return tensor.with_fitted(model.origin, model.destination, model.time, model.core).selectExpr(
-        "bigint(so_code) AS so_code", "bigint(sd_code) AS sd_code", "date_code", "bigint(value) AS nooftrips",
-        "fitted", f"{model.energy!r}D AS core_energy",
-    )
+    tensor = _tensor(cube, F.col("nooftrips"), max(ranks[:2]))
+    model = _stored_model(cube, tensor, ranks, f"{output_root(spark, output_dir)}/cube_model")
+    rebuilt = tensor.with_fitted(*model).withColumnRenamed("value", "nooftrips")
+    integers = {name: F.col(name).cast("bigint") for name in (*ROUTE_CODES, "nooftrips")}
+    return rebuilt.withColumns({**integers, "core_energy": F.lit(model.energy)})
 
 
 def _route_factors(spark: SparkSession, data_dir: str, period: Period | None, rank: int) -> tuple[DataFrame, DataFrame]:
     """The coded all-time route counts and their CP factors."""
     totals = materialize(_hourly_trips(spark, data_dir, period).groupBy(*ROUTE).agg(F.sum("nooftrips").alias("value")))
-    stations = cubes.station_codes(totals)
-    routes = cubes.with_station_codes(totals, stations)
-    return routes, tucker.factor_routes(routes, stations.size, rank).join(stations.rows, "code")
+    stations = station_codes(totals)
+    routes = with_station_codes(totals, stations)
+    return routes, factor_routes(routes, stations.size, rank).join(stations.rows, "code")
 
 
 def cp_od_matrix(spark: SparkSession, data_dir: str, *, period: Period | None = None, rank: int = 2) -> DataFrame:
@@ -185,5 +208,5 @@ def cp_reconstruct(spark: SparkSession, data_dir: str, *, period: Period | None
         .join(factors.selectExpr("code AS sd_code", "component", "destination_loading"), ["sd_code", "component"])
         .groupBy(*ROUTE, F.col("value").alias("nooftrips"))
         .agg(F.expr("sum(origin_loading * destination_loading) AS fitted"))
-        .withColumn("residual", F.expr("nooftrips - fitted"))
+        .withColumn("residual", F.col("nooftrips") - F.col("fitted"))
     )

@@ -4,18 +4,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import date_parts, hour_number, hour_start
-from spokeflow.models.demand import WINDOW_COLUMNS, fit_demand, scaled_demand
-from spokeflow.models.diagnostics import Z_95
-from spokeflow.operators.flows import counted_trips
-from spokeflow.operators.forecasts import error_metrics
+from spokeflow.functions.statistics import Z_95, error_metrics
+from spokeflow.functions.times import date_parts, hour_window
+from spokeflow.models.demand import WINDOW_COLUMNS, DemandModel
 from spokeflow.operators.ordering import numbered
 from spokeflow.operators.scaling import Scaler, robust_scaler, split_by_share
 from spokeflow.operators.windows import with_preceding_rows
 from spokeflow.periods import HISTORY
 from spokeflow.plans.features import fit_and_encode
+from spokeflow.plans.trips import counted_rentals
 from spokeflow.sources.feeds import WEATHER
-from spokeflow.sources.inputs import load
 from spokeflow.sources.model_store import ModelStore
 from spokeflow.sources.scratch import materialize
 from spokeflow.sources.tables import output_root
@@ -30,10 +28,10 @@ def city_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the trips of every hour that has any, beside that hour's weather and calendar features."""
     _, encoded = fit_and_encode(spark, data_dir, HISTORY)
     return (
-        counted_trips(load(spark, data_dir, "rentals"))
-        .groupBy(hour_number("startdate").alias("number"))
+        counted_rentals(spark, data_dir, None)
+        .withColumn("startdate", hour_window("startdate"))
+        .groupBy("startdate")
         .agg(F.count("*").alias("nooftrips"))
-        .withColumn("startdate", hour_start("number"))
         .join(encoded.select("startdate", *WEATHER, "strike", "school_holidays"), "startdate", "left")
         .withColumns(date_parts("startdate"))
         .select("startdate", "nooftrips", *WINDOW_COLUMNS)
@@ -43,7 +41,7 @@ def city_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show mean hourly demand with 95% intervals by hour, in and out of school holidays, and by weekday."""
     by_hour = "CASE school_holidays WHEN 0 THEN 'hour_term' WHEN 1 THEN 'hour_holiday' END"
-    margin = f"{Z_95}D * stddev_samp(nooftrips) / sqrt(count(*))"
+    mean, margin = F.avg("nooftrips"), Z_95 * F.stddev_samp("nooftrips") / F.sqrt(F.count("*"))
     return (
         city_demand_features(spark, data_dir)
         .selectExpr("nooftrips", f"stack(2, {by_hour}, hour, 'weekday', weekday) AS (profile, slot)")
@@ -51,9 +49,9 @@ def demand_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("profile", "slot")
         .agg(
             F.count("*").alias("n_hours"),
-            F.avg("nooftrips").alias("mean_trips"),
-            F.expr(f"avg(nooftrips) - {margin} AS lower_bound"),
-            F.expr(f"avg(nooftrips) + {margin} AS upper_bound"),
+            mean.alias("mean_trips"),
+            (mean - margin).alias("lower_bound"),
+            (mean + margin).alias("upper_bound"),
         )
     )
 
@@ -61,9 +59,12 @@ def demand_by_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def _windows(spark: SparkSession, data_dir: str, length: int) -> tuple[DataFrame, Scaler]:
     hours, size = numbered(city_demand_features(spark, data_dir), "startdate", "position")
     hours = hours.withColumn("split", split_by_share(F.col("position"), size, TRAIN_PERCENT))
-    scaler = Scaler(*hours.where("split = 'train'").agg(*robust_scaler("nooftrips")).first()) if size else Scaler(0.0, 1.0)
-    windows = with_preceding_rows(hours, WINDOW_COLUMNS, length, "features").select(
-        "startdate", "split", "features", F.col("nooftrips").alias("target"), scaler.scale("nooftrips").alias("target_scaled")
+    center, spread = hours.where("split = 'train'").agg(*robust_scaler("nooftrips")).first()
+    scaler = Scaler(center or 0.0, spread or 1.0)
+    windows = (
+        with_preceding_rows(hours, WINDOW_COLUMNS, length, "features")
+        .selectExpr("startdate", "split", "features", "nooftrips AS target")
+        .withColumn("target_scaled", scaler.scale("target"))
     )
     return windows, scaler
 
@@ -80,11 +81,11 @@ def city_demand_model(
     """Learn hourly trips from the training windows, save the model, log its errors and predict every window."""
     store = ModelStore(spark, output_root(spark, output_dir))
     windows, scaler = _windows(spark, data_dir, length)
-    weights, intercept = fit_demand(windows.where("split = 'train'"))
-    state = {"station": WHOLE_CITY, "weights": weights, "intercept": intercept, **scaler._asdict()}
+    model = DemandModel.fit(windows.where("split = 'train'"))
+    state = {"station": WHOLE_CITY, **model._asdict(), **scaler._asdict()}
     store.save(spark.createDataFrame(pa.Table.from_pylist([state])), "city_demand", trained_to=None)
 
-    prediction = F.greatest(scaler.unscale(scaled_demand(weights, intercept)), F.lit(0.0))
+    prediction = F.greatest(scaler.unscale(model.output()), F.lit(0.0))
     predicted = materialize(windows.select("startdate", "split", "target", prediction.alias("prediction")))
     errors = (
         predicted.withColumnsRenamed({"target": "actual", "prediction": "forecast"})

@@ -9,11 +9,11 @@ from spokeflow.operators.encoding import COVARIATES, FeatureEncoder, summarise_c
 from spokeflow.operators.ordering import numbered
 from spokeflow.periods import HISTORY, Period
 from spokeflow.session import concurrently
-from spokeflow.sources.csv_files import read_csv, write_csv
+from spokeflow.sources.exports import CsvTable, read_csv, write_csv
 from spokeflow.sources.feeds import WEATHER
 from spokeflow.sources.inputs import SCHEMAS, load
 from spokeflow.sources.scratch import materialize, scratch_folder
-from spokeflow.sources.tables import CsvTable, Table, output_root
+from spokeflow.sources.tables import Table, output_root
 
 ENCODED_SCHEMA = (
     "startdate timestamp_ntz, new_line int, lockdown int, strike int, school_holidays int, daytime int, "
@@ -49,7 +49,7 @@ def hourly_summary(spark: SparkSession, data_dir: str, period: Period) -> DataFr
     return materialize(summarise_conditions(_conditions(spark, data_dir, period), events))
 
 
-def encoder_table(spark: SparkSession, root: str) -> Table:
+def _encoder_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/feature_encoder")
 
 
@@ -112,7 +112,7 @@ def encode_hourly_features(
 ) -> DataFrame:
     """Encode each hour as 23 numbers and store the fitted scaling as ``feature_encoder``."""
     encoder, encoded = fit_and_encode(spark, data_dir, period)
-    encoder.save(encoder_table(spark, output_root(spark, output_dir)))
+    encoder.save(_encoder_table(spark, output_root(spark, output_dir)))
     return encoded
 
 
@@ -133,7 +133,7 @@ def prepare_future_covariates(
     root = output_root(spark, output_dir)
 
     def stored_encoder() -> FeatureEncoder:
-        table = encoder_table(spark, root)
+        table = _encoder_table(spark, root)
         if not table.exists():
             encoder, _ = fit_and_encode(spark, data_dir, HISTORY)
             encoder.save(table)

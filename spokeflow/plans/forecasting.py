@@ -1,50 +1,41 @@
-"""Jobs that fit a model for every station.
+"""Jobs that fit a forecasting model for every station.
 
 Those that forecast held-out hours take them as ``holdout`` and train on the hours of ``period`` before it.
+With ``station``, a job works on that station key alone.
 """
 
-from datetime import datetime
-
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.times import date_parts, moment
-from spokeflow.models import arima, baselines, comparison, neural, order_search, smoothing, tbats
-from spokeflow.models.baselines import DAY, WEEK
+from spokeflow.functions.times import DAY, WEEK, date_parts, moment
+from spokeflow.models import baselines, comparison, neural, smoothing, tbats
 from spokeflow.operators.broadcasts import hourly_matrix
-from spokeflow.operators.encoding import COVARIATES, FEATURES
-from spokeflow.operators.flows import counted_trips
-from spokeflow.operators.forecasts import error_metrics, forecast_rows
-from spokeflow.operators.resampling import monthly_departures
-from spokeflow.operators.series import StationSeries, hourly_rows, map_stations
-from spokeflow.periods import HISTORY, HOUR, TEST_START, VALIDATION_START, Period
+from spokeflow.operators.encoding import FEATURES
+from spokeflow.operators.forecasts import forecast_rows
+from spokeflow.operators.series import hourly_rows
+from spokeflow.periods import HISTORY, VALIDATION, Period
 from spokeflow.plans.features import covariate_series
-from spokeflow.plans.series import HISTORY_MONTHS, balance_series
-from spokeflow.session import concurrently, spread_by
-from spokeflow.sources.inputs import load
+from spokeflow.plans.series import balance_series
+from spokeflow.session import concurrently
 from spokeflow.sources.model_store import ModelStore
 from spokeflow.sources.scratch import materialize
-from spokeflow.sources.tables import Table, output_root
-
-VALIDATION = HISTORY.since(VALIDATION_START).before(TEST_START)
-TEST = HISTORY.since(TEST_START)
-SEASONAL_ARX_LAGS = (1, 2, 3, 4, 5, 6, DAY)
-
+from spokeflow.sources.tables import output_root
 
-def _holdout(spark: SparkSession, data_dir: str, period: Period, holdout: Period, station: str | None) -> DataFrame:
-    return balance_series(spark, data_dir, period, station).holdout(holdout)
-
-
-def _covariates(spark: SparkSession, data_dir: str, period: Period, hours: Period) -> Broadcast:
-    return hourly_matrix(covariate_series(spark, data_dir, period=period), COVARIATES, hours)
+WEEKLY_SMOOTHING = "weekly_smoothing"
 
 
 def naive_forecasts(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, holdout: Period = VALIDATION, station: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = HISTORY,
+    holdout: Period = VALIDATION,
+    station: str | None = None,
 ) -> DataFrame:
     """Forecast by the last value, by the last day repeated, and by that day minus the last value."""
-    forecasts = baselines.with_naive_forecasts(_holdout(spark, data_dir, period, holdout, station), holdout.n_hours)
+    split = balance_series(spark, data_dir, period, station).holdout(holdout)
+    forecasts = baselines.with_naive_forecasts(split, holdout.n_hours)
     return hourly_rows(forecasts.drop("train"), holdout, "actual", *baselines.NAIVE_MODELS)
 
 
@@ -58,17 +49,18 @@ def fourier_forecast(
     order: int = 1,
 ) -> DataFrame:
     """Forecast by a straight trend plus ``order`` daily harmonics."""
-    forecasts = map_stations(
-        _holdout(spark, data_dir, period, holdout, station),
-        lambda train: {"forecast": baselines.fourier_curve(train, holdout.n_hours, order)},
-        ["train"],
-        "forecast array<double>",
-    )
-    return hourly_rows(forecasts, holdout, "actual", "forecast")
+    split = balance_series(spark, data_dir, period, station).holdout(holdout)
+    forecasts = baselines.with_fourier_forecast(split, period.index_of(holdout.first), holdout.n_hours, order)
+    return hourly_rows(forecasts.drop("train"), holdout, "actual", "fourier").withColumnRenamed("fourier", "forecast")
 
 
 def trend_smoothing_forecast(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, holdout: Period = VALIDATION, station: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = HISTORY,
+    holdout: Period = VALIDATION,
+    station: str | None = None,
 ) -> DataFrame:
     """Forecast by exponential smoothing with a trend and a daily season."""
     train = balance_series(spark, data_dir, period, station).before(holdout.first)
@@ -90,114 +82,53 @@ def deploy_weekly_smoothing(
     """Fit weekly seasonal smoothing, add the models to the store and forecast from the newest stored ones."""
     store = ModelStore(spark, output_root(spark, output_dir))
     fits = smoothing.fit_smoothing(balance_series(spark, data_dir, period, station), WEEK)
-    store.save(fits, "weekly_smoothing", period.last)
-    states = store.newest("weekly_smoothing", smoothing.STATE_SCHEMA, station)
+    store.save(fits, WEEKLY_SMOOTHING, period.last)
+    states = store.newest(WEEKLY_SMOOTHING, smoothing.STATE_SCHEMA, station)
     return forecast_rows(states, horizon).select("station", "startdate", "forecast", "alpha", "gamma", "mse")
 
 
-def _train_arimax(train: StationSeries, covariates: Broadcast, ar_order: int, store: ModelStore) -> DataFrame:
-    fits = materialize(arima.fit_arimax(train, covariates, ar_order))
-    concurrently(
-        fits.sparkSession,
-        lambda: store.save(fits, "arimax", train.period.last),
-        lambda: store.log(fits, "arimax", ["ar", "ma", "beta"], ["n_hours", "mse"]),
-    )
-    return fits
-
-
-def train_station_arimax(
+def tbats_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
     period: Period = HISTORY,
-    until: datetime = TEST_START,
+    holdout: Period = VALIDATION,
     station: str | None = None,
-    ar_order: int = 3,
-    output_dir: str | None = None,
 ) -> DataFrame:
-    """Train ARIMA(``ar_order``, 1, 1) with weather and calendar covariates; save the models and log the run."""
-    train = balance_series(spark, data_dir, period, station).before(until)
-    store = ModelStore(spark, output_root(spark, output_dir))
-    fits = _train_arimax(train, _covariates(spark, data_dir, period, train.period), ar_order, store)
-    return fits.drop("recent", "last_residual")
+    """Forecast by a trigonometric state-space model of the day; each row shows the components it chose."""
+    split = balance_series(spark, data_dir, period, station).holdout(holdout)
+    rows = hourly_rows(tbats.forecast_tbats(split, DAY, holdout.n_hours), holdout, "actual", "forecast")
+    return rows.select("station", "startdate", "actual", "forecast", *tbats.COMPONENTS)
 
 
-def evaluate_station_arimax(
+def neural_station_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
     period: Period = HISTORY,
-    holdout: Period = TEST,
+    holdout: Period = VALIDATION,
     station: str | None = None,
-    ar_order: int = 3,
+    max_epochs: int = neural.Training.max_epochs,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Train and save the ARIMAX models, then score the saved ones on held-out hours, in bikes.
-
-    ``coverage`` is the share of those hours whose balance lies within the 95% interval.
-    """
+    """Train a network per station on the 23 hourly features, save its best checkpoint and forecast from that."""
     store = ModelStore(spark, output_root(spark, output_dir))
-    series, hourly = concurrently(
-        spark,
-        lambda: balance_series(spark, data_dir, period, station).materialized(),
-        lambda: covariate_series(spark, data_dir, period=period),
-    )
-    train = series.before(holdout.first)
-    _train_arimax(train, hourly_matrix(hourly, COVARIATES, train.period), ar_order, store)
-
-    ahead = hourly_matrix(hourly, COVARIATES, Period(holdout.first - HOUR, holdout.last))
-    models = spread_by(store.newest("arimax", arima.ARIMAX_SCHEMA, station)).drop("n_hours")
-    forecasts = series.holdout(holdout).drop("train").join(arima.forecast_arimax(models, ahead).hint("merge"), "station")
-    scores = materialize(
-        hourly_rows(forecasts, holdout, "actual", *arima.INTERVAL_COLUMNS)
-        .groupBy("station")
-        .agg(*error_metrics(), F.expr("avg(int(actual BETWEEN lower_bound AND upper_bound)) AS coverage"))
-    )
-    store.log(scores.withColumn("ar_order", F.lit(ar_order)), "arimax_evaluation", ["ar_order"], scores.columns[1:])
-    return scores
-
-
-def seasonal_arx_forecast(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, holdout: Period = TEST, station: str | None = None
-) -> DataFrame:
-    """Forecast from the last six hours, the same hour a day earlier and known covariates, with 95% intervals."""
-    covariates = _covariates(spark, data_dir, period, Period(period.first, holdout.last))
-    forecasts = arima.forecast_seasonal_arx(_holdout(spark, data_dir, period, holdout, station), covariates, SEASONAL_ARX_LAGS)
-    return hourly_rows(forecasts, holdout, "actual", *arima.INTERVAL_COLUMNS)
-
-
-def arima_order_search(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    period: Period = HISTORY,
-    until: datetime = VALIDATION_START,
-    station: str | None = None,
-    max_order: int = 7,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Choose each station's ARIMA(p, 1, q) order by AIC. All fitted candidates are kept in ``arima_candidates``."""
-    tried = order_search.tried_orders(balance_series(spark, data_dir, period, station).before(until), max_order)
-    return order_search.best_orders(Table(spark, f"{output_root(spark, output_dir)}/arima_candidates").replace(tried))
-
 
-def monthly_forecast_intervals(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY_MONTHS, months: int = 12
-) -> DataFrame:
-    """Forecast monthly departures by seasonal ARIMA, with 95% intervals.
+    def share_features() -> Broadcast:
+        hourly = covariate_series(spark, data_dir, period=period).withColumns(date_parts("startdate"))
+        return hourly_matrix(hourly, FEATURES, Period(period.first, holdout.last))
 
-    The period's last month is taken to be unfinished: it is not trained on and is the first one forecast.
-    """
-    monthly = monthly_departures(counted_trips(load(spark, data_dir, "rentals")), period)
-    finished = monthly.select("station", F.slice("trips", 1, period.n_months - 1).alias("trips"))
-    return (
-        arima.forecast_sarima(finished, "trips", season=12, horizon=months)
-        .select("*", F.posexplode(F.arrays_zip(*arima.INTERVAL_COLUMNS)).alias("ahead", "month"))
-        .selectExpr(
-            "station", f"add_months(DATE '{period.last:%Y-%m}-01', ahead) AS month_start", "month.*",
-            "ar", "sar", "ma", "sma", "mse",
-        )
+    series, features = concurrently(
+        spark, lambda: balance_series(spark, data_dir, period, station).materialized(), share_features
     )
+    train = series.before(holdout.first)
+    networks = neural.train_networks(train, features, neural.Training(max_epochs=max_epochs))
+    store.save(networks, "neural", train.period.last)
+
+    checkpoints = store.newest("neural", neural.STATE_SCHEMA, station)
+    paired = series.holdout(holdout).drop("train").join(checkpoints.hint("shuffle_hash"), "station")
+    rows = hourly_rows(neural.forecast_networks(paired, features, train.period), holdout, "actual", "forecast")
+    return rows.select("station", "startdate", "actual", "forecast", "best_epoch", "holdout_mse")
 
 
 def rolling_backtest(
@@ -223,45 +154,8 @@ def model_leaderboard(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit the candidate models, score them on held-out hours, mark each station's winner and log the run."""
-    board = materialize(comparison.leaderboard(_holdout(spark, data_dir, period, holdout, station), holdout.n_hours))
+    split = balance_series(spark, data_dir, period, station).holdout(holdout)
+    board = materialize(comparison.leaderboard(split, period.index_of(holdout.first), holdout.n_hours))
     store = ModelStore(spark, output_root(spark, output_dir))
     store.log(board, F.col("model"), comparison.WEIGHTS, ["n_hours", "mse", "mae", "rmse"])
     return board
-
-
-def tbats_forecast(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, holdout: Period = VALIDATION, station: str | None = None
-) -> DataFrame:
-    """Forecast by a trigonometric state-space model of the day; each row shows the components it chose."""
-    forecasts = tbats.forecast_tbats(_holdout(spark, data_dir, period, holdout, station), DAY, holdout.n_hours)
-    return hourly_rows(forecasts, holdout, "actual", "forecast").selectExpr(
-        "station", "startdate", "actual", "forecast", "* EXCEPT (station, startdate, actual, forecast)"
-    )
-
-
-def neural_station_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    period: Period = HISTORY,
-    holdout: Period = VALIDATION,
-    station: str | None = None,
-    max_epochs: int = neural.Training.max_epochs,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Train a network per station on the 23 hourly features, save its best checkpoint and forecast from that."""
-    store = ModelStore(spark, output_root(spark, output_dir))
-
-    def share_features() -> Broadcast:
-        hourly = covariate_series(spark, data_dir, period=period).withColumns(date_parts("startdate"))
-        return hourly_matrix(hourly, FEATURES, Period(period.first, holdout.last))
-
-    series, features = concurrently(spark, balance_series(spark, data_dir, period, station).materialized, share_features)
-    train = series.before(holdout.first)
-    store.save(neural.train_networks(train, features, neural.Training(max_epochs=max_epochs)), "neural", train.period.last)
-
-    checkpoints = store.newest("neural", neural.STATE_SCHEMA, station)
-    paired = series.holdout(holdout).drop("train").join(checkpoints.hint("merge"), "station")
-    return hourly_rows(neural.forecast_networks(paired, features, train.period), holdout, "actual", "forecast").select(
-        "station", "startdate", "actual", "forecast", "best_epoch", "holdout_mse"
-    )

@@ -3,14 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.operators.flows import hourly_route_counts, routed_trips
+from spokeflow.functions.times import month_number
+from spokeflow.operators.flows import ROUTE_COUNT_SCHEMA, hourly_route_counts, routed_trips
+from spokeflow.periods import Period
 from spokeflow.session import concurrently, spread_scan
-from spokeflow.sources import trip_files
+from spokeflow.sources import landing, trip_files
 from spokeflow.sources.inputs import load
 from spokeflow.sources.scratch import materialize, scratch_folder
-from spokeflow.sources.tables import KeyedTable, Table, output_root
+from spokeflow.sources.tables import Table, output_root
+from spokeflow.sources.upserts import KeyedTable, PartitionedTable
 
-BATCH_SCHEMA = "batch_year int, startdate timestamp_ntz, startstation string, endstation string, nooftrips bigint"
+BATCH_SCHEMA = f"batch_year int, {ROUTE_COUNT_SCHEMA}"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +51,11 @@ def trip_file_quality(spark: SparkSession, data_dir: str, *, output_dir: str | N
             F.max("start_date").alias("last_start"),
         )
     )
-    Table(spark, f"{output_root(spark, output_dir)}/rejected_lines").replace(
-        tallies.where(rejected).selectExpr("file_id", "line_id", "status AS reason", "csv_line")
-    )
+    rejects = tallies.where(rejected).selectExpr("file_id", "line_id", "status AS reason", "csv_line")
+    Table(spark, f"{output_root(spark, output_dir)}/rejected_lines").replace(rejects)
 
     def total(name: str, status: str) -> Column:
-        return F.expr(f"sum(if(status = '{status}', {name}, 0))")
+        return F.sum(F.when(F.col("status") == status, F.col(name)).otherwise(0))
 
     per_file = tallies.groupBy("file_id").agg(
         F.sum("n").alias("n_lines"),
@@ -68,33 +70,50 @@ def trip_file_quality(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return trip_files.selected_files(listing).select("file_id").join(per_file, "file_id", "left").fillna(0)
 
 
-def ingest_folder(listing: DataFrame, input_folder: str, target: Table) -> DataFrame:
-    """Replace ``target`` with the hourly route counts of the selected files in a landing folder."""
-    return target.replace(hourly_route_counts(routed_trips(trip_files.read_landed_trips(listing, input_folder))))
+def hourly_trip_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """A table of hourly route counts, partitioned by month."""
+    return PartitionedTable(spark, path, ROUTE_COUNT_SCHEMA, month_number("startdate"))
+
+
+def read_hourly_trips(spark: SparkSession, path: str, period: Period) -> DataFrame:
+    """A period's rows of a stored table of hourly route counts. Only the files of its months are opened."""
+    return hourly_trip_table(spark, path).read_partitions(period.month_numbers).where(period.contains("startdate"))
+
+
+def ingest_folder(spark: SparkSession, input_folder: str, target: str, listing: DataFrame | None = None) -> DataFrame:
+    """Replace the table at ``target`` with the hourly route counts of the trip CSV files in a folder.
+
+    Without a ``listing``, the folder is listed and the headers are read from the files.
+    """
+    if listing is None:
+        listing = landing.list_folder(spark, input_folder)
+    trips = landing.read_trips(listing, input_folder)
+    return hourly_trip_table(spark, target).replace(hourly_route_counts(routed_trips(trips)))
 
 
 def ingest_trip_files(
-    spark: SparkSession, data_dir: str, *, landing_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, input_folder: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Load trip CSV files into the ``hourly_trips`` table.
+    """Load trip CSV files of every layout into the ``hourly_trips`` table.
 
-    The files are those of ``landing_dir``. Without it, the lines table is landed as files first.
+    The files are those in ``input_folder``. Without it, the table of lines is landed as files first.
     """
-    listing = load(spark, data_dir, "trip_files")
-    if landing_dir is None:
-        landing_dir = f"{scratch_folder(spark)}/landing"
-        trip_files.land_files(load(spark, data_dir, "trip_lines"), listing, landing_dir)
-    return ingest_folder(listing, landing_dir, Table(spark, f"{output_root(spark, output_dir)}/hourly_trips"))
+    listing = None
+    if input_folder is None:
+        input_folder = f"{scratch_folder(spark)}/landing"
+        lines, files = load(spark, data_dir, "trip_lines"), load(spark, data_dir, "trip_files")
+        listing = landing.land_files(lines, files, input_folder)
+    return ingest_folder(spark, input_folder, f"{output_root(spark, output_dir)}/hourly_trips", listing)
 
 
 def load_trip_batch(lines: DataFrame, listing: DataFrame, year: int, target: Table, *, replace: bool) -> None:
     """Store the hourly route counts of the files landed in ``year``. Appending a year twice does nothing."""
-    if not replace and str(year) in target.labels():
-        return
     trips = trip_files.parse_trips(lines, listing.where(F.year("landed_at") == year))
     counts = hourly_route_counts(routed_trips(trips)).select(F.lit(year).alias("batch_year"), "*")
-    store = target.replace if replace else target.append
-    store(counts, label=str(year))
+    if replace:
+        target.replace(counts, label=str(year))
+    elif str(year) not in target.labels():
+        target.append(counts, label=str(year))
 
 
 def append_trip_batches(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -118,17 +137,19 @@ def upsert_landed_trips(spark: SparkSession, data_dir: str, *, output_dir: str |
     The table starts as a copy of the rentals. ``outcome`` tells what a merge last did to each row.
     """
     history = KeyedTable(spark, f"{output_root(spark, output_dir)}/trip_history", "rental_id")
-    rentals = load(spark, data_dir, "rentals").withColumns(
-        {"duration": F.col("duration").cast("bigint"), "outcome": F.lit("kept")}
-    )
+
+    def first_history() -> DataFrame:
+        rentals = load(spark, data_dir, "rentals")
+        return rentals.withColumns({"duration": F.col("duration").cast("bigint"), "outcome": F.lit("kept")})
 
     def latest_changes() -> DataFrame:
+        # Spark keeps only each task's newest line of an id before it shuffles for this window.
         newest_first = Window.partitionBy("rental_id").orderBy(F.desc("landed_at"), F.desc("line_id"))
         ranked = _landed_trips(spark, data_dir).withColumn("age", F.row_number().over(newest_first))
         return materialize(ranked.where("age = 1 AND rental_id IS NOT NULL").select(*trip_files.TRIP_COLUMNS))
 
-    stored, changes = concurrently(spark, lambda: history.read_or_build(lambda: rentals), latest_changes)
-    known = stored.select("rental_id").distinct().join(changes, "rental_id", "left_semi")
+    stored, changes = concurrently(spark, lambda: history.read_or_build(first_history), latest_changes)
+    known = stored.select("rental_id").join(changes, "rental_id", "left_semi").distinct()
     labelled = changes.join(known.withColumn("outcome", F.lit("updated")), "rental_id", "left")
-    history.upsert(labelled.fillna({"outcome": "inserted"}).select(rentals.columns))
+    history.upsert(labelled.fillna({"outcome": "inserted"}).select(stored.columns))
     return history.read()

@@ -10,8 +10,8 @@ from spokeflow.operators.encoding import FEATURES, FeatureEncoder
 from spokeflow.operators.series import StationSeries
 from spokeflow.periods import HISTORY, Period
 from spokeflow.plans import features
+from spokeflow.plans.trips import counted_rentals
 from spokeflow.session import concurrently
-from spokeflow.sources.inputs import load
 from spokeflow.sources.tables import Table, output_root, table_name
 
 MIN_ROWS = 10
@@ -49,9 +49,10 @@ def preprocess_net_balance(
     root = output_root(spark, output_dir)
 
     def store_balances() -> DataFrame:
-        trips = flows.counted_trips(load(spark, data_dir, "rentals"), period)
+        trips = counted_rentals(spark, data_dir, period)
         cache = Table(spark, f"{root}/{table_name('hourly_counts', period.tag)}")
-        return _store_net_balance(spark, cache.read_or_build(lambda: flows.hourly_route_counts(trips), min_rows=2), root)
+        counts = cache.read_or_build(lambda: flows.hourly_route_counts(trips), min_rows=2)
+        return _store_net_balance(spark, counts, root)
 
     balances, _ = concurrently(
         spark, store_balances, lambda: features.build_raw_features(spark, data_dir, period=period, output_dir=root)
@@ -77,11 +78,11 @@ def station_model_table(
     def build() -> DataFrame:
         balances, encoded, _ = concurrently(
             spark,
-            lambda: _store_net_balance(spark, flows.counted_trips(load(spark, data_dir, "rentals"), period), root),
+            lambda: _store_net_balance(spark, counted_rentals(spark, data_dir, period), root),
             lambda: features.encode_hourly_features(spark, data_dir, period=period, output_dir=root),
             lambda: features.build_raw_features(spark, data_dir, period=period, output_dir=root),
         )
-        return _with_features(StationSeries.from_balances(balances, period, station), encoded)
+        return _with_features(StationSeries.from_balances(balances, period).only(station), encoded)
 
     table = Table(spark, f"{root}/{table_name('model_table', period.tag, station)}")
     return table.read_or_build(build).where(period.contains("startdate"))
@@ -109,7 +110,7 @@ def station_split_sets(
     if sets.exists():
         return sets.read()
 
-    trips = flows.counted_trips(load(spark, data_dir, "rentals"), period)
+    trips = counted_rentals(spark, data_dir, period)
     hourly, balance_hours = concurrently(
         spark,
         lambda: features.hourly_summary(spark, data_dir, period),

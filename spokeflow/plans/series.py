@@ -5,39 +5,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.models import diagnostics
-from spokeflow.operators import resampling, windows
+from spokeflow.functions.times import DAY
+from spokeflow.models.unit_root import unit_root_test
+from spokeflow.operators import correlation, resampling, windows
 from spokeflow.operators.broadcasts import join_side
-from spokeflow.operators.flows import counted_trips
 from spokeflow.operators.scaling import min_max_scaler, robust_scaler, split_by_share
 from spokeflow.operators.series import StationSeries
-from spokeflow.periods import HISTORY, TEST_START, VALIDATION_START, Period
+from spokeflow.periods import HISTORY, HISTORY_MONTHS, VALIDATION, Period
 from spokeflow.plans.features import bank_holidays
-from spokeflow.sources.inputs import load
+from spokeflow.plans.trips import counted_rentals
 from spokeflow.sources.tables import Table, output_root
 
-HISTORY_MONTHS = Period.of("2020-01-01", "2023-06-30").whole_days()
-
 
 def balance_series(spark: SparkSession, data_dir: str, period: Period, station: str | None = None) -> StationSeries:
     """The hourly balance series of all stations with trips in the period, or of one station key."""
-    return StationSeries.from_routes(counted_trips(load(spark, data_dir, "rentals")), period, station)
+    return StationSeries.from_routes(counted_rentals(spark, data_dir, None), period).only(station)
 
 
 def station_hourly_series(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    period: Period = HISTORY,
-    validation_start: datetime = VALIDATION_START,
-    test_start: datetime = TEST_START,
+    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, validation: Period = VALIDATION
 ) -> DataFrame:
     """Give every station a gap-free hourly balance series, split into train, val and test hours."""
     split = (
-        f"CASE WHEN t < {period.index_of(validation_start)} THEN 'train'"
-        f" WHEN t < {period.index_of(test_start)} THEN 'val' ELSE 'test' END AS split"
+        F.when(F.col("t") < period.index_of(validation.first), "train")
+        .when(F.col("t") <= period.index_of(validation.last), "val")
+        .otherwise("test")
     )
-    return balance_series(spark, data_dir, period).rows().selectExpr("station", "startdate", "balance", split)
+    rows = balance_series(spark, data_dir, period).rows()
+    return rows.select("station", "startdate", "balance", split.alias("split"))
 
 
 def series_with_calendar(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
@@ -57,7 +52,9 @@ def series_with_calendar(spark: SparkSession, data_dir: str, *, period: Period =
     )
 
 
-def rolling_balance_stats(spark: SparkSession, data_dir: str, *, period: Period = HISTORY, hours: int = 12) -> DataFrame:
+def rolling_balance_stats(
+    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, hours: int = 12
+) -> DataFrame:
     """Track the trailing mean and standard deviation of every station's balance."""
     return windows.rolling_statistics(balance_series(spark, data_dir, period), hours)
 
@@ -76,50 +73,56 @@ def next_hour_scaled(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Pair each balance with the next hour's, both scaled to 0..1; ``balance_ranges`` can undo the scaling."""
-    n_pairs = period.n_hours - 1
-    ranges = {
-        f"{side}_{end}": F.expr(f"array_{end}(slice(balances, {first}, {n_pairs}))")
-        for side, first in (("x", 1), ("y", 2))
-        for end in ("min", "max")
-    }
-    ranged = balance_series(spark, data_dir, period).with_columns(**ranges).materialized()
+    n_pairs, n_train = period.n_hours - 1, period.n_hours * train_percent // 100
+    inputs, targets = F.slice("balances", 1, n_pairs), F.slice("balances", 2, n_pairs)
+    ranged = (
+        balance_series(spark, data_dir, period)
+        .with_columns(x_min=F.array_min(inputs), x_max=F.array_max(inputs))
+        .with_columns(y_min=F.array_min(targets), y_max=F.array_max(targets))
+        .materialized()
+    )
     Table(spark, f"{output_root(spark, output_dir)}/balance_ranges").replace(ranged.frame.drop("balances"))
-    return (
-        ranged.rows(next_balance=1)
-        .where(F.col("t") < n_pairs)
-        .select(
-            "station", "startdate", "balance", "next_balance",
-            min_max_scaler("x_min", "x_max").scale("balance").alias("x_scaled"),
-            min_max_scaler("y_min", "y_max").scale("next_balance").alias("y_scaled"),
-            F.expr(f"if(t < {period.n_hours * train_percent // 100}, 'train', 'test') AS split"),
-        )
+    pairs = ranged.rows(next_balance=1).where(F.col("t") < n_pairs)
+    return pairs.select(
+        "station",
+        "startdate",
+        "balance",
+        "next_balance",
+        min_max_scaler("x_min", "x_max").scale("balance").alias("x_scaled"),
+        min_max_scaler("y_min", "y_max").scale("next_balance").alias("y_scaled"),
+        F.when(F.col("t") < n_train, "train").otherwise("test").alias("split"),
     )
 
 
-def robust_scaled_departures(spark: SparkSession, data_dir: str, *, train_percent: int = 90) -> DataFrame:
-    """Scale each station's hourly departures by the median and interquartile range of its training hours."""
+def robust_scaled_departures(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, train_percent: int = 90
+) -> DataFrame:
+    """Scale each station's hourly departures by the median and interquartile range of its training hours.
+
+    The windows run over hourly sums, so the busiest station has no more rows than the calendar has hours.
+    """
     in_order = Window.partitionBy("station").orderBy("startdate")
     station = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     split = split_by_share(F.row_number().over(in_order) - 1, F.count("*").over(station), train_percent)
-    scaler = robust_scaler(F.expr("if(split = 'train', nooftrips, NULL)"), station)
+    scaler = robust_scaler(F.when(F.col("split") == "train", F.col("nooftrips")), station)
     return (
-        resampling.hourly_departures(counted_trips(load(spark, data_dir, "rentals")))
+        resampling.hourly_departures(counted_rentals(spark, data_dir, period))
         .withColumn("split", split)
-        .withColumns(scaler._asdict())
-        .withColumn("scaled", F.expr("(nooftrips - center) / spread"))
+        .withColumns({"center": scaler.center, "spread": scaler.spread})
+        .withColumn("scaled", (F.col("nooftrips") - F.col("center")) / F.col("spread"))
     )
 
 
 def monthly_station_trips(spark: SparkSession, data_dir: str, *, period: Period = HISTORY_MONTHS) -> DataFrame:
     """Total each station's departures per month, with the mean per active hour, keeping empty months."""
     return (
-        resampling.monthly_departures(counted_trips(load(spark, data_dir, "rentals")), period)
-        .selectExpr("station", "active_hours", "posexplode_outer(trips) AS (month, total)")
-        .selectExpr(
+        resampling.monthly_departures(counted_rentals(spark, data_dir, None), period)
+        .select("station", F.posexplode(F.arrays_zip("trips", "active_hours")).alias("number", "month"))
+        .select(
             "station",
-            f"add_months(DATE '{period.first:%Y-%m}-01', month) AS month_start",
-            "total AS trips",
-            "try_divide(total, active_hours[month]) AS mean_hourly",
+            period.month_at("number").alias("month_start"),
+            "month.trips",
+            F.try_divide("month.trips", "month.active_hours").alias("mean_hourly"),
         )
     )
 
@@ -128,7 +131,7 @@ def seasonal_decomposition(
     spark: SparkSession, data_dir: str, *, period: Period = HISTORY, season_days: int = 30
 ) -> DataFrame:
     """Split each station's daily departures into trend, season and remainder."""
-    daily = resampling.daily_departures(counted_trips(load(spark, data_dir, "rentals")), period)
+    daily = resampling.daily_departures(counted_rentals(spark, data_dir, None), period)
     return windows.decomposed(daily, "trips", season_days).drop("t")
 
 
@@ -137,23 +140,28 @@ def required_bikes_and_docks(spark: SparkSession, data_dir: str, *, period: Peri
     return windows.daily_swings(balance_series(spark, data_dir, period))
 
 
-def _training_series(spark: SparkSession, data_dir: str, period: Period, until: datetime) -> StationSeries:
-    return balance_series(spark, data_dir, period).before(until)
-
-
 def balance_acf(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, until: datetime = VALIDATION_START, max_lag: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = HISTORY,
+    until: datetime = VALIDATION.first,
+    max_lag: int = 50,
 ) -> DataFrame:
     """Measure the autocorrelation of each station's training hours, with 5% significance bounds."""
-    return diagnostics.correlogram(_training_series(spark, data_dir, period, until), max_lag).drop("pacf", "peak")
+    return correlation.autocorrelation(balance_series(spark, data_dir, period).before(until), max_lag)
 
 
 def balance_pacf(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, until: datetime = VALIDATION_START, max_lag: int = 50
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = HISTORY,
+    until: datetime = VALIDATION.first,
+    max_lag: int = 50,
 ) -> DataFrame:
     """Measure the partial autocorrelation of each station's training hours, to guide the choice of order."""
-    measured = diagnostics.correlogram(_training_series(spark, data_dir, period, until), max_lag)
-    return measured.select("station", "lag_hours", "pacf")
+    return correlation.partial_autocorrelation(balance_series(spark, data_dir, period).before(until), max_lag)
 
 
 def detect_seasonality(
@@ -161,15 +169,15 @@ def detect_seasonality(
     data_dir: str,
     *,
     period: Period = HISTORY,
-    until: datetime = VALIDATION_START,
-    max_period: int = 24,
+    until: datetime = VALIDATION.first,
+    max_period: int = DAY,
 ) -> DataFrame:
     """Tell for each station which periods show a significant seasonal peak in its training hours."""
-    return diagnostics.seasonal_peaks(_training_series(spark, data_dir, period, until), max_period)
+    return correlation.seasonal_peaks(balance_series(spark, data_dir, period).before(until), max_period)
 
 
 def stationarity_test(
     spark: SparkSession, data_dir: str, *, period: Period = HISTORY, max_lags: int = 51, trend: bool = True
 ) -> DataFrame:
     """Test every station's balance for a unit root, allowing for a constant and, by default, a trend."""
-    return diagnostics.unit_root_test(balance_series(spark, data_dir, period), max_lags, trend)
+    return unit_root_test(balance_series(spark, data_dir, period), max_lags, trend)

@@ -1,106 +1,150 @@
-"""Jobs that put the published models to use: forecasts, their scores and advice for riders."""
+"""Jobs that put saved models to use: forecasts, their scores and advice for riders.
+
+The models are those of the ``model_files`` listing. With ``model_dir`` they are instead the ones that
+``deploy_weekly_smoothing`` saved under that folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokeflow.models.baselines import DAY, WEEK
+from spokeflow.functions.times import DAY, WEEK
+from spokeflow.models import smoothing
 from spokeflow.operators import forecasts, planning
 from spokeflow.operators.neighbours import nearest_neighbours
 from spokeflow.periods import HISTORY, Period
+from spokeflow.plans.forecasting import WEEKLY_SMOOTHING
 from spokeflow.plans.series import balance_series
 from spokeflow.plans.stations import NEIGHBOURS, current_stations
 from spokeflow.plans.trips import route_durations
 from spokeflow.session import concurrently
+from spokeflow.sources.exports import TextTable
 from spokeflow.sources.inputs import load
 from spokeflow.sources.model_store import ModelStore, is_sound_model, newest_model_files
 from spokeflow.sources.scratch import materialize
-from spokeflow.sources.tables import TextTable, output_root
+from spokeflow.sources.tables import output_root
 
-# How far ahead a published model is trusted: 166 days.
+# How far ahead a saved model is trusted, in hours: 166 days.
 HORIZON = 3984
 
 
-def _sound_models(spark: SparkSession, data_dir: str, station: str | None = None) -> DataFrame:
+def _sound_models(spark: SparkSession, data_dir: str, model_dir: str | None, station: str | None = None) -> DataFrame:
     """A station whose newest model is broken is left out rather than served a stale one."""
-    return newest_model_files(load(spark, data_dir, "model_files"), station).where(is_sound_model())
+    if model_dir is None:
+        newest = newest_model_files(load(spark, data_dir, "model_files"), station)
+    else:
+        newest = ModelStore(spark, model_dir).newest(WEEKLY_SMOOTHING, smoothing.STATE_SCHEMA, station)
+    return newest.where(is_sound_model())
+
+
+def _requests(spark: SparkSession, data_dir: str, requests: DataFrame | None) -> DataFrame:
+    return load(spark, data_dir, "trip_requests") if requests is None else requests
 
 
 def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each station's newest published model and count its versions."""
+    """Find each station's newest model file and count its versions."""
     return newest_model_files(load(spark, data_dir, "model_files").select("file_path", "updated_at"))
 
 
 def predict_station_balance(
-    spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, station: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon: int = HORIZON,
+    station: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
-    """Forecast each station's hourly net balance from its newest published model."""
-    rows = forecasts.forecast_rows(_sound_models(spark, data_dir, station), horizon)
+    """Forecast each station's hourly net balance from its newest saved model."""
+    rows = forecasts.forecast_rows(_sound_models(spark, data_dir, model_dir, station), horizon)
     return rows.select("station", "step", "startdate", "forecast")
 
 
 def export_forecast_json(
-    spark: SparkSession, data_dir: str, *, horizon: int = HORIZON, station: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon: int = HORIZON,
+    station: str | None = None,
+    model_dir: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Publish each station's forecast as one JSON line in ``forecast_documents`` and list what was written."""
-    documents = forecasts.forecast_documents(_sound_models(spark, data_dir, station), horizon)
+    documents = forecasts.forecast_documents(_sound_models(spark, data_dir, model_dir, station), horizon)
     written = TextTable(spark, f"{output_root(spark, output_dir)}/forecast_documents").replace(documents)
     return forecasts.document_index(written.toDF("document"))
 
 
 def evaluate_saved_models(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, station: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = HISTORY,
+    station: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Score each station's newest published model against the balances that followed, and log the errors."""
+    """Score each station's newest model file against the balances that followed, and log the errors."""
     models = newest_model_files(load(spark, data_dir, "model_files"), station)
-    scores = materialize(forecasts.score_model_files(balance_series(spark, data_dir, period, station), models, HORIZON))
-    ModelStore(spark, output_root(spark, output_dir)).log(scores, "evaluation", ["file_path"], ["n_hours", "mae", "rmse"])
+    scores = materialize(forecasts.score_states(balance_series(spark, data_dir, period, station), models, HORIZON))
+    store = ModelStore(spark, output_root(spark, output_dir))
+    store.log(scores, "evaluation", ["file_path"], ["n_hours", "mae", "rmse"])
     return scores.drop("mse")
 
 
 def forecast_chart_rows(
-    spark: SparkSession, data_dir: str, *, period: Period = HISTORY, station: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = HISTORY,
+    station: str | None = None,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Give each station's last trained week of real balances and first day of forecasts, ready to plot."""
     series = balance_series(spark, data_dir, period, station)
-    return forecasts.chart_rows(series, _sound_models(spark, data_dir, station), WEEK, DAY)
+    return forecasts.chart_rows(series, _sound_models(spark, data_dir, model_dir, station), WEEK, DAY)
 
 
-def predicted_availability(spark: SparkSession, data_dir: str, *, hours: int = WEEK) -> DataFrame:
+def predicted_availability(
+    spark: SparkSession, data_dir: str, *, hours: int = WEEK, model_dir: str | None = None
+) -> DataFrame:
     """Predict each station's bikes and free docks hour by hour from its current stock."""
-    return planning.project_stock(current_stations(spark, data_dir), _sound_models(spark, data_dir), hours, HORIZON)
+    models = _sound_models(spark, data_dir, model_dir)
+    return planning.project_stock(current_stations(spark, data_dir), models, hours, HORIZON)
 
 
-def plan_trips(spark: SparkSession, data_dir: str, *, requests: DataFrame | None = None) -> DataFrame:
+def plan_trips(
+    spark: SparkSession, data_dir: str, *, requests: DataFrame | None = None, model_dir: str | None = None
+) -> DataFrame:
     """Answer riders' requests with bikes at the origin, docks at the destination, riding time and weather.
 
-    ``requests`` replaces the input table of that name. Whatever is unknown about a request is null.
+    ``requests`` replaces the input table ``trip_requests``. Whatever is unknown about a request is null.
     """
     durations, availability = concurrently(
         spark,
         lambda: materialize(route_durations(spark, data_dir)),
-        lambda: materialize(predicted_availability(spark, data_dir)),
+        lambda: materialize(predicted_availability(spark, data_dir, model_dir=model_dir)),
     )
-    if requests is None:
-        requests = load(spark, data_dir, "trip_requests")
-    scheduled = planning.schedule_requests(requests, durations, availability)
+    scheduled = planning.schedule_requests(_requests(spark, data_dir, requests), durations, availability)
     return planning.with_outlook(scheduled, load(spark, data_dir, "future_covariates"))
 
 
 def alternative_stations(
-    spark: SparkSession, data_dir: str, *, requests: DataFrame | None = None, neighbours: int = NEIGHBOURS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    requests: DataFrame | None = None,
+    neighbours: int = NEIGHBOURS,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Recommend a nearby station where a rider's origin is predicted empty or their destination full."""
 
     def station_outlook() -> list[DataFrame]:
-        stations = materialize(current_stations(spark, data_dir))
+        stations, models = materialize(current_stations(spark, data_dir)), _sound_models(spark, data_dir, model_dir)
         return concurrently(
             spark,
             lambda: materialize(nearest_neighbours(stations, neighbours)),
-            lambda: materialize(planning.project_stock(stations, _sound_models(spark, data_dir), WEEK, HORIZON)),
+            lambda: materialize(planning.project_stock(stations, models, WEEK, HORIZON)),
         )
 
     durations, (nearby, availability) = concurrently(
         spark, lambda: materialize(route_durations(spark, data_dir)), station_outlook
     )
-    if requests is None:
-        requests = load(spark, data_dir, "trip_requests")
-    return planning.alternatives(planning.schedule_requests(requests, durations, availability), nearby, availability)
+    scheduled = planning.schedule_requests(_requests(spark, data_dir, requests), durations, availability)
+    return planning.alternatives(scheduled, nearby, availability)

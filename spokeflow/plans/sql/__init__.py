@@ -25,6 +25,7 @@ def _uses(name: str) -> list[str]:
 
 
 def statement_names() -> list[str]:
+    """The names of all statements, for jobs and for the steps they share."""
     return list(_texts())
 
 

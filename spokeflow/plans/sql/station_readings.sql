@@ -1,5 +1,5 @@
 WITH entries AS (
-    SELECT poll_id, polled_at, generate_subscripts(page, 1) AS place, unnest(page) AS entry
+    SELECT poll_id, polled_at, generate_subscripts(page, 1)::INT - 1 AS place, unnest(page) AS entry
     FROM (SELECT *, json_extract(if(json_valid(payload), payload, NULL), '$[*]') AS page FROM station_polls)
 ), counted AS (
     SELECT *, list_transform(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.operators.flows import counted_trips
 from spokeflow.operators.neighbours import nearest_neighbours
 from spokeflow.operators.stations import name_roles, station_list, with_area, zoned
+from spokeflow.periods import Period
+from spokeflow.plans.trips import counted_rentals
 from spokeflow.session import spread_scan
 from spokeflow.sources.inputs import load
 from spokeflow.sources.scratch import materialize
@@ -14,9 +15,14 @@ from spokeflow.sources.station_feed import readings
 NEIGHBOURS = 5
 
 
+def station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse all polls in one batch: a row per station and poll, with bikes by kind and docks."""
+    return readings(spread_scan(load(spark, data_dir, "station_polls")))
+
+
 def current_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the stations with position, bikes by kind and docks, from the newest reading of each."""
-    return station_list(readings(spread_scan(load(spark, data_dir, "station_polls"))))
+    return station_list(load(spark, data_dir, "station_polls"))
 
 
 def station_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,11 +41,11 @@ def nearest_stations(spark: SparkSession, data_dir: str, *, neighbours: int = NE
     return nearest_neighbours(materialize(current_stations(spark, data_dir)), neighbours)
 
 
-def area_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_flows(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Count trips between city areas by hour of the day, on weekdays and at weekends."""
     stations = materialize(current_stations(spark, data_dir))
     return (
-        counted_trips(load(spark, data_dir, "rentals"))
+        counted_rentals(spark, data_dir, period)
         .transform(with_area, stations, "startstation", "start_area")
         .transform(with_area, stations, "endstation", "end_area")
         .selectExpr("start_area", "end_area", "weekday(startdate) >= 5 AS weekend", "hour(startdate) AS hour_of_day")

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import all_present
+from spokeflow.functions.columns import all_present, evaluated_once
 from spokeflow.functions.names import station_key, station_title
+from spokeflow.functions.statistics import QUARTILES
 from spokeflow.functions.times import floor_month, hour_number
 from spokeflow.operators import flows
 from spokeflow.operators.flows import ROUTE
-from spokeflow.operators.profiling import QUARTILES, profile
-from spokeflow.operators.stations import name_roles
+from spokeflow.operators.profiling import profile
+from spokeflow.operators.stations import name_roles, names_by_id
 from spokeflow.periods import HISTORY, SUMMER, Period
 from spokeflow.sources.inputs import load
 
@@ -19,7 +20,8 @@ QUANTILE_ACCURACY = 1000
 DISTINCT_SKETCH_BITS = 14
 
 
-def _counted(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+def counted_rentals(spark: SparkSession, data_dir: str, period: Period | None) -> DataFrame:
+    """The history's completed trips between two named stations, as route counts; for None, of all dates."""
     return flows.counted_trips(load(spark, data_dir, "rentals"), period)
 
 
@@ -38,10 +40,10 @@ def summer_od_counts(spark: SparkSession, data_dir: str, *, period: Period = SUM
     return flows.short_trip_counts(load(spark, data_dir, "rentals"), period)
 
 
-def hour_of_day_od(spark: SparkSession, data_dir: str) -> DataFrame:
+def hour_of_day_od(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Count trips per hour of the day and route: the 24 planes of a typical day."""
     return (
-        _counted(spark, data_dir)
+        counted_rentals(spark, data_dir, period)
         .groupBy(F.hour("startdate").alias("hour_of_day"), *ROUTE)
         .agg(F.count("*").alias("nooftrips"))
     )
@@ -49,22 +51,22 @@ def hour_of_day_od(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_hourly_flows(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Show each station's hourly outflow, inflow and net balance."""
-    return flows.hourly_flows(_counted(spark, data_dir, period))
+    return flows.hourly_flows(counted_rentals(spark, data_dir, period))
 
 
 def net_balance_unique_names(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
     """Compute hourly net balances, dropping the flows of stations with several spellings."""
-    return flows.unambiguous_net_balance(_counted(spark, data_dir, period))
+    return flows.unambiguous_net_balance(counted_rentals(spark, data_dir, period))
 
 
-def station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_totals(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Total each station's departures and arrivals, with a grand total row."""
-    return flows.with_grand_total(flows.station_traffic(_counted(spark, data_dir)))
+    return flows.with_grand_total(flows.station_traffic(counted_rentals(spark, data_dir, period)))
 
 
-def top_stations(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
+def top_stations(spark: SparkSession, data_dir: str, *, period: Period | None = None, top: int = 10) -> DataFrame:
     """Rank the busiest stations by departures, by arrivals and by both."""
-    return flows.busiest_stations(flows.station_traffic(_counted(spark, data_dir)), top)
+    return flows.busiest_stations(flows.station_traffic(counted_rentals(spark, data_dir, period)), top)
 
 
 def station_roles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,26 +76,15 @@ def station_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_name_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a station to its key and title, and count the spellings of that key."""
-    names = station_roles(spark, data_dir).select("station_name", station_key("station_name").alias("station"))
+    names = station_roles(spark, data_dir).withColumn("station", evaluated_once(station_key("station_name")))
     spellings = names.groupBy("station").agg(F.count("*").alias("n_spellings"))
-    return names.join(spellings, "station").select(
-        "station_name", "station", station_title("station").alias("title"), "n_spellings"
-    )
+    title = station_title("station").alias("title")
+    return names.join(spellings, "station").select("station_name", "station", title, "n_spellings")
 
 
 def station_id_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how often each station id comes with each name, commonest name first, to spot renames."""
-    pairs = load(spark, data_dir, "rentals").selectExpr(
-        "stack(2, 'start', start_station_id, start_station_name, 'end', end_station_id, end_station_name)"
-        " AS (side, station_id, station_name)"
-    )
-    ranking = Window.partitionBy("side", "station_id").orderBy(F.desc("n_rows"), "station_name")
-    return (
-        pairs.where(all_present("station_id", "station_name"))
-        .groupBy("side", "station_id", "station_name")
-        .agg(F.count("*").alias("n_rows"))
-        .withColumn("place", F.row_number().over(ranking))
-    )
+    return names_by_id(load(spark, data_dir, "rentals"))
 
 
 def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +103,7 @@ def approx_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_cube_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_cube_sizes(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Estimate per month the stations, hours, routes and cells of the trip cube, shuffling only sketches."""
 
     def sketch(*columns: str) -> Column:
@@ -125,20 +116,23 @@ def approx_cube_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         "cells": sketch("hour", *ROUTE),
     }
     return (
-        _counted(spark, data_dir)
+        counted_rentals(spark, data_dir, period)
         .withColumn("hour", hour_number("startdate"))
         .groupBy(floor_month("startdate").alias("month_start"))
         .agg(F.count("*").alias("trips"), *(F.hll_sketch_estimate(each).alias(name) for name, each in sketches.items()))
     )
 
 
-def approx_frequent_destinations(spark: SparkSession, data_dir: str, *, min_percent: int = 5) -> DataFrame:
+def approx_frequent_destinations(
+    spark: SparkSession, data_dir: str, *, period: Period | None = None, min_percent: int = 5
+) -> DataFrame:
     """Find the destinations that take a large share of each station's departures.
 
-    The counts are exact: summing per route before the shuffle costs no more than a sketch would.
+    The counts are exact: summing per route before the shuffle costs no more than a sketch would, and
+    leaves even the busiest station with one row per destination.
     """
     return (
-        _counted(spark, data_dir)
+        counted_rentals(spark, data_dir, period)
         .groupBy(*ROUTE)
         .agg(F.count("*").alias("trips"))
         .select(*ROUTE, F.sum("trips").over(Window.partitionBy("startstation")).alias("departures"), "trips")

@@ -1,7 +1,8 @@
 """The Spark session and the way work is spread over it."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,12 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs another shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Sketches and lists are kept per station, and the default of 128 groups would have their input sorted.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Most jobs begin with the same stages. These three let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -33,13 +40,13 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys``, or evenly without any, ahead of a fit or an explode.
 
     The count is explicit because adaptive execution sees only the few bytes going in and would merge
-    them into one task. Spark drops the request if the frame was just grouped by the same keys.
+    them into one task.
     """
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
 def spread_scan(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits. Large scans are not shuffled."""
+    """Give every core a share of a scan with too few splits, ahead of costly parsing. Large scans stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
@@ -49,3 +56,12 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Cache a frame for the length of a block. Its lineage stays, so lost parts are computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

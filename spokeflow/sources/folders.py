@@ -21,9 +21,11 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._child(child)))
 
     def contains(self, name: str) -> bool:
+        """Whether a file or folder exists at a path relative to this folder."""
         return self._file_system.exists(self._child(name))
 
     def touch(self, name: str) -> None:
+        """Make an empty file."""
         self._file_system.createNewFile(self._child(name))
 
     def make_temporary(self, name: str) -> None:

@@ -19,6 +19,10 @@ def _utc_now() -> Column:
     return moment(datetime.now(UTC).replace(tzinfo=None))
 
 
+def _of_station(rows: DataFrame, station: str | None) -> DataFrame:
+    return rows if station is None else rows.where(F.col("station") == station)
+
+
 class ModelStore:
     """The append-only tables ``models`` and ``run_log`` under one folder.
 
@@ -31,42 +35,52 @@ class ModelStore:
 
     def save(self, fits: DataFrame, kind: str, trained_to: datetime | None) -> None:
         """Add one model per row. Every column but ``station`` is part of its state."""
-        state = F.to_json(F.struct(*(name for name in fits.columns if name != "station")))
         last_hour = moment(trained_to) if trained_to else F.lit(None).cast("timestamp_ntz")
-        saved = fits.select("station", F.lit(kind), _utc_now(), last_hour, state)
-        self.models.append(saved.toDF("station", "kind", "fitted_at", "trained_to", "state"))
+        models = fits.select(
+            "station",
+            F.lit(kind).alias("kind"),
+            _utc_now().alias("fitted_at"),
+            last_hour.alias("trained_to"),
+            F.to_json(F.struct(*(name for name in fits.columns if name != "station"))).alias("state"),
+        )
+        self.models.append(models)
 
     def newest(self, kind: str, state_schema: str, station: str | None = None) -> DataFrame:
         """``station``, ``trained_to`` and the state columns of each station's newest model of a kind."""
-        models = self.models.read().where(F.col("kind") == kind)
-        if station is not None:
-            models = models.where(F.col("station") == station)
         return (
-            models.groupBy("station")
+            _of_station(self.models.read(), station)
+            .where(F.col("kind") == kind)
+            .groupBy("station")
             .agg(F.max_by(F.struct("trained_to", "state"), "fitted_at").alias("model"))
             .select("station", "model.trained_to", F.inline(F.array(F.from_json("model.state", state_schema))))
         )
 
     def log(self, rows: DataFrame, kind: Column | str, parameters: Sequence[str], metrics: Sequence[str]) -> None:
         """Add one log entry per row from the named columns."""
-        measured = ", ".join(f"'{name}', double({name})" for name in metrics)
-        entries = rows.select("station", F.lit(kind), _utc_now(), F.to_json(F.struct(*parameters)), F.expr(f"map({measured})"))
-        self.runs.append(entries.toDF("station", "kind", "logged_at", "parameters", "metrics"))
+        entries = rows.select(
+            "station",
+            F.lit(kind).alias("kind"),
+            _utc_now().alias("logged_at"),
+            F.to_json(F.struct(*parameters)).alias("parameters"),
+            F.map_from_arrays(F.lit(list(metrics)), F.array(*metrics).cast("array<double>")).alias("metrics"),
+        )
+        self.runs.append(entries)
 
 
 def newest_model_files(listing: DataFrame, station: str | None = None) -> DataFrame:
     """Each station's newest file in a listing of published models, with its number of versions."""
-    files = listing.where(F.col("file_path").startswith("models/")).withColumn("station", model_file_station("file_path"))
-    if station is not None:
-        files = files.where(F.col("station") == station)
     newest = F.max_by(F.struct(*listing.columns), F.struct("updated_at", "file_path"))
     return (
-        files.groupBy("station")
+        listing.where(F.col("file_path").startswith("models/"))
+        .withColumn("station", model_file_station("file_path"))
+        .transform(_of_station, station)
+        .groupBy("station")
         .agg(newest.alias("file"), F.count("*").alias("n_versions"))
         .select("station", "file.*", "n_versions")
     )
 
 
 def is_sound_model() -> Column:
-    """Whether a published model's state is complete and finite, so that it can forecast."""
-    return F.expr("trained_to IS NOT NULL AND array_size(season) > 0") & is_finite("base_level") & F.forall("season", is_finite)
+    """Whether a model's state is complete and finite, so that it can forecast."""
+    complete = F.expr("trained_to IS NOT NULL AND array_size(season) > 0")
+    return complete & is_finite("base_level") & F.forall("season", is_finite)

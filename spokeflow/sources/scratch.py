@@ -1,7 +1,6 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import atexit
-import re
 import shutil
 import tempfile
 import uuid
@@ -12,11 +11,12 @@ from spokeflow.sources.folders import Folder
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine may fall back on a temporary one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not re.fullmatch(r"local(\[.*])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     own_folder = tempfile.mkdtemp(prefix="spokeflow-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

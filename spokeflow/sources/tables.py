@@ -1,42 +1,48 @@
 """Output tables that a stopped job cannot damage.
 
-A table is a folder of numbered writes such as ``00000003-append-2022``. Each is an ordinary Spark
-output folder and counts only once its ``_COMMITTED`` marker exists. So readers never see half a
-write, the label of a load is recorded in the same step as its rows, and nothing is ever overwritten
-or removed. A table has one writer at a time.
+Spark's overwrite mode deletes the old rows before the new ones exist. So each write goes to a new
+numbered folder such as ``00000003-append-2022`` instead, and counts once its ``_COMMITTED`` marker
+is there. Readers never see half a write, and the label of a load is recorded in the same step as its
+rows. Nothing is ever removed: :meth:`Table.obsolete_folders` tells a retention job what may go.
+
+A table has one writer at a time.
 """
 
 import re
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokeflow.sources.csv_files import read_csv, write_csv
 from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import scratch_folder
 
 _MARKER = "_COMMITTED"
 _WRITE_NAME = re.compile(r"(\d{8})-(replace|append)-(\w*)")
-_PARTITION = "part"
 
 
 class _Write(NamedTuple):
-    name: str
     number: int
     mode: str
     label: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.number:08d}-{self.mode}-{self.label}"
+
 
 class Table:
     """A Parquet table that is replaced or appended to as a whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
-        self.spark, self.path, self.schema = spark, path, schema
+        self.spark = spark
+        self.path = path
+        self.schema = schema
         self._folder = Folder(spark, path)
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self._current_writes())
 
     def labels(self) -> set[str]:
@@ -45,9 +51,16 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
-        return [f"{self.path}/{write.name}" for write in self._current_writes()]
+        return [self._path_of(write) for write in self._current_writes()]
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of superseded and abandoned writes, which may go once their last reader is done."""
+        newest = max((write.number for write in self._current_writes()), default=0)
+        in_use = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.folders()}
+        return [self._path_of(write) for write in self._writes() if write.number < newest and write.name not in in_use]
 
     def read(self) -> DataFrame:
+        """The rows as of now. Later writes do not change the returned frame."""
         if not self.exists():
             raise FileNotFoundError(f"no finished table at {self.path}")
         return self._load(self.folders())
@@ -58,20 +71,25 @@ class Table:
         return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> None:
+        """Add ``rows``, all of them or none."""
         self._commit(self._draft(rows, "append", label))
 
     def read_or_build(self, build: Callable[[], DataFrame], min_rows: int = 0) -> DataFrame:
         """Use the table as a cache. A result under ``min_rows`` rows is returned but not cached."""
-        if not self.exists():
-            name = self._draft(build(), "replace", "")
-            if min_rows and (rows := self._load([f"{self.path}/{name}"])).limit(min_rows).count() < min_rows:
-                return rows
-            self._commit(name)
-        return self.read()
+        if self.exists():
+            return self.read()
+        write = self._draft(build(), "replace", "")
+        rows = self._load([self._path_of(write)])
+        if not min_rows or len(rows.select().take(min_rows)) == min_rows:
+            self._commit(write)
+        return rows
+
+    def _path_of(self, write: _Write) -> str:
+        return f"{self.path}/{write.name}"
 
     def _writes(self) -> list[_Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
-        return [_Write(match[0], int(match[1]), match[2], match[3]) for match in matches]
+        return [_Write(int(match[1]), match[2], match[3]) for match in matches]
 
     def _current_writes(self) -> list[_Write]:
         """The committed writes since the last replacement, oldest first."""
@@ -83,17 +101,16 @@ class Table:
                     break
         return current[::-1]
 
-    def _draft(self, rows: DataFrame, mode: str, label: str) -> str:
-        number = max((write.number for write in self._writes()), default=0) + 1
-        name = f"{number:08d}-{mode}-{label}"
-        if not _WRITE_NAME.fullmatch(name):
+    def _draft(self, rows: DataFrame, mode: str, label: str) -> _Write:
+        write = _Write(max((earlier.number for earlier in self._writes()), default=0) + 1, mode, label)
+        if not _WRITE_NAME.fullmatch(write.name):
             raise ValueError(f"a label holds only letters, digits and underscores, not {label!r}")
-        self._save(rows, f"{self.path}/{name}")
+        self._save(rows, self._path_of(write))
         self.schema = rows.schema
-        return name
+        return write
 
-    def _commit(self, name: str) -> None:
-        self._folder.touch(f"{name}/{_MARKER}")
+    def _commit(self, write: _Write) -> None:
+        self._folder.touch(f"{write.name}/{_MARKER}")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder)
@@ -103,118 +120,6 @@ class Table:
         return reader.parquet(*folders)
 
 
-class CsvTable(Table):
-    """A table kept as CSV files with a header. Reading an earlier run's export needs ``schema``."""
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows, folder)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return read_csv(self.spark, folders, self.schema)
-
-
-class TextTable(Table):
-    """A table of one text column, kept as one line per row and read back as ``value``."""
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.text(folder)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.text(folders)
-
-
-class MatrixCsvTable(Table):
-    """Rows of a ``startdate`` and a list of ``width`` ``balances``, kept as CSV with a column per element.
-
-    Lines are joined and split as text, because a plan with thousands of columns would not compile.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, width: int) -> None:
-        super().__init__(spark, path)
-        self._header = ",".join(["startdate", *map(str, range(width))])
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        lines = rows.selectExpr("concat_ws(',', string(startdate), CAST(balances AS array<string>))")
-        # With another separator the writer sees one column, and leaves the commas in it unquoted.
-        lines.toDF(self._header).write.csv(folder, header=True, sep=";")
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return (
-            self.spark.read.text(folders)
-            .where("NOT startswith(value, 'startdate')")
-            .selectExpr(
-                "CAST(substring_index(value, ',', 1) AS timestamp_ntz) AS startdate",
-                "CAST(split(substr(value, instr(value, ',') + 1), ',') AS array<bigint>) AS balances",
-            )
-        )
-
-
-class KeyedTable(Table):
-    """A large Parquet table in which appended rows replace all earlier rows with their key.
-
-    Changes that are scattered over the whole table would have every partition rewritten. So they
-    are only appended, applied when the table is read, and folded in once several have piled up.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: str, max_pending: int = 8) -> None:
-        super().__init__(spark, path)
-        self._key, self._max_pending = key, max_pending
-
-    def upsert(self, changes: DataFrame) -> None:
-        self.append(changes)
-        if len(self.folders()) > self._max_pending + 1:
-            self.replace(self.read())
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        rows, *pending = [Table._load(self, [folder]) for folder in folders]
-        for changes in pending:
-            rows = rows.join(changes, self._key, "left_anti").select(rows.columns).unionByName(changes)
-        return rows
-
-
-class PartitionedTable(Table):
-    """A Parquet table that takes upserts by rewriting only the partitions they touch.
-
-    ``partition`` maps a row's key to one of a modest number of integers, such as its month. The
-    newest copy of each partition is the current one, so an append stands in for the partitions it has.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column) -> None:
-        super().__init__(spark, path, schema)
-        self._partition = partition
-
-    def folders(self) -> list[str]:
-        return list(self._current_partitions().values())
-
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame], label: str = "") -> None:
-        """Upsert ``rows``, one per key, at most once for any label. ``reduce`` folds a key's old and new row."""
-        if label and label in self.labels():
-            return
-        current = self._current_partitions()
-        try:
-            touched = rows.persist().select(self._partition).distinct().collect() if current else []
-            stored = [current[number] for (number,) in touched if number in current]
-            self.append(reduce(self._load(stored).unionByName(rows)) if stored else rows, label)
-        finally:
-            rows.unpersist()
-
-    def _current_partitions(self) -> dict[int, str]:
-        return {
-            int(name.removeprefix(f"{_PARTITION}=")): f"{self.path}/{write.name}/{name}"
-            for write in self._current_writes()
-            for name in self._folder.names(write.name)
-            if name.startswith(f"{_PARTITION}=")
-        }
-
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        # Rebalancing merges small partitions into one task and splits a hot one over many.
-        placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(folder)
-
-    def _load(self, folders: list[str]) -> DataFrame:
-        return super()._load(folders).drop(_PARTITION)
-
-
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """The folder under which a job keeps its tables: the caller's, or else a scratch folder."""
     return output_dir or scratch_folder(spark)

@@ -1,6 +1,4 @@
-"""Trip CSV files: choosing them from the listing and reading every header layout into one schema."""
-
-from functools import reduce
+"""Trip CSV lines: choosing their files from the listing and reading every header layout into one schema."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,32 +6,38 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.names import trimmed
 from spokeflow.functions.parsing import csv_fields, csv_value, is_csv_record, parse_integer, parse_trip_time
-from spokeflow.session import spread_by
-from spokeflow.sources.folders import Folder
-
-# Each trip column with its reader and the headers it goes by, lower-cased without spaces and underscores.
-_FIELDS = {
-    "rental_id": (parse_integer, ("rentalid", "number")),
-    "duration": (parse_integer, ("duration", "durationseconds")),
-    "duration_ms": (parse_integer, ("totalduration(ms)",)),
-    "bike_id": (parse_integer, ("bikeid", "bikenumber")),
-    "start_date": (parse_trip_time, ("startdate",)),
-    "start_station_id": (parse_integer, ("startstationid", "startstationnumber")),
-    "start_station_name": (F.col, ("startstationname", "startstation")),
-    "end_date": (parse_trip_time, ("enddate",)),
-    "end_station_id": (parse_integer, ("endstationid", "endstationnumber")),
-    "end_station_name": (F.col, ("endstationname", "endstation")),
+
+# The headers that each trip field goes by, lower-cased and without spaces and underscores.
+FIELD_HEADERS = {
+    "rental_id": ("rentalid", "number"),
+    "duration": ("duration", "durationseconds"),
+    "duration_ms": ("totalduration(ms)",),
+    "bike_id": ("bikeid", "bikenumber"),
+    "start_date": ("startdate",),
+    "start_station_id": ("startstationid", "startstationnumber"),
+    "start_station_name": ("startstationname", "startstation"),
+    "end_date": ("enddate",),
+    "end_station_id": ("endstationid", "endstationnumber"),
+    "end_station_name": ("endstationname", "endstation"),
 }
-TRIP_COLUMNS = tuple(name for name in _FIELDS if name != "duration_ms")
+TRIP_COLUMNS = tuple(name for name in FIELD_HEADERS if name != "duration_ms")
+_INTEGER_FIELDS = ("rental_id", "duration", "duration_ms", "bike_id", "start_station_id", "end_station_id")
 
-TRIP, UNREADABLE, BAD_START = "trip", "unreadable", "bad_start"
-LINES_PER_LANDED_PART = 1_000_000
+# What a line can turn out to be.
+TRIP = "trip"
+UNREADABLE = "unreadable"
+BAD_START = "bad_start"
 
 
 def _is_trip_file() -> Column:
     return trimmed("listed_name").endswith("csv")
 
 
+def selected_files(listing: DataFrame) -> DataFrame:
+    """The rows of the listing that name trip CSV files."""
+    return listing.where(_is_trip_file())
+
+
 def classify_listing(listing: DataFrame) -> DataFrame:
     """Tell for each listed file whether it is loaded, and its layout by name and by header."""
     name, header = trimmed("listed_name"), F.col("header_line")
@@ -53,30 +57,34 @@ def classify_listing(listing: DataFrame) -> DataFrame:
     )
 
 
-def selected_files(listing: DataFrame) -> DataFrame:
-    return listing.where(_is_trip_file())
+def file_layouts(listing: DataFrame) -> DataFrame:
+    """The selected files with their ``n_fields`` and the ``positions`` of the trip fields, from 0.
 
+    A field that the header lacks has a null position; an unreadable header has null ``n_fields``.
+    """
 
-def file_layouts(listing: DataFrame) -> DataFrame:
-    """For each selected file, its number of fields and where each trip column is (from 1, else null)."""
-    headers = F.transform(csv_fields("header_line"), lambda field: F.translate(F.lower(csv_value(field)), " _", ""))
+    def normalised(header: Column) -> Column:
+        return F.translate(F.lower(csv_value(header)), " _", "")
 
-    def position(aliases: tuple[str, ...]) -> str:
-        found = ", ".join(f"nullif(array_position(headers, '{alias}'), 0)" for alias in aliases)
-        return f"int(coalesce({found}))"
+    def position(aliases: tuple[str, ...]) -> Column:
+        return F.coalesce(*(F.expr(f"nullif(array_position(headers, '{alias}'), 0) - 1") for alias in aliases))
 
-    positions = ", ".join(position(aliases) for _, aliases in _FIELDS.values())
+    headers = F.when(is_csv_record("header_line"), F.transform(csv_fields("header_line"), normalised))
+    positions = F.array(*map(position, FIELD_HEADERS.values())).cast("array<int>")
     return (
         selected_files(listing)
-        .select("file_id", "landed_at", evaluated_once(headers).alias("headers"))
-        .selectExpr("file_id", "landed_at", "array_size(headers) AS n_fields", f"array({positions}) AS positions")
+        .withColumn("headers", evaluated_once(headers))
+        .withColumns({"n_fields": F.array_size("headers"), "positions": positions})
+        .drop("headers")
     )
 
 
-def _typed(texts: DataFrame) -> DataFrame:
+def typed_trips(texts: DataFrame) -> DataFrame:
+    """Turn the trip fields from text into numbers and times, with durations in whole seconds."""
+    integers = {name: parse_integer(name) for name in _INTEGER_FIELDS}
     return (
-        texts.withColumns({name: read(name) for name, (read, _) in _FIELDS.items()})
-        .withColumn("start_date", evaluated_once(F.col("start_date")))
+        texts.withColumn("start_date", evaluated_once(parse_trip_time("start_date")))
+        .withColumns({**integers, "end_date": parse_trip_time("end_date")})
         .withColumn("duration", F.expr("coalesce(duration, duration_ms DIV 1000)"))
         .drop("duration_ms")
     )
@@ -88,67 +96,20 @@ def parse_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     ``status`` is "trip", "unreadable" (broken CSV or a wrong number of fields) or "bad_start". Layouts
     are joined in as data, so one scan serves any number of them.
     """
-    split = (
+    readable = F.expr("array_size(fields) = n_fields AND concat_ws(',', fields) = csv_line")
+    status = F.when(F.isnull("fields"), UNREADABLE).when(F.isnull("start_date"), BAD_START).otherwise(TRIP)
+    return (
         lines.where(F.col("csv_line") != "")
         .join(file_layouts(listing), "file_id")
         .withColumn("fields", evaluated_once(csv_fields("csv_line")))
-        .withColumn("fields", F.expr("if(array_size(fields) = n_fields, fields, NULL)"))
-        .withColumns({name: F.expr(f"fields[positions[{index}] - 1]") for index, name in enumerate(_FIELDS)})
-    )
-    status = F.when(F.isnull("fields"), UNREADABLE).when(F.isnull("start_date"), BAD_START).otherwise(TRIP)
-    return _typed(split.withColumns({name: csv_value(F.col(name)) for name in _FIELDS})).select(
-        "line_id", "file_id", "landed_at", "csv_line", status.alias("status"), *TRIP_COLUMNS
+        .withColumn("fields", F.when(readable, F.col("fields")))
+        .withColumns({name: F.expr(f"get(fields, get(positions, {at}))") for at, name in enumerate(FIELD_HEADERS)})
+        .withColumns({name: csv_value(F.col(name)) for name in FIELD_HEADERS})
+        .transform(typed_trips)
+        .select("line_id", "file_id", "landed_at", "csv_line", status.alias("status"), *TRIP_COLUMNS)
     )
 
 
 def parse_trips(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """The lines that are trips, typed, with their line, file and landing time."""
     return parse_lines(lines, listing).where(F.isnotnull("start_date")).drop("csv_line", "status")
-
-
-def land_files(lines: DataFrame, listing: DataFrame, folder: str, lines_per_part: int = LINES_PER_LANDED_PART) -> None:
-    """Write lines out as CSV files under their headers, at ``<folder>/file=<file_id>_<part>``.
-
-    A long file is cut into parts, each with its own header, so no task has to write all of it.
-    """
-    part = F.concat_ws("_", "file_id", F.expr(f"line_id DIV {lines_per_part}"))
-    body = lines.where(F.isnotnull("csv_line")).withColumn("file", part)
-    headers = (
-        body.select("file_id", "file")
-        .distinct()
-        .join(listing, "file_id")
-        .selectExpr("file", "bigint(NULL) AS line_id", "header_line AS csv_line")
-    )
-    (
-        spread_by(headers.unionByName(body.drop("file_id")), "file")
-        .sortWithinPartitions("file", "line_id")
-        .drop("line_id")
-        .write.partitionBy("file")
-        .text(folder)
-    )
-
-
-def read_landed_trips(listing: DataFrame, folder: str) -> DataFrame:
-    """Read the trips in the selected files of a landing folder, with a declared schema per layout.
-
-    Only file names and layouts are collected, which Spark needs anyway to plan the scan.
-    """
-    spark = listing.sparkSession
-    layouts = {
-        f"file={file.file_id}": (file.n_fields, tuple(file.positions))
-        for file in file_layouts(listing).where(F.isnotnull("n_fields")).drop("landed_at").collect()
-    }
-    paths_by_layout: dict[tuple, list[str]] = {}
-    for name in Folder(spark, folder).names():
-        if layout := layouts.get(name.rpartition("_")[0]):
-            paths_by_layout.setdefault(layout, []).append(f"{folder}/{name}")
-
-    texts = [spark.range(0).selectExpr(*(f"string(NULL) AS {name}" for name in _FIELDS))]
-    for (n_fields, positions), paths in paths_by_layout.items():
-        names = dict(zip(positions, _FIELDS))
-        schema = ", ".join(f"{names.get(at, f'unused_{at}')} string" for at in range(1, n_fields + 1))
-        # The CSV reader accepts a line cut off inside its last quoted field, so lines are checked first.
-        readable = spark.read.text(paths).where(is_csv_record("value", n_fields))
-        texts.append(readable.select(F.inline(F.array(F.from_csv("value", schema, {"escape": '"'})))))
-    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), texts)
-    return _typed(merged).where(F.isnotnull("start_date"))

@@ -8,8 +8,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from spokeflow.sources.tables import PartitionedTable
-
 POLL_INTERVAL = "1 minute"
 
 
@@ -18,25 +16,18 @@ def _start(writer: DataStreamWriter, table_path: str, keep_running: bool) -> Str
     return writer.option("checkpointLocation", f"{table_path}/_checkpoint").trigger(**trigger).start()
 
 
-def append_stream(rows: DataFrame, path: str, keep_running: bool = False) -> StreamingQuery:
+def append_stream(rows: DataFrame, table_path: str, keep_running: bool = False) -> StreamingQuery:
     """Append to a Parquet folder, every minute or until what has arrived is drained."""
-    return _start(rows.writeStream.format("parquet").option("path", path), path, keep_running)
+    return _start(rows.writeStream.format("parquet").option("path", table_path), table_path, keep_running)
 
 
-def merge_stream(
-    rows: DataFrame,
-    table: PartitionedTable,
-    summarise: Callable[[DataFrame], DataFrame],
-    reduce: Callable[[DataFrame], DataFrame],
-    keep_running: bool = False,
+def upsert_stream(
+    rows: DataFrame, upsert: Callable[[DataFrame, str], None], table_path: str, keep_running: bool = False
 ) -> StreamingQuery:
-    """Summarise each micro-batch and upsert it; ``reduce`` folds a key's stored and new row into one.
+    """Hand each micro-batch to ``upsert`` with a label, which is the same again if the batch is replayed.
 
-    The table is the only state. So no watermark is needed and a row counts however late it comes,
-    while a batch costs only the partitions that it touches. A replayed batch is recognised by its label.
+    The tables that ``upsert`` merges into are the only state. So no watermark is needed and a row
+    counts however late it comes, while a batch costs only the partitions that it touches.
     """
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        table.merge(summarise(batch), reduce, f"batch_{batch_id}")
-
-    return _start(rows.writeStream.foreachBatch(merge_batch), table.path, keep_running)
+    writer = rows.writeStream.foreachBatch(lambda batch, batch_id: upsert(batch, f"batch_{batch_id}"))
+    return _start(writer, table_path, keep_running)

@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spokeflow.functions.times import floor_hour
+from spokeflow.functions.columns import sums
+from spokeflow.functions.times import day_number, hour_window
 from spokeflow.operators.stations import newest_reading
-from spokeflow.session import spread_scan
+from spokeflow.session import cached, spread_scan
 from spokeflow.sources.inputs import load_stream
 from spokeflow.sources.station_feed import as_status, complete_readings, readings
-from spokeflow.sources.tables import PartitionedTable, output_root
-from spokeflow.streaming.sinks import append_stream, merge_stream
+from spokeflow.sources.tables import output_root
+from spokeflow.sources.upserts import PartitionedTable
+from spokeflow.streaming.sinks import append_stream, upsert_stream
 
 LATEST_SCHEMA = (
     "s_id bigint, poll_id bigint, polled_at timestamp_ntz, place int, station_name string, "
@@ -24,6 +26,7 @@ AVAILABILITY_SCHEMA = (
     "s_id bigint, startdate timestamp_ntz, readings bigint, total_bikes bigint, min_bikes int, max_bikes int, "
     "empty_readings bigint, full_readings bigint"
 )
+PAGE_SCHEMA = "poll_id bigint, startdate timestamp_ntz"
 
 
 def station_status_stream(
@@ -41,6 +44,10 @@ def station_status_stream(
     return spark.read.schema(status.schema).parquet(path)
 
 
+def _newest_per_terminal(rows: DataFrame) -> DataFrame:
+    return newest_reading(rows.select(StructType.fromDDL(LATEST_SCHEMA).names), "s_id")
+
+
 def stream_latest_status(
     spark: SparkSession,
     data_dir: str,
@@ -52,34 +59,39 @@ def stream_latest_status(
     """Keep the newest complete reading of every terminal in ``latest_status``. A late one never displaces it."""
     # Every poll touches every terminal, so there is nothing to gain from more than one partition.
     table = PartitionedTable(spark, f"{output_root(spark, output_dir)}/latest_status", LATEST_SCHEMA, F.lit(0))
-    columns = StructType.fromDDL(LATEST_SCHEMA).names
 
-    def newest(rows: DataFrame) -> DataFrame:
-        return newest_reading(rows.select(*columns), "s_id")
+    def upsert(polls: DataFrame, label: str) -> None:
+        table.merge(_newest_per_terminal(complete_readings(spread_scan(polls))), _newest_per_terminal, label)
 
-    polls = load_stream(spark, data_dir, "station_polls", files_per_batch)
-    stream = merge_stream(polls, table, lambda batch: newest(complete_readings(spread_scan(batch))), newest, keep_running)
-    stream.awaitTermination()
+    arriving = load_stream(spark, data_dir, "station_polls", files_per_batch)
+    upsert_stream(arriving, upsert, table.path, keep_running).awaitTermination()
     return as_status(table.read()).selectExpr("s_id", "* EXCEPT (s_id)")
 
 
-def _availability_totals(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("s_id", "startdate").agg(
-        F.sum("readings").alias("readings"),
-        F.sum("total_bikes").alias("total_bikes"),
-        F.min("min_bikes").alias("min_bikes"),
-        F.max("max_bikes").alias("max_bikes"),
-        F.sum("empty_readings").alias("empty_readings"),
-        F.sum("full_readings").alias("full_readings"),
+def _distinct_stock(polls: DataFrame) -> DataFrame:
+    """Each reading once, with its hour. Copies are merged after parsing, so no payload is shuffled by page."""
+    hourly = complete_readings(polls).withColumn("startdate", hour_window("polled_at"))
+    return hourly.select("poll_id", "place", "s_id", "startdate", "bikes", "empty_docks").distinct()
+
+
+def _availability(stock: DataFrame) -> DataFrame:
+    return stock.groupBy("s_id", "startdate").agg(
+        F.count("*").alias("readings"),
+        F.sum("bikes").alias("total_bikes"),
+        F.min("bikes").alias("min_bikes"),
+        F.max("bikes").alias("max_bikes"),
+        F.count_if(F.col("bikes") == 0).alias("empty_readings"),
+        F.count_if(F.col("empty_docks") == 0).alias("full_readings"),
     )
 
 
-def _availability(polls: DataFrame) -> DataFrame:
-    single = complete_readings(polls).withColumn("startdate", floor_hour("polled_at")).selectExpr(
-        "s_id", "startdate", "1 AS readings", "bikes AS total_bikes", "bikes AS min_bikes", "bikes AS max_bikes",
-        "int(bikes = 0) AS empty_readings", "int(empty_docks = 0) AS full_readings",
+def _combined_availability(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("s_id", "startdate").agg(
+        *sums("readings", "total_bikes"),
+        F.min("min_bikes").alias("min_bikes"),
+        F.max("max_bikes").alias("max_bikes"),
+        *sums("empty_readings", "full_readings"),
     )
-    return _availability_totals(single)
 
 
 def stream_hourly_availability(
@@ -92,10 +104,21 @@ def stream_hourly_availability(
 ) -> DataFrame:
     """Keep ``hourly_availability``: each terminal's stock per hour and how often it stood empty or full.
 
-    A page delivered twice counts once however late its copy comes, so the stream remembers every page id.
+    A page delivered twice counts once however late its copy comes. Streaming deduplication would hold
+    every page id in executor state for ever; ``counted_pages`` keeps them on storage, by day.
     """
-    path = f"{output_root(spark, output_dir)}/hourly_availability"
-    table = PartitionedTable(spark, path, AVAILABILITY_SCHEMA, F.expr("unix_date(date(startdate))"))
-    pages = load_stream(spark, data_dir, "station_polls", files_per_batch).dropDuplicates(["poll_id"])
-    merge_stream(pages, table, _availability, _availability_totals, keep_running).awaitTermination()
-    return table.read().withColumn("total_bikes", F.expr("total_bikes / readings")).withColumnRenamed("total_bikes", "mean_bikes")
+    root = output_root(spark, output_dir)
+    table = PartitionedTable(spark, f"{root}/hourly_availability", AVAILABILITY_SCHEMA, day_number("startdate"))
+    counted = PartitionedTable(spark, f"{root}/counted_pages", PAGE_SCHEMA, day_number("startdate"))
+
+    def upsert(polls: DataFrame, label: str) -> None:
+        with cached(_distinct_stock(spread_scan(polls))) as stock:
+            uncounted = stock.join(counted.read_beside(stock), "poll_id", "left_anti")
+            # The pages are recorded second. A batch that stops in between is replayed, and skips the first merge.
+            table.merge(_availability(uncounted), _combined_availability, label)
+            counted.merge(stock.select("poll_id", "startdate").distinct(), DataFrame.distinct, label)
+
+    arriving = load_stream(spark, data_dir, "station_polls", files_per_batch)
+    upsert_stream(arriving, upsert, table.path, keep_running).awaitTermination()
+    with_means = table.read().withColumn("total_bikes", F.col("total_bikes") / F.col("readings"))
+    return with_means.withColumnRenamed("total_bikes", "mean_bikes")

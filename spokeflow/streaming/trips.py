@@ -5,17 +5,18 @@ every minute until it is stopped. Run again with the same ``output_dir``, it goe
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import sums
 from spokeflow.functions.times import month_number
 from spokeflow.operators import flows
+from spokeflow.plans.ingest import hourly_trip_table
 from spokeflow.session import spread_scan
 from spokeflow.sources.inputs import load, load_stream
-from spokeflow.sources.tables import PartitionedTable, output_root
+from spokeflow.sources.tables import output_root
 from spokeflow.sources.trip_files import parse_trips
-from spokeflow.streaming.sinks import merge_stream
+from spokeflow.sources.upserts import PartitionedTable
+from spokeflow.streaming.sinks import upsert_stream
 
-COUNT_SCHEMA = "startdate timestamp_ntz, startstation string, endstation string, nooftrips bigint"
 BALANCE_SCHEMA = "startdate timestamp_ntz, station string, balance bigint"
 
 
@@ -28,21 +29,21 @@ def stream_trip_counts(
     keep_running: bool = False,
 ) -> DataFrame:
     """Keep ``live_hourly_trips``, the trips per hour and route, up to date from arriving CSV lines."""
-    path = f"{output_root(spark, output_dir)}/live_hourly_trips"
-    table = PartitionedTable(spark, path, COUNT_SCHEMA, month_number("startdate"))
+    table = hourly_trip_table(spark, f"{output_root(spark, output_dir)}/live_hourly_trips")
 
-    def count(lines: DataFrame) -> DataFrame:
+    def upsert(lines: DataFrame, label: str) -> None:
         trips = parse_trips(spread_scan(lines), load(spark, data_dir, "trip_files"))
-        return flows.hourly_route_counts(flows.routed_trips(trips))
+        table.merge(flows.hourly_route_counts(flows.routed_trips(trips)), flows.summed_routes, label)
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        return counts.groupBy("startdate", *flows.ROUTE).agg(F.sum("nooftrips").alias("nooftrips"))
-
-    lines = load_stream(spark, data_dir, "trip_lines", files_per_batch)
-    merge_stream(lines, table, count, add_up, keep_running).awaitTermination()
+    arriving = load_stream(spark, data_dir, "trip_lines", files_per_batch)
+    upsert_stream(arriving, upsert, table.path, keep_running).awaitTermination()
     return table.read()
 
 
+def _summed_balances(balances: DataFrame) -> DataFrame:
+    return balances.groupBy("startdate", "station").agg(*sums("balance"))
+
+
 def stream_net_balance(
     spark: SparkSession,
     data_dir: str,
@@ -55,12 +56,9 @@ def stream_net_balance(
     path = f"{output_root(spark, output_dir)}/live_net_balance"
     table = PartitionedTable(spark, path, BALANCE_SCHEMA, month_number("startdate"))
 
-    def net(trips: DataFrame) -> DataFrame:
-        return flows.net_balance(flows.counted_trips(trips))
-
-    def add_up(balances: DataFrame) -> DataFrame:
-        return balances.groupBy("startdate", "station").agg(F.sum("balance").alias("balance"))
+    def upsert(trips: DataFrame, label: str) -> None:
+        table.merge(flows.net_balance(trips), _summed_balances, label)
 
-    trips = load_stream(spark, data_dir, "rentals", files_per_batch)
-    merge_stream(trips, table, net, add_up, keep_running).awaitTermination()
+    arriving = flows.counted_trips(load_stream(spark, data_dir, "rentals", files_per_batch))
+    upsert_stream(arriving, upsert, table.path, keep_running).awaitTermination()
     return table.read()

@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
+        # On tables this small the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # A zone with clock changes shows up any step that stops treating times as wall-clock times.
         "spark.sql.session.timeZone": "Europe/Lisbon",
         "spark.sql.shuffle.partitions": "8",
@@ -45,7 +47,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     """Runs a test on the sample tables and on hand-made awkward ones."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -29,7 +29,8 @@ _ARROW_TYPES = {
 
 def input_table(name: str, rows: Sequence[tuple | dict]) -> pa.Table:
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, SCHEMAS[name].split(", ")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def write_inputs(folder: Path, **tables: Sequence[tuple | dict]) -> str:
@@ -55,6 +56,11 @@ def as_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
     return frame.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
+def written_files(folder: str) -> dict[Path, int]:
+    """Every file under a folder with its modification time, to tell whether anything was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 @cache
 def balances(data_dir: str) -> dict[str, np.ndarray]:
     """Each station's hourly series, computed without Spark."""
@@ -70,14 +76,16 @@ def covariates(data_dir: str) -> np.ndarray:
 def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that floating-point noise cannot change the order."""
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
-    return table.sort_by([(field.name, "ascending") for field in sorted(sortable, key=lambda f: f.type == pa.float64())])
+    sortable.sort(key=lambda field: field.type == pa.float64())
+    return table.sort_by([(field.name, "ascending") for field in sortable])
 
 
 def _assert_same_values(actual: pa.ChunkedArray, wanted: pa.ChunkedArray, name: str) -> None:
     assert pc.is_null(actual).equals(pc.is_null(wanted)), f"{name} has its nulls in other rows"
     if pa.types.is_list(wanted.type):
         assert pc.list_value_length(actual).equals(pc.list_value_length(wanted)), f"{name} has other lengths"
-        return _assert_same_values(pc.list_flatten(actual), pc.list_flatten(wanted), name)
+        _assert_same_values(pc.list_flatten(actual), pc.list_flatten(wanted), name)
+        return
     assert actual.type == wanted.type, f"{name} is {actual.type}, not {wanted.type}"
     if wanted.type == pa.float64():
         np.testing.assert_allclose(actual.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
@@ -85,9 +93,9 @@ def _assert_same_values(actual: pa.ChunkedArray, wanted: pa.ChunkedArray, name:
         np.testing.assert_array_equal(actual.drop_null().to_numpy(), wanted.drop_null().to_numpy(), err_msg=name)
 
 
-def assert_same_rows(actual: DataFrame, wanted: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, in any row order."""
-    actual, wanted = actual.toArrow(), wanted if isinstance(wanted, pa.Table) else wanted.toArrow()
+    actual, wanted = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, wanted))
     assert actual.column_names == wanted.column_names
     assert actual.num_rows == wanted.num_rows
     actual, wanted = _in_order(actual), _in_order(wanted)

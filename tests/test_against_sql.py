@@ -1,4 +1,6 @@
-"""Every job that SQL can state returns what its SQL does."""
+"""Every job that SQL can state returns what its SQL does, and every job copes with empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,14 +9,33 @@ from spokeflow.plans.sql import statement_names
 from tests.support import assert_same_rows, expected
 
 STATED = [name for name in jobs() if name in statement_names()]
+ROWS_WITHOUT_INPUT = {"rentals_profile": 9, "station_totals": 1, "covariate_series": 30361}
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark):
+    """One small job leaves most cores idle. So the selected cases run a few at a time and each test awaits its own."""
+
+    def run(name, folder):
+        return jobs()[name](spark, folder).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(5) as pool:
+        running = {
+            (case["name"], case["inputs"]): pool.submit(run, case["name"], request.getfixturevalue(case["inputs"]))
+            for case in cases
+        }
+        yield lambda name, inputs: running.pop((name, inputs)).result()
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(jobs()[name](spark, data_dir), expected(data_dir, name))
+@pytest.mark.parametrize("inputs", ["sample_dir", "awkward_dir"])
+def test_job_matches_its_sql(request, result_of, inputs, name):
+    assert_same_rows(result_of(name, inputs), expected(request.getfixturevalue(inputs), name))
 
 
 @pytest.mark.parametrize("name", jobs())
-def test_job_copes_with_empty_inputs(spark, empty_dir, name):
-    result = jobs()[name](spark, empty_dir)
-    assert len(result.collect()) == {"rentals_profile": 9, "station_totals": 1, "covariate_series": 30361}.get(name, 0)
+@pytest.mark.parametrize("inputs", ["empty_dir"])
+def test_job_copes_with_empty_inputs(result_of, inputs, name):
+    assert result_of(name, inputs).num_rows == ROWS_WITHOUT_INPUT.get(name, 0)

@@ -6,11 +6,15 @@ import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose
 
-from spokeflow.models.tucker import factor_matrix, fit_tucker, leading_eigenvectors
-from spokeflow.operators.sparse_tensor import SparseTensor
 from spokeflow.plans import cubes
-from spokeflow.sources.factor_store import FactorStore
 from spokeflow.sources.tables import Table
+from spokeflow.tensors import packed, tucker
+from spokeflow.tensors.eigen import lanczos_eigenvectors
+from spokeflow.tensors.joined import JoinedTensor
+from spokeflow.tensors.packed import PackedTensor
+from spokeflow.tensors.store import TuckerStore
+from spokeflow.tensors.tucker import fit_tucker
+from spokeflow.tensors.unfolding import Unfolding
 from tests.awkward import at, trip
 from tests.support import as_pandas, expected, write_inputs
 
@@ -68,7 +72,7 @@ def test_presence_cube_patterns_are_labelled_stored_and_repeatable(spark, data_d
     cube = np.sign(counts)
     core = project(cube, orthonormal_factors(result, cube, (30, 30, 35)))
     assert np.sum(core**2) >= 0.999 * singular_vector_energy(cube, (30, 30, 35))
-    assert_allclose(FactorStore(spark, f"{tmp_path}/trip_cube").load(len(names)).core, core, atol=1e-8)
+    assert_allclose(TuckerStore(spark, f"{tmp_path}/trip_cube").load(len(names), len(times)).core, core, atol=1e-8)
     areas = expected(data_dir, "station_areas").to_pandas().set_index("station_name").area
     assert labels(result, "origin", "station_name") == names and labels(result, "time", "startdate") == times
     assert labels(result, "destination", "area") == list(areas[names]) and set(labels(result, "time", "area")) == {None}
@@ -96,8 +100,8 @@ def test_partial_decomposition_stores_a_plane_per_hour(spark, data_dir, tmp_path
 def test_rebuilt_cells_equal_the_dense_product_of_the_stored_model(spark, data_dir, tmp_path):
     result = as_pandas(cubes.tucker_reconstruct(spark, data_dir, output_dir=str(tmp_path)), *CODES)
     cube, names, times = hourly_cube(data_dir)
-    model = FactorStore(spark, f"{tmp_path}/cube_model").load(len(names))
-    rebuilt = project(model.core, [model.origin.T, model.destination.T, factor_matrix(model.time, len(times), 15).T])
+    model = TuckerStore(spark, f"{tmp_path}/cube_model").load(len(names), len(times))
+    rebuilt = project(model.core, [factor.to_matrix().T for factor in model[1:]])
     assert_allclose(result[CODES].T, cube.nonzero())
     assert_allclose([result.nooftrips, result.fitted], [cube[cube > 0], rebuilt[cube > 0]], atol=1e-9)
     assert_allclose(result.core_energy, result.nooftrips @ result.fitted)
@@ -107,41 +111,81 @@ def test_rebuilt_cells_equal_the_dense_product_of_the_stored_model(spark, data_d
 def test_route_factors_give_the_best_rank_two_matrix(spark, data_dir):
     result = as_pandas(cubes.cp_od_matrix(spark, data_dir), "code", "component")
     matrix = hourly_cube(data_dir)[0].sum(axis=2)
-    rebuilt = result.origin_loading.to_numpy().reshape(-1, 2) @ result.destination_loading.to_numpy().reshape(-1, 2).T
+    origin, destination = (result[f"{axis}_loading"].to_numpy().reshape(-1, 2) for axis in AXES[:2])
+    rebuilt = origin @ destination.T
     assert_allclose(np.sum((matrix - rebuilt) ** 2), np.sum(np.linalg.svdvals(matrix)[2:] ** 2), rtol=1e-6)
     routes = as_pandas(cubes.cp_reconstruct(spark, data_dir), "startstation", "endstation")
     assert_allclose([routes.fitted, routes.residual], [rebuilt[matrix > 0], (matrix - rebuilt)[matrix > 0]], atol=1e-8)
 
 
 def test_time_factor_is_completed_when_the_planes_span_too_little(spark, tmp_path):
-    data_dir = write_inputs(tmp_path, rentals=[trip(day, at(f"2022-07-{day:02d}"), "Loop", "Loop") for day in range(1, 21)])
+    loops = [trip(day, at(f"2022-07-{day:02d}"), "Loop", "Loop") for day in range(1, 21)]
+    data_dir = write_inputs(tmp_path, rentals=loops)
     result = as_pandas(cubes.trip_cube_analysis(spark, data_dir), "code")
     cube = np.ones((1, 1, 20))
     assert_allclose(np.sum(project(cube, orthonormal_factors(result, cube, (30, 30, 35))) ** 2), 20)
     assert cubes.cp_od_matrix(spark, data_dir).count() == 2
 
 
-@pytest.mark.parametrize("ranks", [(4, 3, 5), (40, 30, 6)])
-def test_a_crowded_hour_is_split_without_changing_the_fit(spark, ranks):
+@pytest.fixture(scope="module")
+def crowded(spark):
+    """A dense cube whose first hour holds most of the trips, and its cells."""
     random = np.random.default_rng(3)
-    popularity = 1 / np.arange(1, 121) ** 0.5
-    cube = random.poisson(np.einsum("i,j,k->ijk", popularity, popularity[::-1], [60, *random.uniform(0.1, 1, 39)])).astype(float)
+    popularity, demand = 1 / np.arange(1, 121) ** 0.5, [60, *random.uniform(0.1, 1, 39)]
+    cube = random.poisson(np.einsum("i,j,k->ijk", popularity, popularity[::-1], demand)).astype(float)
     index = cube.nonzero()
     sizes = np.count_nonzero(cube, axis=(0, 1))[index[2]]
-    cells = spark.createDataFrame(pa.table([*index, cube[index], sizes], [*CODES, "value", "n_rows"]))
-    tensor = SparseTensor(cells, 120, 40, cells_per_row=300)
-    split, whole = fit_tucker(tensor, ranks), fit_tucker(SparseTensor(cells, 120, 40), ranks)
-    assert_allclose(split.core, whole.core, atol=1e-6)
-    assert_allclose(project(cube, [split.origin, split.destination, factor_matrix(split.time, 40, ranks[2])]), split.core, atol=0.05)
-    assert split.energy >= 0.999 * singular_vector_energy(cube, ranks)
-    fitted = as_pandas(tensor.with_fitted(split.origin, split.destination, split.time, split.core), *CODES)
-    assert_allclose([len(fitted), fitted.value @ fitted.fitted], [len(sizes), split.energy])
+    return cube, spark.createDataFrame(pa.table([*index, cube[index], sizes], [*CODES, "value", "n_rows"]))
+
+
+def checked_fit(tensor, cube: np.ndarray, ranks) -> tucker.Tucker:
+    model = fit_tucker(tensor, ranks)
+    factors = [factor.to_matrix() for factor in model[1:]]
+    for factor, rank in zip(factors, ranks):
+        assert_allclose(factor.T @ factor, np.eye(rank), atol=1e-7)
+    assert_allclose(project(cube, factors), model.core, atol=0.05)
+    assert model.energy >= 0.999 * singular_vector_energy(cube, ranks)
+    rebuilt = project(model.core, [factor.T for factor in factors])
+    assert_allclose(as_pandas(tensor.with_fitted(*model), *CODES).fitted, rebuilt[cube > 0], atol=1e-9)
+    assert_allclose(np.sum(cube * rebuilt), model.energy)
+    return model
+
+
+@pytest.mark.parametrize("ranks", [(4, 3, 5), (40, 30, 6)])
+def test_a_crowded_hour_is_split_without_changing_the_fit(crowded, ranks):
+    cube, cells = crowded
+    split = checked_fit(PackedTensor(cells, 120, 40, cells_per_row=300), cube, ranks)
+    assert_allclose(split.core, fit_tucker(PackedTensor(cells, 120, 40), ranks).core, atol=1e-6)
+
+
+def test_stations_too_many_for_a_gram_matrix_are_iterated_on(crowded, monkeypatch):
+    cube, cells = crowded
+    monkeypatch.setattr(packed, "MAX_GRAM_STATIONS", 100)
+    checked_fit(PackedTensor(cells, 120, 40, cells_per_row=300), cube, (4, 3, 5))
+
+
+def test_factors_too_large_to_broadcast_are_joined(crowded, monkeypatch):
+    cube, cells = crowded
+    monkeypatch.setattr(tucker, "FACTOR_BROADCAST_LIMIT_BYTES", 1000)
+    tensor = tucker.sparse_tensor(cells, 120, 40, station_rank=4)
+    assert isinstance(tensor, JoinedTensor)
+    checked_fit(tensor, cube, (4, 3, 5))
+
+
+@pytest.mark.parametrize("density", [0.0, 0.02, 0.1, 1.0])
+def test_sparse_products_equal_the_dense_ones(density):
+    random = np.random.default_rng(2)
+    matrix = random.integers(1, 9, (70, 200)) * (random.random((70, 200)) < density).astype(float)
+    rows, columns = matrix.nonzero()
+    sparse, vectors = Unfolding(70, rows, columns * 1000, matrix[rows, columns]), random.normal(size=(3, 70))
+    assert_allclose(sparse.gram(), matrix @ matrix.T)
+    assert_allclose(sparse.gram_times(vectors), vectors @ matrix @ matrix.T)
 
 
 @pytest.mark.parametrize("true_rank", [3, 400])
 def test_block_lanczos_finds_the_leading_eigenvalues(true_rank):
     root = np.random.default_rng(1).normal(size=(400, true_rank))
     gram = root @ root.T
-    values, vectors = leading_eigenvectors(lambda basis: gram @ basis, 400, 8, tolerance=1e-9)
+    values, vectors = lanczos_eigenvectors(lambda basis: gram @ basis, 400, 8, tolerance=1e-9)
     assert_allclose(values, np.linalg.eigvalsh(gram)[::-1][:8], rtol=1e-6, atol=1e-8)
     assert_allclose(vectors.T @ vectors, np.eye(8), atol=1e-10)

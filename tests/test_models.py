@@ -1,4 +1,4 @@
-"""Fitted models, checked against plain hour-by-hour versions of their definitions."""
+"""Baselines, smoothing and diagnostics, checked against plain versions of their definitions."""
 
 from itertools import product
 
@@ -7,51 +7,20 @@ import pandas as pd
 import pytest
 from numpy.testing import assert_allclose
 
-from spokeflow.models.filters import Recursion, least_squares, without_echo
+from spokeflow.models.filters import Recursion, undo_moving_average
+from spokeflow.models.regression import least_squares
 from spokeflow.plans import demand, forecasting, series
 from spokeflow.sources.model_store import ModelStore
-from spokeflow.sources.tables import Table
-from tests.support import as_pandas, balances, covariates, expected
+from tests.stepwise import N_TEST, N_TRAIN, N_VAL, assert_close, lag_columns, per_station, residuals_of, smoothed
+from tests.support import as_pandas, expected
 
-N_TRAIN, N_VAL, N_TEST = 26_280, 3_984, 97
 SMOOTHING_GRID = list(product((0, 0.01, 0.05, 0.2), (0,), (0, 0.01, 0.05, 0.2)))
 
 
-def close(actual, wanted):
-    assert_allclose(np.asarray(actual, float), wanted, rtol=1e-7, atol=1e-8)
-
-
-def per_station(result: pd.DataFrame, data_dir: str):
-    assert set(result.station) == set(balances(data_dir))
-    return [(balances(data_dir)[station], rows) for station, rows in result.groupby("station")]
-
-
-def lag_columns(values, lags, start):
-    return np.array([values[start - lag : len(values) - lag] for lag in lags]).reshape(len(lags), len(values) - start).T
-
-
-def residuals_of(target, regressors):
-    return target - regressors @ np.linalg.lstsq(regressors, target)[0]
-
-
-def subtract_echo(values, weights):
-    errors = list(np.zeros((len(weights), *np.shape(values)[1:])))
-    for value in values:
-        errors.append(value - sum(weight * errors[-1 - back] for back, weight in enumerate(weights)))
-    return np.array(errors[len(weights) :])
-
-
-def smoothed(values, season, weights, horizon):
-    """The mse and forecasts of each (alpha, beta, gamma)."""
-    alpha, beta, gamma = np.array(weights, float).T
-    level, trend, squares = np.full(len(alpha), values[:season].mean()), np.zeros(len(alpha)), 0
-    slots = values[:season, None] - level
-    for hour in range(season, len(values)):
-        error = values[hour] - level - trend - slots[hour % season]
-        level, trend, squares = level + trend + alpha * error, trend + alpha * beta * error, squares + error**2
-        slots[hour % season] += gamma * error
-    ahead = np.arange(1, horizon + 1)
-    return squares / (len(values) - season), level + np.outer(ahead, trend) + slots[(len(values) - 1 + ahead) % season]
+def fourier_curve(train):
+    hours = np.arange(N_TRAIN + N_VAL)
+    terms = np.column_stack([hours**0, hours, np.sin(hours * np.pi / 12), np.cos(hours * np.pi / 12)])
+    return terms[N_TRAIN:] @ np.linalg.lstsq(terms[:N_TRAIN], train)[0]
 
 
 @pytest.mark.parametrize("length", [1, 47, 48, 49, 1000])
@@ -62,8 +31,8 @@ def test_blockwise_recursion_equals_the_stepwise_one(length):
     for value in values:
         errors.append(value - recursion.readout @ state)
         state = recursion.transition @ state + recursion.gain * errors[-1]
-    close(recursion.errors(values), errors)
-    close(without_echo(values, [-1.0]), np.cumsum(values))
+    assert_close(recursion.errors(values), errors)
+    assert_close(undo_moving_average(values, [-1.0]), np.cumsum(values))
 
 
 def test_least_squares_takes_the_smallest_solution():
@@ -71,29 +40,30 @@ def test_least_squares_takes_the_smallest_solution():
     regressors = np.column_stack([base[:, 0], base[:, 0] * 100, base[:, 1] * 1e-7, np.zeros(50)])
     wanted = np.linalg.lstsq(regressors, base[:, 2])[0]
     assert_allclose(least_squares(regressors.T @ regressors, regressors.T @ base[:, 2])[1:], wanted[1:], rtol=0.05)
-    close(least_squares(np.ones((2, 2)), np.array([4.0, 4.0])), [2, 2])
+    assert_close(least_squares(np.ones((2, 2)), np.array([4.0, 4.0])), [2, 2])
 
 
 def test_partial_autocorrelation_solves_yule_walker(spark, data_dir):
-    for values, rows in per_station(as_pandas(series.balance_pacf(spark, data_dir), "lag_hours"), data_dir):
+    for values, rows in per_station(series.balance_pacf(spark, data_dir), data_dir, "lag_hours"):
         deviations = values[:N_TRAIN] - values[:N_TRAIN].mean()
         assert list(rows.lag_hours) == list(range(1, 51))
         if not deviations.any():
             assert rows.pacf.isna().all()
             continue
-        acf = np.array([deviations[lag:] @ deviations[: N_TRAIN - lag] for lag in range(51)]) / (deviations @ deviations)
+        products = np.array([deviations[lag:] @ deviations[: N_TRAIN - lag] for lag in range(51)])
+        acf = products / products[0]
         toeplitz = acf[np.abs(np.subtract.outer(range(50), range(50)))]
-        close(rows.pacf, [np.linalg.solve(toeplitz[:lag, :lag], acf[1 : lag + 1])[-1] for lag in range(1, 51)])
+        assert_close(rows.pacf, [np.linalg.solve(toeplitz[:lag, :lag], acf[1 : lag + 1])[-1] for lag in range(1, 51)])
 
 
 @pytest.mark.parametrize("trend", [True, False])
 def test_unit_root_test_equals_separate_regressions(spark, data_dir, trend):
     def design(values, n_lags):
-        changes = np.diff(values)
-        fixed = [values[n_lags:-1], np.ones(len(changes) - n_lags), np.linspace(0, 1, len(changes) - n_lags)][: 2 + trend]
+        changes, n_obs = np.diff(values), len(values) - 1 - n_lags
+        fixed = [values[n_lags:-1], np.ones(n_obs), np.linspace(0, 1, n_obs)][: 2 + trend]
         return np.column_stack([*fixed, lag_columns(changes, range(1, n_lags + 1), n_lags)]), changes[n_lags:]
 
-    for values, rows in per_station(as_pandas(series.stationarity_test(spark, data_dir, trend=trend), "station"), data_dir):
+    for values, rows in per_station(series.stationarity_test(spark, data_dir, trend=trend), data_dir):
         row, (regressors, target) = rows.iloc[0], design(values, 51)
         triangle = np.linalg.qr(np.column_stack([regressors, target]), mode="r")
         if np.linalg.matrix_rank(triangle) < len(triangle):
@@ -103,144 +73,63 @@ def test_unit_root_test_equals_separate_regressions(spark, data_dir, trend):
         assert row.used_lags == np.argmin(len(target) * np.log(sums) + 2 * np.arange(52))
         regressors, target = design(values, int(row.used_lags))
         variance = np.sum(residuals_of(target, regressors) ** 2) / (len(target) - regressors.shape[1])
-        statistic = np.linalg.lstsq(regressors, target)[0][0] / np.sqrt(variance * np.linalg.inv(regressors.T @ regressors)[0, 0])
-        close([row.n_obs, row.adf_stat], [len(target), statistic])
+        standard_error = np.sqrt(variance * np.linalg.inv(regressors.T @ regressors)[0, 0])
+        statistic = np.linalg.lstsq(regressors, target)[0][0] / standard_error
+        assert_close([row.n_obs, row.adf_stat], [len(target), statistic])
         assert row.stationary == (statistic <= (-3.41 if trend else -2.86))
 
 
 def test_fourier_forecast_is_the_least_squares_curve(spark, data_dir):
-    hours = np.arange(N_TRAIN + N_VAL)
-    terms = np.column_stack([hours**0, hours, np.sin(hours * np.pi / 12), np.cos(hours * np.pi / 12)])
-    for values, rows in per_station(as_pandas(forecasting.fourier_forecast(spark, data_dir), "startdate"), data_dir):
-        close(rows.actual, values[N_TRAIN:-N_TEST])
-        close(rows.forecast, terms[N_TRAIN:] @ np.linalg.lstsq(terms[:N_TRAIN], values[:N_TRAIN])[0])
+    for values, rows in per_station(forecasting.fourier_forecast(spark, data_dir), data_dir, "startdate"):
+        assert_close([rows.actual, rows.forecast], [values[N_TRAIN:-N_TEST], fourier_curve(values[:N_TRAIN])])
 
 
 def test_weekly_smoothing_follows_from_its_weights_and_beats_the_grid(spark, data_dir):
-    for values, rows in per_station(as_pandas(forecasting.deploy_weekly_smoothing(spark, data_dir), "startdate"), data_dir):
+    for values, rows in per_station(forecasting.deploy_weekly_smoothing(spark, data_dir), data_dir, "startdate"):
         row = rows.iloc[0]
         mse, forecasts = smoothed(values, 168, [(row.alpha, 0, row.gamma), *SMOOTHING_GRID], 168)
         assert row.startdate == pd.Timestamp("2023-06-19 01:00")
-        assert 0 <= row.alpha <= 1 - row.gamma <= 1 and mse[0] <= mse.min() * (1 + 1e-9)
-        close([row.mse, *rows.forecast], [mse[0], *forecasts[:, 0]])
+        assert 0 <= row.alpha <= 1 - row.gamma <= 1
+        assert mse[0] <= mse.min() * (1 + 1e-9)
+        assert_close([row.mse, *rows.forecast], [mse[0], *forecasts[:, 0]])
 
 
 def test_trend_smoothing_follows_from_its_weights_and_beats_the_grid(spark, data_dir):
-    for values, rows in per_station(as_pandas(forecasting.trend_smoothing_forecast(spark, data_dir), "startdate"), data_dir):
+    for values, rows in per_station(forecasting.trend_smoothing_forecast(spark, data_dir), data_dir, "startdate"):
         row = rows.iloc[0]
         mse, forecasts = smoothed(values[:N_TRAIN], 24, [(row.alpha, row.beta, row.gamma), *SMOOTHING_GRID], N_VAL)
-        assert row.startdate == pd.Timestamp("2022-12-31") and mse[0] <= mse.min() * (1 + 1e-9)
-        close([row.mse, *rows.forecast], [mse[0], *forecasts[:, 0]])
-
-
-def test_arimax_follows_from_its_weights_and_beats_fixed_moving_averages(spark, data_dir):
-    shifts = np.diff(covariates(data_dir)[:-N_TEST], axis=0)[3:]
-    filtered = {ma: subtract_echo(shifts, [ma]) for ma in (-0.9, -0.5, 0, 0.5)}
-    for values, rows in per_station(as_pandas(forecasting.train_station_arimax(spark, data_dir), "station"), data_dir):
-        row, own = rows.iloc[0], lag_columns(np.diff(values[:-N_TEST]), range(4), 3)
-        errors = subtract_echo(own[:, 0] - own[:, 1:] @ row.ar - shifts @ row.beta, [row.ma])
-        close([row.n_hours, row.mse], [len(errors), np.mean(errors**2)])
-        assert -1 <= row.ma <= 1
-        for ma, regressors in filtered.items():
-            target, *lags = without_echo(own.T, [ma])
-            assert row.mse <= np.mean(residuals_of(target, np.column_stack([*lags, regressors])) ** 2) * (1 + 1e-9) + 1e-20
-
-
-def test_saved_arimax_models_are_scored_on_the_test_hours(spark, data_dir, tmp_path):
-    scores = as_pandas(forecasting.evaluate_station_arimax(spark, data_dir, output_dir=str(tmp_path)), "station")
-    saved = ModelStore(spark, str(tmp_path)).newest("arimax", "ar array<double>, ma double, beta array<double>")
-    models, shifts = as_pandas(saved, "station").set_index("station"), np.diff(covariates(data_dir), axis=0)
-    for values, rows in per_station(scores, data_dir):
-        model, changes = models.loc[rows.station.item()], list(np.diff(values[:-N_TEST]))
-        own = lag_columns(changes, range(4), 3)
-        echo = model.ma * subtract_echo(own[:, 0] - own[:, 1:] @ model.ar - shifts[3:-N_TEST] @ model.beta, [model.ma])[-1]
-        for shift in shifts[-N_TEST:]:
-            changes.append(model.ar @ changes[:-4:-1] + shift @ model.beta + echo)
-            echo = 0
-        misses = values[-N_TEST:] - values[-N_TEST - 1] - np.cumsum(changes[-N_TEST:])
-        close(rows[["n_hours", "mse", "mae"]].iloc[0], [N_TEST, np.mean(misses**2), np.abs(misses).mean()])
-    assert scores.coverage.mean() > 0.8
-
-
-def test_seasonal_arx_equals_a_stepwise_forecast(spark, data_dir):
-    lags, shifts = [1, 2, 3, 4, 5, 6, 24], np.diff(covariates(data_dir), axis=0)
-    for values, rows in per_station(as_pandas(forecasting.seasonal_arx_forecast(spark, data_dir), "startdate"), data_dir):
-        changes = np.diff(values[:-N_TEST])
-        regressors = np.column_stack([lag_columns(changes, lags, 24), shifts[24:-N_TEST]])
-        weights = np.linalg.lstsq(regressors, changes[24:])[0]
-        variance = np.mean((changes[24:] - regressors @ weights) ** 2)
-        changes, response = list(changes), [0] * 24 + [1]
-        for shift in shifts[-N_TEST:]:
-            changes.append(weights @ [*(changes[-lag] for lag in lags), *shift])
-            response.append(weights[:7] @ [response[-lag] for lag in lags])
-        forecast = values[-N_TEST - 1] + np.cumsum(changes[-N_TEST:])
-        margin = 1.96 * np.sqrt(variance * np.cumsum(np.cumsum(response[24:-1]) ** 2))
-        close(rows.iloc[:, 2:].T, [values[-N_TEST:], forecast, forecast - margin, forecast + margin])
-
-
-def test_order_search_beats_every_autoregression_and_records_its_candidates(spark, data_dir, tmp_path):
-    best = as_pandas(forecasting.arima_order_search(spark, data_dir, output_dir=str(tmp_path)), "station")
-    tried = as_pandas(Table(spark, f"{tmp_path}/arima_candidates").read(), "station")
-    for values, rows in per_station(best, data_dir):
-        row, own = rows.iloc[0], lag_columns(np.diff(values[:N_TRAIN]), range(8), 7)
-        errors = subtract_echo(own[:, 0] - own[:, 1 : row.p + 1] @ row.ar, row.ma)
-        close([row.n_obs, row.q, row.mse], [len(errors), len(row.ma), np.mean(errors**2)])
-        candidates = tried[tried.station == row.station]
-        assert (1, 1) in zip(candidates.p, candidates.q)
-        if row.mse == 0:
-            assert pd.isna(row.aic)
-            continue
-        close([row.aic] * 2, [row.n_obs * np.log(np.mean(errors**2)) + 2 * (row.p + row.q + 1), candidates.aic.min()])
-        for p in range(8):
-            assert row.aic <= row.n_obs * np.log(np.mean(residuals_of(own[:, 0], own[:, 1 : p + 1]) ** 2)) + 2 * (p + 1) + 1e-6
-
-
-def test_monthly_forecast_follows_from_its_weights_and_beats_the_grid(spark, data_dir):
-    def run(values, shocks, ar, sar, ma, sma, n_known, n_all):
-        y, e = [*values, *[0] * n_all], [*shocks, *[0] * n_all]
-        for t in range(13, n_all):
-            predicted = ar * y[t - 1] + sar * y[t - 12] - ar * sar * y[t - 13] + ma * e[t - 1] + sma * e[t - 12] + ma * sma * e[t - 13]
-            y[t], e[t] = (y[t], y[t] - predicted) if t < n_known else (predicted + e[t], e[t])
-        return np.array(y[n_known:n_all]), np.sum(np.square(e[13:n_known])) / 28
-
-    monthly = expected(data_dir, "monthly_station_trips").to_pandas().sort_values("month_start")
-    result = as_pandas(forecasting.monthly_forecast_intervals(spark, data_dir), "month_start")
-    assert set(result.station) == set(monthly.station)
-    for station, rows in result.groupby("station"):
-        values, weights = list(monthly.trips[monthly.station == station])[:41], rows[["ar", "sar", "ma", "sma"]].iloc[0]
-        forecast, mse = run(values, [], *weights, 41, 53)
-        margin = 1.96 * np.sqrt(mse * np.cumsum(run([], [0] * 13 + [1], *weights, 13, 25)[0] ** 2))
-        close(rows[["forecast", "lower_bound", "upper_bound", "mse"]].T, [forecast, forecast - margin, forecast + margin, [mse] * 12])
-        assert mse <= min(run(values, [], *point, 41, 41)[1] for point in product((-0.5, 0, 0.5, 0.9), repeat=4)) * (1 + 1e-9)
-        assert weights.abs().max() <= 1 and str(rows.month_start.iloc[0]) == "2023-06-01"
-
-
-def test_leaderboard_scores_every_model_and_marks_one_winner(spark, data_dir, tmp_path):
-    board = as_pandas(forecasting.model_leaderboard(spark, data_dir, output_dir=str(tmp_path)), "mse", "model")
-    curves = as_pandas(forecasting.fourier_forecast(spark, data_dir), "startdate")
-    for values, rows in per_station(board, data_dir):
+        assert row.startdate == pd.Timestamp("2022-12-31")
+        assert mse[0] <= mse.min() * (1 + 1e-9)
+        assert_close([row.mse, *rows.forecast], [mse[0], *forecasts[:, 0]])
+
+
+def test_leaderboard_scores_every_model_and_marks_one_winner(spark, data_dir, output_dir):
+    board = forecasting.model_leaderboard(spark, data_dir, output_dir=output_dir)
+    for values, rows in per_station(board, data_dir, "mse", "model"):
         train, weights = values[:N_TRAIN], rows.set_index("model")[["alpha", "beta", "gamma"]]
         forecasts = {
             "naive_1": train[-1],
             "naive_24": np.resize(train[-24:], N_VAL),
             "naive_adjusted": np.resize(train[-24:], N_VAL) - train[-1],
-            "fourier": curves.forecast[curves.station == rows.station.iloc[0]].to_numpy(),
+            "fourier": fourier_curve(train),
             "trend_smoothing": smoothed(train, 24, [weights.loc["trend_smoothing"]], N_VAL)[1][:, 0],
             "weekly_smoothing": smoothed(train, 168, [weights.loc["weekly_smoothing"].fillna(0)], N_VAL)[1][:, 0],
         }
         misses = np.array([values[N_TRAIN:-N_TEST] - forecasts[model] for model in rows.model])
-        close([rows.mse, rows.rmse**2, rows.mae], [np.mean(misses**2, axis=1)] * 2 + [np.abs(misses).mean(axis=1)])
-        assert list(rows.best) == [True] + [False] * 5 and list(weights.count()) == [2, 1, 2]
-    assert ModelStore(spark, str(tmp_path)).runs.read().count() == len(board)
+        mse, mae = np.mean(misses**2, axis=1), np.abs(misses).mean(axis=1)
+        assert_close([rows.mse, rows.rmse**2, rows.mae], [mse, mse, mae])
+        assert list(rows.best) == [True] + [False] * 5
+        assert list(weights.count()) == [2, 1, 2]
+    assert ModelStore(spark, output_dir).runs.read().count() == board.count()
 
 
-def test_demand_model_beats_the_mean_by_hour_of_day(spark, data_dir, tmp_path):
-    result = as_pandas(demand.city_demand_model(spark, data_dir, output_dir=str(tmp_path)), "startdate")
+def test_demand_model_beats_the_mean_by_hour_of_day(spark, data_dir, output_dir):
+    result = as_pandas(demand.city_demand_model(spark, data_dir, output_dir=output_dir), "startdate")
     windows = expected(data_dir, "demand_windows").to_pandas().sort_values("startdate", ignore_index=True)
     assert result[["startdate", "split", "target"]].equals(windows[["startdate", "split", "target"]])
     assert np.isfinite(result.prediction).all()
     train = result.assign(last_hour=[rows[-1][9] for rows in windows.features]).query("split == 'train'")
     baseline = train.groupby("last_hour").target.transform("mean")
     assert np.mean((train.target - train.prediction) ** 2) <= np.mean((train.target - baseline) ** 2)
-    store = ModelStore(spark, str(tmp_path))
+    store = ModelStore(spark, output_dir)
     assert (store.models.read().count(), store.runs.read().count()) == (1, 2)
