@@ -1,5 +1,7 @@
 """Lists of numbers used as vectors."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def dense_vector(position: Column | str, value: Column | str, length: int, zero:
     return F.flatten(F.zip_with(entries, gap_starts, zeros_then_value))
 
 
+def constant(numbers: Sequence) -> Column:
+    """A literal vector, or list of vectors, of finite doubles. ``lit`` would make a JVM call per element."""
+
+    def written(value: Sequence | float) -> str:
+        return f"array({', '.join(map(written, value))})" if isinstance(value, Sequence) else f"{float(value)!r}D"
+
+    return F.expr(written(numbers))
+
+
 def one_hot(position: Column, value: Column, length: int) -> Column:
     """A list of ``length`` zeros with ``value`` at ``position``."""
     return F.array_insert(F.array_repeat(F.lit(0.0), length - 1), position + 1, value)

@@ -1,7 +1,6 @@
 """Simple forecasts that any serious model has to beat. All of them are plain Spark expressions."""
 
 import math
-from types import ModuleType
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -10,7 +9,8 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.statistics import error_metrics
 from spokeflow.functions.times import DAY
-from spokeflow.functions.vectors import dot, total
+from spokeflow.functions.vectors import constant, dot, total
+from spokeflow.models.regression import harmonics
 from spokeflow.operators.series import StationSeries
 
 NAIVE_MODELS = ("naive_1", "naive_24", "naive_adjusted")
@@ -32,35 +32,39 @@ def with_naive_forecasts(holdout: DataFrame, horizon: int) -> DataFrame:
     return with_last_day.withColumns(dict(zip(NAIVE_MODELS, forecasts))).drop("last_day")
 
 
-def _curve_terms(hour: Column | np.ndarray, n_train: int, order: int, library: ModuleType) -> list:
-    """A constant, a centred line and the daily harmonics, as Spark columns or as NumPy arrays."""
-    angle = hour % DAY * (2 * math.pi / DAY)
-    waves = (wave(angle * multiple) for multiple in range(1, order + 1) for wave in (library.cos, library.sin))
-    return [hour * 0 + 1, hour / n_train - 0.5, *waves]
+def _curve_solution(n_train: int, order: int) -> np.ndarray:
+    """The matrix that takes a series' 25 moments to its fitted curve: a level per hour of the day, then a slope.
+
+    The moments are the series' sum in each hour of the day, then its sum weighted by the hour's number.
+    """
+    terms = np.zeros((2 + 2 * order, DAY + 1))
+    terms[0, :DAY] = 1
+    terms[1, DAY] = 1 / n_train
+    terms[2:, :DAY] = harmonics(np.arange(DAY), DAY, order)
+    hours = np.arange(n_train)
+    design = terms[:, hours % DAY] + np.outer(terms[:, DAY], hours)
+    return terms.T @ np.linalg.pinv(design @ design.T) @ terms
 
 
 def with_fourier_forecast(holdout: DataFrame, n_train: int, horizon: int, order: int = 1) -> DataFrame:
     """Add the list ``fourier``: a straight line plus ``order`` daily harmonics, fitted to ``train`` and continued.
 
-    All stations share their regressors, so the normal equations are inverted once, ahead of the job.
+    All stations share their regressors, so the normal equations are solved once, ahead of the job.
     """
-    design = np.array(_curve_terms(np.arange(n_train), n_train, order, np))
-    inverse = np.linalg.pinv(design @ design.T)
-
-    def terms(hour: Column) -> list[Column]:
-        return _curve_terms(hour, n_train, order, F)
-
-    def moment(index: int) -> Column:
-        return total(F.transform("train", lambda balance, hour: balance * terms(hour)[index]))
 
-    def curve(hour: Column) -> Column:
-        return sum(F.col("weights")[index] * term for index, term in enumerate(terms(hour)))
+    def hour_sum(hour: Column) -> Column:
+        same_hours = F.sequence(hour, F.lit(n_train - 1), F.lit(DAY))
+        return F.aggregate(same_hours, F.lit(0.0), lambda so_far, at: so_far + F.get("train", at))
 
+    weighted_sum = total(F.transform("train", lambda balance, hour: balance * hour))
+    moments = F.array_append(F.transform(F.expr(f"sequence(0, {DAY - 1})"), hour_sum), weighted_sum)
+    curve = F.transform(constant(_curve_solution(n_train, order).tolist()), lambda row: dot(row, "moments"))
+    ahead = f"transform(sequence({n_train}, {n_train + horizon - 1}), t -> curve[t % {DAY}] + t * curve[{DAY}])"
     return (
-        holdout.withColumn("moments", evaluated_once(F.array(*map(moment, range(len(design))))))
-        .withColumn("weights", evaluated_once(F.array(*(dot(F.lit(row), "moments") for row in inverse.tolist()))))
-        .withColumn("fourier", F.transform(F.sequence(F.lit(n_train), F.lit(n_train + horizon - 1)), curve))
-        .drop("moments", "weights")
+        holdout.withColumn("moments", evaluated_once(moments))
+        .withColumn("curve", evaluated_once(curve))
+        .withColumn("fourier", F.expr(ahead))
+        .drop("moments", "curve")
     )
 
 

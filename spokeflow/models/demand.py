@@ -12,39 +12,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import DAY, WEEK
-from spokeflow.functions.vectors import one_hot, total
+from spokeflow.functions.vectors import constant, one_hot
 from spokeflow.sources.feeds import WEATHER
 
 WINDOW_COLUMNS = (*WEATHER, "weekday", "strike", "school_holidays", "hour", "day", "month")
+_AVERAGED = ("temperature", "rainfall")
 _RIDGE = 1e-4
 
 
 class _Effect(NamedTuple):
-    """Adds ``amount`` times the weight of the window's ``level``, one of ``n_levels``."""
+    """Adds ``amount`` times the weight of ``level``, one of ``n_levels``. Both are SQL over the model's inputs."""
 
-    amount: Column
-    level: Column
-    n_levels: int
+    amount: str
+    level: str = "0"
+    n_levels: int = 1
 
 
-def _effects() -> list[_Effect]:
-    def value(row: Column, name: str) -> Column:
-        return F.coalesce(row[WINDOW_COLUMNS.index(name)], F.lit(0.0))
+_EFFECTS = (
+    _Effect("1D", f"int(weekday * {DAY} + hour)", WEEK),
+    _Effect("1D", "int(month) % 12", 12),
+    *(_Effect(name, "int(hour)", DAY) for name in ("temperature", "rainfall", "school_holidays", "strike")),
+    *(_Effect(name) for name in ("snowfall", "cloudcover", "wind_speed")),
+    *(_Effect(f"mean_{name}") for name in _AVERAGED),
+)
 
-    def latest(name: str) -> Column:
-        return value(F.element_at("features", -1), name)
 
-    def mean(name: str) -> Column:
-        return total(F.transform("features", lambda row: value(row, name))) / F.array_size("features")
+def model_inputs(windows: DataFrame) -> DataFrame:
+    """Replace ``features`` by what the model reads of it: its latest row and two of its means. Nulls count as 0."""
 
-    always, hour, anytime = F.lit(1.0), latest("hour").cast("int"), F.lit(0)
-    return [
-        _Effect(always, latest("weekday").cast("int") * DAY + hour, WEEK),
-        _Effect(always, latest("month").cast("int") % 12, 12),
-        *(_Effect(latest(name), hour, DAY) for name in ("temperature", "rainfall", "school_holidays", "strike")),
-        *(_Effect(latest(name), anytime, 1) for name in ("snowfall", "cloudcover", "wind_speed")),
-        *(_Effect(mean(name), anytime, 1) for name in ("temperature", "rainfall")),
-    ]
+    def value(row: str, name: str) -> str:
+        return f"coalesce({row}[{WINDOW_COLUMNS.index(name)}], 0)"
+
+    latest = (f"{value('element_at(features, -1)', name)} AS {name}" for name in WINDOW_COLUMNS)
+    means = (
+        f"aggregate(features, 0D, (total, earlier) -> total + {value('earlier', name)}) / size(features) AS mean_{name}"
+        for name in _AVERAGED
+    )
+    return windows.selectExpr("* EXCEPT (features)", *latest, *means)
 
 
 class DemandModel(NamedTuple):
@@ -54,21 +58,20 @@ class DemandModel(NamedTuple):
     intercept: float
 
     @classmethod
-    def fit(cls, windows: DataFrame) -> "DemandModel":
-        """Learn ``target_scaled`` from ``features``, in one distributed pass."""
-        effects = _effects()
-        if windows.isEmpty():
-            return cls([0.0] * sum(effect.n_levels for effect in effects), 0.0)
-        design = F.concat(*(one_hot(effect.level, effect.amount, effect.n_levels) for effect in effects))
-        examples = windows.select(array_to_vector(design).alias("features"), F.col("target_scaled").alias("label"))
+    def fit(cls, inputs: DataFrame) -> "DemandModel":
+        """Learn ``target_scaled`` from :func:`model_inputs` by distributed normal equations."""
+        if inputs.isEmpty():
+            return cls([0.0] * sum(effect.n_levels for effect in _EFFECTS), 0.0)
+        design = F.concat(*(one_hot(F.expr(each.level), F.expr(each.amount), each.n_levels) for each in _EFFECTS))
+        examples = inputs.select(array_to_vector(design).alias("features"), F.col("target_scaled").alias("label"))
         fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
         return cls(fitted.coefficients.toArray().tolist(), fitted.intercept)
 
     def output(self) -> Column:
-        """The scaled demand that follows the window in ``features``."""
+        """The scaled demand that follows a row of :func:`model_inputs`."""
         output, start = F.lit(self.intercept), 0
-        for effect in _effects():
-            own = ", ".join(f"{weight!r}D" for weight in self.weights[start : start + effect.n_levels])
-            output += F.expr(f"array({own})")[effect.level] * effect.amount
+        for effect in _EFFECTS:
+            own = constant(self.weights[start : start + effect.n_levels])
+            output += own[F.expr(effect.level)] * F.expr(effect.amount)
             start += effect.n_levels
         return output

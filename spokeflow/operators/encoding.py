@@ -1,11 +1,12 @@
 """Turning raw feature rows, several to an hour, into one numeric row per hour."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import most_frequent
+from spokeflow.functions.columns import most_frequent, sums
 from spokeflow.functions.times import DATE_PARTS, date_parts
 from spokeflow.functions.vectors import dense_vector
 from spokeflow.operators.calendars import ZONE_FLAGS, with_event_zone
@@ -30,24 +31,26 @@ def _with_event_counts(rows: DataFrame) -> DataFrame:
     return with_event_zone(rows).selectExpr("*", "int(event_latitude IS NOT NULL) AS event")
 
 
-def _per_hour(rows: DataFrame) -> DataFrame:
+def _per_hour(rows: DataFrame, choose_weather: Callable[[str], Column]) -> DataFrame:
     return rows.groupBy("startdate").agg(
         *(F.expr(f"max(if({condition}, 1, 0)) AS {name}") for name, condition in _FLAG_CONDITIONS.items()),
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in EVENT_COUNTS),
-        *(most_frequent(name).alias(name) for name in WEATHER),
+        *(choose_weather(name).alias(name) for name in WEATHER),
         F.expr("sum(greatest(event, 1)) AS raw_rows"),
     )
 
 
 def summarise_rows(raw: DataFrame) -> DataFrame:
     """Per hour: flags raised by any row, events counted per zone and the commonest weather, unscaled."""
-    return _per_hour(_with_event_counts(raw.where("startdate IS NOT NULL")))
+    return _per_hour(_with_event_counts(raw.where("startdate IS NOT NULL")), most_frequent)
 
 
 def summarise_conditions(conditions: DataFrame, events: DataFrame) -> DataFrame:
     """What :func:`summarise_rows` gives for the raw features, without building their row per event and hour."""
-    daily = _with_event_counts(events).groupBy("date").agg(*(F.sum(name).alias(name) for name in EVENT_COUNTS))
-    return _per_hour(spread_by(conditions, "startdate").join(daily, "date", "left"))
+    daily = _with_event_counts(events).groupBy("date").agg(*sums(*EVENT_COUNTS))
+    # Without events an hour has a row or two, and over so few a window finds the mode far faster than an aggregate.
+    commonest = {name: most_frequent(name).over(Window.partitionBy("startdate")) for name in WEATHER}
+    return _per_hour(conditions.withColumns(commonest).join(daily, "date", "left"), F.first)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.statistics import Z_95, error_metrics
 from spokeflow.functions.times import date_parts, hour_window
-from spokeflow.models.demand import WINDOW_COLUMNS, DemandModel
+from spokeflow.models.demand import WINDOW_COLUMNS, DemandModel, model_inputs
 from spokeflow.operators.ordering import numbered
 from spokeflow.operators.scaling import Scaler, robust_scaler, split_by_share
 from spokeflow.operators.windows import with_preceding_rows
@@ -81,12 +81,13 @@ def city_demand_model(
     """Learn hourly trips from the training windows, save the model, log its errors and predict every window."""
     store = ModelStore(spark, output_root(spark, output_dir))
     windows, scaler = _windows(spark, data_dir, length)
-    model = DemandModel.fit(windows.where("split = 'train'"))
+    inputs = materialize(model_inputs(windows))
+    model = DemandModel.fit(inputs.where("split = 'train'"))
     state = {"station": WHOLE_CITY, **model._asdict(), **scaler._asdict()}
     store.save(spark.createDataFrame(pa.Table.from_pylist([state])), "city_demand", trained_to=None)
 
     prediction = F.greatest(scaler.unscale(model.output()), F.lit(0.0))
-    predicted = materialize(windows.select("startdate", "split", "target", prediction.alias("prediction")))
+    predicted = inputs.select("startdate", "split", "target", prediction.alias("prediction"))
     errors = (
         predicted.withColumnsRenamed({"target": "actual", "prediction": "forecast"})
         .groupBy(F.lit(WHOLE_CITY).alias("station"), "split")

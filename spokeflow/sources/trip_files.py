@@ -66,11 +66,12 @@ def file_layouts(listing: DataFrame) -> DataFrame:
     def normalised(header: Column) -> Column:
         return F.translate(F.lower(csv_value(header)), " _", "")
 
-    def position(aliases: tuple[str, ...]) -> Column:
-        return F.coalesce(*(F.expr(f"nullif(array_position(headers, '{alias}'), 0) - 1") for alias in aliases))
+    def position(aliases: tuple[str, ...]) -> str:
+        found = (f"nullif(array_position(headers, '{alias}'), 0)" for alias in aliases)
+        return f"int(coalesce({', '.join(found)})) - 1"
 
     headers = F.when(is_csv_record("header_line"), F.transform(csv_fields("header_line"), normalised))
-    positions = F.array(*map(position, FIELD_HEADERS.values())).cast("array<int>")
+    positions = F.expr(f"array({', '.join(map(position, FIELD_HEADERS.values()))})")
     return (
         selected_files(listing)
         .withColumn("headers", evaluated_once(headers))
@@ -97,14 +98,14 @@ def parse_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     are joined in as data, so one scan serves any number of them.
     """
     readable = F.expr("array_size(fields) = n_fields AND concat_ws(',', fields) = csv_line")
-    status = F.when(F.isnull("fields"), UNREADABLE).when(F.isnull("start_date"), BAD_START).otherwise(TRIP)
+    texts = F.transform("positions", lambda position: csv_value(F.get("fields", position)))
+    status = F.when(F.isnull("texts"), UNREADABLE).when(F.isnull("start_date"), BAD_START).otherwise(TRIP)
     return (
         lines.where(F.col("csv_line") != "")
         .join(file_layouts(listing), "file_id")
         .withColumn("fields", evaluated_once(csv_fields("csv_line")))
-        .withColumn("fields", F.when(readable, F.col("fields")))
-        .withColumns({name: F.expr(f"get(fields, get(positions, {at}))") for at, name in enumerate(FIELD_HEADERS)})
-        .withColumns({name: csv_value(F.col(name)) for name in FIELD_HEADERS})
+        .withColumn("texts", F.when(readable, texts))
+        .selectExpr("*", *(f"get(texts, {at}) AS {name}" for at, name in enumerate(FIELD_HEADERS)))
         .transform(typed_trips)
         .select("line_id", "file_id", "landed_at", "csv_line", status.alias("status"), *TRIP_COLUMNS)
     )

@@ -3,12 +3,24 @@
 import json
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 NAN, INF = float("nan"), float("inf")
 IDA, MILL, QUAY = "St. Ida's Row, Elm", "Mill (North) & Weir, Ash", "Église Quay, Fen"
 NAMES = [
-    IDA, " st. ida's row, elm\t", MILL, QUAY, QUAY.upper(), "Oak-on-Sea 2nd , Fen’s End", 'The "Old" Gate\\', "",
-    "(.)", "total", "Two\nLines", "\U0001f6b2 Yard", "\uff5e Yard",
+    IDA,
+    " st. ida's row, elm\t",
+    MILL,
+    QUAY,
+    QUAY.upper(),
+    "Oak-on-Sea 2nd , Fen’s End",
+    'The "Old" Gate\\',
+    "",
+    "(.)",
+    "total",
+    "Two\nLines",
+    "\U0001f6b2 Yard",
+    "～ Yard",
 ]
 EARLY = "Rental Id,Duration,Bike Id,End Date,EndStation Id,EndStation Name,Start Date,StartStation Id,StartStation Name"
 EBIKE = '"Number","Start date","Start station","End station","Total duration","Total duration (ms)"'
@@ -18,7 +30,7 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def trip(rental_id: int, start: datetime | None, origin: str | None, destination: str | None, duration: int | None = 600):
+def trip(rental_id, start, origin, destination, duration=600) -> tuple:
     """A rentals row. A station's id follows from the length of its name."""
     start_id, end_id = (None if name is None else len(name) % 5 for name in (origin, destination))
     return rental_id, duration, rental_id % 7 or None, start, end_id, destination, start, start_id, origin
@@ -33,18 +45,18 @@ def _rentals() -> list[tuple]:
     chance = random.Random(7)
 
     def sometime(first: str, days: int) -> datetime:
-        return at(first) + timedelta(days=chance.randrange(days), hours=chance.choice([8, 8, 9, 17, 23]), seconds=chance.randrange(3600))
+        day, hour, second = chance.randrange(days), chance.choice([8, 8, 9, 17, 23]), chance.randrange(3600)
+        return at(first) + timedelta(days=day, hours=hour, seconds=second)
 
-    busy = [IDA] * 6 + NAMES
+    busy, durations = [IDA] * 6 + NAMES, [None, -5, 0, 61, 900, 3599, 3600]
     moments = [sometime("2020-01-01", 1266) for _ in range(900)] + [sometime("2022-06-20", 97) for _ in range(200)]
     rows = [
-        trip(number, start, chance.choice(busy), chance.choice(NAMES), chance.choice([None, -5, 0, 61, 900, 3599, 3600]))
+        trip(number, start, chance.choice(busy), chance.choice(NAMES), chance.choice(durations))
         for number, start in enumerate(moments)
     ]
-    borders = [
-        "1969-12-31 23:30", "1970-01-01", "2019-12-31 23:59:59", "2020-01-01", "2022-03-27 01:30", "2022-10-30 01:30",
-        "2022-06-21", "2022-09-24", "2022-12-30 23:00", "2023-06-19 00:59:59", "2023-06-19 01:00", "2023-07-01",
-    ]
+    borders = ["1969-12-31 23:30", "1970-01-01", "2019-12-31 23:59:59", "2020-01-01"]
+    borders += ["2022-03-27 01:30", "2022-10-30 01:30", "2022-06-21", "2022-09-24"]
+    borders += ["2022-12-30 23:00", "2023-06-19 00:59:59", "2023-06-19 01:00", "2023-07-01"]
     rows += [trip(2000 + number, at(text), MILL, QUAY) for number, text in enumerate(borders)]
     rows += [trip(3000, at("2021-12-31 23:10"), IDA, MILL)] * 140
     return rows + [
@@ -58,48 +70,77 @@ def _rentals() -> list[tuple]:
     ]
 
 
-def _landed_files() -> dict[str, list[tuple]]:
-    def early(number, start, duration="600", name=f'"{IDA}"') -> str:
-        return f'{number},{duration},5,{start},1,"{MILL}",{start},2,{name}'
+def _early(number, start, duration="600", name=f'"{IDA}"') -> str:
+    return f'{number},{duration},5,{start},1,"{MILL}",{start},2,{name}'
+
+
+def _early_lines() -> list[str | None]:
+    return [
+        _early(1, "04/01/2020 00:10"),
+        _early(1, "04/01/2020 00:10"),
+        _early(3000, "29/03/2020 01:30:59"),
+        EARLY,
+        "",
+        None,
+        _early(9001, "30/02/2020 10:00"),
+        _early(9002, "04/01/2020 24:00"),
+        _early(9003, "4/1/2020 10:00"),
+        _early(9004, "04/01/2020 10:00:60"),
+        _early(9005, "2020-01-04 10:00", "n/a"),
+        _early(9006, " 04/01/2020 10:00"),
+        _early("", "05/01/2020 10:00", " 6"),
+        _early("1" * 19, "05/01/2020 10:00", "+6"),
+        _early(-7, "05/01/2020 10:00", "1.0"),
+        _early(9007, "06/01/2020 10:00", name='"The ""Old"" Gate\\"'),
+        _early(9008, "06/01/2020 10:00", name='"cut off'),
+        _early(9009, "06/01/2020 10:00", name='""'),
+        _early(9010, "06/01/2020 10:00", name=" padded "),
+        _early(9011, "06/01/2020 10:00", name='"a"b'),
+        _early(9012, "06/01/2020 10:00", name="x,9"),
+        _early(9013, "06/01/2020 10:00", name='""""'),
+        _early("#1", "06/01/2020 10:00", name=" "),
+        "1,2,3",
+        _early(9014, "06/01/2020 10:00", name='"' + 'long, "" ' * 5000 + '"'),
+    ]
 
+
+def _landed_files() -> dict[str, list[tuple]]:
+    ebike_lines = [
+        '"1","2022-09-14 08:00","A, B","C","1m","-1999"',
+        '"9100","2022-09-14 08:59:01","A, B","C","",""',
+        '"9101","2022-09-14T08:00","A","C","1m","60999"',
+        '"9102","2022-09-14 08:00","A","C","1m","609',
+    ]
+    reordered = "START_DATE,end station name,,Start Station Name,duration_seconds"
     files = [
-        (" 01Log2020.csv", EARLY, "2020-02-01", [
-            early(1, "04/01/2020 00:10"), early(1, "04/01/2020 00:10"), early(3000, "29/03/2020 01:30:59"), EARLY, "", None,
-            early(9001, "30/02/2020 10:00"), early(9002, "04/01/2020 24:00"), early(9003, "4/1/2020 10:00"),
-            early(9004, "04/01/2020 10:00:60"), early(9005, "2020-01-04 10:00", "n/a"), early(9006, " 04/01/2020 10:00"),
-            early("", "05/01/2020 10:00", " 6"), early("1" * 19, "05/01/2020 10:00", "+6"), early(-7, "05/01/2020 10:00", "1.0"),
-            early(9007, "06/01/2020 10:00", name='"The ""Old"" Gate\\"'), early(9008, "06/01/2020 10:00", name='"cut off'),
-            early(9009, "06/01/2020 10:00", name='""'), early(9010, "06/01/2020 10:00", name=" padded "),
-            early(9011, "06/01/2020 10:00", name='"a"b'), early(9012, "06/01/2020 10:00", name="x,9"),
-            early(9013, "06/01/2020 10:00", name='""""'), early("#1", "06/01/2020 10:00", name=" "), "1,2,3",
-            early(9014, "06/01/2020 10:00", name='"' + 'long, "" ' * 5000 + '"'),
-        ]),
-        ("02Log2022.csv\t\n", EBIKE, "2022-12-31 23:59", [
-            '"1","2022-09-14 08:00","A, B","C","1m","-1999"', '"9100","2022-09-14 08:59:01","A, B","C","",""',
-            '"9101","2022-09-14T08:00","A","C","1m","60999"', '"9102","2022-09-14 08:00","A","C","1m","609',
-        ]),
-        ("03Late.csv", "START_DATE,end station name,,Start Station Name,duration_seconds", "2023-01-01", [
-            f'04/01/2020 00:20,"{MILL}",,"{IDA}",77', ",,,,",
-        ]),
-        ("04Log2023.CSV", EARLY, "2021-01-01", [early(9200, "04/01/2020 00:10")]),
-        ("05Log2023.csv", None, "2021-01-01", [early(9201, "04/01/2020 00:10")]),
+        (" 01Log2020.csv", EARLY, "2020-02-01", _early_lines()),
+        ("02Log2022.csv\t\n", EBIKE, "2022-12-31 23:59", ebike_lines),
+        ("03Late.csv", reordered, "2023-01-01", [f'04/01/2020 00:20,"{MILL}",,"{IDA}",77', ",,,,"]),
+        ("04Log2023.CSV", EARLY, "2021-01-01", [_early(9200, "04/01/2020 00:10")]),
+        ("05Log2023.csv", None, "2021-01-01", [_early(9201, "04/01/2020 00:10")]),
         ("csv", "Ref,Secs", "2021-01-01", ["1,2"]),
         ("07Empty.csv", EARLY, "2019-01-01", []),
     ]
-    lines = [(file_id, line) for file_id, file in enumerate(files) for line in file[3]] + [(99, early(1, "04/01/2020 00:10"))]
+    lines = [(file_id, line) for file_id, (*_, own) in enumerate(files) for line in own]
+    unlisted = (99, _early(1, "04/01/2020 00:10"))
     return {
         "trip_files": [(file_id, name, header, at(landed)) for file_id, (name, header, landed, _) in enumerate(files)],
-        "trip_lines": [(line_id, *line) for line_id, line in enumerate(lines)],
+        "trip_lines": [(line_id, *line) for line_id, line in enumerate([*lines, unlisted])],
     }
 
 
 def _polls() -> list[tuple]:
     def stocked(name, lat, lon, terminal, bikes, empty) -> dict:
-        return station(name, lat, lon, TerminalName=terminal, NbBikes=bikes, NbEmptyDocks=empty, NbDocks="30", NbEBikes="1")
+        counts = {"TerminalName": terminal, "NbBikes": bikes, "NbEmptyDocks": empty, "NbDocks": "30", "NbEBikes": "1"}
+        return station(name, lat, lon, **counts)
+
+    def page(*entries) -> str:
+        return json.dumps(entries)
 
-    repeated = stocked("Twice", 51.523811, -0.15, "7", "1", "2")
-    repeated["additionalProperties"] += [{"key": "NbBikes", "value": "5"}, {"key": "nbbikes", "value": "6"}, {"value": "8"}]
-    newest = json.dumps([
+    twice = stocked("Twice", 51.523811, -0.15, "7", "1", "2")
+    twice["additionalProperties"] += [{"key": "NbBikes", "value": "5"}, {"key": "nbbikes", "value": "6"}]
+    twice["additionalProperties"] += [{"value": "8"}]
+    newest = page(
         stocked(IDA.upper(), 51.6, -0.1, "001", "9", "9"),
         stocked(IDA, 51.51, -0.15, "001", "0", "12"),
         stocked(MILL, 51.51, -0.15, "002", "6", "0"),
@@ -107,21 +148,23 @@ def _polls() -> list[tuple]:
         stocked("total", "51.5", -0.3, "004", "1234567890", "-1"),
         stocked("", 91, 0.0, "5\n", "999999999", "999999999"),
         stocked(None, 51.5, -0.1, "6", "3", "3"),
-        repeated,
-    ])
+        twice,
+    )
+    far = stocked("Far", -89.9, 179.9, "8", "1", "")
+    broken = (None, "", "[]", newest[:-9], newest + " x", json.dumps(twice), "[{'lat':1}]")
     pages = [
         ("2023-06-18 23:59", newest),
-        ("2023-06-18 23:01", json.dumps([stocked(MILL, 1.0, 1.0, "002", "2", "4"), stocked("Far", -89.9, 179.9, "8", "1", "")])),
-        ("2023-06-18 22:00", json.dumps([1, None, "text", [{}], {}, stocked("Among Junk", 51.4, -0.2, "9", "2", "2")])),
-        ("2023-03-26 01:30", json.dumps([stocked("Skipped Hour", 51.5015, -0.25, "10", "2", "2"), {"commonName": "Bare"}])),
-        *(("2023-06-19", broken) for broken in (None, "", "[]", newest[:-9], newest + " x", json.dumps(repeated), "[{'lat':1}]")),
+        ("2023-06-18 23:01", page(stocked(MILL, 1.0, 1.0, "002", "2", "4"), far)),
+        ("2023-06-18 22:00", page(1, None, "text", [{}], {}, stocked("Among Junk", 51.4, -0.2, "9", "2", "2"))),
+        ("2023-03-26 01:30", page(stocked("Skipped Hour", 51.5015, -0.25, "10", "2", "2"), {"commonName": "Bare"})),
+        *(("2023-06-19", payload) for payload in broken),
     ]
     rows = [(poll_id, at(time), payload) for poll_id, (time, payload) in enumerate(pages)]
     return rows + rows[:1]
 
 
 def _documents() -> list[tuple]:
-    days = ["2019-12-31", "2020-03-24", "2020-03-25", "2022-01-01", "2022-03-27", "2022-05-24", "2023-01-01", "2023-06-19"]
+    days = "2019-12-31 2020-03-24 2020-03-25 2022-01-01 2022-03-27 2022-05-24 2023-01-01 2023-06-19".split()
     hours = [f"{day}T{hour:02d}:00" for day in days for hour in range(24)]
     hourly = {
         "time": [*hours, "2022-05-24T06:30", "2021-02-30T00:00", "2021-07-07T07:00", "2022-05-24 07:00", None],
@@ -137,8 +180,12 @@ def _documents() -> list[tuple]:
         "sunset": [f"{day}T18:00" for day in days[:-1]],
     }
     holidays = [
-        {"title": "Moved", "date": "2023-01-02"}, {"title": None, "date": "2022-01-01"}, {"title": "Later", "date": "2024-01-01"},
-        {"title": "Loose", "date": "2022-1-1"}, {"title": "Both", "date": "2018-12-25"}, None,
+        {"title": "Moved", "date": "2023-01-02"},
+        {"title": None, "date": "2022-01-01"},
+        {"title": "Later", "date": "2024-01-01"},
+        {"title": "Loose", "date": "2022-1-1"},
+        {"title": "Both", "date": "2018-12-25"},
+        None,
     ]
     payloads = [
         ("weather_hourly", json.dumps({"hourly": hourly})),
@@ -156,13 +203,12 @@ def _documents() -> list[tuple]:
 
 def _city_events() -> list[tuple]:
     fair = ("Fair", "2020-03-25", "2020-03-27", "Green", "51.51", "-0.15")
-    places = [
-        ("51.53", "-0.10"), ("51.53", "-0.30"), ("51.49", "-0.15"), ("51.54", "0.01"), ("51", "0"), ("51.505", "-0.101342"),
-        ("City-wide", "x"), ("51.51", "-0,15"), (" 51.51", "-0.15"), ("5e1", "0"), ("", ""),
-    ]
+    zoned = [("51.53", "-0.10"), ("51.53", "-0.30"), ("51.49", "-0.15"), ("51.54", "0.01"), ("51", "0")]
+    odd = [("51.505", "-0.101342"), ("City-wide", "x"), ("51.51", "-0,15"), (" 51.51", "-0.15"), ("5e1", "0"), ("", "")]
     return [
-        fair, fair,
-        *((f"Show {index % 3}", "2022-05-24", "tbc", "Hall", *place) for index, place in enumerate(places)),
+        fair,
+        fair,
+        *((f"Show {index % 3}", "2022-05-24", "tbc", "Hall", *place) for index, place in enumerate(zoned + odd)),
         (" fair ", "2022-03-26", "2022-03-28", 'The "Barn",\nUpstairs\\', "51.51", "-0.15"),
         ("", "2022-03-27", "2021-01-01", " ", "51.51", "-0.15"),
         ("#1 Run", "2022-03-27", "", "A\r\nB", "51.51", "-0.15"),
@@ -172,11 +218,13 @@ def _city_events() -> list[tuple]:
 
 
 def _future() -> list[dict]:
-    hour = at("2023-06-19 08:00")
+    disagreeing = [
+        {"temperature": 40.0, "rainfall": NAN, "daytime": "daytime", "event_latitude": "City-wide", "strike": ""},
+        {"temperature": 12.5, "rainfall": NAN, "event_latitude": "51.51", "event_longitude": "-0.15"},
+        {"temperature": None, "rainfall": 0.25, "event_latitude": "51.51", "new_line": True},
+    ]
     return [
-        {"startdate": hour, "temperature": 40.0, "rainfall": NAN, "daytime": "daytime", "event_latitude": "City-wide", "strike": ""},
-        {"startdate": hour, "temperature": 12.5, "rainfall": NAN, "event_latitude": "51.51", "event_longitude": "-0.15"},
-        {"startdate": hour, "temperature": None, "rainfall": 0.25, "event_latitude": "51.51", "new_line": True},
+        *({"startdate": at("2023-06-19 08:00"), **row} for row in disagreeing),
         {"startdate": at("2024-03-31 01:00"), "temperature": -7.0, "lockdown": True, "school_holidays": "spring"},
         {"startdate": at("2023-06-19 09:30:00.000001")},
         {"startdate": None, "temperature": 1.0},
@@ -207,9 +255,20 @@ def _model_files() -> list[tuple]:
 
 def _requests() -> list[tuple]:
     ends = [IDA, f" {MILL.lower()} ", QUAY, "Nowhere", "", None]
-    times = [at("2023-06-19 08:55"), at("2023-06-19"), at("2023-06-21 03:00"), at("2023-06-25 23:59"), at("2020-01-01"), None]
-    asked = [(origin, destination, time) for origin in ends for destination in ends for time in times]
-    return [(number, *request) for number, request in enumerate(asked)]
+    times = map(at, ["2023-06-19 08:55", "2023-06-19", "2023-06-21 03:00", "2023-06-25 23:59", "2020-01-01"])
+    return [(number, *request) for number, request in enumerate(product(ends, ends, [*times, None]))]
+
+
+def _holiday_list() -> list[tuple]:
+    return [
+        ("Christmas", date(2018, 12, 25), 1),
+        ("christmas", date(2014, 12, 25), 1),
+        (None, date(2015, 1, 1), 1),
+        ("Old", date(2013, 12, 31), 1),
+        ("Workday", date(2016, 2, 2), 0),
+        ("Undated", None, 1),
+        ("Unsure", date(2016, 2, 2), None),
+    ]
 
 
 def awkward_tables() -> dict[str, list]:
@@ -219,10 +278,7 @@ def awkward_tables() -> dict[str, list]:
         **_landed_files(),
         "station_polls": _polls(),
         "feed_documents": _documents(),
-        "holiday_list": [
-            ("Christmas", date(2018, 12, 25), 1), ("christmas", date(2014, 12, 25), 1), (None, date(2015, 1, 1), 1),
-            ("Old", date(2013, 12, 31), 1), ("Workday", date(2016, 2, 2), 0), ("Undated", None, 1), ("Unsure", date(2016, 2, 2), None),
-        ],
+        "holiday_list": _holiday_list(),
         "city_events": _city_events(),
         "school_breaks": [(spring, "spring"), (spring, "spring"), (date(2022, 1, 1), None), (None, "undated")],
         "strike_days": [(spring, "rail"), (spring, None), (date(2022, 5, 24), "bus")],

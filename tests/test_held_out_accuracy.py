@@ -6,11 +6,12 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
+from spokeflow.models.tbats import forecast_tbats
 from spokeflow.periods import Period
 from spokeflow.plans import autoregression, demand, forecasting
 from spokeflow.sources.model_store import ModelStore
 from tests.awkward import trip
-from tests.stepwise import N_TEST, N_TRAIN, assert_close, per_station
+from tests.stepwise import N_TEST, N_TRAIN, assert_close, per_station, residuals_of
 from tests.support import as_pandas, write_inputs
 
 HALF_YEAR = Period.of("2021-05-03", "2021-10-31").whole_days()
@@ -70,9 +71,15 @@ def test_model_learns_what_can_be_known_without_looking_ahead(spark, town_dir, f
     assert_close(festive.forecast, rows.forecast)
 
 
-def test_tbats_chooses_the_components_that_are_there(spark, town_dir):
-    chosen = forecasting.tbats_forecast(spark, town_dir, station="work", **OPTIONS).select("harmonics", "trend")
-    assert [tuple(row) for row in chosen.distinct().collect()] == [(1, "none")]
+def test_tbats_chooses_the_components_that_are_there(spark):
+    hours = np.arange(4032)
+    # Raw noise can hold a significant harmonic or slope by chance, so both are regressed out of it.
+    patterns = np.column_stack([hours, hours[:, None] % 24 == np.arange(24)])
+    wave = residuals_of(np.random.default_rng(11).normal(size=len(hours)), patterns) + np.sin(hours * np.pi / 12)
+    series = {"wave": wave, "peaks": wave + np.cos(hours * np.pi / 3), "growth": wave + hours / 100}
+    frame = spark.createDataFrame([(name, values.tolist()) for name, values in series.items()], ["station", "train"])
+    chosen = {row.station: (row.harmonics, row.trend) for row in forecast_tbats(frame, 24, 1).collect()}
+    assert chosen == {"wave": (1, "none"), "peaks": (4, "none"), "growth": (1, "linear")}
 
 
 def test_demand_model_ignores_the_test_targets(spark, town_dir, festive_dir):
