@@ -13,7 +13,13 @@ _YEAR = r"(?!0000)\d{4}"
 _YEAR_FIRST = rf"{_YEAR}-\d\d-\d\d"
 _DAY_FIRST = rf"\d\d/\d\d/{_YEAR}"
 _CLOCK = r"\d\d:\d\d(?::\d\d)?"
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+
+# A CSV field, with its text as the first group: either between quotes, with inner ones doubled, or bare.
+_QUOTED = r'(?<=")(?:[^"]++|"")*+(?=")'
+_BARE = r'(?<!")[^",]*+(?!")'
+_CSV_FIELD = f'"?+({_QUOTED}|{_BARE})"?+'
+_CSV_END = "end"
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -61,24 +67,27 @@ def parse_trip_time(text: Column | str) -> Column:
     )
 
 
-def is_csv_record(line: Column | str, n_fields: int | None = None) -> Column:
-    """Whether a line is well-formed CSV, with exactly ``n_fields`` fields if that is given."""
-    repeats = "*" if n_fields is None else f"{{{n_fields - 1}}}"
-    return _matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD}){repeats}+")
+def is_csv_record(line: Column | str, n_fields: int) -> Column:
+    """Whether a line is well-formed CSV with exactly ``n_fields`` fields."""
+    return _matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD}){{{n_fields - 1}}}+")
 
 
-def csv_fields(line: Column | str) -> Column:
-    """The fields of a line, still quoted, up to the first malformed one.
+def split_csv(line: Column | str) -> Column:
+    """A line's fields and then an end marker, which a malformed field swallows along with the rest.
 
-    So the line is well-formed exactly if its fields, joined by commas, give it back.
+    So one pass both splits and checks the line. See :func:`csv_field_count` and :func:`csv_value`.
     """
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_CSV_FIELD}),"), 1)
+    return F.regexp_extract_all(F.concat(line, F.lit(f",{_CSV_END},")), F.lit(f"(?s){_CSV_FIELD},|.+"), 1)
+
+
+def csv_field_count(fields: Column | str) -> Column:
+    """The number of fields that :func:`split_csv` found, null if the line is malformed."""
+    return F.when(F.element_at(fields, -1) == _CSV_END, F.array_size(fields) - 1)
 
 
 def csv_value(field: Column) -> Column:
-    """The text of one of :func:`csv_fields`, null if it is empty."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    """The text of a field from :func:`split_csv`, null if it is empty."""
+    return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
 def parse_json(text: Column | str, schema: str) -> Column:

@@ -3,14 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from spokeflow.functions.columns import as_column
+
 # Standard deviations to either side of the mean that hold 95% of a normal distribution.
 Z_95 = 1.96
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
-def error_metrics() -> list[Column]:
+def error_metrics(forecast: Column | str = "forecast") -> list[Column]:
     """Aggregates over the rows that have both ``actual`` and ``forecast``: n_hours, mse, mae and rmse."""
-    error = F.col("actual").cast("double") - F.col("forecast")
+    error = F.col("actual").cast("double") - as_column(forecast)
     mse = F.avg(error * error)
     return [
         F.count(error).alias("n_hours"),

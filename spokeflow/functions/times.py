@@ -18,6 +18,8 @@ DATE_PARTS = ("year", "month", "day", "hour", "weekday")
 DAY = 24
 WEEK = 7 * DAY
 
+_HOUR_SECONDS = 3600
+
 
 def moment(value: datetime) -> Column:
     """A ``timestamp_ntz`` literal."""
@@ -29,9 +31,15 @@ def day_number(time: Column | str) -> Column:
     return F.unix_date(as_column(time).cast("date"))
 
 
+def hour_of_day(time: Column | str) -> Column:
+    """What ``hour`` gives, without its calendar lookup per row. Before 1970 seconds round the wrong way for that."""
+    from_seconds = (F.unix_timestamp(time) % (DAY * _HOUR_SECONDS) / _HOUR_SECONDS).cast("int")
+    return F.when(as_column(time) >= moment(EPOCH), from_seconds).otherwise(F.hour(time))
+
+
 def hour_number(time: Column | str) -> Column:
     """Whole hours since 1970."""
-    return day_number(time) * DAY + F.hour(time)
+    return day_number(time) * DAY + hour_of_day(time)
 
 
 def month_number(time: Column | str) -> Column:

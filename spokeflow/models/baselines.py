@@ -83,14 +83,15 @@ def backtest(series: StationSeries, start_percent: int, horizon: int) -> DataFra
     def hours_before(count: int) -> Column:
         return F.get("block", F.col("hour") + back - count)
 
+    forecasts = {"naive_1": hours_before(horizon), "naive_24": hours_before(back), "hour_mean": F.col("hour_mean")}
     return (
         series.blocks(DAY, back=back)
         .withColumn("hour_means", hour_means)
         .select("station", "first", "block", F.posexplode("hour_means").alias("hour", "hour_mean"))
         .where(F.col("first") + F.col("hour") >= first_target)
-        .withColumns({"actual": hours_before(0), "naive_1": hours_before(horizon), "naive_24": hours_before(back)})
-        .unpivot(["station", "actual"], ["naive_1", "naive_24", "hour_mean"], "model", "forecast")
-        .groupBy("station", "model")
-        .agg(*error_metrics())
-        .selectExpr("station", "model", "n_hours AS n_forecasts", "mae", "rmse")
+        .withColumn("actual", hours_before(0))
+        .groupBy("station")
+        .agg(*(F.struct(*error_metrics(forecast)).alias(model) for model, forecast in forecasts.items()))
+        .unpivot("station", list(forecasts), "model", "errors")
+        .selectExpr("station", "model", "errors.n_hours AS n_forecasts", "errors.mae", "errors.rmse")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.names import station_key
-from spokeflow.functions.times import DAY, day_number, from_hour_number, hours_from
+from spokeflow.functions.times import DAY, day_number, from_hour_number, hour_of_day, hours_from
 from spokeflow.session import spread_by
 
 
@@ -19,39 +19,37 @@ def _listed(name: str, hours: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(hours)})").alias(name)
 
 
-def _measures(sheets: DataFrame) -> list[str]:
-    return sheets.columns[2:]
-
-
 def day_sheets(rows: DataFrame, station: str, measures: Sequence[str]) -> DataFrame:
     """Sum rows by the column ``station`` and the ``day`` of their ``startdate``, counted from 1970.
 
     Each measure becomes a list of 24 sums, null in the hours without rows.
     """
     lists = (_listed(name, (f"sum({name}) FILTER (WHERE hour = {at})" for at in range(DAY))) for name in measures)
-    timed = rows.withColumns({"day": day_number("startdate"), "hour": F.hour("startdate")})
+    timed = rows.withColumns({"day": day_number("startdate"), "hour": hour_of_day("startdate")})
     return timed.groupBy(station, "day").agg(*lists)
 
 
-def station_sheets(rows: DataFrame, measures: Sequence[str], *, by_station: bool = False) -> DataFrame:
-    """Day sheets per ``station`` key, from rows with a raw ``station_name`` that is never null.
+def merged_by_key(sheets: DataFrame, *, by_station: bool = False) -> DataFrame:
+    """Add up day sheets per raw ``station_name``, which is never null, into sheets per ``station`` key.
 
     With ``by_station`` the result is partitioned by station, so per-station work needs no further shuffle.
     """
     # Were the key nullable, a later join would push its null check, and so the cleaning, down to every trip.
     key = F.coalesce(station_key("station_name"), F.lit(""))
-    sheets = day_sheets(rows, "station_name", measures).select(key.alias("station"), "day", *measures)
+    measures = sheets.drop("station_name", "day").columns
+    sheets = sheets.select(key.alias("station"), "day", *measures)
     if by_station:
         sheets = spread_by(sheets, "station")
     lists = (_listed(name, (f"sum(get({name}, {at}))" for at in range(DAY))) for name in measures)
     return sheets.groupBy("station", "day").agg(*lists)
 
 
-def active_hours(sheets: DataFrame) -> DataFrame:
-    """Day sheets as ``startdate``, ``station`` and the measures, for the hours that had rows."""
+def hourly_sums(rows: DataFrame, measures: Sequence[str], *, by_station: bool = False) -> DataFrame:
+    """Sum rows with a raw ``station_name`` per hour and ``station`` key, for the hours that have any."""
+    sheets = merged_by_key(day_sheets(rows, "station_name", measures), by_station=by_station)
     hours = hours_from(from_hour_number(F.col("day") * DAY), DAY)
     return (
         sheets.select("*", F.posexplode(hours).alias("hour", "startdate"))
-        .selectExpr("startdate", "station", *(f"{name}[hour] AS {name}" for name in _measures(sheets)))
-        .where(F.coalesce(*_measures(sheets)).isNotNull())
+        .selectExpr("startdate", "station", *(f"{name}[hour] AS {name}" for name in measures))
+        .where(F.coalesce(*measures).isNotNull())
     )

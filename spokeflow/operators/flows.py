@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import all_present, sums
 from spokeflow.functions.names import station_key
 from spokeflow.functions.times import hour_window
-from spokeflow.operators.day_sheets import active_hours, station_sheets
+from spokeflow.operators.day_sheets import hourly_sums
 from spokeflow.periods import Period
 from spokeflow.sources.scratch import materialize
 
@@ -65,14 +65,14 @@ def route_ends(routes: DataFrame) -> DataFrame:
 
 def hourly_flows(routes: DataFrame) -> DataFrame:
     """Outflow (negative), inflow and balance per hour and station."""
-    return active_hours(station_sheets(route_ends(routes), ["departures", "arrivals"])).selectExpr(
+    return hourly_sums(route_ends(routes), ["departures", "arrivals"]).selectExpr(
         "startdate", "station", "-departures AS outflow", "arrivals AS inflow", "arrivals - departures AS balance"
     )
 
 
 def net_balance(routes: DataFrame) -> DataFrame:
     """Arrivals minus departures per hour and station."""
-    return active_hours(station_sheets(route_ends(routes), ["balance"]))
+    return hourly_sums(route_ends(routes), ["balance"])
 
 
 def unambiguous_net_balance(routes: DataFrame) -> DataFrame:
@@ -86,7 +86,7 @@ def unambiguous_net_balance(routes: DataFrame) -> DataFrame:
         .where("spellings = 1")
         .select(role)
     )
-    return active_hours(station_sheets(ends.join(only_spellings, role, "left_semi"), ["balance"]))
+    return hourly_sums(ends.join(only_spellings, role, "left_semi"), ["balance"])
 
 
 def balances_side_by_side(balances: DataFrame, stations: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.times import DAY, EPOCH, hours_from
 from spokeflow.functions.vectors import dense_vector
-from spokeflow.operators.day_sheets import day_sheets, station_sheets
+from spokeflow.operators.day_sheets import day_sheets, merged_by_key
 from spokeflow.operators.flows import route_ends
 from spokeflow.periods import Period
 from spokeflow.session import spread_by
@@ -30,10 +30,14 @@ class StationSeries:
     period: Period
 
     @classmethod
-    def from_routes(cls, routes: DataFrame, period: Period) -> "StationSeries":
-        """Net the period's route counts per station and hour."""
+    def from_routes(cls, routes: DataFrame, period: Period, *, reused: bool = False) -> "StationSeries":
+        """Net the period's route counts per station and hour.
+
+        For a series that is ``reused`` by several actions, the trips are read once and their sums stored.
+        """
         ends = route_ends(routes.where(period.contains("startdate")))
-        return cls._from_sheets(station_sheets(ends, ["balance"], by_station=True), period)
+        by_name = day_sheets(ends, "station_name", ["balance"])
+        return cls._from_sheets(merged_by_key(materialize(by_name) if reused else by_name, by_station=True), period)
 
     @classmethod
     def from_balances(cls, balances: DataFrame, period: Period) -> "StationSeries":
@@ -53,10 +57,6 @@ class StationSeries:
         """The series of one station key, or all of them for None."""
         return self if station is None else StationSeries(self.frame.where(F.col("station") == station), self.period)
 
-    def materialized(self) -> "StationSeries":
-        """The same series, computed once for several uses."""
-        return StationSeries(spread_by(materialize(self.frame), "station"), self.period)
-
     def with_columns(self, **columns: Column) -> "StationSeries":
         """Add per-station values, which :meth:`blocks` and :meth:`rows` repeat, or recompute ``balances``."""
         return StationSeries(self.frame.withColumns(columns), self.period)

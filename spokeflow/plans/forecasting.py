@@ -119,7 +119,7 @@ def neural_station_forecast(
         return hourly_matrix(hourly, FEATURES, Period(period.first, holdout.last))
 
     series, features = concurrently(
-        spark, lambda: balance_series(spark, data_dir, period, station).materialized(), share_features
+        spark, lambda: balance_series(spark, data_dir, period, station, reused=True), share_features
     )
     train = series.before(holdout.first)
     networks = neural.train_networks(train, features, neural.Training(max_epochs=max_epochs))

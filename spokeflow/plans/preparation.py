@@ -30,12 +30,14 @@ def _store_net_balance(spark: SparkSession, routes: DataFrame, root: str) -> Dat
 
 def _with_features(series: StationSeries, encoded: DataFrame, *extra: str) -> DataFrame:
     """Pair every station's hours with that hour's features. Hours without features drop out."""
-    hours = encoded.fillna(0).withColumn("t", series.period.position("startdate"))
+    # A weather reading between two full hours keeps its row, but has no balance of its own.
+    placed = {"t": series.period.position("startdate"), "on_the_hour": F.minute("startdate") == 0}
+    hours = encoded.fillna(0).withColumns(placed)
     return (
         series.rows()
         .drop("startdate")
         .join(join_side(hours, hours.count()), "t")
-        .selectExpr("station", *extra, "startdate", *FEATURES, "if(minute(startdate) = 0, balance, 0) AS balance")
+        .selectExpr("station", *extra, "startdate", *FEATURES, "if(on_the_hour, balance, 0) AS balance")
     )
 
 

@@ -17,9 +17,11 @@ from spokeflow.plans.trips import counted_rentals
 from spokeflow.sources.tables import Table, output_root
 
 
-def balance_series(spark: SparkSession, data_dir: str, period: Period, station: str | None = None) -> StationSeries:
+def balance_series(
+    spark: SparkSession, data_dir: str, period: Period, station: str | None = None, *, reused: bool = False
+) -> StationSeries:
     """The hourly balance series of all stations with trips in the period, or of one station key."""
-    return StationSeries.from_routes(counted_rentals(spark, data_dir, None), period).only(station)
+    return StationSeries.from_routes(counted_rentals(spark, data_dir, None), period, reused=reused).only(station)
 
 
 def station_hourly_series(
@@ -76,10 +78,9 @@ def next_hour_scaled(
     n_pairs, n_train = period.n_hours - 1, period.n_hours * train_percent // 100
     inputs, targets = F.slice("balances", 1, n_pairs), F.slice("balances", 2, n_pairs)
     ranged = (
-        balance_series(spark, data_dir, period)
+        balance_series(spark, data_dir, period, reused=True)
         .with_columns(x_min=F.array_min(inputs), x_max=F.array_max(inputs))
         .with_columns(y_min=F.array_min(targets), y_max=F.array_max(targets))
-        .materialized()
     )
     Table(spark, f"{output_root(spark, output_dir)}/balance_ranges").replace(ranged.frame.drop("balances"))
     pairs = ranged.rows(next_balance=1).where(F.col("t") < n_pairs)

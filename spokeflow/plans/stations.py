@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokeflow.functions.times import hour_of_day
 from spokeflow.operators.neighbours import nearest_neighbours
 from spokeflow.operators.stations import name_roles, station_list, with_area, zoned
 from spokeflow.periods import Period
@@ -13,6 +14,7 @@ from spokeflow.sources.scratch import materialize
 from spokeflow.sources.station_feed import readings
 
 NEIGHBOURS = 5
+_SATURDAY = 5
 
 
 def station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def area_flows(spark: SparkSession, data_dir: str, *, period: Period | None = No
         counted_rentals(spark, data_dir, period)
         .transform(with_area, stations, "startstation", "start_area")
         .transform(with_area, stations, "endstation", "end_area")
-        .selectExpr("start_area", "end_area", "weekday(startdate) >= 5 AS weekend", "hour(startdate) AS hour_of_day")
+        .withColumns({"weekend": F.weekday("startdate") >= _SATURDAY, "hour_of_day": hour_of_day("startdate")})
         .groupBy("start_area", "end_area", "weekend", "hour_of_day")
         .agg(F.count("*").alias("trips"))
     )

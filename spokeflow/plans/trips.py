@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import all_present, evaluated_once
 from spokeflow.functions.names import station_key, station_title
 from spokeflow.functions.statistics import QUARTILES
-from spokeflow.functions.times import floor_month, hour_number
+from spokeflow.functions.times import floor_month, hour_number, hour_of_day
 from spokeflow.operators import flows
 from spokeflow.operators.flows import ROUTE
 from spokeflow.operators.profiling import profile
@@ -44,7 +44,7 @@ def hour_of_day_od(spark: SparkSession, data_dir: str, *, period: Period | None
     """Count trips per hour of the day and route: the 24 planes of a typical day."""
     return (
         counted_rentals(spark, data_dir, period)
-        .groupBy(F.hour("startdate").alias("hour_of_day"), *ROUTE)
+        .groupBy(hour_of_day("startdate").alias("hour_of_day"), *ROUTE)
         .agg(F.count("*").alias("nooftrips"))
     )
 

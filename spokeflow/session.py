@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs another shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Sketches and lists are kept per station, and the default of 128 groups would have their input sorted.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Most jobs begin with the same stages. These three let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
@@ -45,10 +43,14 @@ def spread_by(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
-def spread_scan(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan with too few splits, ahead of costly parsing. Large scans stay as they are."""
+def spread_scan(scan: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan with too few splits, ahead of costly parsing. Large scans stay as they are.
+
+    A stream has no splits yet, so it is judged by ``sized_like``, a batch read of the same files.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    n_splits = (scan if sized_like is None else sized_like).rdd.getNumPartitions()
+    return scan.repartition(cores) if n_splits < cores else scan
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,7 +1,7 @@
 """The folder in which trip CSV files land.
 
-A folder is described by a listing like the ``trip_files`` table, with one more column: ``entry``, the
-name under which the file lies in the folder.
+A folder is described by a listing like the ``trip_files`` table, with two more columns: ``entry``, the
+name under which the file lies in the folder, and ``line_end``, null where any line break ends a line.
 """
 
 import re
@@ -14,7 +14,9 @@ from spokeflow.functions.parsing import is_csv_record
 from spokeflow.session import spread_by
 from spokeflow.sources.trip_files import FIELD_HEADERS, file_layouts, typed_trips
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
+# Landed lines end as RFC 4180 has it, so a lone line feed or carriage return inside a name survives.
+_LINE_END = "\r\n"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +29,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
         .select(name.alias("entry"), "value", F.monotonically_increasing_id().alias("line_id"))
         .groupBy("entry")
         .agg(F.min_by("value", "line_id").alias("header_line"))
-        .withColumn("listed_name", F.col("entry"))
+        .withColumns({"listed_name": F.col("entry"), "line_end": F.lit(None)})
     )
 
 
@@ -44,17 +46,17 @@ def land_files(lines: DataFrame, listing: DataFrame, folder: str, lines_per_part
         .sortWithinPartitions("part", F.asc_nulls_first("line_id"))
         .drop("line_id")
         .write.partitionBy("part")
-        .text(folder)
+        .text(folder, lineSep=_LINE_END)
     )
-    return parts.withColumn("entry", F.concat(F.lit("part="), "part")).drop("part")
+    return parts.withColumns({"entry": F.concat(F.lit("part="), "part"), "line_end": F.lit(_LINE_END)}).drop("part")
 
 
-def _read_layout(spark: SparkSession, paths: list[str], n_fields: int, positions: Sequence[int | None]) -> DataFrame:
-    """The trip fields, as text, of files that share a header layout."""
+def _trip_fields(lines: DataFrame, n_fields: int, positions: Sequence[int | None]) -> DataFrame:
+    """The trip fields, as text, of the lines of files that share a header layout."""
     names = dict(zip(positions, FIELD_HEADERS))
     schema = ", ".join(f"{names.get(at, f'unused_{at}')} string" for at in range(n_fields))
     # The CSV reader accepts a line cut off inside its last quoted field, so lines are checked first.
-    readable = spark.read.text(paths).where(is_csv_record("value", n_fields))
+    readable = lines.where(is_csv_record("value", n_fields))
     return readable.select(F.inline(F.array(F.from_csv("value", schema, {"escape": '"'}))))
 
 
@@ -64,13 +66,15 @@ def read_trips(listing: DataFrame, folder: str) -> DataFrame:
     Only file names and layouts are collected, which Spark needs anyway to plan the scan.
     """
     spark = listing.sparkSession
+    files = file_layouts(listing).where("n_fields IS NOT NULL").select("entry", "line_end", "n_fields", "positions")
     paths_by_layout: dict[tuple, list[str]] = {}
-    for file in file_layouts(listing).where("n_fields IS NOT NULL").select("entry", "n_fields", "positions").collect():
-        literal_name = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.entry)
-        paths_by_layout.setdefault((file.n_fields, tuple(file.positions)), []).append(f"{folder}/{literal_name}")
+    for entry, line_end, n_fields, positions in files.collect():
+        without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", entry)
+        paths_by_layout.setdefault((line_end, n_fields, tuple(positions)), []).append(f"{folder}/{without_wildcards}")
 
     texts = spark.range(0).selectExpr(*(f"string(NULL) AS {name}" for name in FIELD_HEADERS))
-    for layout, paths in paths_by_layout.items():
-        texts = texts.unionByName(_read_layout(spark, paths, *layout), allowMissingColumns=True)
+    for (line_end, n_fields, positions), paths in paths_by_layout.items():
+        fields = _trip_fields(spark.read.text(paths, lineSep=line_end), n_fields, positions)
+        texts = texts.unionByName(fields, allowMissingColumns=True)
     # Header lines drop out here too, as they hold no valid start time.
     return typed_trips(texts.select(*FIELD_HEADERS)).where("start_date IS NOT NULL")

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.sources.folders import Folder
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def _shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may fall back on a temporary one."""
@@ -31,11 +33,12 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{root}/{name}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *, long_lists: bool = False) -> DataFrame:
     """Compute a frame once and cut its lineage by writing it to a scratch table.
 
-    Later plans also learn its real size, so Spark broadcasts it only while it is small.
+    Later plans also learn its real size, so Spark broadcasts it only while it is small. Spark reads
+    thousands of rows at a time, so with ``long_lists`` the row groups are kept small enough for that.
     """
     path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
+    frame.write.options(**(_SMALL_ROW_GROUPS if long_lists else {})).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

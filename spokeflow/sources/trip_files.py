@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import evaluated_once
 from spokeflow.functions.names import trimmed
-from spokeflow.functions.parsing import csv_fields, csv_value, is_csv_record, parse_integer, parse_trip_time
+from spokeflow.functions.parsing import csv_field_count, csv_value, parse_integer, parse_trip_time, split_csv
 
 # The headers that each trip field goes by, lower-cased and without spaces and underscores.
 FIELD_HEADERS = {
@@ -63,19 +63,16 @@ def file_layouts(listing: DataFrame) -> DataFrame:
     A field that the header lacks has a null position; an unreadable header has null ``n_fields``.
     """
 
-    def normalised(header: Column) -> Column:
-        return F.translate(F.lower(csv_value(header)), " _", "")
-
     def position(aliases: tuple[str, ...]) -> str:
         found = (f"nullif(array_position(headers, '{alias}'), 0)" for alias in aliases)
         return f"int(coalesce({', '.join(found)})) - 1"
 
-    headers = F.when(is_csv_record("header_line"), F.transform(csv_fields("header_line"), normalised))
+    headers = F.transform(split_csv("header_line"), lambda header: F.translate(F.lower(header), " _", ""))
     positions = F.expr(f"array({', '.join(map(position, FIELD_HEADERS.values()))})")
     return (
         selected_files(listing)
         .withColumn("headers", evaluated_once(headers))
-        .withColumns({"n_fields": F.array_size("headers"), "positions": positions})
+        .withColumns({"n_fields": csv_field_count("headers"), "positions": positions})
         .drop("headers")
     )
 
@@ -97,15 +94,14 @@ def parse_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     ``status`` is "trip", "unreadable" (broken CSV or a wrong number of fields) or "bad_start". Layouts
     are joined in as data, so one scan serves any number of them.
     """
-    readable = F.expr("array_size(fields) = n_fields AND concat_ws(',', fields) = csv_line")
-    texts = F.transform("positions", lambda position: csv_value(F.get("fields", position)))
-    status = F.when(F.isnull("texts"), UNREADABLE).when(F.isnull("start_date"), BAD_START).otherwise(TRIP)
+    texts = {name: csv_value(F.expr(f"get(fields, get(positions, {at}))")) for at, name in enumerate(FIELD_HEADERS)}
+    status = F.when(F.isnull("fields"), UNREADABLE).when(F.isnull("start_date"), BAD_START).otherwise(TRIP)
     return (
         lines.where(F.col("csv_line") != "")
         .join(file_layouts(listing), "file_id")
-        .withColumn("fields", evaluated_once(csv_fields("csv_line")))
-        .withColumn("texts", F.when(readable, texts))
-        .selectExpr("*", *(f"get(texts, {at}) AS {name}" for at, name in enumerate(FIELD_HEADERS)))
+        .withColumn("fields", evaluated_once(split_csv("csv_line")))
+        .withColumn("fields", F.when(csv_field_count("fields") == F.col("n_fields"), F.col("fields")))
+        .withColumns(texts)
         .transform(typed_trips)
         .select("line_id", "file_id", "landed_at", "csv_line", status.alias("status"), *TRIP_COLUMNS)
     )

@@ -12,7 +12,7 @@ from spokeflow.functions.columns import sums
 from spokeflow.functions.times import day_number, hour_window
 from spokeflow.operators.stations import newest_reading
 from spokeflow.session import cached, spread_scan
-from spokeflow.sources.inputs import load_stream
+from spokeflow.sources.inputs import load, load_stream
 from spokeflow.sources.station_feed import as_status, complete_readings, readings
 from spokeflow.sources.tables import output_root
 from spokeflow.sources.upserts import PartitionedTable
@@ -39,7 +39,11 @@ def station_status_stream(
 ) -> DataFrame:
     """Append every reading of the feed to ``status_history``, late and repeated ones too."""
     path = f"{output_root(spark, output_dir)}/status_history"
-    status = as_status(readings(load_stream(spark, data_dir, "station_polls", files_per_batch)))
+    arriving = load_stream(spark, data_dir, "station_polls", files_per_batch)
+    if not keep_running:
+        # A backlog is worth all cores. A single minute of polls would only end up in many tiny files.
+        arriving = spread_scan(arriving, sized_like=load(spark, data_dir, "station_polls"))
+    status = as_status(readings(arriving))
     append_stream(status, path, keep_running).awaitTermination()
     return spark.read.schema(status.schema).parquet(path)
 

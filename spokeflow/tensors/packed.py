@@ -35,7 +35,7 @@ from spokeflow.tensors.matrices import (
 from spokeflow.tensors.planes import Planes, PlaneSource
 from spokeflow.tensors.unfolding import Unfolding
 
-CELLS_PER_ROW = 200_000
+CELLS_PER_ROW = 50_000
 # Up to this many stations their Gram matrix, 32 MB at most, is summed in one pass instead of iterated on.
 MAX_GRAM_STATIONS = 2048
 
@@ -90,7 +90,8 @@ class PackedTensor:
         self.spark = cells.sparkSession
         self.n_stations = n_stations
         self.n_times = n_times
-        self._rows = materialize(_packed(cells, n_stations, cells_per_row)).coalesce(task_count(self.spark))
+        stored = materialize(_packed(cells, n_stations, cells_per_row), long_lists=True)
+        self._rows = stored.coalesce(task_count(self.spark))
         self._any_split = n_stations**2 > cells_per_row and not self._rows.where("split_by IS NOT NULL").isEmpty()
 
     def station_factor(self, axis: str, rank: int, tolerance: float = TOLERANCE) -> Factor:

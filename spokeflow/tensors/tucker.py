@@ -21,7 +21,8 @@ from spokeflow.tensors.planes import Planes, Steps
 
 # At rank 30 this allows for some 370,000 stations.
 FACTOR_BROADCAST_LIMIT_BYTES = 128 << 20
-_NEGLIGIBLE_ENERGY = 1e-9
+# A pattern weaker than this share of the strongest drowns in rounding errors.
+_NEGLIGIBLE_ENERGY = 1e-8
 _CP_TOLERANCE = 1e-8
 
 Tensor = PackedTensor | JoinedTensor

@@ -99,6 +99,8 @@ def _early_lines() -> list[str | None]:
         _early(9012, "06/01/2020 10:00", name="x,9"),
         _early(9013, "06/01/2020 10:00", name='""""'),
         _early("#1", "06/01/2020 10:00", name=" "),
+        _early(9015, "06/01/2020 10:00", name='"Two\nLines"'),
+        _early(9016, "06/01/2020 10:00", name="Return\r"),
         "1,2,3",
         _early(9014, "06/01/2020 10:00", name='"' + 'long, "" ' * 5000 + '"'),
     ]

@@ -1,7 +1,11 @@
 """Column functions on hand-made values. The malformed texts are made up for the tests."""
 
+import csv
+import re
 from datetime import date, datetime
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,10 +58,17 @@ def test_times_are_read_day_first_or_year_first(spark):
     assert_maps(spark, parsing.parse_date, {"2020-02-29": date(2020, 2, 29), "2021-02-29": None, "2020-2-1": None})
 
 
-def test_csv_fields_end_at_the_first_malformed_one(spark):
-    cases = {'a,"b,""c""",,""': ["a", 'b,"c"', None, None], 'a,"cut': ["a"], 'a,b"c,d': ["a"], "": [None]}
-    assert_maps(spark, lambda line: F.transform(parsing.csv_fields(line), parsing.csv_value), cases)
-    assert_maps(spark, lambda line: parsing.is_csv_record(line, 2), {'a,","': True, "a,b,c": False, 'a,"': False})
+def test_every_short_csv_line_is_split_by_the_standard_or_rejected(spark):
+    lines = ["".join(letters) for length in range(1, 8) for letters in product(["end", ",", '"'], repeat=length)]
+    fields = parsing.split_csv("line")
+    split = parsing.csv_field_count(fields), F.transform(fields, parsing.csv_value)
+    found = spark.createDataFrame(pa.table({"line": lines})).select("line", *split, parsing.is_csv_record("line", 2))
+    for line, count, values, is_pair in found.collect():
+        if re.fullmatch(r'(("([^"]|"")*"|[^",]*),)+', f"{line},"):
+            assert values[:count] == [value or None for value in next(csv.reader([line]))], line
+        else:
+            assert count is None, line
+        assert is_pair == (count == 2), line
 
 
 def test_json_must_be_whole_but_may_hold_misfits(spark):
@@ -66,7 +77,8 @@ def test_json_must_be_whole_but_may_hold_misfits(spark):
 
 
 def test_hours_ignore_clock_changes_and_the_epoch(spark):
-    cases = {text: at(text).replace(minute=0) for text in ("2022-03-27 01:30", "2022-10-30 01:59", "1969-12-31 23:30")}
+    texts = ("2022-03-27 01:30", "2022-07-01 00:00", "2022-10-30 01:59:59.9", "1969-12-31 23:59:59.5")
+    cases = {text: at(text[:13]) for text in texts}
     assert_maps(spark, lambda text: times.floor_hour(text.cast("timestamp_ntz")), cases)
     night = {"2022-03-27 00:00": [datetime(2022, 3, 27, hour) for hour in range(3)]}
     assert_maps(spark, lambda text: times.hours_from(text.cast("timestamp_ntz"), 3), night)

@@ -19,8 +19,8 @@ SHUFFLES = {
     "required_bikes_and_docks": 2,
     "balance_pacf": 2,
     "fourier_forecast": 2,
+    "rolling_backtest": 2,
     "route_durations": 2,
-    "rolling_backtest": 3,
     "top_stations": 3,
     "forecast_chart_rows": 3,
 }
