@@ -16,7 +16,7 @@ import numpy as np
 
 from spokeflow.models.regression import lagged
 
-_BLOCK = 48
+_BLOCK = 32
 _FORGOTTEN = 1e-18
 
 

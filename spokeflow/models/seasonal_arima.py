@@ -1,19 +1,26 @@
-"""SARIMA(1,0,1)(1,0,1) for short series such as monthly totals."""
+"""Seasonal ARIMA with at most one term of each kind, for short series such as monthly totals."""
 
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from spokeflow.models.arma import INTERVAL_SCHEMA, Outlook
 from spokeflow.models.per_station import map_stations
 from spokeflow.models.regression import lagged
 
 WEIGHTS = ("ar", "sar", "ma", "sma")
+ORDERS = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
+
 _SCHEMA = f"{INTERVAL_SCHEMA}, ar double, sar double, ma double, sma double, mse double, residuals array<double>"
+_CANDIDATE = (
+    "struct<p:int,seasonal_p:int,q:int,seasonal_q:int,ar:double,sar:double,ma:double,sma:double,n_obs:int,mse:double>"
+)
 
 _GRID = np.array(list(product((0.0, -0.5, 0.5, 0.9), repeat=len(WEIGHTS))))
 _MOVES = np.array(list(product((0, -1, 1), repeat=len(WEIGHTS))))
+_TERM_CHOICES = np.array(list(product((0, 1), repeat=len(WEIGHTS))))
 _STRIDES = 0.25 * 0.7 ** np.arange(14)
 
 
@@ -28,15 +35,20 @@ def _residuals(values: np.ndarray, season: int, candidates: np.ndarray) -> np.nd
     return residuals[season + 1 :]
 
 
-def _best_weights(values: np.ndarray, season: int) -> np.ndarray:
-    """Start at the best point of a grid and refine it by a shrinking pattern search."""
+def _best_weights(values: np.ndarray, season: int, terms: np.ndarray) -> np.ndarray:
+    """The weights of several models, each a row of ``terms`` with 1 for the weights that it uses.
+
+    All start at the best point of a grid, which a shrinking pattern search then refines.
+    """
 
-    def best_of(candidates: np.ndarray) -> np.ndarray:
-        return candidates[(_residuals(values, season, candidates) ** 2).sum(axis=0).argmin()]
+    def best_of(options: np.ndarray) -> np.ndarray:
+        candidates = np.where(terms[:, None, :], options, 0.0)
+        squares = (_residuals(values, season, candidates.reshape(-1, len(WEIGHTS))) ** 2).sum(axis=0)
+        return candidates[np.arange(len(terms)), squares.reshape(len(terms), -1).argmin(axis=1)]
 
     best = best_of(_GRID)
     for stride in _STRIDES:
-        best = best_of(np.clip(best + stride * _MOVES, -1, 1))
+        best = best_of(np.clip(best[:, None, :] + stride * _MOVES, -1, 1))
     return best
 
 
@@ -46,10 +58,10 @@ def _lag_weights(short: float, seasonal: float, season: int) -> np.ndarray:
 
 
 def fit_sarima(frame: DataFrame, column: str, season: int, horizon: int) -> DataFrame:
-    """Replace each station's list in ``column`` by its weights, ``mse``, ``residuals`` and forecast intervals."""
+    """Fit (1,0,1)(1,0,1) to each list in ``column``: its weights, ``mse``, ``residuals`` and forecast intervals."""
 
     def fit(values: np.ndarray) -> dict:
-        ar, sar, ma, sma = weights = _best_weights(values, season)
+        ar, sar, ma, sma = weights = _best_weights(values, season, np.ones((1, len(WEIGHTS))))[0]
         residuals = _residuals(values, season, weights[None, :])[:, 0]
         mse = np.mean(residuals**2)
         feedback, echo = -_lag_weights(-ar, -sar, season), _lag_weights(ma, sma, season)
@@ -57,3 +69,36 @@ def fit_sarima(frame: DataFrame, column: str, season: int, horizon: int) -> Data
         return {**intervals, **dict(zip(WEIGHTS, weights)), "mse": mse, "residuals": residuals}
 
     return map_stations(frame, fit, [column], _SCHEMA)
+
+
+def _differenced(column: str, lag: int, order: str) -> Column:
+    """The list less ``order``, 0 or 1, times its values ``lag`` earlier. It shortens by ``lag`` either way."""
+    length = F.array_size(column) - lag
+    later, earlier = F.slice(column, lag + 1, length), F.slice(column, 1, length)
+    return F.zip_with(later, earlier, lambda value, before: value - before * F.col(order))
+
+
+def rank_orders(frame: DataFrame, column: str, season: int) -> DataFrame:
+    """Fit all 64 choices of ``ORDERS`` from 0 and 1 to each station's list, and give each its ``place`` by AIC.
+
+    All are scored on the same steps, so orders of differencing can be compared too. A perfect fit has a
+    null criterion, which ranks first.
+    """
+
+    def fit(values: np.ndarray) -> dict:
+        weights = _best_weights(values, season, _TERM_CHOICES)
+        residuals = _residuals(values, season, weights)
+        fits = zip(_TERM_CHOICES, weights, np.mean(residuals**2, axis=0))
+        return {"fits": [(*terms, *fitted, len(residuals), mse) for terms, fitted, mse in fits]}
+
+    return (
+        frame.withColumn("d", F.explode(F.lit([0, 1])))
+        .withColumn(column, _differenced(column, 1, "d"))
+        .withColumn("seasonal_d", F.explode(F.lit([0, 1])))
+        .withColumn(column, _differenced(column, season, "seasonal_d"))
+        .transform(map_stations, fit, [column], f"fits array<{_CANDIDATE}>")
+        .select("station", "d", "seasonal_d", F.inline("fits"))
+        .withColumn("aic", F.expr("n_obs * ln(mse) + 2 * (p + q + seasonal_p + seasonal_q + 1)"))
+        .withColumn("place", F.row_number().over(Window.partitionBy("station").orderBy("aic", *ORDERS)))
+        .select("station", "place", *ORDERS, *WEIGHTS, "n_obs", "mse", "aic")
+    )

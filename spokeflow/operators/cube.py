@@ -28,7 +28,7 @@ def public_hourly_trips(routes: DataFrame) -> DataFrame:
 
 def station_codes(routes: DataFrame) -> Numbered:
     """One ``code`` per ``station_name`` in either role, in name order."""
-    names = routes.select(F.explode(F.array(*ROUTE)).alias("station_name")).distinct()
+    names = routes.select(F.explode(F.array(*ROUTE)).alias("station_name")).dropna().distinct()
     return numbered(names, "station_name", "code")
 
 
@@ -60,11 +60,12 @@ class TripCube:
 
     @classmethod
     def of(cls, routes: DataFrame) -> "TripCube":
-        """Number the stations and times that occur in some route counts."""
+        """Number the stations and times that occur in some route counts. One scan finds them all."""
+        axes = [*ROUTE, "startdate"]
+        labels = materialize(routes.groupingSets([[axis] for axis in axes], *axes).agg(F.count("*").alias("n_rows")))
+        sizes = labels.select("startdate", "n_rows").dropna()
         stations, times = concurrently(
-            routes.sparkSession,
-            lambda: station_codes(routes),
-            lambda: numbered(value_counts(routes, "startdate"), "startdate", "date_code"),
+            routes.sparkSession, lambda: station_codes(labels), lambda: numbered(sizes, "startdate", "date_code")
         )
         return cls(routes, stations, times)
 
@@ -80,6 +81,19 @@ class TripCube:
             .join(self.times.rows, "startdate")
         )
 
+    def fullest_time(self) -> datetime | None:
+        """The ``startdate`` with the most cells, the earliest on ties, found without building all cells.
+
+        A time has no more cells than rows. So it cannot win with fewer rows than the busiest time has cells.
+        """
+        if not self.times.size:
+            return None
+        (busiest,) = self.times.rows.agg(F.max_by("startdate", "n_rows")).first()
+        to_match = summed_routes(self.routes.where(F.col("startdate") == moment(busiest))).count()
+        contenders = self.routes.join(self.times.rows.where(F.col("n_rows") >= to_match), "startdate", "left_semi")
+        n_cells = value_counts(summed_routes(contenders), "startdate")
+        return n_cells.orderBy(F.desc("n_rows"), "startdate").first().startdate
+
     def balance_matrix(self) -> DataFrame:
         """Per ``startdate``, in time order, the list of every station's ``balances`` by station code.
 
@@ -112,20 +126,6 @@ def plane_norms(routes: DataFrame) -> DataFrame:
     )
 
 
-def fullest_time(routes: DataFrame) -> datetime | None:
-    """The ``startdate`` with the most cells, the earliest on ties, found without building the whole cube.
-
-    A time has no more cells than rows. So it cannot win with fewer rows than the busiest time has cells.
-    """
-    sizes = materialize(value_counts(routes, "startdate"))
-    (busiest,) = sizes.agg(F.max_by("startdate", "n_rows")).first()
-    if busiest is None:
-        return None
-    to_match = summed_routes(routes.where(F.col("startdate") == moment(busiest))).count()
-    contenders = routes.join(sizes.where(F.col("n_rows") >= to_match), "startdate", "left_semi")
-    return value_counts(summed_routes(contenders), "startdate").orderBy(F.desc("n_rows"), "startdate").first().startdate
-
-
 def sparse_rows(plane: DataFrame, stations: Numbered) -> DataFrame:
     """The route counts of one time as a row per origin. A row lists each station at most once."""
     cells = F.sort_array(F.collect_list(F.struct("sd_code", "nooftrips")))

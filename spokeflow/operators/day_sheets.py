@@ -19,14 +19,14 @@ def _listed(name: str, hours: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(hours)})").alias(name)
 
 
-def day_sheets(rows: DataFrame, station: str, measures: Sequence[str]) -> DataFrame:
-    """Sum rows by the column ``station`` and the ``day`` of their ``startdate``, counted from 1970.
+def day_sheets(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Sum rows by ``keys`` and the ``day`` of their ``startdate``, counted from 1970.
 
     Each measure becomes a list of 24 sums, null in the hours without rows.
     """
     lists = (_listed(name, (f"sum({name}) FILTER (WHERE hour = {at})" for at in range(DAY))) for name in measures)
     timed = rows.withColumns({"day": day_number("startdate"), "hour": hour_of_day("startdate")})
-    return timed.groupBy(station, "day").agg(*lists)
+    return timed.groupBy(*keys, "day").agg(*lists)
 
 
 def merged_by_key(sheets: DataFrame, *, by_station: bool = False) -> DataFrame:
@@ -44,12 +44,17 @@ def merged_by_key(sheets: DataFrame, *, by_station: bool = False) -> DataFrame:
     return sheets.groupBy("station", "day").agg(*lists)
 
 
-def hourly_sums(rows: DataFrame, measures: Sequence[str], *, by_station: bool = False) -> DataFrame:
-    """Sum rows with a raw ``station_name`` per hour and ``station`` key, for the hours that have any."""
-    sheets = merged_by_key(day_sheets(rows, "station_name", measures), by_station=by_station)
+def active_hours(sheets: DataFrame, key: str = "station") -> DataFrame:
+    """Day sheets as ``startdate``, their key and the measures, for the hours that had rows."""
+    measures = sheets.drop(key, "day").columns
     hours = hours_from(from_hour_number(F.col("day") * DAY), DAY)
     return (
         sheets.select("*", F.posexplode(hours).alias("hour", "startdate"))
-        .selectExpr("startdate", "station", *(f"{name}[hour] AS {name}" for name in measures))
+        .selectExpr("startdate", key, *(f"{name}[hour] AS {name}" for name in measures))
         .where(F.coalesce(*measures).isNotNull())
     )
+
+
+def hourly_sums(rows: DataFrame, measures: Sequence[str], *, by_station: bool = False) -> DataFrame:
+    """Sum rows with a raw ``station_name`` per hour and ``station`` key, for the hours that have any."""
+    return active_hours(merged_by_key(day_sheets(rows, ["station_name"], measures), by_station=by_station))

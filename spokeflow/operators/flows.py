@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.columns import all_present, sums
 from spokeflow.functions.names import station_key
 from spokeflow.functions.times import hour_window
-from spokeflow.operators.day_sheets import hourly_sums
+from spokeflow.operators.day_sheets import active_hours, day_sheets, hourly_sums, merged_by_key
 from spokeflow.periods import Period
 from spokeflow.sources.scratch import materialize
 
@@ -77,16 +77,17 @@ def net_balance(routes: DataFrame) -> DataFrame:
 
 def unambiguous_net_balance(routes: DataFrame) -> DataFrame:
     """Net balance without the departures, or arrivals, of a key spelled in several ways in that role."""
-    ends, role = route_ends(routes), ["station_name", "arriving"]
-    only_spellings = materialize(
-        ends.select(role)
+    role = ["station_name", "arriving"]
+    sheets = materialize(day_sheets(route_ends(routes), role, ["balance"]))
+    only_spellings = (
+        sheets.select(role)
         .distinct()
         .groupBy(station_key("station_name"), "arriving")
         .agg(F.min("station_name").alias("station_name"), F.count("*").alias("spellings"))
         .where("spellings = 1")
         .select(role)
     )
-    return hourly_sums(ends.join(only_spellings, role, "left_semi"), ["balance"])
+    return active_hours(merged_by_key(sheets.join(only_spellings, role, "left_semi").drop("arriving")))
 
 
 def balances_side_by_side(balances: DataFrame, stations: Sequence[str]) -> DataFrame:

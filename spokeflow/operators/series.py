@@ -17,11 +17,15 @@ from spokeflow.operators.day_sheets import day_sheets, merged_by_key
 from spokeflow.operators.flows import route_ends
 from spokeflow.periods import Period
 from spokeflow.session import spread_by
-from spokeflow.sources.scratch import materialize
 
 _HOURS_PER_BLOCK = 256
 
 
+def balance_sheets(routes: DataFrame, period: Period) -> DataFrame:
+    """The period's route counts netted per raw station name, as day sheets. This is the step that reads the trips."""
+    return day_sheets(route_ends(routes.where(period.contains("startdate"))), ["station_name"], ["balance"])
+
+
 @dataclass(frozen=True)
 class StationSeries:
     """A frame with one row per ``station`` whose ``balances`` list covers every hour of ``period``."""
@@ -30,23 +34,18 @@ class StationSeries:
     period: Period
 
     @classmethod
-    def from_routes(cls, routes: DataFrame, period: Period, *, reused: bool = False) -> "StationSeries":
-        """Net the period's route counts per station and hour.
-
-        For a series that is ``reused`` by several actions, the trips are read once and their sums stored.
-        """
-        ends = route_ends(routes.where(period.contains("startdate")))
-        by_name = day_sheets(ends, "station_name", ["balance"])
-        return cls._from_sheets(merged_by_key(materialize(by_name) if reused else by_name, by_station=True), period)
+    def from_sheets(cls, sheets: DataFrame, period: Period) -> "StationSeries":
+        """Merge the spellings in :func:`balance_sheets` and fill their gaps."""
+        return cls._filled(merged_by_key(sheets, by_station=True), period)
 
     @classmethod
     def from_balances(cls, balances: DataFrame, period: Period) -> "StationSeries":
         """Fill the gaps in rows of ``station``, ``startdate`` and ``balance``."""
-        sheets = day_sheets(balances.where(period.contains("startdate")), "station", ["balance"])
-        return cls._from_sheets(spread_by(sheets, "station"), period)
+        sheets = day_sheets(balances.where(period.contains("startdate")), ["station"], ["balance"])
+        return cls._filled(spread_by(sheets, "station"), period)
 
     @classmethod
-    def _from_sheets(cls, sheets: DataFrame, period: Period) -> "StationSeries":
+    def _filled(cls, sheets: DataFrame, period: Period) -> "StationSeries":
         hours = F.expr(f"array({', '.join(f'coalesce(get(balance, {hour}), 0)' for hour in range(DAY))})")
         day = F.col("day") - (period.first - EPOCH).days
         days = dense_vector(day, hours, period.n_days, zero=F.expr(f"array_repeat(0L, {DAY})"))

@@ -10,7 +10,6 @@ from spokeflow.functions.times import EPOCH
 from spokeflow.operators.cube import (
     ROUTE_CODES,
     TripCube,
-    fullest_time,
     plane_norms,
     public_hourly_trips,
     sparse_rows,
@@ -74,10 +73,10 @@ def cube_plane_norms(spark: SparkSession, data_dir: str, *, period: Period | Non
 
 def od_matrix_at_hour(spark: SparkSession, data_dir: str, *, hour: datetime | None = None) -> DataFrame:
     """Cut one hour's origin x destination matrix out of the cube; by default the hour with the most cells."""
-    trips = _hourly_trips(spark, data_dir, None)
+    cube = TripCube.of(_hourly_trips(spark, data_dir, None))
     # An empty cube has no fullest hour, and then any hour gives the empty answer.
-    chosen, stations = concurrently(spark, lambda: hour or fullest_time(trips) or EPOCH, lambda: station_codes(trips))
-    return sparse_rows(_hourly_trips(spark, data_dir, Period(chosen, chosen)), stations)
+    hour = hour or cube.fullest_time() or EPOCH
+    return sparse_rows(_hourly_trips(spark, data_dir, Period(hour, hour)), cube.stations)
 
 
 def export_balance_matrix(

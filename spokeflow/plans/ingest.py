@@ -149,7 +149,12 @@ def upsert_landed_trips(spark: SparkSession, data_dir: str, *, output_dir: str |
         return materialize(ranked.where("age = 1 AND rental_id IS NOT NULL").select(*trip_files.TRIP_COLUMNS))
 
     stored, changes = concurrently(spark, lambda: history.read_or_build(first_history), latest_changes)
-    known = stored.select("rental_id").join(changes, "rental_id", "left_semi").distinct()
-    labelled = changes.join(known.withColumn("outcome", F.lit("updated")), "rental_id", "left")
-    history.upsert(labelled.fillna({"outcome": "inserted"}).select(stored.columns))
+    known = materialize(stored.select("rental_id").distinct().join(changes, "rental_id", "left_semi"))
+
+    def labelled(how: str, outcome: str) -> DataFrame:
+        return changes.join(known, "rental_id", how).withColumn("outcome", F.lit(outcome)).select(stored.columns)
+
+    # A run that stops between the two writes repeats the updates next time, which changes nothing.
+    history.update(labelled("left_semi", "updated"))
+    history.append(labelled("left_anti", "inserted"))
     return history.read()

@@ -1,17 +1,19 @@
 """The batch path from raw inputs to the tables that station models are trained on."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import moment
 from spokeflow.operators import flows
 from spokeflow.operators.broadcasts import join_side
+from spokeflow.operators.day_sheets import active_hours
 from spokeflow.operators.encoding import FEATURES, FeatureEncoder
-from spokeflow.operators.series import StationSeries
+from spokeflow.operators.series import StationSeries, balance_sheets
 from spokeflow.periods import HISTORY, Period
 from spokeflow.plans import features
 from spokeflow.plans.trips import counted_rentals
 from spokeflow.session import concurrently
+from spokeflow.sources.scratch import materialize
 from spokeflow.sources.tables import Table, output_root, table_name
 
 MIN_ROWS = 10
@@ -90,6 +92,12 @@ def station_model_table(
     return table.read_or_build(build).where(period.contains("startdate"))
 
 
+def _enough_rows(hourly: DataFrame, sheets: DataFrame) -> bool:
+    (feature_rows,) = hourly.selectExpr("coalesce(sum(raw_rows), 0)").first()
+    balance_hours = active_hours(sheets, "station_name").select("startdate").distinct().count()
+    return min(feature_rows, balance_hours) >= MIN_ROWS
+
+
 def station_split_sets(
     spark: SparkSession,
     data_dir: str,
@@ -112,45 +120,40 @@ def station_split_sets(
     if sets.exists():
         return sets.read()
 
-    trips = counted_rentals(spark, data_dir, period)
-    hourly, balance_hours = concurrently(
+    hourly, sheets = concurrently(
         spark,
         lambda: features.hourly_summary(spark, data_dir, period),
-        lambda: trips.select(period.position("startdate")).distinct().count(),
+        lambda: materialize(balance_sheets(counted_rentals(spark, data_dir, None), period)),
     )
-    if min(balance_hours, hourly.agg(F.sum("raw_rows")).first()[0] or 0) < MIN_ROWS:
+    if not _enough_rows(hourly, sheets):
         return spark.createDataFrame([], SPLIT_SCHEMA)
 
     split = F.coalesce(*(F.when(days.contains("startdate"), name) for name, days in splits.items()))
     encoder = FeatureEncoder.fit(hourly.where(splits["train"].contains("startdate")))
     encoder.save(Table(spark, f"{root}/{table_name('split_encoder', *tags)}"))
     encoded = encoder.transform(hourly).withColumn("split", split).where("split IS NOT NULL")
-    return sets.replace(_with_features(StationSeries.from_routes(trips, period.whole_days()), encoded, "split"))
+    return sets.replace(_with_features(StationSeries.from_sheets(sheets, period.whole_days()), encoded, "split"))
 
 
 def load_training_sets(
     spark: SparkSession, data_dir: str, *, period: Period = HISTORY, output_dir: str | None = None
 ) -> DataFrame:
     """Report the size of each station's stored sets, and whether all three are large enough to fit on."""
-    stored = station_split_sets(spark, data_dir, period=period, output_dir=output_dir)
-    sizes = (
-        stored.where(F.col("startdate").between(moment(period.first), moment(period.last)))
-        .groupBy("station", "split")
-        .agg(
-            F.expr(
-                "struct(count(*) AS n_rows, count_if(balance != 0) AS active_hours,"
-                " min(startdate) AS first_hour, max(startdate) AS last_hour) AS size"
-            )
+
+    def summary(split: str) -> Column:
+        hour = F.when(F.col("split") == split, F.col("startdate"))
+        return F.struct(
+            F.lit(split).alias("split"),
+            F.count(hour).alias("n_rows"),
+            F.count(F.when(F.col("balance") != 0, hour)).alias("active_hours"),
+            F.min(hour).alias("first_hour"),
+            F.max(hour).alias("last_hour"),
         )
-    )
+
     return (
-        sizes.groupBy("station")
-        .agg(
-            F.expr("map_from_entries(collect_list(struct(split, size))) AS sizes"),
-            F.expr(f"count_if(size.n_rows >= {MIN_ROWS}) = {len(SPLIT_NAMES)} AS usable"),
-        )
-        .withColumn("split", F.explode(F.lit(list(SPLIT_NAMES))))
-        .withColumn("size", F.expr("sizes[split]"))
-        .select("station", "split", "size.*", "usable")
-        .fillna(0)
+        station_split_sets(spark, data_dir, period=period, output_dir=output_dir)
+        .where(F.col("startdate").between(moment(period.first), moment(period.last)))
+        .groupBy("station")
+        .agg(F.array(*map(summary, SPLIT_NAMES)).alias("sets"))
+        .select("station", F.inline("sets"), (F.array_min("sets.n_rows") >= MIN_ROWS).alias("usable"))
     )

@@ -10,18 +10,23 @@ from spokeflow.models.unit_root import unit_root_test
 from spokeflow.operators import correlation, resampling, windows
 from spokeflow.operators.broadcasts import join_side
 from spokeflow.operators.scaling import min_max_scaler, robust_scaler, split_by_share
-from spokeflow.operators.series import StationSeries
+from spokeflow.operators.series import StationSeries, balance_sheets
 from spokeflow.periods import HISTORY, HISTORY_MONTHS, VALIDATION, Period
 from spokeflow.plans.features import bank_holidays
 from spokeflow.plans.trips import counted_rentals
+from spokeflow.sources.scratch import materialize
 from spokeflow.sources.tables import Table, output_root
 
 
 def balance_series(
     spark: SparkSession, data_dir: str, period: Period, station: str | None = None, *, reused: bool = False
 ) -> StationSeries:
-    """The hourly balance series of all stations with trips in the period, or of one station key."""
-    return StationSeries.from_routes(counted_rentals(spark, data_dir, None), period, reused=reused).only(station)
+    """The hourly balance series of all stations with trips in the period, or of one station key.
+
+    For a series that is ``reused`` by several actions, the trips are read once and their sums stored.
+    """
+    sheets = balance_sheets(counted_rentals(spark, data_dir, None), period)
+    return StationSeries.from_sheets(materialize(sheets) if reused else sheets, period).only(station)
 
 
 def station_hourly_series(

@@ -50,7 +50,8 @@ class TextTable(Table):
 class MatrixCsvTable(Table):
     """Rows of a ``startdate`` and a list of ``width`` ``balances``, kept as CSV with a column per element.
 
-    Lines are joined and split as text, because a plan with thousands of columns would not compile.
+    A plan with thousands of columns would not compile. But a JSON list of integers without its brackets
+    is a CSV line already, so the lists go through the JSON writer and parser.
     """
 
     def __init__(self, spark: SparkSession, path: str, width: int) -> None:
@@ -58,7 +59,7 @@ class MatrixCsvTable(Table):
         self._header = ",".join(["startdate", *map(str, range(width))])
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        lines = rows.selectExpr("concat_ws(',', string(startdate), CAST(balances AS array<string>))")
+        lines = rows.selectExpr("concat_ws(',', string(startdate), btrim(to_json(balances), '[]'))")
         # With another separator the writer sees one column, and leaves the commas in it unquoted.
         lines.toDF(self._header).write.csv(folder, header=True, sep=";")
 
@@ -68,6 +69,6 @@ class MatrixCsvTable(Table):
             .where("NOT startswith(value, 'startdate')")
             .selectExpr(
                 "CAST(substring_index(value, ',', 1) AS timestamp_ntz) AS startdate",
-                "CAST(split(substr(value, instr(value, ',') + 1), ',') AS array<bigint>) AS balances",
+                "from_json(concat(regexp_replace(value, '^[^,]*,', '['), ']'), 'array<bigint>') AS balances",
             )
         )

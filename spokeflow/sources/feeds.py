@@ -1,5 +1,7 @@
 """Fetched JSON documents: hourly weather, sun times and bank holidays."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,12 @@ def _side_by_side(*arrays: str) -> Column:
     return F.inline(F.arrays_zip(*(F.expr(f"coalesce({name}, array())") for name in arrays)))
 
 
-def weather_readings(documents: DataFrame) -> DataFrame:
-    """One row per valid time in the weather documents."""
-    fields = ",".join(["time:array<string>", *(f"{array}:array<double>" for array in WEATHER_ARRAYS.values())])
+def weather_readings(documents: DataFrame, arrays: Mapping[str, str] = WEATHER_ARRAYS) -> DataFrame:
+    """One row per valid time in the weather documents, with a column for each of the feed's ``arrays``."""
+    fields = ",".join(["time:array<string>", *(f"{array}:array<double>" for array in arrays.values())])
     return (
         _section(documents, "weather_hourly", "hourly", fields)
-        .select(_side_by_side("time", *WEATHER_ARRAYS.values()).alias("startdate", *WEATHER))
+        .select(_side_by_side("time", *arrays.values()).alias("startdate", *arrays))
         .withColumn("startdate", evaluated_once(parse_feed_time("startdate")))
         .where("startdate IS NOT NULL")
     )

@@ -9,6 +9,7 @@ from spokeflow.session import cached
 from spokeflow.sources.tables import Table
 
 _PARTITION = "part"
+_UPDATES = "updates"
 
 
 class PartitionedTable(Table):
@@ -62,10 +63,11 @@ class PartitionedTable(Table):
 
 
 class KeyedTable(Table):
-    """A large table in which appended rows replace all earlier rows with their key.
+    """A large table whose rows can be updated by key.
 
-    Changes that are scattered over the whole table would have every partition rewritten. So they
-    are only appended, applied when the table is read, and folded in once ``max_pending`` have piled up.
+    Updates that are scattered over the whole table would have every partition rewritten. So they are
+    only appended, applied when the table is read, and folded in once more than ``max_pending`` wait.
+    While they are few Spark broadcasts their keys, and reading shuffles nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str, max_pending: int = 8) -> None:
@@ -73,15 +75,17 @@ class KeyedTable(Table):
         self._key = key
         self._max_pending = max_pending
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Apply ``changes``, one row per key. Doing so twice is harmless."""
-        self.append(changes)
-        if len(self.folders()) > self._max_pending + 1:
+    def update(self, rows: DataFrame) -> None:
+        """Let each row replace all stored rows with its key. Doing so twice is harmless."""
+        self.append(rows, _UPDATES)
+        if sum(folder.endswith(_UPDATES) for folder in self.folders()) > self._max_pending:
             self.replace(self.read())
 
     def _load(self, folders: list[str]) -> DataFrame:
         rows = super()._load(folders[:1])
         for folder in folders[1:]:
-            changes = super()._load([folder])
-            rows = rows.join(changes, self._key, "left_anti").select(rows.columns).unionByName(changes)
+            newer = super()._load([folder])
+            if folder.endswith(_UPDATES):
+                rows = rows.join(newer, self._key, "left_anti").select(rows.columns)
+            rows = rows.unionByName(newer)
         return rows

@@ -129,3 +129,20 @@ def test_monthly_model_follows_from_its_weights_and_beats_the_grid(spark, data_d
         assert_close([past.upper_bound - past.expected, past.expected - past.lower_bound], 1.96 * np.sqrt(mse))
         assert_close(past.surprise.fillna(0) * np.sqrt(mse), residuals)
         assert str(past.month_start.iloc[0]) == "2021-02-01"
+
+
+def test_monthly_orders_are_scored_on_the_same_months_and_ranked(spark, data_dir):
+    monthly = expected(data_dir, "monthly_station_trips").to_pandas().sort_values("month_start")
+    ranked = as_pandas(autoregression.monthly_order_search(spark, data_dir), "place")
+    for (station, rows), (same, own) in zip(ranked.groupby("station"), monthly.groupby("station"), strict=True):
+        assert (station, list(rows.place)) == (same, list(range(1, 65)))
+        assert not rows.duplicated(["p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q"]).any()
+        assert rows.aic.fillna(-np.inf).is_monotonic_increasing
+        for row in rows.itertuples():
+            values = np.diff(own.trips[:41], row.d)
+            values = (values[12:] - values[:-12] if row.seasonal_d else values)[-28:]
+            used = np.array([row.p, row.seasonal_p, row.q, row.seasonal_q])
+            _, residuals = run_sarima(values, [], used * [row.ar, row.sar, row.ma, row.sma], 28, 28)
+            assert_close([row.n_obs, row.mse], [15, np.mean(residuals**2)])
+            assert row.mse <= np.mean(values[13:] ** 2) * (1 + 1e-9)
+            assert_close(row.aic, 15 * np.log(row.mse) + 2 * (used.sum() + 1) if row.mse else np.nan)

@@ -23,7 +23,7 @@ def fourier_curve(train):
     return terms[N_TRAIN:] @ np.linalg.lstsq(terms[:N_TRAIN], train)[0]
 
 
-@pytest.mark.parametrize("length", [1, 47, 48, 49, 1000])
+@pytest.mark.parametrize("length", [1, 31, 32, 33, 47, 48, 49, 1000])
 def test_blockwise_recursion_equals_the_stepwise_one(length):
     values = np.random.default_rng(length).normal(size=length)
     recursion = Recursion(np.array([[1, 1], [0, 0.9]]), np.array([0.3, 0.02]), np.array([1, 0.9]))

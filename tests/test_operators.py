@@ -7,11 +7,11 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from spokeflow.operators import flows
-from spokeflow.operators.cube import fullest_time
+from spokeflow.operators.cube import TripCube
 from spokeflow.operators.neighbours import nearest_neighbours
 from spokeflow.operators.ordering import numbered
 from spokeflow.operators.quantiles import Span, exact_quantiles
-from spokeflow.operators.series import StationSeries
+from spokeflow.operators.series import StationSeries, balance_sheets
 from spokeflow.operators.windows import daily_swings, with_preceding_rows
 from spokeflow.periods import Period
 from tests.awkward import at
@@ -75,13 +75,14 @@ def test_windows_reach_across_block_borders(spark):
 def test_the_fullest_hour_need_not_be_the_busiest(spark):
     one_route = [("2022-01-01 08:00", "A", "B", 1)] * 9
     two_routes = [(time, origin, "B", 1) for time in ("2022-01-01 10:00", "2022-01-01 09:00") for origin in "AC"]
-    assert fullest_time(routes(spark, *one_route, *two_routes)) == at("2022-01-01 09:00")
+    assert TripCube.of(routes(spark, *one_route, *two_routes)).fullest_time() == at("2022-01-01 09:00")
 
 
 def test_a_series_may_begin_and_end_within_a_day(spark):
     times = ("2022-03-26 21:59", "2022-03-26 22:00", "2022-03-27 01:30", "2022-03-27 03:00")
     counts = routes(spark, *((time, "A", "B", trips) for trips, time in enumerate(times, 1)))
-    series = StationSeries.from_routes(counts, Period.of("2022-03-26T22", "2022-03-27T02")).only("a")
+    night = Period.of("2022-03-26T22", "2022-03-27T02")
+    series = StationSeries.from_sheets(balance_sheets(counts, night), night).only("a")
     rows = series.rows(before=-1, after=2).orderBy("t").select(F.hour("startdate"), "balance", "before", "after")
     assert rows.collect() == [(22, -2, None, 0), (23, 0, -2, -3), (0, 0, 0, 0), (1, -3, 0, None), (2, 0, -3, None)]
     assert [row[2:] for row in daily_swings(series).orderBy("trip_date").collect()] == [(2, 0, -2), (3, 0, -3)]

@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from spokeflow.operators.encoding import FeatureEncoder, summarise_rows
 from spokeflow.periods import Period
 from spokeflow.plans import cubes, features, preparation, series
+from spokeflow.sources.feeds import weather_readings
+from spokeflow.sources.inputs import load
 from spokeflow.sources.tables import Table
 from tests.awkward import at, awkward_tables, trip
 from tests.support import as_pandas, assert_same_rows, expected, write_inputs, written_files
@@ -78,6 +80,12 @@ def test_the_calendar_is_built_from_delivered_csv_files(spark, empty_dir, tmp_pa
     ]
 
 
+def test_further_weather_arrays_can_be_read(spark, small_dir):
+    readings = weather_readings(load(spark, small_dir, "feed_documents"), {"wet": "precipitation"})
+    assert readings.columns == ["startdate", "wet"]
+    assert not readings.where("wet > 0").isEmpty()
+
+
 def test_an_event_can_count_on_every_day_it_lasts(spark, awkward_dir):
     day = Period.of("2022-03-27", "2022-03-27")
     raw = features.build_raw_features(spark, awkward_dir, period=day, every_event_day=True)

@@ -72,9 +72,9 @@ def test_a_merge_rewrites_only_its_partitions_and_only_once(spark, output_dir):
 def test_keyed_changes_replace_all_rows_of_their_key_and_are_folded_in(spark, output_dir):
     table = KeyedTable(spark, output_dir, "key", max_pending=1)
     table.replace(amounts(spark, {1: 1, 2: 2}).union(amounts(spark, {1: 1, 2: 2})))
-    table.upsert(amounts(spark, {2: 20, 3: 30}))
+    table.update(amounts(spark, {2: 20, 3: 30}))
     assert (stored(table), len(table.folders())) == ([(1, 1), (1, 1), (2, 20), (3, 30)], 2)
-    table.upsert(amounts(spark, {3: 31}))
+    table.update(amounts(spark, {3: 31}))
     assert (stored(table), len(table.folders())) == ([(1, 1), (1, 1), (2, 20), (3, 31)], 1)
 
 
