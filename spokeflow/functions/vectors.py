@@ -17,6 +17,7 @@ def dense_vector(position: Column | str, value: Column | str, length: int, zero:
     position = as_column(position).cast("int")
     entry = F.when(position.isNotNull(), F.struct(position.alias("at"), as_column(value).alias("value")))
     entries = F.sort_array(F.collect_list(entry))
+    # Each entry is preceded by the gap since the one before. The last gap has no entry and runs to the end.
     gap_starts = F.concat(F.array(F.lit(0)), F.transform(entries, lambda each: each.at + 1))
 
     def zeros_then_value(each: Column, gap_start: Column) -> Column:

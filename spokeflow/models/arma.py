@@ -50,6 +50,13 @@ def _invertible(ma: np.ndarray) -> np.ndarray:
     return np.poly(roots / np.maximum(np.abs(roots), 1))[1:].real
 
 
+def _without_drift(target: np.ndarray, regressors: np.ndarray, fit: Fit) -> Fit:
+    """Solve once more for what rounding left in the residuals. Several roots near the unit circle magnify it."""
+    leftover = target - fit.weights @ regressors - np.convolve(fit.residuals, [1.0, *fit.ma])[: len(target)]
+    residuals = fit.residuals + undo_moving_average(leftover, fit.ma)
+    return fit._replace(residuals=residuals, mse=residuals @ residuals / len(residuals))
+
+
 def refine(target: np.ndarray, regressors: np.ndarray, weights: np.ndarray, ma: np.ndarray) -> Fit:
     """Take Gauss-Newton steps from the given weights, shortened until they lower the squared residuals."""
     n_weights, order = len(weights), len(ma)
@@ -66,7 +73,7 @@ def refine(target: np.ndarray, regressors: np.ndarray, weights: np.ndarray, ma:
                 break
         if (start.mse - fit.mse) * len(target) <= _NEGLIGIBLE_AIC * fit.mse:
             break
-    return fit
+    return _without_drift(target, regressors, fit) if order > 1 else fit
 
 
 def _autoregress(history: np.ndarray, ar: np.ndarray, pushes: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Holidays, city events and the conditions that hold in each hour."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from spokeflow.sources.feeds import WEATHER, feed_holidays, sun_times, weather_r
 # The years that each source of holidays is trusted for, and the feed's dates that are corrected.
 LAST_FEED_YEAR = 2023
 LIST_YEARS = (2014, 2018)
-MOVED_HOLIDAYS = {"2023-01-02": "2023-01-01"}
+MOVED_HOLIDAYS = {date(2023, 1, 2): date(2023, 1, 1)}
 
 # Titles of the hand-kept holiday list and what the calendar calls them.
 LIST_TITLES = {
@@ -46,7 +48,7 @@ def days_off(documents: DataFrame, holiday_list: DataFrame) -> DataFrame:
     """The bank holidays of the feed and of the older list. A day that both know comes twice."""
     corrected = F.col("holiday_date")
     for wrong, right in MOVED_HOLIDAYS.items():
-        corrected = F.when(F.expr(f"holiday_date = DATE '{wrong}'"), F.expr(f"DATE '{right}'")).otherwise(corrected)
+        corrected = F.when(F.col("holiday_date") == wrong, right).otherwise(corrected)
     from_feed = (
         feed_holidays(documents)
         .where(F.year("holiday_date") <= LAST_FEED_YEAR)
@@ -80,7 +82,7 @@ def with_event_zone(events: DataFrame) -> DataFrame:
         .when(all_present("lat", "lon"), zone_name("lat", "lon"))
         .otherwise(OTHER)
     )
-    flags = (f"int(zone IN ('{zone}', '{CITY_WIDE}')) AS {flag}" for zone, flag in zip(_FLAGGED_ZONES, ZONE_FLAGS))
+    flags = (f"int(zone IN ('{name}', '{CITY_WIDE}')) AS {flag}" for name, flag in zip(_FLAGGED_ZONES, ZONE_FLAGS))
     return (
         events.withColumns({"lat": parse_decimal("event_latitude"), "lon": parse_decimal("event_longitude")})
         .withColumn("zone", zone)
@@ -112,11 +114,13 @@ def hourly_conditions(weather: DataFrame, school_breaks: DataFrame, strike_days:
 
 def event_days(calendar: DataFrame, period: Period, every_day: bool = False) -> DataFrame:
     """Events with the ``date`` in the period that they count on: their first, or each day they last."""
-    first, last = f"DATE '{period.first.date()}'", f"DATE '{period.last.date()}'"
+    first, last = F.lit(period.first.date()), F.lit(period.last.date())
     if not every_day:
-        return calendar.withColumn("date", F.col("event_start_date")).where(f"date BETWEEN {first} AND {last}")
-    begins, ends = f"greatest(event_start_date, {first})", f"least(greatest(event_start_date, event_end_date), {last})"
-    return calendar.where(f"{begins} <= {ends}").selectExpr("*", f"explode(sequence({begins}, {ends})) AS date")
+        return calendar.withColumn("date", F.col("event_start_date")).where(F.col("date").between(first, last))
+    # An event without an end, or with one before its start, lasts a day.
+    begins = F.greatest("event_start_date", first)
+    ends = F.least(F.greatest("event_start_date", "event_end_date"), last)
+    return calendar.where(begins <= ends).withColumn("date", F.explode(F.sequence(begins, ends)))
 
 
 def raw_features(conditions: DataFrame, events: DataFrame, period: Period) -> DataFrame:
@@ -125,7 +129,8 @@ def raw_features(conditions: DataFrame, events: DataFrame, period: Period) -> Da
     Quiet days get a blank event so that the join is an inner one: unlike an outer join it can split a
     day crowded with events over many tasks.
     """
-    days = conditions.sparkSession.range(period.n_days).selectExpr(f"DATE '{period.first.date()}' + int(id) AS date")
+    day = F.date_add(F.lit(period.first.date()), F.col("id").cast("int"))
+    days = conditions.sparkSession.range(period.n_days).select(day.alias("date"))
     quiet_days = days.join(events.select("date").distinct(), "date", "left_anti")
     padded = spread_by(events.unionByName(quiet_days, allowMissingColumns=True))
     return (

@@ -11,10 +11,12 @@ from spokeflow.functions.times import DATE_PARTS, date_parts
 from spokeflow.functions.vectors import dense_vector
 from spokeflow.operators.calendars import ZONE_FLAGS, with_event_zone
 from spokeflow.operators.ordering import Numbered
+from spokeflow.operators.profiling import value_counts
 from spokeflow.session import spread_by
 from spokeflow.sources.feeds import WEATHER
 from spokeflow.sources.tables import Table
 
+# Each flag, and the condition on a raw feature row that raises it for the row's hour.
 _FLAG_CONDITIONS = {
     "new_line": "new_line",
     "lockdown": "lockdown",
@@ -32,6 +34,7 @@ def _with_event_counts(rows: DataFrame) -> DataFrame:
 
 
 def _per_hour(rows: DataFrame, choose_weather: Callable[[str], Column]) -> DataFrame:
+    """The covariates of each hour, and the number of ``raw_rows`` that they stand for."""
     return rows.groupBy("startdate").agg(
         *(F.expr(f"max(if({condition}, 1, 0)) AS {name}") for name, condition in _FLAG_CONDITIONS.items()),
         *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in EVENT_COUNTS),
@@ -90,22 +93,22 @@ def title_vectors(conditions: DataFrame, events: DataFrame, vocabulary: Numbered
     The vector is built once per day and then multiplied by the hour's number of condition rows.
     """
     daily = (
-        events.groupBy("date", "event_title")
-        .count()
+        value_counts(events, "date", "event_title")
         .join(vocabulary.rows, "event_title", "left")
         .groupBy("date")
         .agg(
-            dense_vector("position", "count", vocabulary.size).alias("per_row"),
-            F.expr("max(int(event_title IS NULL)) AS untitled"),
+            dense_vector("position", "n_rows", vocabulary.size).alias("day_counts"),
+            F.max(F.isnull("event_title").cast("int")).alias("untitled"),
         )
     )
+    title_counts = (
+        F.when(F.isnull("day_counts"), F.array_repeat(F.lit(0).cast("bigint"), vocabulary.size))
+        .when(F.col("n_rows") == 1, F.col("day_counts"))
+        .otherwise(F.transform("day_counts", lambda count: count * F.col("n_rows")))
+    )
+    # The vectors grow with the vocabulary, which Spark's size estimate knows nothing of, so they are not broadcast.
     return (
-        spread_by(conditions.groupBy("date", "startdate").count(), "date")
+        spread_by(value_counts(conditions, "date", "startdate"), "date")
         .join(daily.hint("merge"), "date", "left")
-        .selectExpr(
-            "startdate",
-            f"CASE WHEN per_row IS NULL THEN array_repeat(0L, {vocabulary.size}) WHEN count = 1 THEN per_row"
-            " ELSE transform(per_row, n -> n * count) END AS title_counts",
-            "coalesce(untitled, 1) AS no_event",
-        )
+        .select("startdate", title_counts.alias("title_counts"), F.coalesce("untitled", F.lit(1)).alias("no_event"))
     )

@@ -5,57 +5,68 @@ distance does and neither the poles nor the date line are special. Space is cut
 many levels. Each spot takes the smallest cell around it that holds enough stations; the farthest
 corner of what that cell holds bounds how far its neighbours can be, and only cells within that reach
 are searched. Cells shrink where stations crowd, so a cell is searched by only a few spots.
+
+Spark does not allow for exploded rows when it sizes a side, so the joins on cells opt out of broadcasting.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.geography import EARTH_RADIUS_M, great_circle_m
 from spokeflow.sources.scratch import materialize
 
-_AXES = ("x", "y", "z")
-_SPOT = ("lat", "lon")
-_CELL = ("level", "cell_x", "cell_y", "cell_z")
+_AXES = ["x", "y", "z"]
+_SPOT = ["lat", "lon"]
+_CELL = ["level", "cell_x", "cell_y", "cell_z"]
+
 # One cell holds the whole globe at level 0; at the finest level a cell is about 3 mm wide.
 _FINEST_LEVEL = 33
 # Distances tie when equal to the millimetre, so the search reaches a little further than it must.
 _SLACK = 0.002 / EARTH_RADIUS_M
 
 
-def _cell(coordinate: str) -> str:
-    return f"floor(({coordinate} + 2) * pow(2, level - 2))"
+def _cell(coordinate: str) -> Column:
+    """The number along one axis of the cell that holds a coordinate, at the row's ``level``."""
+    return F.expr(f"floor(({coordinate} + 2) * pow(2, level - 2))")
 
 
-def _at_every_level(points: DataFrame) -> DataFrame:
-    return points.selectExpr("*", f"explode(sequence(0, {_FINEST_LEVEL})) AS level").selectExpr(
-        "*", *(f"{_cell(axis)} AS cell_{axis}" for axis in _AXES)
+def _candidates(located: DataFrame, wanted: int) -> DataFrame:
+    """The first ``wanted`` stations of each spot, numbered by ``turn``, as points on the unit sphere."""
+    lat, lon = F.radians("lat"), F.radians("lon")
+    return (
+        located.withColumn("turn", F.row_number().over(Window.partitionBy(_SPOT).orderBy("station")))
+        .where(F.col("turn") <= wanted)
+        .withColumns({"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)})
     )
 
 
-def _closest(pairs: DataFrame, keys: tuple[str, ...], count: int) -> DataFrame:
-    ranking = Window.partitionBy(*keys).orderBy(F.round("distance_m", 3), "neighbour")
-    return pairs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
+def _at_every_level(points: DataFrame) -> DataFrame:
+    levels = points.withColumn("level", F.expr(f"explode(sequence(0, {_FINEST_LEVEL}))"))
+    return levels.withColumns({f"cell_{axis}": _cell(axis) for axis in _AXES})
 
 
 def _cells_in_reach(placed: DataFrame, wanted: int) -> DataFrame:
     """For each spot, the cells that together are sure to hold its ``wanted`` closest stations."""
-    extents = placed.groupBy(*_CELL).agg(
-        F.count("*").alias("held"),
-        *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")),
-    )
-    farthest = " + ".join(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)" for axis in _AXES)
+    bounds = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max"))
+    full_cells = placed.groupBy(_CELL).agg(F.count("*").alias("held"), *bounds).where(f"held >= {wanted} OR level = 0")
+    to_far_corner = sum(F.expr(f"pow(greatest({axis} - min_{axis}, max_{axis} - {axis}), 2)") for axis in _AXES)
     cells = (
         placed.where("turn = 1")
-        .join(extents.where(f"held >= {wanted} OR level = 0").hint("shuffle_hash"), list(_CELL))
+        .join(full_cells.hint("shuffle_hash"), _CELL)
         .groupBy(*_SPOT, *_AXES)
-        .agg(F.max("level").alias("level"), F.expr(f"min(sqrt({farthest})) + {_SLACK} AS reach"))
+        .agg(F.max("level").alias("level"), (F.sqrt(F.min(to_far_corner)) + _SLACK).alias("reach"))
     )
     for axis in _AXES:
-        span = f"sequence({_cell(f'{axis} - reach')}, {_cell(f'{axis} + reach')})"
-        cells = cells.withColumn(f"cell_{axis}", F.expr(f"explode({span})"))
+        within_reach = F.sequence(_cell(f"{axis} - reach"), _cell(f"{axis} + reach"))
+        cells = cells.withColumn(f"cell_{axis}", F.explode(within_reach))
     return cells.select(*_SPOT, *_CELL)
 
 
+def _closest(pairs: DataFrame, keys: list[str], count: int) -> DataFrame:
+    ranking = Window.partitionBy(keys).orderBy(F.round("distance_m", 3), "neighbour")
+    return pairs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= count)
+
+
 def nearest_neighbours(stations: DataFrame, count: int) -> DataFrame:
     """The ``count`` closest other stations of each station with a valid position, however far away.
 
@@ -64,24 +75,13 @@ def nearest_neighbours(stations: DataFrame, count: int) -> DataFrame:
     """
     located = stations.select("station", *_SPOT).where("lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180")
     wanted = count + 1
-    candidates = materialize(
-        located.withColumn("turn", F.row_number().over(Window.partitionBy(*_SPOT).orderBy("station")))
-        .where(F.col("turn") <= wanted)
-        .selectExpr(
-            "*",
-            "cos(radians(lat)) * cos(radians(lon)) AS x",
-            "cos(radians(lat)) * sin(radians(lon)) AS y",
-            "sin(radians(lat)) AS z",
-        )
-    )
-    placed = _at_every_level(candidates)
+    placed = _at_every_level(materialize(_candidates(located, wanted)))
     index = placed.selectExpr(*_CELL, "station AS neighbour", "lat AS other_lat", "lon AS other_lon")
     distance = great_circle_m(F.col("lat"), F.col("lon"), F.col("other_lat"), F.col("other_lon"))
-    # Spark does not allow for exploded rows when it sizes a side, so these joins opt out of broadcasting.
     pairs = (
         _cells_in_reach(placed, wanted)
-        .join(index.hint("merge"), list(_CELL))
+        .join(index.hint("merge"), _CELL)
         .select(*_SPOT, "neighbour", distance.alias("distance_m"))
     )
-    others = located.join(_closest(pairs, _SPOT, wanted), list(_SPOT)).where("station != neighbour")
-    return _closest(others, ("station",), count).select("station", "place", "neighbour", "distance_m")
+    others = located.join(_closest(pairs, _SPOT, wanted), _SPOT).where("station != neighbour")
+    return _closest(others, ["station"], count).select("station", "place", "neighbour", "distance_m")

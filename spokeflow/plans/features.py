@@ -24,7 +24,10 @@ ENCODED_SCHEMA = (
 
 
 def _from_csv(spark: SparkSession, data_dir: str, name: str, csv_dir: str | None) -> DataFrame:
-    """Read ``<csv_dir>/<name>.csv``. Without such a delivery the input table is handed over as CSV."""
+    """Read a hand-kept list from ``<csv_dir>/<name>.csv``.
+
+    Without such a delivery the input table of that name is exported unchanged, so both take the same path.
+    """
     if csv_dir is None:
         csv_dir = scratch_folder(spark)
         write_csv(load(spark, data_dir, name), f"{csv_dir}/{name}.csv")

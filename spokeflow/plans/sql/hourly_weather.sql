@@ -14,7 +14,8 @@ WITH readings AS (
     FROM readings
 ), sun AS (
     SELECT try_strptime(regexp_extract(COLUMNS(*), '^\d{4}-\d\d-\d\dT\d\d:\d\d$'), '%Y-%m-%dT%H:%M')
-    FROM (SELECT unnest(document ->> '$.daily.sunrise[*]') AS sunrise, unnest(document ->> '$.daily.sunset[*]') AS sunset
+    FROM (SELECT unnest(document ->> '$.daily.sunrise[*]') AS sunrise,
+                 unnest(document ->> '$.daily.sunset[*]') AS sunset
           FROM valid_documents WHERE feed = 'sun_daily')
 )
 SELECT startdate, startdate::DATE AS date, * EXCLUDE startdate,

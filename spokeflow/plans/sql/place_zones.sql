@@ -1,4 +1,5 @@
 -- uses: event_calendar, zone_boxes
+-- The zone and zone flags of every event position.
 WITH places AS (
     SELECT *, try_cast(regexp_extract(event_latitude, '^-?\d+(\.\d+)?$') AS DOUBLE) AS lat,
            try_cast(regexp_extract(event_longitude, '^-?\d+(\.\d+)?$') AS DOUBLE) AS lon

@@ -1,10 +1,14 @@
 -- uses: route_durations, predicted_availability
 WITH timed AS (
-    SELECT request_id, starts.station AS origin_station, ends.station AS destination_station, median_duration AS duration,
+    SELECT request_id, starts.station AS origin_station, ends.station AS destination_station,
+           median_duration AS duration,
            date_trunc('hour', depart_at) AS depart_hour,
            date_trunc('hour', depart_at + to_seconds(coalesce(median_duration, 0))) AS arrive_hour
-    FROM trip_requests LEFT JOIN name_keys starts ON starts.name = origin LEFT JOIN name_keys ends ON ends.name = destination
-    LEFT JOIN route_durations routes ON routes.origin_station = starts.station AND routes.destination_station = ends.station
+    FROM trip_requests
+    LEFT JOIN name_keys starts ON starts.name = origin
+    LEFT JOIN name_keys ends ON ends.name = destination
+    LEFT JOIN route_durations routes
+        ON routes.origin_station = starts.station AND routes.destination_station = ends.station
 ), weather AS (
     SELECT startdate, measure, amount FROM future_covariates UNPIVOT (amount FOR measure IN (temperature, rainfall))
     WHERE NOT isnan(amount) GROUP BY startdate, measure, amount

@@ -1,6 +1,7 @@
 -- uses: current_stations, predict_station_balance
 SELECT station, startdate,
-       list_reduce(list_prepend(stock, changes), lambda so_far, change: least(greatest(so_far + change, 0), docks)) AS bikes,
+       list_reduce(list_prepend(stock, changes),
+                   lambda so_far, change: least(greatest(so_far + change, 0), docks)) AS bikes,
        docks - bikes AS free_docks, docks
 FROM (SELECT station, startdate, bikes::DOUBLE AS stock, docks,
              list(forecast) OVER (PARTITION BY station ORDER BY step) AS changes

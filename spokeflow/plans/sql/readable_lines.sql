@@ -1,4 +1,5 @@
 -- uses: select_trip_files
+-- The well-formed lines of the selected files, typed by their own header.
 WITH records AS (
     SELECT line, list_transform(
                regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1),

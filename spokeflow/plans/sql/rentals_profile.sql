@@ -1,5 +1,6 @@
 WITH cells AS (
-    SELECT column_name, number FROM (SELECT rental_id, duration::BIGINT AS duration, bike_id, end_station_id, start_station_id FROM rentals)
+    SELECT column_name, number
+    FROM (SELECT rental_id, duration::BIGINT AS duration, bike_id, end_station_id, start_station_id FROM rentals)
     UNPIVOT INCLUDE NULLS (number FOR column_name IN (rental_id, duration, bike_id, end_station_id, start_station_id))
     UNION ALL BY NAME
     SELECT column_name, moment FROM rentals UNPIVOT INCLUDE NULLS (moment FOR column_name IN (end_date, start_date))

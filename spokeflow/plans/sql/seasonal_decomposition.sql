@@ -7,12 +7,15 @@ WITH departures AS (
     FROM (SELECT station, unnest(range(1266)) AS t FROM (SELECT DISTINCT station FROM departures))
     LEFT JOIN departures USING (station, t) GROUP BY ALL
 ), trended AS (
-    SELECT *, if(t BETWEEN 15 AND 1250, (sum(trips) OVER (own ROWS BETWEEN 15 PRECEDING AND 14 FOLLOWING)
-                                         + sum(trips) OVER (own ROWS BETWEEN 14 PRECEDING AND 15 FOLLOWING)) / 60, NULL) AS trend
+    SELECT *, if(t BETWEEN 15 AND 1250,
+                 (sum(trips) OVER (own ROWS BETWEEN 15 PRECEDING AND 14 FOLLOWING)
+                  + sum(trips) OVER (own ROWS BETWEEN 14 PRECEDING AND 15 FOLLOWING)) / 60, NULL) AS trend
     FROM daily WINDOW own AS (PARTITION BY station ORDER BY t)
 ), phases AS (
-    SELECT station, t % 30 AS phase, avg(trips - trend) - avg(avg(trips - trend)) OVER (PARTITION BY station) AS seasonal
+    SELECT station, t % 30 AS phase,
+           avg(trips - trend) - avg(avg(trips - trend)) OVER (PARTITION BY station) AS seasonal
     FROM trended GROUP BY station, phase
 )
-SELECT trended.station, DATE '2020-01-01' + t::INT AS trip_date, trips, trend, seasonal, trips - trend - seasonal AS residual
+SELECT trended.station, DATE '2020-01-01' + t::INT AS trip_date, trips, trend, seasonal,
+       trips - trend - seasonal AS residual
 FROM trended JOIN phases ON phases.station = trended.station AND phase = t % 30

@@ -29,9 +29,18 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether the session runs without a cluster."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost is out of proportion to the bytes it reads."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if on_one_machine(spark):
+        # No further executors can join, so Spark's default of 200 would only add overhead.
+        partitions = min(partitions, 2 * cores)
+    return max(partitions, cores)
 
 
 def spread_by(frame: DataFrame, *keys: str) -> DataFrame:

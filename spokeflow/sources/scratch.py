@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokeflow.session import on_one_machine
 from spokeflow.sources.folders import Folder
 
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
@@ -18,7 +19,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     own_folder = tempfile.mkdtemp(prefix="spokeflow-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)

@@ -1,5 +1,7 @@
 """Plain hour-by-hour versions of the models' definitions, to check the fast ones against."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from numpy.testing import assert_allclose
@@ -37,17 +39,30 @@ def subtract_echo(values, weights):
     return np.array(errors[len(weights) :])
 
 
-def smoothed(values, season, weights, horizon):
-    """The mse and forecasts of each (alpha, beta, gamma)."""
-    alpha, beta, gamma = np.array(weights, float).T
-    level, trend, squares = np.full(len(alpha), values[:season].mean()), np.zeros(len(alpha)), 0
-    slots = values[:season, None] - level
+def smoothed(values, season, alpha, beta, gamma, horizon):
+    """The mse and the forecasts of one choice of weights."""
+    alpha, beta, gamma, values = float(alpha), float(beta), float(gamma), values.tolist()
+    level, trend, squares = sum(values[:season]) / season, 0.0, 0.0
+    slots = [value - level for value in values[:season]]
     for hour in range(season, len(values)):
         error = values[hour] - level - trend - slots[hour % season]
-        level, trend, squares = level + trend + alpha * error, trend + alpha * beta * error, squares + error**2
+        level, trend, squares = level + trend + alpha * error, trend + alpha * beta * error, squares + error * error
+        slots[hour % season] += gamma * error
+    forecasts = [level + step * trend + slots[(len(values) - 1 + step) % season] for step in range(1, horizon + 1)]
+    return squares / (len(values) - season), forecasts
+
+
+def lowest_grid_mse(series, season):
+    """For each of several series, the lowest mse without a trend and with weights from a small grid."""
+    alpha, gamma = np.array(list(product((0, 0.01, 0.05, 0.2), repeat=2))).T
+    values = np.transpose(series)[:, :, None]
+    level, squares = values[:season].mean(axis=0) + np.zeros_like(alpha), 0
+    slots = values[:season] - level
+    for hour in range(season, len(values)):
+        error = values[hour] - level - slots[hour % season]
+        level, squares = level + alpha * error, squares + error**2
         slots[hour % season] += gamma * error
-    ahead = np.arange(1, horizon + 1)
-    return squares / (len(values) - season), level + np.outer(ahead, trend) + slots[(len(values) - 1 + ahead) % season]
+    return squares.min(axis=1) / (len(values) - season)
 
 
 def run_sarima(values, shocks, weights, n_known, n_all):

@@ -139,7 +139,7 @@ def test_monthly_orders_are_scored_on_the_same_months_and_ranked(spark, data_dir
         assert not rows.duplicated(["p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q"]).any()
         assert rows.aic.fillna(-np.inf).is_monotonic_increasing
         for row in rows.itertuples():
-            values = np.diff(own.trips[:41], row.d)
+            values = np.diff(own.trips.to_numpy()[:41], row.d)
             values = (values[12:] - values[:-12] if row.seasonal_d else values)[-28:]
             used = np.array([row.p, row.seasonal_p, row.q, row.seasonal_q])
             _, residuals = run_sarima(values, [], used * [row.ar, row.sar, row.ma, row.sma], 28, 28)

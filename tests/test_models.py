@@ -1,7 +1,5 @@
 """Baselines, smoothing and diagnostics, checked against plain versions of their definitions."""
 
-from itertools import product
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -11,11 +9,19 @@ from spokeflow.models.filters import Recursion, undo_moving_average
 from spokeflow.models.regression import least_squares
 from spokeflow.plans import demand, forecasting, series
 from spokeflow.sources.model_store import ModelStore
-from tests.stepwise import N_TEST, N_TRAIN, N_VAL, assert_close, lag_columns, per_station, residuals_of, smoothed
+from tests.stepwise import (
+    N_TEST,
+    N_TRAIN,
+    N_VAL,
+    assert_close,
+    lag_columns,
+    lowest_grid_mse,
+    per_station,
+    residuals_of,
+    smoothed,
+)
 from tests.support import as_pandas, expected
 
-SMOOTHING_GRID = list(product((0, 0.01, 0.05, 0.2), (0,), (0, 0.01, 0.05, 0.2)))
-
 
 def fourier_curve(train):
     hours = np.arange(N_TRAIN + N_VAL)
@@ -85,22 +91,24 @@ def test_fourier_forecast_is_the_least_squares_curve(spark, data_dir):
 
 
 def test_weekly_smoothing_follows_from_its_weights_and_beats_the_grid(spark, data_dir):
-    for values, rows in per_station(forecasting.deploy_weekly_smoothing(spark, data_dir), data_dir, "startdate"):
+    stations = per_station(forecasting.deploy_weekly_smoothing(spark, data_dir), data_dir, "startdate")
+    for (values, rows), grid_mse in zip(stations, lowest_grid_mse([values for values, _ in stations], 168)):
         row = rows.iloc[0]
-        mse, forecasts = smoothed(values, 168, [(row.alpha, 0, row.gamma), *SMOOTHING_GRID], 168)
+        mse, forecasts = smoothed(values, 168, row.alpha, 0, row.gamma, 168)
         assert row.startdate == pd.Timestamp("2023-06-19 01:00")
         assert 0 <= row.alpha <= 1 - row.gamma <= 1
-        assert mse[0] <= mse.min() * (1 + 1e-9)
-        assert_close([row.mse, *rows.forecast], [mse[0], *forecasts[:, 0]])
+        assert mse <= grid_mse * (1 + 1e-9)
+        assert_close([row.mse, *rows.forecast], [mse, *forecasts])
 
 
 def test_trend_smoothing_follows_from_its_weights_and_beats_the_grid(spark, data_dir):
-    for values, rows in per_station(forecasting.trend_smoothing_forecast(spark, data_dir), data_dir, "startdate"):
+    stations = per_station(forecasting.trend_smoothing_forecast(spark, data_dir), data_dir, "startdate")
+    for (values, rows), grid_mse in zip(stations, lowest_grid_mse([values[:N_TRAIN] for values, _ in stations], 24)):
         row = rows.iloc[0]
-        mse, forecasts = smoothed(values[:N_TRAIN], 24, [(row.alpha, row.beta, row.gamma), *SMOOTHING_GRID], N_VAL)
+        mse, forecasts = smoothed(values[:N_TRAIN], 24, row.alpha, row.beta, row.gamma, N_VAL)
         assert row.startdate == pd.Timestamp("2022-12-31")
-        assert mse[0] <= mse.min() * (1 + 1e-9)
-        assert_close([row.mse, *rows.forecast], [mse[0], *forecasts[:, 0]])
+        assert mse <= grid_mse * (1 + 1e-9)
+        assert_close([row.mse, *rows.forecast], [mse, *forecasts])
 
 
 def test_leaderboard_scores_every_model_and_marks_one_winner(spark, data_dir, output_dir):
@@ -112,8 +120,8 @@ def test_leaderboard_scores_every_model_and_marks_one_winner(spark, data_dir, ou
             "naive_24": np.resize(train[-24:], N_VAL),
             "naive_adjusted": np.resize(train[-24:], N_VAL) - train[-1],
             "fourier": fourier_curve(train),
-            "trend_smoothing": smoothed(train, 24, [weights.loc["trend_smoothing"]], N_VAL)[1][:, 0],
-            "weekly_smoothing": smoothed(train, 168, [weights.loc["weekly_smoothing"].fillna(0)], N_VAL)[1][:, 0],
+            "trend_smoothing": smoothed(train, 24, *weights.loc["trend_smoothing"], N_VAL)[1],
+            "weekly_smoothing": smoothed(train, 168, *weights.loc["weekly_smoothing"].fillna(0), N_VAL)[1],
         }
         misses = np.array([values[N_TRAIN:-N_TEST] - forecasts[model] for model in rows.model])
         mse, mae = np.mean(misses**2, axis=1), np.abs(misses).mean(axis=1)
