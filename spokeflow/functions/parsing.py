@@ -93,8 +93,8 @@ def csv_value(field: Column) -> Column:
 def parse_json(text: Column | str, schema: str) -> Column:
     """A JSON document as ``schema``, or null unless the whole text is valid JSON.
 
-    A member or element of the wrong type becomes null without harming its neighbours. ``from_json``
-    cannot promise that, so the rare documents it stumbles over are read again as variants.
+    A member or element that cannot be cast to its type becomes null without harming its neighbours.
+    ``from_json`` cannot promise that, so the rare documents it stumbles over are read again as variants.
     """
     # Both parsers stop at the end of the first value. A marker behind the text exposes trailing junk.
     wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))

@@ -32,7 +32,10 @@ def day_number(time: Column | str) -> Column:
 
 
 def hour_of_day(time: Column | str) -> Column:
-    """What ``hour`` gives, without its calendar lookup per row. Before 1970 seconds round the wrong way for that."""
+    """The hour from 0 to 23, by arithmetic: Spark's ``hour`` makes a costly calendar lookup for every row.
+
+    Times before 1970 still take the lookup, because their fractions of a second would be rounded up.
+    """
     from_seconds = (F.unix_timestamp(time) % (DAY * _HOUR_SECONDS) / _HOUR_SECONDS).cast("int")
     return F.when(as_column(time) >= moment(EPOCH), from_seconds).otherwise(F.hour(time))
 

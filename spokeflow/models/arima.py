@@ -24,6 +24,7 @@ STATE_SCHEMA = (
 
 # Differencing a balance that is already stationary pushes the best weight towards -1.
 _MA_GRID = (-1.0, -0.9997, -0.998, -0.98, -0.9, -0.7, -0.5, 0.0, 0.5, 0.9)
+_WORTHWHILE_GAIN = 1e-4
 
 
 def _shifts(covariates: np.ndarray) -> np.ndarray:
@@ -56,9 +57,10 @@ def _best_ma(attempt: Callable[[float], tuple[np.ndarray, float]]) -> tuple[floa
     sums = [residual_sum for _, residual_sum in tried.values()]
     middle = np.clip(np.argmin(sums), 1, len(sums) - 2)
     nearby = np.array(_MA_GRID[middle - 1 : middle + 2])
-    bend, slope, _ = np.polyfit(nearby - nearby[1], sums[middle - 1 : middle + 2], 2)
-    vertex = float(nearby[1] - slope / (2 * bend)) if bend > 0 else np.nan
-    if nearby[0] < vertex < nearby[2]:
+    bend, slope, height = np.polyfit(nearby - nearby[1], sums[middle - 1 : middle + 2], 2)
+    # Off the grid the covariates have to be filtered anew, so the vertex must promise a gain.
+    if bend > 0 and height - slope**2 / (4 * bend) < min(sums) * (1 - _WORTHWHILE_GAIN):
+        vertex = float(np.clip(nearby[1] - slope / (2 * bend), nearby[0], nearby[2]))
         tried[vertex] = attempt(vertex)
     best = min(tried, key=lambda ma: (tried[ma][1], abs(ma)))
     return best, tried[best][0]

@@ -12,46 +12,24 @@ from spokeflow.functions.vectors import dense_vector
 from spokeflow.operators.flows import ROUTE, route_ends, summed_routes
 from spokeflow.operators.ordering import Numbered, numbered
 from spokeflow.operators.profiling import value_counts
+from spokeflow.operators.station_codes import ROUTE_CODES, number_stations, with_station_codes
 from spokeflow.session import concurrently, task_count
 from spokeflow.sources.scratch import materialize
 
 # Repair depots. They only receive bikes and would distort the station patterns.
 WORKSHOPS = ("Workshop Tarnlode", "Workshop Oxmerrow")
 
-ROUTE_CODES = ("so_code", "sd_code")
-
 
 def public_hourly_trips(routes: DataFrame) -> DataFrame:
     """Route counts without trips to workshops, with ``startdate`` cut to the hour."""
     return routes.where(~F.col("endstation").isin(*WORKSHOPS)).withColumn("startdate", hour_window("startdate"))
 
 
-def station_codes(routes: DataFrame) -> Numbered:
-    """One ``code`` per ``station_name`` in either role, in name order."""
-    names = routes.select(F.explode(F.array(*ROUTE)).alias("station_name")).dropna().distinct()
-    return numbered(names, "station_name", "code")
-
-
-def with_station_codes(routes: DataFrame, stations: Numbered) -> DataFrame:
-    """Add the ``so_code`` and ``sd_code`` of a route's two names."""
-    for name, code in zip(ROUTE, ROUTE_CODES):
-        routes = routes.join(stations.rows.toDF(name, code), name)
-    return routes
-
-
-def with_station_names(cells: DataFrame, stations: Numbered) -> DataFrame:
-    """The inverse of :func:`with_station_codes`."""
-    for name, code in zip(ROUTE, ROUTE_CODES):
-        cells = cells.join(stations.rows.toDF(name, code), code)
-    return cells
-
-
 @dataclass(frozen=True)
 class TripCube:
     """Route counts with gap-free codes along the axes. Both station axes share one set of codes.
 
     ``times`` has ``startdate``, ``date_code`` and ``n_rows``, an upper bound on the cells of that time.
-    The code tables are stored, so Spark knows their size and broadcasts them only while they are small.
     """
 
     routes: DataFrame
@@ -65,7 +43,7 @@ class TripCube:
         labels = materialize(routes.groupingSets([[axis] for axis in axes], *axes).agg(F.count("*").alias("n_rows")))
         sizes = labels.select("startdate", "n_rows").dropna()
         stations, times = concurrently(
-            routes.sparkSession, lambda: station_codes(labels), lambda: numbered(sizes, "startdate", "date_code")
+            routes.sparkSession, lambda: number_stations(labels), lambda: numbered(sizes, "startdate", "date_code")
         )
         return cls(routes, stations, times)
 
@@ -75,7 +53,7 @@ class TripCube:
         Names are coded before the trips are summed, so the shuffle carries numbers only.
         """
         return (
-            with_station_codes(self.routes, self.stations)
+            with_station_codes(self.routes, self.stations.rows)
             .groupBy(*ROUTE_CODES, "startdate")
             .agg(*sums("nooftrips"))
             .join(self.times.rows, "startdate")
@@ -130,7 +108,7 @@ def sparse_rows(plane: DataFrame, stations: Numbered) -> DataFrame:
     """The route counts of one time as a row per origin. A row lists each station at most once."""
     cells = F.sort_array(F.collect_list(F.struct("sd_code", "nooftrips")))
     return (
-        with_station_codes(summed_routes(plane), stations)
+        with_station_codes(summed_routes(plane), stations.rows)
         .groupBy("startdate", "so_code", "startstation")
         .agg(cells.sd_code.alias("sd_codes"), cells.nooftrips.alias("trips"), F.sum("nooftrips").alias("row_total"))
         .withColumn("plane_total", plane.agg(F.sum("nooftrips")).scalar())

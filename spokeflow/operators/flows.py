@@ -121,19 +121,3 @@ def busiest_stations(traffic: DataFrame, top: int) -> DataFrame:
         .select("measure", F.row_number().over(ranking).alias("place"), "station", "trips")
         .where(F.col("place") <= top)
     )
-
-
-def median_durations(trips: DataFrame) -> DataFrame:
-    """The exact median riding time per pair of station keys, over rides of under an hour.
-
-    It is read off a histogram, so even the busiest route brings fewer than 3,600 values.
-    """
-    histogram = (
-        counted_trips(trips)
-        .where(F.col("duration").between(1, LONG_TRIP_SECONDS - 1))
-        .groupBy(*ROUTE, "duration")
-        .agg(F.count("*").alias("trips"))
-    )
-    keys = station_key("startstation").alias("origin_station"), station_key("endstation").alias("destination_station")
-    median = F.percentile("duration", 0.5, frequency=F.col("trips"))
-    return histogram.groupBy(*keys).agg(*sums("trips"), median.alias("median_duration"))

@@ -7,17 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import EPOCH
-from spokeflow.operators.cube import (
-    ROUTE_CODES,
-    TripCube,
-    plane_norms,
-    public_hourly_trips,
-    sparse_rows,
-    station_codes,
-    with_station_codes,
-    with_station_names,
-)
+from spokeflow.operators.cube import TripCube, plane_norms, public_hourly_trips, sparse_rows
 from spokeflow.operators.flows import ROUTE
+from spokeflow.operators.station_codes import ROUTE_CODES, number_stations, with_station_codes, with_station_names
 from spokeflow.operators.stations import with_area
 from spokeflow.periods import SUMMER, Period
 from spokeflow.plans.stations import current_stations
@@ -62,7 +54,7 @@ def _loadings(factors: dict[str, DataFrame], *labels: str) -> DataFrame:
 def coded_od_cube(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """List the cube's occupied cells with dense station and hour codes, without trips to workshops."""
     cube = TripCube.of(_hourly_trips(spark, data_dir, period))
-    cells = with_station_names(cube.cells(), cube.stations)
+    cells = with_station_names(cube.cells(), cube.stations.rows)
     return cells.select(*ROUTE_CODES, "date_code", *ROUTE, "startdate", "nooftrips")
 
 
@@ -187,8 +179,8 @@ def tucker_reconstruct(
 def _route_factors(spark: SparkSession, data_dir: str, period: Period | None, rank: int) -> tuple[DataFrame, DataFrame]:
     """The coded all-time route counts and their CP factors."""
     totals = materialize(_hourly_trips(spark, data_dir, period).groupBy(*ROUTE).agg(F.sum("nooftrips").alias("value")))
-    stations = station_codes(totals)
-    routes = with_station_codes(totals, stations)
+    stations = number_stations(totals)
+    routes = with_station_codes(totals, stations.rows)
     return routes, factor_routes(routes, stations.size, rank).join(stations.rows, "code")
 
 

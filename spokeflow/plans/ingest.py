@@ -77,7 +77,10 @@ def hourly_trip_table(spark: SparkSession, path: str) -> PartitionedTable:
 
 def read_hourly_trips(spark: SparkSession, path: str, period: Period) -> DataFrame:
     """A period's rows of a stored table of hourly route counts. Only the files of its months are opened."""
-    return hourly_trip_table(spark, path).read_partitions(period.month_numbers).where(period.contains("startdate"))
+    table = hourly_trip_table(spark, path)
+    if not table.exists():
+        raise FileNotFoundError(f"no finished table at {path}")
+    return table.read_partitions(period.month_numbers).where(period.contains("startdate"))
 
 
 def ingest_folder(spark: SparkSession, input_folder: str, target: str, listing: DataFrame | None = None) -> DataFrame:

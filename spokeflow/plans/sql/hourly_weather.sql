@@ -10,7 +10,7 @@ WITH readings AS (
     FROM valid_documents WHERE feed = 'weather_hourly'
 ), weather AS (
     SELECT try_strptime(regexp_extract(startdate, '^\d{4}-\d\d-\d\dT\d\d:\d\d$'), '%Y-%m-%dT%H:%M') AS startdate,
-           try_cast(COLUMNS(* EXCLUDE startdate) AS DOUBLE)
+           nullif(try_cast(COLUMNS(* EXCLUDE startdate) AS DOUBLE), 'NaN')
     FROM readings
 ), sun AS (
     SELECT try_strptime(regexp_extract(COLUMNS(*), '^\d{4}-\d\d-\d\dT\d\d:\d\d$'), '%Y-%m-%dT%H:%M')

@@ -8,6 +8,7 @@ from spokeflow.functions.names import station_key, station_title
 from spokeflow.functions.statistics import QUARTILES
 from spokeflow.functions.times import floor_month, hour_number, hour_of_day
 from spokeflow.operators import flows
+from spokeflow.operators.durations import median_durations
 from spokeflow.operators.flows import ROUTE
 from spokeflow.operators.profiling import profile
 from spokeflow.operators.stations import name_roles, names_by_id
@@ -89,7 +90,7 @@ def station_id_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the median riding time of every route, for the trip planner."""
-    return flows.median_durations(load(spark, data_dir, "rentals"))
+    return median_durations(load(spark, data_dir, "rentals"))
 
 
 def approx_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,18 +107,19 @@ def approx_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_cube_sizes(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """Estimate per month the stations, hours, routes and cells of the trip cube, shuffling only sketches."""
 
-    def sketch(*columns: str) -> Column:
-        return F.hll_sketch_agg(F.xxhash64(*columns), DISTINCT_SKETCH_BITS)
+    def sketch(column: str) -> Column:
+        return F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS)
 
     sketches = {
         "stations": F.hll_union(sketch("startstation"), sketch("endstation")),
         "hours": sketch("hour"),
-        "routes": sketch(*ROUTE),
-        "cells": sketch("hour", *ROUTE),
+        "routes": sketch("route"),
+        "cells": sketch("cell"),
     }
     return (
         counted_rentals(spark, data_dir, period)
-        .withColumn("hour", hour_number("startdate"))
+        .withColumns({"hour": hour_number("startdate"), **{name: F.xxhash64(name) for name in ROUTE}})
+        .withColumns({"route": F.xxhash64(*ROUTE), "cell": F.xxhash64("hour", *ROUTE)})
         .groupBy(floor_month("startdate").alias("month_start"))
         .agg(F.count("*").alias("trips"), *(F.hll_sketch_estimate(each).alias(name) for name, each in sketches.items()))
     )

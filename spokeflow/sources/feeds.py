@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import evaluated_once
+from spokeflow.functions.columns import evaluated_once, is_finite
 from spokeflow.functions.parsing import parse_date, parse_feed_time, parse_json
 
 # The weather columns and the arrays of the feed that they come from.
@@ -40,6 +40,8 @@ def weather_readings(documents: DataFrame, arrays: Mapping[str, str] = WEATHER_A
         .select(_side_by_side("time", *arrays.values()).alias("startdate", *arrays))
         .withColumn("startdate", evaluated_once(parse_feed_time("startdate")))
         .where("startdate IS NOT NULL")
+        # A single "NaN" would otherwise become the maximum that all hours are scaled by.
+        .withColumns({name: F.when(is_finite(name), F.col(name)) for name in arrays})
     )
 
 

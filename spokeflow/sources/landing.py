@@ -17,6 +17,7 @@ from spokeflow.sources.trip_files import FIELD_HEADERS, file_layouts, typed_trip
 LINES_PER_PART = 100_000
 # Landed lines end as RFC 4180 has it, so a lone line feed or carriage return inside a name survives.
 _LINE_END = "\r\n"
+_QUOTES_DOUBLED = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +58,7 @@ def _trip_fields(lines: DataFrame, n_fields: int, positions: Sequence[int | None
     schema = ", ".join(f"{names.get(at, f'unused_{at}')} string" for at in range(n_fields))
     # The CSV reader accepts a line cut off inside its last quoted field, so lines are checked first.
     readable = lines.where(is_csv_record("value", n_fields))
-    return readable.select(F.inline(F.array(F.from_csv("value", schema, {"escape": '"'}))))
+    return readable.select(F.inline(F.array(F.from_csv("value", schema, _QUOTES_DOUBLED))))
 
 
 def read_trips(listing: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,7 @@ FIELD_HEADERS = {
 }
 TRIP_COLUMNS = tuple(name for name in FIELD_HEADERS if name != "duration_ms")
 _INTEGER_FIELDS = ("rental_id", "duration", "duration_ms", "bike_id", "start_station_id", "end_station_id")
+_TEXT_FIELDS = ("start_station_name", "end_station_name")
 
 # What a line can turn out to be.
 TRIP = "trip"
@@ -94,14 +95,14 @@ def parse_lines(lines: DataFrame, listing: DataFrame) -> DataFrame:
     ``status`` is "trip", "unreadable" (broken CSV or a wrong number of fields) or "bad_start". Layouts
     are joined in as data, so one scan serves any number of them.
     """
-    texts = {name: csv_value(F.expr(f"get(fields, get(positions, {at}))")) for at, name in enumerate(FIELD_HEADERS)}
     status = F.when(F.isnull("fields"), UNREADABLE).when(F.isnull("start_date"), BAD_START).otherwise(TRIP)
     return (
         lines.where(F.col("csv_line") != "")
         .join(file_layouts(listing), "file_id")
         .withColumn("fields", evaluated_once(split_csv("csv_line")))
         .withColumn("fields", F.when(csv_field_count("fields") == F.col("n_fields"), F.col("fields")))
-        .withColumns(texts)
+        .selectExpr("*", *(f"get(fields, get(positions, {at})) AS {name}" for at, name in enumerate(FIELD_HEADERS)))
+        .withColumns({name: csv_value(F.col(name)) for name in _TEXT_FIELDS})
         .transform(typed_trips)
         .select("line_id", "file_id", "landed_at", "csv_line", status.alias("status"), *TRIP_COLUMNS)
     )

@@ -27,6 +27,10 @@ class PartitionedTable(Table):
         """The folder of each partition's current copy."""
         return list(self._current_partitions().values())
 
+    def read(self) -> DataFrame:
+        """The rows as of now; none while nothing has been written."""
+        return self._load(self.folders())
+
     def read_partitions(self, numbers: Container[int]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
         return self._load([folder for number, folder in self._current_partitions().items() if number in numbers])

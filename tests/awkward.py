@@ -101,6 +101,7 @@ def _early_lines() -> list[str | None]:
         _early("#1", "06/01/2020 10:00", name=" "),
         _early(9015, "06/01/2020 10:00", name='"Two\nLines"'),
         _early(9016, "06/01/2020 10:00", name="Return\r"),
+        _early(9017, "06/01/2020 10:00", name='"Nul\0Byte"'),
         "1,2,3",
         _early(9014, "06/01/2020 10:00", name='"' + 'long, "" ' * 5000 + '"'),
     ]
@@ -174,7 +175,7 @@ def _documents() -> list[tuple]:
         "rain": [index % 3 for index in range(len(hours))],
         "snowfall": [0.0] * len(hours),
         "cloudcover": [None] * 100 + [50, 75],
-        "windspeed_10m": [1.5] * 30,
+        "windspeed_10m": [1.5] * 30 + ["NaN"],
     }
     revised = {"time": ["2020-03-25T08:00"] * 3, "temperature_2m": [-0.0, 0.0, -3], "rain": ["heavy", 9, None]}
     sun = {

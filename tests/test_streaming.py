@@ -48,6 +48,11 @@ def test_stream_survives_restarts_replays_and_late_rows(spark, awkward_dir, tmp_
     assert_same_rows(deliver(2), expected(awkward_dir, job.__name__))
 
 
+def test_a_stream_without_any_files_gives_an_empty_table(spark, tmp_path):
+    (tmp_path / "rentals.parquet").mkdir()
+    assert trips.stream_net_balance(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_stream_that_keeps_running_waits_for_more(spark, awkward_dir, output_dir):
     query = append_stream(load_stream(spark, awkward_dir, "strike_days"), output_dir, keep_running=True)
     try:
