@@ -146,17 +146,22 @@ def summer_cube_analysis(
 def tucker_partial(
     spark: SparkSession, data_dir: str, *, period: Period | None = None, rank: int = 30, output_dir: str | None = None
 ) -> DataFrame:
-    """Compress only the station axes of the cube. ``partial_core`` gets one small plane per hour."""
-    cube = TripCube.of(_hourly_trips(spark, data_dir, period))
+    """Compress only the station axes of the cube, into ``partial_factors`` and a plane per hour in ``partial_core``."""
+    root, cube = output_root(spark, output_dir), TripCube.of(_hourly_trips(spark, data_dir, period))
     tensor = _tensor(cube, F.col("nooftrips"), rank)
     origin, destination = station_factors(tensor, rank, rank)
-    core = Table(spark, f"{output_root(spark, output_dir)}/partial_core")
-    (energy,) = core.replace(tensor.planes(origin, destination).rows()).agg(F.sum("energy")).first()
+    planes = tensor.planes(origin, destination).rows().join(cube.times.rows.drop("n_rows"), "date_code", "left")
     factors = {
         ORIGIN: origin.rows.join(cube.stations.rows, "code"),
         DESTINATION: destination.rows.join(cube.stations.rows, "code"),
     }
-    return _loadings(factors, "station_name").withColumn("core_energy", F.lit(energy or 0.0))
+    core, loadings = concurrently(
+        spark,
+        lambda: Table(spark, f"{root}/partial_core").replace(planes),
+        lambda: Table(spark, f"{root}/partial_factors").replace(_loadings(factors, "station_name")),
+    )
+    (energy,) = core.agg(F.sum("energy")).first()
+    return loadings.withColumn("core_energy", F.lit(energy or 0.0))
 
 
 def tucker_reconstruct(
