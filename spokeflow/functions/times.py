@@ -26,23 +26,25 @@ def moment(value: datetime) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{value.isoformat(' ')}'")
 
 
-def day_number(time: Column | str) -> Column:
-    """Whole days since 1970."""
-    return F.unix_date(as_column(time).cast("date"))
+def hour_number(time: Column | str) -> Column:
+    """Whole hours since 1970, by division: ``hour`` and the cast to a date make a calendar lookup for every row.
 
+    Earlier times still take the lookup, because division would round them up.
+    """
+    time = as_column(time)
+    by_division = (F.unix_timestamp(time) / _HOUR_SECONDS).cast("int")
+    by_calendar = F.unix_date(time.cast("date")) * DAY + F.hour(time)
+    return F.when(time >= moment(EPOCH), by_division).otherwise(by_calendar)
 
-def hour_of_day(time: Column | str) -> Column:
-    """The hour from 0 to 23, by arithmetic: Spark's ``hour`` makes a costly calendar lookup for every row.
 
-    Times before 1970 still take the lookup, because their fractions of a second would be rounded up.
-    """
-    from_seconds = (F.unix_timestamp(time) % (DAY * _HOUR_SECONDS) / _HOUR_SECONDS).cast("int")
-    return F.when(as_column(time) >= moment(EPOCH), from_seconds).otherwise(F.hour(time))
+def day_number(time: Column | str) -> Column:
+    """Whole days since 1970."""
+    return F.floor(hour_number(time) / DAY).cast("int")
 
 
-def hour_number(time: Column | str) -> Column:
-    """Whole hours since 1970."""
-    return day_number(time) * DAY + hour_of_day(time)
+def hour_of_day(time: Column | str) -> Column:
+    """The hour from 0 to 23."""
+    return F.pmod(hour_number(time), F.lit(DAY))
 
 
 def month_number(time: Column | str) -> Column:

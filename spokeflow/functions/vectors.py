@@ -22,7 +22,7 @@ def dense_vector(position: Column | str, value: Column | str, length: int, zero:
 
     def zeros_then_value(each: Column, gap_start: Column) -> Column:
         zeros = F.array_repeat(F.lit(zero), F.coalesce(each.at, F.lit(length)) - gap_start)
-        return F.when(each.isNull(), zeros).otherwise(F.concat(zeros, F.array(each.value)))
+        return F.when(each.isNull(), zeros).otherwise(F.array_append(zeros, each.value))
 
     return F.flatten(F.zip_with(entries, gap_starts, zeros_then_value))
 

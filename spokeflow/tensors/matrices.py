@@ -17,7 +17,8 @@ FACTOR_SCHEMA = "code bigint, loadings array<double>"
 SUBTOTAL_SCHEMA = "subtotal binary"
 
 _ROWS_PER_STEP = 512
-_COLLECT_LIMIT_BYTES = 256 << 20
+_BYTES_PER_STEP = 8 << 20
+_COLLECT_LIMIT_BYTES = 32 << 20
 _FAN_IN = 16
 
 Batches = Iterator[pa.RecordBatch]
@@ -34,11 +35,12 @@ def as_matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1 if len(lists) else 0)
 
 
-def in_steps(batches: Batches) -> Batches:
-    """Cut Arrow batches into pieces whose dense results fit in memory many times over."""
+def in_steps(batches: Batches, max_rows: int = _ROWS_PER_STEP) -> Batches:
+    """Cut Arrow batches into pieces of a few megabytes, because what is computed from them is many times larger."""
     for batch in batches:
-        for start in range(0, batch.num_rows, _ROWS_PER_STEP):
-            yield batch.slice(start, _ROWS_PER_STEP)
+        n_rows = min(max_rows, batch.num_rows * _BYTES_PER_STEP // max(batch.nbytes, 1) + 1)
+        for start in range(0, batch.num_rows, n_rows):
+            yield batch.slice(start, n_rows)
 
 
 def subtotal(matrices: Iterable[np.ndarray]) -> Batches:

@@ -38,6 +38,7 @@ from spokeflow.tensors.unfolding import Unfolding
 CELLS_PER_ROW = 50_000
 # Up to this many stations their Gram matrix, 32 MB at most, is summed in one pass instead of iterated on.
 MAX_GRAM_STATIONS = 2048
+_ROWS_PER_UNFOLDING = 10_000
 
 
 class _Cells(NamedTuple):
@@ -150,7 +151,8 @@ class PackedTensor:
         n_stations = self.n_stations
 
         def run(batches: Batches) -> Batches:
-            return subtotal(product(_Cells.of(batch).unfolded(axis, n_stations)) for batch in batches)
+            steps = in_steps(batches, max_rows=_ROWS_PER_UNFOLDING)
+            return subtotal(product(_Cells.of(step).unfolded(axis, n_stations)) for step in steps)
 
         rows = self._whole_by(DESTINATION if axis == ORIGIN else ORIGIN)
         return grand_total(rows.mapInArrow(run, SUBTOTAL_SCHEMA), shape)
