@@ -27,10 +27,25 @@ def _oriented(vectors: np.ndarray) -> np.ndarray:
     return vectors * np.sign(vectors[largest, np.arange(vectors.shape[1])])
 
 
+def _ties(values: np.ndarray) -> list[np.ndarray]:
+    """The positions of each run of falling values that differ by rounding errors only."""
+    apart = -np.diff(values) > 1e-9 * np.abs(values[1:]) + 1e-15 * values[:1]
+    return [run for run in np.split(np.arange(len(values)), np.flatnonzero(apart) + 1) if len(run) > 1]
+
+
 def leading_eigenvectors(gram: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues, falling, and their vectors."""
+    """The largest eigenvalues, falling, and their vectors.
+
+    Among equal eigenvalues any rotation of the vectors is right, and the order in which Spark happened
+    to add things up would pick one. Fixed probe vectors pick it instead.
+    """
     values, vectors = np.linalg.eigh(gram)
-    return values[::-1][:rank], _oriented(vectors[:, ::-1][:, :rank])
+    values, vectors = values[::-1], vectors[:, ::-1]
+    probes = np.random.default_rng(SEED).standard_normal((len(values), rank))
+    for tied in _ties(values):
+        wanted, space = tied[tied < rank], vectors[:, tied]
+        vectors[:, wanted] = space @ np.linalg.qr(space.T @ probes[:, wanted]).Q
+    return values[:rank], _oriented(vectors[:, :rank])
 
 
 def lanczos_eigenvectors(

@@ -30,6 +30,8 @@ from spokeflow.tensors.planes import Planes, PlaneSource
 _CELL_COLUMNS = ["so_code", "sd_code", "date_code", "value"]
 # This share of the largest eigenvalue is added to all of them, so that no vector of a basis ever vanishes.
 _SHIFT_SHARE = 1e-4
+# Earlier columns are favoured by up to this share, or rounding noise would choose among equally strong vectors.
+_TIE_BREAK = 1e-3
 
 
 def _orthonormalised(entries: DataFrame, size: int, width: int) -> tuple[np.ndarray, Factor]:
@@ -37,15 +39,17 @@ def _orthonormalised(entries: DataFrame, size: int, width: int) -> tuple[np.ndar
     listed = entries.groupBy("code").agg(dense_vector("component", "loading", width).alias("loadings"))
     rows = materialize(listed).coalesce(task_count(entries.sparkSession))
 
-    def gram(batches: Batches) -> Batches:
+    def task_gram(batches: Batches) -> Batches:
         return subtotal(as_matrix(batch["loadings"]).T @ as_matrix(batch["loadings"]) for batch in batches)
 
-    squares, rotation = leading_eigenvectors(grand_total(rows.mapInArrow(gram, SUBTOTAL_SCHEMA), (width, width)), width)
-    strengths = np.sqrt(squares)
+    gram = grand_total(rows.mapInArrow(task_gram, SUBTOTAL_SCHEMA), (width, width))
+    _, rotation = leading_eigenvectors(gram + np.diag(np.diag(gram) * np.linspace(_TIE_BREAK, 0, width)), width)
+    triangle = np.linalg.cholesky(rotation.T @ gram @ rotation)
+    strengths, to_orthonormal = np.diag(triangle), rotation @ np.linalg.inv(triangle).T
 
     def rotate(batches: Batches) -> Batches:
         for batch in batches:
-            loadings = as_matrix(batch["loadings"]) @ rotation / strengths
+            loadings = as_matrix(batch["loadings"]) @ to_orthonormal
             yield pa.record_batch({"code": batch["code"], "loadings": as_lists(loadings)})
 
     return strengths, Factor(materialize(rows.mapInArrow(rotate, FACTOR_SCHEMA)), size, width)

@@ -9,7 +9,7 @@ from numpy.testing import assert_allclose
 from spokeflow.plans import cubes
 from spokeflow.sources.tables import Table
 from spokeflow.tensors import packed, tucker
-from spokeflow.tensors.eigen import lanczos_eigenvectors
+from spokeflow.tensors.eigen import lanczos_eigenvectors, leading_eigenvectors
 from spokeflow.tensors.joined import JoinedTensor
 from spokeflow.tensors.packed import PackedTensor
 from spokeflow.tensors.store import TuckerStore
@@ -172,6 +172,14 @@ def test_factors_too_large_to_broadcast_are_joined(crowded, monkeypatch):
     checked_fit(tensor, cube, (4, 3, 5))
 
 
+def test_equally_strong_stations_get_the_same_joined_factor_every_time(spark):
+    def factor(n_files: int) -> np.ndarray:
+        loops = spark.range(12, numPartitions=n_files).selectExpr(*(f"id AS {code}" for code in CODES), "1 AS value")
+        return JoinedTensor(loops, 12, 12).station_factor("origin", 3).to_matrix()
+
+    assert_allclose(factor(1), factor(5), atol=1e-8)
+
+
 @pytest.mark.parametrize("density", [0.0, 0.02, 0.1, 1.0])
 def test_sparse_products_equal_the_dense_ones(density):
     random = np.random.default_rng(2)
@@ -182,6 +190,15 @@ def test_sparse_products_equal_the_dense_ones(density):
     assert_allclose(sparse.gram_times(vectors), vectors @ matrix @ matrix.T)
 
 
+def test_vectors_of_equal_eigenvalues_do_not_depend_on_the_order_of_summation():
+    random = np.random.default_rng(8)
+    root = np.linalg.qr(random.normal(size=(30, 7))).Q * np.sqrt([9, 8, 8, 6, 6, 6, 1])
+    shuffled = root[:, random.permutation(7)]
+    values, vectors = leading_eigenvectors(root @ root.T, 5)
+    assert_allclose(root @ root.T @ vectors, vectors * values, atol=1e-12)
+    assert_allclose(leading_eigenvectors(shuffled @ shuffled.T, 5)[1], vectors, atol=1e-12)
+
+
 @pytest.mark.parametrize("true_rank", [3, 400])
 def test_block_lanczos_finds_the_leading_eigenvalues(true_rank):
     root = np.random.default_rng(1).normal(size=(400, true_rank))
