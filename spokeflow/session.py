@@ -31,7 +31,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs without a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:

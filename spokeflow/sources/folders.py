@@ -1,5 +1,7 @@
 """Folder operations on whatever file system Spark itself can write to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -28,9 +30,11 @@ class Folder:
         """Make an empty file."""
         self._file_system.createNewFile(self._child(name))
 
-    def make_temporary(self, name: str) -> None:
-        """Make a new subfolder that is removed again when the application ends."""
+    def make_temporary(self, name: str) -> Callable[[], object]:
+        """Make a new subfolder that goes when the application ends. The returned function removes it sooner."""
         if self.contains(name):
             raise FileExistsError(name)
-        self._file_system.mkdirs(self._child(name))
-        self._file_system.deleteOnExit(self._child(name))
+        made = self._child(name)
+        self._file_system.mkdirs(made)
+        self._file_system.deleteOnExit(made)
+        return lambda: self._file_system.delete(made, True)

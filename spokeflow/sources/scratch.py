@@ -4,34 +4,49 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokeflow.session import on_one_machine
 from spokeflow.sources.folders import Folder
 
+Store = Callable[[DataFrame], DataFrame]
+
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20, "parquet.page.size.row.check.min": 1}
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@cache
+def _local_root() -> str:
+    own_folder = tempfile.mkdtemp(prefix="spokeflow-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    return own_folder
 
 
 def _shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may fall back on a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not on_one_machine(spark):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and not on_one_machine(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    own_folder = tempfile.mkdtemp(prefix="spokeflow-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return root or _local_root()
+
+
+def _new_folder(spark: SparkSession) -> tuple[str, Callable[[], object]]:
+    root, name = _shared_root(spark), f"spokeflow-{uuid.uuid4().hex}"
+    return f"{root}/{name}", Folder(spark, root).make_temporary(name)
+
+
+def _write_and_read(frame: DataFrame, path: str, long_lists: bool) -> DataFrame:
+    frame.write.options(**(_SMALL_ROW_GROUPS if long_lists else {})).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    root, name = _shared_root(spark), f"spokeflow-{uuid.uuid4().hex}"
-    Folder(spark, root).make_temporary(name)
-    return f"{root}/{name}"
+    return _new_folder(spark)[0]
 
 
 def materialize(frame: DataFrame, *, long_lists: bool = False) -> DataFrame:
@@ -40,6 +55,21 @@ def materialize(frame: DataFrame, *, long_lists: bool = False) -> DataFrame:
     Later plans also learn its real size, so Spark broadcasts it only while it is small. Spark reads
     thousands of rows at a time, so with ``long_lists`` the row groups are kept small enough for that.
     """
-    path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.options(**(_SMALL_ROW_GROUPS if long_lists else {})).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, f"{scratch_folder(frame.sparkSession)}/rows", long_lists)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """For a job of many steps: yields a :func:`materialize` whose tables go again at the end of the block.
+
+    Inside the block Spark also drops each step's shuffle files as soon as the step is done, so the job
+    needs the disk of its largest step and not that of all steps together.
+    """
+    folder, remove = _new_folder(spark)
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{uuid.uuid4().hex}", long_lists=True)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        remove()
