@@ -87,13 +87,13 @@ def read_model(wrapper: str, slots: str) -> SiteModel:
 
 
 def page_model(page: Pattern, blocks: list[str], aligner: Aligner) -> SiteModel:
-    """The model of a single page. Pages count as different if their longest blocks differ."""
+    """The model of a single page."""
     wrapper = aligner.generalise(page)
     filled = [[] for _ in range(aligner.n_slots(wrapper))]
     for place, block in zip(aligner.slots(page, wrapper), blocks):
         if place is not None:
             filled[place].append(block)
-    identity = frozenset([_digest(max(blocks, key=len, default=""))])
+    identity = frozenset([_digest("\n".join(blocks))])
     slots = []
     for texts in filled:
         # A template can only add text at the beginning or the end of a slot.
@@ -167,7 +167,8 @@ def article_slots(layout: Pattern, site: SiteModel, aligner: Aligner) -> dict[in
     """The slots of a page's layout that hold its article, by number, with what the whole site has in them.
 
     An ``article`` element with the page's heading settles where to look. Within the region, headers give
-    only their heading, and text that is mostly links counts only as part of a paragraph or heading.
+    only their heading, and text that is mostly links counts only as part of a paragraph or heading. If
+    nothing in the region varies, the site shows one article on all its pages, and that is no template.
     """
     places = _places(layout, site, aligner)
     open_places = [place for place in _outside_furniture(places) if place.is_heading or not place.enclosing(HEADER)]
@@ -178,8 +179,9 @@ def article_slots(layout: Pattern, site: SiteModel, aligner: Aligner) -> dict[in
         ahead = [place for place in open_places if place.is_heading and place.weight and place.address < region]
         chosen += [place for place in ahead[-1:] if place.lies_in(region[:-1]) and not place.enclosing(HEADER)]
     kept = {place.address for place in chosen if place.elements[-1].tag == TEXT or _is_linked_prose(place, chosen)}
-    matches = enumerate(aligner.slots(layout, site.wrapper))
-    return {number: site.slots[match] for number, match in matches if places[number].address in kept}
+    slots = [site.slots[match] for match in aligner.slots(layout, site.wrapper)]
+    varies = any(place.weight for place in chosen)
+    return {number: slot if varies else Slot() for number, slot in enumerate(slots) if places[number].address in kept}
 
 
 def _is_linked_prose(links: _Place, chosen: list[_Place]) -> bool:
