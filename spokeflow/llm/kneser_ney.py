@@ -61,11 +61,12 @@ class ClassModels:
         result[known] = own + self.backoff[context[known]] * result[known]
         return result
 
-    def log_likelihoods(self, texts: list[bytes]) -> np.ndarray:
-        """Each text's mean log-probability of a token under each class; 0 for a text without tokens."""
+    def log_likelihoods(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text's number of tokens, and their mean log-probability under each class; 0 without tokens."""
         text_of, previous, token = _tokens(texts, self.piece_bytes)
-        totals = [np.bincount(text_of, logs, len(texts)) for logs in np.log(self.probabilities(previous, token)).T]
-        return np.array(totals) / np.maximum(np.bincount(text_of, minlength=len(texts)), 1)
+        n_tokens = np.bincount(text_of, minlength=len(texts))
+        totals = (np.bincount(text_of, logs, len(texts)) for logs in np.log(self.probabilities(previous, token)).T)
+        return n_tokens, *(total / np.maximum(n_tokens, 1) for total in totals)
 
 
 def _occurrences(texts: Batches, piece_bytes: int) -> Batches:

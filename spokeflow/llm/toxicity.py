@@ -14,11 +14,12 @@ _RATIO_DECIMALS = 4
 
 
 def log_likelihoods(docs: DataFrame, models: ClassModels) -> DataFrame:
-    """``doc_id`` and each text's log-likelihood per token under the ``ordinary`` and the ``toxic`` model."""
-    both = per_text(
-        lambda texts: dict(zip(("ordinary", "toxic"), models.log_likelihoods(texts))), "ordinary double, toxic double"
+    """``doc_id``, ``n_tokens`` and the log-likelihood per token under the ``ordinary`` and the ``toxic`` model."""
+    measures = per_text(
+        lambda texts: dict(zip(("n_tokens", "ordinary", "toxic"), models.log_likelihoods(texts))),
+        "n_tokens bigint, ordinary double, toxic double",
     )
-    return docs.select("doc_id", both.alias("both")).select("doc_id", "both.*")
+    return docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
 
 
 def _fit_logistic(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -44,11 +45,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, **model_options: float) -
     """Learn from the documents in ``labels`` (``doc_id``, ``label``; 1 is toxic) and score every row of ``docs``.
 
     Returns the :func:`log_likelihoods` and ``score``, their difference turned into a probability by a logistic
-    curve fitted to all labelled rows. A text without words, null included, scores 0, and without usable labels
-    so do all. ``model_options`` go to :func:`spokeflow.llm.kneser_ney.fit_class_models`.
+    curve fitted to all labelled rows. A text without words, null included, scores 0. Without usable labels all
+    other texts score 0.5. ``model_options`` go to :func:`spokeflow.llm.kneser_ney.fit_class_models`.
     """
     scored = materialize(log_likelihoods(docs, fit_class_models(labelled_texts(docs, labels), **model_options)))
-    ratio, has_words = F.col("toxic") - F.col("ordinary"), F.col("ordinary") < 0
+    ratio, has_words = F.col("toxic") - F.col("ordinary"), F.col("n_tokens") > 0
+    # Squashed and rounded, the ratios of any number of rows fall on at most 20,001 steps.
     squashed = F.tanh(ratio)
     steps = scored.where(has_words).join(clean_labels(labels), "doc_id")
     steps = steps.groupBy(F.round(squashed, _RATIO_DECIMALS).alias("x"), "label").count().toArrow()
