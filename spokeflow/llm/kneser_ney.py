@@ -138,7 +138,7 @@ def _continuation_table(vocabulary: pa.Table, totals: np.ndarray, discount: floa
 def fit_class_models(
     examples: DataFrame,
     *,
-    piece_bytes: int = 8,
+    piece_bytes: int = 6,
     discount: float = 0.75,
     min_ratio: float = 8.0,
     min_evidence: float | None = None,
