@@ -50,10 +50,10 @@ def count_tokens(docs: DataFrame, cache_dir: str, tokenizer_path: str | None = N
     cache, keyed = count_cache(spark, cache_dir), _keyed(docs, file)
     n_bytes = F.length(text_bytes()).cast("bigint").alias("n_bytes")
     rows = materialize(keyed.select("doc_id", text_hash(), *_KEY, n_bytes))
-    contents = rows.groupBy(*_KEY).agg(F.min("doc_id").alias("doc_id"), F.min("text_hash").alias("text_hash"))
+    contents = rows.groupBy(*_KEY).agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
     with scratch_tables(spark) as store:
         misses = contents.join(cache.read(), _KEY, "left_anti") if cache.exists() else contents
-        misses = store(misses.select("doc_id", "text_hash"))
+        misses = store(misses.select("first.*"))
         n_misses = misses.count()
         if n_misses or not cache.exists():
             cache.append(_encoded(join_findings(keyed, join_side(misses, n_misses), "left_semi"), file).distinct())
