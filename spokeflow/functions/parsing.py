@@ -4,8 +4,11 @@ Spark's own casts forgive padding, signs and partial dates, so each value is mat
 That is also faster, because a cast that fails costs an exception.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from spokeflow.functions.columns import as_column
 
@@ -13,6 +16,7 @@ _YEAR = r"(?!0000)\d{4}"
 _YEAR_FIRST = rf"{_YEAR}-\d\d-\d\d"
 _DAY_FIRST = rf"\d\d/\d\d/{_YEAR}"
 _CLOCK = r"\d\d:\d\d(?::\d\d)?"
+_ZONE = r"Z|[+-](?:[01]\d|2[0-3])(?::?[0-5]\d)?"
 
 # A CSV field, with its text as the first group: either between quotes, with inner ones doubled, or bare.
 _QUOTED = r'(?<=")(?:[^"]++|"")*+(?=")'
@@ -21,6 +25,8 @@ _CSV_FIELD = f'"?+({_QUOTED}|{_BARE})"?+'
 _CSV_END = "end"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+# A JSON string, with its text as the first group only if it is the name of a member.
+_JSON_STRING = r'"(?:((?:[^"\\]++|\\.)*+)(?="\s*+:)|(?:[^"\\]++|\\.)*+)"'
 
 
 def _matches(text: Column | str, pattern: str) -> Column:
@@ -67,9 +73,10 @@ def parse_trip_time(text: Column | str) -> Column:
     )
 
 
-def is_csv_record(line: Column | str, n_fields: int) -> Column:
-    """Whether a line is well-formed CSV with exactly ``n_fields`` fields."""
-    return _matches(line, f"{_CSV_FIELD}(?:,{_CSV_FIELD}){{{n_fields - 1}}}+")
+def parse_clock_time(text: Column | str) -> Column:
+    """An ISO time as written. A zone offset such as ``Z`` or ``+01:00`` may follow, and is dropped."""
+    pattern = rf"\A({_YEAR_FIRST}[ T]\d\d:\d\d(?::\d\d(?:\.\d{{1,9}})?)?)(?:{_ZONE})?\z"
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit("")).try_cast("timestamp_ntz")
 
 
 def split_csv(line: Column | str) -> Column:
@@ -90,23 +97,54 @@ def csv_value(field: Column) -> Column:
     return F.when(field != "", F.replace(field, F.lit('""'), F.lit('"')))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Inside a list of one, a costly value can be looked at several times without being computed again."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _piecewise(text: Column, shape: Column, data_type: DataType) -> Column:
+    """Read valid JSON one level at a time, so that a part of the wrong kind is null and spoils nothing else.
+
+    Spark hands over a string without its quotes. So ``shape``, the same JSON with its strings emptied, tells
+    an object or a list from a string that only looks like one.
+    """
+    if isinstance(data_type, ArrayType):
+        texts, shapes = (F.from_json(each, "array<string>") for each in (text, shape))
+        elements = F.zip_with(texts, shapes, lambda own, form: _piecewise(own, form, data_type.elementType))
+        return F.when(shape.startswith("["), elements)
+    if isinstance(data_type, StructType):
+        as_texts = ", ".join(f"`{field.name}` string" for field in data_type)
+
+        def members(both: Column) -> Column:
+            read = {each.name: _piecewise(both[0][each.name], both[1][each.name], each.dataType) for each in data_type}
+            return F.struct(*(member.alias(name) for name, member in read.items()))
+
+        parsed = F.array(F.from_json(text, as_texts), F.from_json(shape, as_texts))
+        return F.when(shape.startswith("{"), _let(parsed, members))
+    if isinstance(data_type, StringType):
+        return text
+    return F.when(shape == "", text.cast("variant")).otherwise(F.try_parse_json(text)).try_cast(data_type)
+
+
 def parse_json(text: Column | str, schema: str) -> Column:
-    """A JSON document as ``schema``, or null unless the whole text is valid JSON.
+    """A JSON document as ``schema``, or null unless the whole text is one valid JSON value.
 
-    A member or element that cannot be cast to its type becomes null without harming its neighbours.
-    ``from_json`` cannot promise that, so the rare documents it stumbles over are read again as variants.
+    A member or element that cannot be cast to its type becomes null without harming its neighbours, and of a
+    repeated member the last counts. The rare documents that ``from_json`` stumbles over are read piece by piece.
     """
-    # Both parsers stop at the end of the first value. A marker behind the text exposes trailing junk.
-    wrapped = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    quick = F.from_json(wrapped, f"body {schema}, complete boolean, misfit string", _STRICT_JSON)
-    tolerant = F.try_variant_get(F.try_parse_json(wrapped), "$", f"struct<body:{schema},complete:boolean>")
+    # The parser stops at the end of the first value. A marker that no text can hold, its own hash, exposes a rest.
+    text, marker = as_column(text), F.md5(text)
+    wrapped = F.concat(F.lit('{"all":{"body":'), text, F.lit(',"'), marker, F.lit('":null}}'))
+
+    def parsed(body: str) -> Column:
+        return F.from_json(wrapped, f"all map<string, {body}>, misfit string", _STRICT_JSON)
 
-    def repaired(document: Column) -> Column:
-        return F.when(document.misfit.isNull(), document.dropFields("misfit")).otherwise(tolerant)
+    def is_whole(document: Column) -> Column:
+        return document.misfit.isNull() & (F.map_keys(document.all) == F.array(F.lit("body"), marker))
 
-    # Inside a list of one, the parsed document can be looked at several times without being parsed again.
-    documents = F.filter(F.transform(F.array(quick), repaired), lambda document: document.complete)
-    return F.get(documents, 0)["body"]
+    shape = F.btrim(F.regexp_replace(text, _JSON_STRING, '"$1"'), F.lit(" \t\r\n"))
+    slow = F.when(_let(parsed("string"), is_whole), _piecewise(text, shape, DataType.fromDDL(schema)))
+    return _let(parsed(schema), lambda quick: F.when(is_whole(quick), quick.all["body"]).otherwise(slow))
 
 
 def json_number(variant: Column | str) -> Column:

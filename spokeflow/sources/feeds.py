@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import evaluated_once, is_finite
-from spokeflow.functions.parsing import parse_date, parse_feed_time, parse_json
+from spokeflow.functions.parsing import json_number, parse_date, parse_feed_time, parse_json
 
 # The weather columns and the arrays of the feed that they come from.
 WEATHER_ARRAYS = {
@@ -34,13 +34,14 @@ def _side_by_side(*arrays: str) -> Column:
 
 def weather_readings(documents: DataFrame, arrays: Mapping[str, str] = WEATHER_ARRAYS) -> DataFrame:
     """One row per valid time in the weather documents, with a column for each of the feed's ``arrays``."""
-    fields = ",".join(["time:array<string>", *(f"{array}:array<double>" for array in arrays.values())])
+    fields = ",".join(["time:array<string>", *(f"{array}:array<variant>" for array in arrays.values())])
     return (
         _section(documents, "weather_hourly", "hourly", fields)
         .select(_side_by_side("time", *arrays.values()).alias("startdate", *arrays))
         .withColumn("startdate", evaluated_once(parse_feed_time("startdate")))
         .where("startdate IS NOT NULL")
-        # A single "NaN" would otherwise become the maximum that all hours are scaled by.
+        .withColumns({name: json_number(name) for name in arrays})
+        # A single number beyond the range of doubles would otherwise become the maximum that all hours are scaled by.
         .withColumns({name: F.when(is_finite(name), F.col(name)) for name in arrays})
     )
 

@@ -1,10 +1,16 @@
 """Folder operations on whatever file system Spark itself can write to."""
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
@@ -30,11 +36,20 @@ class Folder:
         """Make an empty file."""
         self._file_system.createNewFile(self._child(name))
 
-    def make_temporary(self, name: str) -> Callable[[], object]:
-        """Make a new subfolder that goes when the application ends. The returned function removes it sooner."""
+    def address(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def make(self, name: str) -> Callable[[], object]:
+        """Make a subfolder that did not exist before. The returned function removes it again."""
         if self.contains(name):
             raise FileExistsError(name)
         made = self._child(name)
         self._file_system.mkdirs(made)
-        self._file_system.deleteOnExit(made)
         return lambda: self._file_system.delete(made, True)
+
+    def make_temporary(self, name: str) -> Callable[[], object]:
+        """:meth:`make` a subfolder that goes at the latest when the application ends."""
+        remove = self.make(name)
+        self._file_system.deleteOnExit(self._child(name))
+        return remove

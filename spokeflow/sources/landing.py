@@ -4,20 +4,23 @@ A folder is described by a listing like the ``trip_files`` table, with two more
 name under which the file lies in the folder, and ``line_end``, null where any line break ends a line.
 """
 
-import re
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokeflow.functions.parsing import is_csv_record
-from spokeflow.session import spread_by
+from spokeflow.functions.columns import evaluated_once
+from spokeflow.functions.parsing import csv_field_count, csv_value, split_csv
+from spokeflow.session import task_count
+from spokeflow.sources.folders import Folder, without_wildcards
 from spokeflow.sources.trip_files import FIELD_HEADERS, file_layouts, typed_trips
 
 LINES_PER_PART = 100_000
-# Landed lines end as RFC 4180 has it, so a lone line feed or carriage return inside a name survives.
+# Landed lines end as RFC 4180 has it. A carriage return inside a line is written with a NUL after it, as in
+# RFC 854, so no line break within a name can end its line and the files can still be split anywhere.
 _LINE_END = "\r\n"
-_QUOTES_DOUBLED = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+_INNER_RETURN, _STUFFED_RETURN = "\r", "\r\0"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,28 +40,34 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 def land_files(lines: DataFrame, listing: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> DataFrame:
     """Write a table of lines out as CSV files under their headers, and return the folder's listing.
 
-    A long file is cut into parts, each with its own header, so no task has to write all of it.
+    Each file is one folder. A long file is dealt out to the tasks in runs of ``lines_per_part`` line ids, and
+    each task writes its share as one part with the header.
     """
-    body = lines.withColumn("part", F.concat_ws("_", "file_id", F.expr(f"line_id DIV {lines_per_part}")))
-    parts = body.select("file_id", "part").distinct().join(listing, "file_id")
-    headers = parts.selectExpr("part", "bigint(NULL) AS line_id", "header_line AS csv_line")
+    spark, n_tasks = lines.sparkSession, task_count(lines.sparkSession)
+    task = F.expr(f"int(pmod(file_id % {n_tasks} + line_id DIV {lines_per_part}, {n_tasks}))")
+    body = lines.select(task.alias("task"), "file_id", "line_id", "csv_line")
+    headers = body.select("task", "file_id").distinct().join(listing, "file_id")
     (
-        spread_by(headers.unionByName(body.drop("file_id")), "part")
-        .sortWithinPartitions("part", F.asc_nulls_first("line_id"))
-        .drop("line_id")
-        .write.partitionBy("part")
+        body.unionByName(headers.selectExpr("task", "file_id", "header_line AS csv_line"), allowMissingColumns=True)
+        .repartitionById(n_tasks, "task")
+        .sortWithinPartitions("file_id", F.asc_nulls_first("line_id"))
+        .select("file_id", F.replace("csv_line", F.lit(_INNER_RETURN), F.lit(_STUFFED_RETURN)).alias("line"))
+        .write.partitionBy("file_id")
         .text(folder, lineSep=_LINE_END)
     )
-    return parts.withColumns({"entry": F.concat(F.lit("part="), "part"), "line_end": F.lit(_LINE_END)}).drop("part")
+    named = listing.withColumns({"entry": F.concat(F.lit("file_id="), "file_id"), "line_end": F.lit(_LINE_END)})
+    landed = spark.createDataFrame(pa.table({"entry": pa.array(Folder(spark, folder).names(), pa.string())}))
+    return named.join(landed, "entry", "left_semi")
 
 
 def _trip_fields(lines: DataFrame, n_fields: int, positions: Sequence[int | None]) -> DataFrame:
     """The trip fields, as text, of the lines of files that share a header layout."""
-    names = dict(zip(positions, FIELD_HEADERS))
-    schema = ", ".join(f"{names.get(at, f'unused_{at}')} string" for at in range(n_fields))
-    # The CSV reader accepts a line cut off inside its last quoted field, so lines are checked first.
-    readable = lines.where(is_csv_record("value", n_fields))
-    return readable.select(F.inline(F.array(F.from_csv("value", schema, _QUOTES_DOUBLED))))
+    schema = {name: at for name, at in zip(FIELD_HEADERS, positions) if at is not None}
+    return (
+        lines.select(evaluated_once(split_csv("value")).alias("fields"))
+        .where(csv_field_count("fields") == n_fields)
+        .select(*(csv_value(F.get("fields", at)).alias(name) for name, at in schema.items()))
+    )
 
 
 def read_trips(listing: DataFrame, folder: str) -> DataFrame:
@@ -70,12 +79,14 @@ def read_trips(listing: DataFrame, folder: str) -> DataFrame:
     files = file_layouts(listing).where("n_fields IS NOT NULL").select("entry", "line_end", "n_fields", "positions")
     paths_by_layout: dict[tuple, list[str]] = {}
     for entry, line_end, n_fields, positions in files.collect():
-        without_wildcards = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", entry)
-        paths_by_layout.setdefault((line_end, n_fields, tuple(positions)), []).append(f"{folder}/{without_wildcards}")
+        path = f"{folder}/{without_wildcards(entry)}"
+        paths_by_layout.setdefault((line_end, n_fields, tuple(positions)), []).append(path)
 
     texts = spark.range(0).selectExpr(*(f"string(NULL) AS {name}" for name in FIELD_HEADERS))
     for (line_end, n_fields, positions), paths in paths_by_layout.items():
-        fields = _trip_fields(spark.read.text(paths, lineSep=line_end), n_fields, positions)
-        texts = texts.unionByName(fields, allowMissingColumns=True)
+        lines = spark.read.text(paths, lineSep=line_end, recursiveFileLookup=True)
+        if line_end:
+            lines = lines.withColumn("value", F.replace("value", F.lit(_STUFFED_RETURN), F.lit(_INNER_RETURN)))
+        texts = texts.unionByName(_trip_fields(lines, n_fields, positions), allowMissingColumns=True)
     # Header lines drop out here too, as they hold no valid start time.
     return typed_trips(texts.select(*FIELD_HEADERS)).where("start_date IS NOT NULL")

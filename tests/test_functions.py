@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions import names, parsing, times, vectors
 from spokeflow.functions.geography import great_circle_m, zone_area, zone_name
+from spokeflow.operators.clock_times import with_time_parts
 from spokeflow.operators.scaling import min_max_scaler, robust_scaler
 from spokeflow.periods import HISTORY, TEST, VALIDATION, Period
 from tests.awkward import at
@@ -62,18 +63,25 @@ def test_every_short_csv_line_is_split_by_the_standard_or_rejected(spark):
     lines = ["".join(letters) for length in range(1, 8) for letters in product(["end", ",", '"'], repeat=length)]
     fields = parsing.split_csv("line")
     split = parsing.csv_field_count(fields), F.transform(fields, parsing.csv_value)
-    found = spark.createDataFrame(pa.table({"line": lines})).select("line", *split, parsing.is_csv_record("line", 2))
-    for line, count, values, is_pair in found.collect():
+    found = spark.createDataFrame(pa.table({"line": lines})).select("line", *split)
+    for line, count, values in found.collect():
         if re.fullmatch(r'(("([^"]|"")*"|[^",]*),)+', f"{line},"):
             assert values[:count] == [value or None for value in next(csv.reader([line]))], line
         else:
             assert count is None, line
-        assert is_pair == (count == 2), line
 
 
 def test_json_must_be_whole_but_may_hold_misfits(spark):
     cases = {"[1, 2]": [1.0, 2.0], '[1, "x", 3]': [1.0, None, 3.0], "[1, 2": None, "[1] [2]": None, "{}": None}
-    assert_maps(spark, lambda text: parsing.parse_json(text, "array<double>"), cases)
+    forgeries = ['[1],"x":1', '[1],"x":null', '[1],"body":[2]', '[1],"complete":true}', "[1]}}", '"[1]"', "['1']", ""]
+    assert_maps(spark, lambda text: parsing.parse_json(text, "array<double>"), cases | dict.fromkeys(forgeries))
+
+
+def test_an_offset_is_dropped_and_never_applied(spark):
+    stamps = ["2022-03-27 01:30:05+01:00", "2022-03-27T01:30:05Z", "2022-03-27 01:30:05-0530", "2022-03-27 01:30:05"]
+    unreadable = [None, "", "2022-02-30 01:30:05", "2022-03-27 01:30:05 CET", "2022-03-27", "2022-03-27 24:00:00"]
+    parts = with_time_parts(spark.createDataFrame(pa.table({"seen": stamps + unreadable})), "seen").collect()
+    assert [row[1:] for row in parts] == [(at("2022-03-27 01:30:05"), 2022, 3, 27, 1, 30, 5, 6)] * 4 + [(None,) * 8] * 6
 
 
 def test_hours_ignore_clock_changes_and_the_epoch(spark):
