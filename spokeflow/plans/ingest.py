@@ -1,19 +1,24 @@
 """Jobs that load landed trip files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokeflow.functions.times import month_number
-from spokeflow.operators.flows import ROUTE_COUNT_SCHEMA, hourly_route_counts, routed_trips
+from spokeflow.operators.flows import ROUTE_COUNT_SCHEMA, hourly_route_counts, routed_trips, summed_routes
 from spokeflow.periods import Period
-from spokeflow.session import concurrently, spread_scan
+from spokeflow.session import concurrently, spread_scan, task_count
 from spokeflow.sources import landing, trip_files
 from spokeflow.sources.inputs import load
 from spokeflow.sources.scratch import materialize, scratch_folder
-from spokeflow.sources.tables import Table, output_root
-from spokeflow.sources.upserts import KeyedTable, PartitionedTable
+from spokeflow.sources.tables import BatchTable, Table, output_root
+from spokeflow.sources.upserts import BucketedTable, MergedTable, PartitionedTable
 
 BATCH_SCHEMA = f"batch_year int, {ROUTE_COUNT_SCHEMA}"
+TRIP_SCHEMA = (
+    "rental_id bigint, duration bigint, bike_id bigint, end_date timestamp_ntz, end_station_id bigint, "
+    "end_station_name string, start_date timestamp_ntz, start_station_id bigint, start_station_name string"
+)
+CHANGE_SCHEMA = f"{TRIP_SCHEMA}, outcome string, landed_at timestamp_ntz, line_id bigint"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +77,7 @@ def trip_file_quality(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 def hourly_trip_table(spark: SparkSession, path: str) -> PartitionedTable:
     """A table of hourly route counts, partitioned by month."""
-    return PartitionedTable(spark, path, ROUTE_COUNT_SCHEMA, month_number("startdate"))
+    return PartitionedTable(spark, path, ROUTE_COUNT_SCHEMA, summed_routes, month_number("startdate"))
 
 
 def read_hourly_trips(spark: SparkSession, path: str, period: Period) -> DataFrame:
@@ -109,55 +114,92 @@ def ingest_trip_files(
     return ingest_folder(spark, input_folder, f"{output_root(spark, output_dir)}/hourly_trips", listing)
 
 
-def load_trip_batch(lines: DataFrame, listing: DataFrame, year: int, target: Table, *, replace: bool) -> None:
-    """Store the hourly route counts of the files landed in ``year``. Appending a year twice does nothing."""
-    trips = trip_files.parse_trips(lines, listing.where(F.year("landed_at") == year))
-    counts = hourly_route_counts(routed_trips(trips)).select(F.lit(year).alias("batch_year"), "*")
-    if replace:
-        target.replace(counts, label=str(year))
-    elif str(year) not in target.labels():
-        target.append(counts, label=str(year))
+def _summary_of_files() -> list[Column]:
+    """Aggregates of a listing: a ``version`` that changes with its set of files, and their range of ids."""
+    version = F.hex(F.bit_xor(F.xxhash64("file_id"))).alias("version")
+    return [version, F.min("file_id").alias("first_file"), F.max("file_id").alias("last_file")]
+
+
+def _trips_of(lines: DataFrame, listing: DataFrame, files: Row) -> DataFrame:
+    # The id range lets the scan skip the row groups of other files.
+    in_range = F.col("file_id").between(F.lit(files.first_file), F.lit(files.last_file))
+    return trip_files.parse_trips(spread_scan(lines.where(in_range)), listing)
+
+
+def load_trip_batch(lines: DataFrame, listing: DataFrame, year: int, target: BatchTable, *, replace: bool) -> None:
+    """Store the hourly route counts of the files landed in ``year``, in place of the table or added to it.
+
+    Adding the same files twice does nothing. If the year's files have changed, its rows are replaced.
+    """
+    listing = listing.where(F.year("landed_at") == year)
+    files = listing.agg(*_summary_of_files()).first()
+    label = f"{year}_{files.version or 0}"
+    if replace or label not in target.labels():
+        counts = hourly_route_counts(routed_trips(_trips_of(lines, listing, files)))
+        (target.replace if replace else target.append)(counts.select(F.lit(year).alias("batch_year"), "*"), label)
 
 
 def append_trip_batches(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Grow ``hourly_trip_batches`` by one landing year at a time, resuming after the last loaded one."""
+    """Grow ``hourly_trip_batches`` by one landing year at a time. A year is loaded again only if its files changed."""
     lines, listing = load(spark, data_dir, "trip_lines"), load(spark, data_dir, "trip_files")
-    target = Table(spark, f"{output_root(spark, output_dir)}/hourly_trip_batches", BATCH_SCHEMA)
-    batches = sorted(listing.groupBy(F.year("landed_at")).agg(F.min("file_id"), F.max("file_id")).collect())
-    if not batches:
-        return target.replace(spark.createDataFrame([], BATCH_SCHEMA))
-    for index, (year, first_file, last_file) in enumerate(batches):
-        if str(year) not in target.labels():
-            # The id range lets the scan skip the row groups of other years.
-            batch_lines = spread_scan(lines.where(F.col("file_id").between(first_file, last_file)))
-            load_trip_batch(batch_lines, listing, year, target, replace=index == 0)
-    return target.read()
+    target = BatchTable(spark, f"{output_root(spark, output_dir)}/hourly_trip_batches", BATCH_SCHEMA)
+    for (year,) in sorted(listing.select(F.year("landed_at")).distinct().collect()):
+        load_trip_batch(lines, listing, year, target, replace=not target.exists())
+    return target.read_or_build(lambda: spark.createDataFrame([], BATCH_SCHEMA))
 
 
-def upsert_landed_trips(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Merge landed trips into ``trip_history`` by rental id; the line that landed last wins.
+def _last_landed(changes: DataFrame) -> DataFrame:
+    """One change for each id. Spark keeps only each task's newest before it shuffles for this window."""
+    ties = ["outcome"] if "outcome" in changes.columns else []
+    newest_first = Window.partitionBy("rental_id").orderBy(F.desc("landed_at"), F.desc("line_id"), *ties)
+    return changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
 
-    The table starts as a copy of the rentals. ``outcome`` tells what a merge last did to each row.
-    """
-    history = KeyedTable(spark, f"{output_root(spark, output_dir)}/trip_history", "rental_id")
 
-    def first_history() -> DataFrame:
-        rentals = load(spark, data_dir, "rentals")
-        return rentals.withColumns({"duration": F.col("duration").cast("bigint"), "outcome": F.lit("kept")})
+def _history_tables(spark: SparkSession, root: str) -> tuple[BucketedTable, BucketedTable]:
+    """The first history and the changes to it. The first load is labelled with the number of buckets it chose."""
+    (n_buckets,) = map(int, Table(spark, f"{root}/trip_history").labels() or [task_count(spark)])
+    return (
+        BucketedTable(spark, f"{root}/trip_history", TRIP_SCHEMA, "rental_id", n_buckets),
+        BucketedTable(spark, f"{root}/trip_changes", CHANGE_SCHEMA, "rental_id", n_buckets, _last_landed),
+    )
+
 
-    def latest_changes() -> DataFrame:
-        # Spark keeps only each task's newest line of an id before it shuffles for this window.
-        newest_first = Window.partitionBy("rental_id").orderBy(F.desc("landed_at"), F.desc("line_id"))
-        ranked = _landed_trips(spark, data_dir).withColumn("age", F.row_number().over(newest_first))
-        return materialize(ranked.where("age = 1 AND rental_id IS NOT NULL").select(*trip_files.TRIP_COLUMNS))
+def read_trip_history(spark: SparkSession, root: str) -> DataFrame:
+    """The merged trips that ``upsert_landed_trips`` keeps under a folder. Reading them shuffles nothing."""
+    history, changes = (table.read() for table in _history_tables(spark, root))
+    kept = history.join(changes, "rental_id", "left_anti").withColumn("outcome", F.lit("kept"))
+    return kept.unionByName(changes.select(kept.columns))
 
-    stored, changes = concurrently(spark, lambda: history.read_or_build(first_history), latest_changes)
-    known = materialize(stored.select("rental_id").distinct().join(changes, "rental_id", "left_semi"))
 
-    def labelled(how: str, outcome: str) -> DataFrame:
-        return changes.join(known, "rental_id", how).withColumn("outcome", F.lit(outcome)).select(stored.columns)
+def upsert_landed_trips(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Merge landed trips into the history by rental id; the line that landed last wins.
 
-    # A run that stops between the two writes repeats the updates next time, which changes nothing.
-    history.update(labelled("left_semi", "updated"))
-    history.append(labelled("left_anti", "inserted"))
-    return history.read()
+    ``trip_history`` starts as a copy of the rentals and ``trip_changes`` holds what was merged since, in the
+    same buckets. Only files that are not yet in ``merged_files`` are parsed, and only their trips are shuffled.
+    ``outcome`` tells what a merge last did to each row.
+    """
+    root = output_root(spark, output_dir)
+    history, changes = _history_tables(spark, root)
+    merged_files = MergedTable(spark, f"{root}/merged_files", "file_id bigint", DataFrame.distinct)
+    listing = load(spark, data_dir, "trip_files").join(merged_files.read(), "file_id", "left_anti")
+    files = listing.agg(*_summary_of_files()).first()
+
+    def store_first_history() -> None:
+        if not history.exists():
+            history.replace(load(spark, data_dir, "rentals"), label=str(task_count(spark)))
+
+    def parse_new_files() -> DataFrame:
+        trips = _trips_of(load(spark, data_dir, "trip_lines"), listing, files).drop("file_id")
+        return materialize(_last_landed(trips).where("rental_id IS NOT NULL"))
+
+    _, landed = concurrently(spark, store_first_history, parse_new_files)
+    if files.version:
+        landed = landed.withColumn("outcome", F.lit("inserted"))
+        for table in (history, changes):
+            known = table.read().select("rental_id").distinct().withColumn("known", F.lit("updated"))
+            landed = landed.join(known, "rental_id", "left").withColumn("outcome", F.coalesce("known", "outcome"))
+            landed = landed.drop("known")
+        # A run that stops between the two steps merges the same lines again, which changes nothing.
+        changes.merge(landed, files.version)
+        merged_files.merge(listing.select("file_id"), files.version)
+    return read_trip_history(spark, root)

@@ -3,7 +3,7 @@
 Spark's overwrite mode deletes the old rows before the new ones exist. So each write goes to a new
 numbered folder such as ``00000003-append-2022`` instead, and counts once its ``_COMMITTED`` marker
 is there. Readers never see half a write, and the label of a load is recorded in the same step as its
-rows. Nothing is ever removed: :meth:`Table.obsolete_folders` tells a retention job what may go.
+rows. Nothing is removed here: :meth:`Table.obsolete_folders` tells a retention job what may go.
 
 A table has one writer at a time.
 """
@@ -19,17 +19,26 @@ from spokeflow.sources.folders import Folder
 from spokeflow.sources.scratch import scratch_folder
 
 _MARKER = "_COMMITTED"
-_WRITE_NAME = re.compile(r"(\d{8})-(replace|append)-(\w*)")
+_WRITE_NAME = re.compile(r"(\d{8})-(?:(replace)|append|since(\d{8}))-(\w*)")
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
+    """One folder of a table. It stands in for all writes from number ``since`` on; 0 makes it a replacement."""
+
     number: int
-    mode: str
+    since: int
     label: str
 
+    @property
+    def span(self) -> int:
+        """The number of writes that it holds the rows of."""
+        return self.number - self.since + 1
+
     @property
     def name(self) -> str:
-        return f"{self.number:08d}-{self.mode}-{self.label}"
+        """The folder's name."""
+        mode = {0: "replace", self.number: "append"}.get(self.since, f"since{self.since:08d}")
+        return f"{self.number:08d}-{mode}-{self.label}"
 
 
 class Table:
@@ -51,13 +60,13 @@ class Table:
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files directly."""
-        return [self._path_of(write) for write in self._current_writes()]
+        return self._folders_of(self._current_writes())
 
     def obsolete_folders(self) -> list[str]:
         """The folders of superseded and abandoned writes, which may go once their last reader is done."""
-        newest = max((write.number for write in self._current_writes()), default=0)
-        in_use = {folder.removeprefix(f"{self.path}/").partition("/")[0] for folder in self.folders()}
-        return [self._path_of(write) for write in self._writes() if write.number < newest and write.name not in in_use]
+        current = self._current_writes()
+        earlier = (write for write in self._writes() if current and write.number < current[-1].number)
+        return [self._path_of(write) for write in earlier if write not in current]
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
@@ -67,49 +76,54 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the table's only content. Returns them as read back from storage."""
-        self._commit(self._draft(rows, "replace", label))
+        self._commit(self._draft(rows, self._next_write(label, since=0)))
         return self.read()
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add ``rows``, all of them or none."""
-        self._commit(self._draft(rows, "append", label))
+        self._commit(self._draft(rows, self._next_write(label)))
 
     def read_or_build(self, build: Callable[[], DataFrame], min_rows: int = 0) -> DataFrame:
         """Use the table as a cache. A result under ``min_rows`` rows is returned but not cached."""
         if self.exists():
             return self.read()
-        write = self._draft(build(), "replace", "")
+        write = self._draft(build(), self._next_write("", since=0))
         rows = self._load([self._path_of(write)])
         if not min_rows or len(rows.select().take(min_rows)) == min_rows:
             self._commit(write)
         return rows
 
-    def _path_of(self, write: _Write) -> str:
+    def _path_of(self, write: Write) -> str:
         return f"{self.path}/{write.name}"
 
-    def _writes(self) -> list[_Write]:
+    def _folders_of(self, writes: list[Write]) -> list[str]:
+        return [self._path_of(write) for write in writes]
+
+    def _writes(self) -> list[Write]:
         matches = filter(None, map(_WRITE_NAME.fullmatch, self._folder.names()))
-        return [_Write(int(match[1]), match[2], match[3]) for match in matches]
+        return [Write(int(match[1]), 0 if match[2] else int(match[3] or match[1]), match[4]) for match in matches]
 
-    def _current_writes(self) -> list[_Write]:
-        """The committed writes since the last replacement, oldest first."""
+    def _current_writes(self) -> list[Write]:
+        """The committed writes that no later one stands in for, oldest first."""
         current = []
         for write in reversed(self._writes()):
-            if self._folder.contains(f"{write.name}/{_MARKER}"):
+            if (not current or write.number < current[-1].since) and self._folder.contains(f"{write.name}/{_MARKER}"):
                 current.append(write)
-                if write.mode == "replace":
-                    break
         return current[::-1]
 
-    def _draft(self, rows: DataFrame, mode: str, label: str) -> _Write:
-        write = _Write(max((earlier.number for earlier in self._writes()), default=0) + 1, mode, label)
+    def _next_write(self, label: str, since: int | None = None) -> Write:
+        number = max((earlier.number for earlier in self._writes()), default=0) + 1
+        write = Write(number, number if since is None else since, label)
         if not _WRITE_NAME.fullmatch(write.name):
             raise ValueError(f"a label holds only letters, digits and underscores, not {label!r}")
+        return write
+
+    def _draft(self, rows: DataFrame, write: Write) -> Write:
         self._save(rows, self._path_of(write))
         self.schema = rows.schema
         return write
 
-    def _commit(self, write: _Write) -> None:
+    def _commit(self, write: Write) -> None:
         self._folder.touch(f"{write.name}/{_MARKER}")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
@@ -120,6 +134,13 @@ class Table:
         return reader.parquet(*folders)
 
 
+class BatchTable(Table):
+    """A table of batches that can be loaded again. Of the loads labelled ``<batch>_<version>`` the last counts."""
+
+    def _current_writes(self) -> list[Write]:
+        return sorted({write.label.partition("_")[0]: write for write in super()._current_writes()}.values())
+
+
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """The folder under which a job keeps its tables: the caller's, or else a scratch folder."""
     return output_dir or scratch_folder(spark)

@@ -1,95 +1,127 @@
-"""Two ways to upsert into Parquet: for changes that cluster in time, and for scattered ones."""
+"""Upserts into Parquet that cost what their changes cost, however large the table has grown."""
 
-from collections.abc import Callable, Container
+import uuid
+from collections.abc import Callable, Container, Iterator
+from contextlib import contextmanager
+from posixpath import basename
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spokeflow.session import cached
-from spokeflow.sources.tables import Table
+from spokeflow.sources.folders import without_wildcards
+from spokeflow.sources.tables import Table, Write
 
+Combine = Callable[[DataFrame], DataFrame]
+
+FAN_IN = 8
 _PARTITION = "part"
-_UPDATES = "updates"
 
 
-class PartitionedTable(Table):
-    """A table that takes upserts by rewriting only the partitions they touch.
+class MergedTable(Table):
+    """A table that takes upserts as small extra writes. ``combine`` folds the rows of one key from several writes.
 
-    ``partition`` maps a row's key to one of a modest number of integers, such as its month. The
-    newest copy of each partition is the current one, so an append stands in for the partitions it has.
+    Every eighth write takes in the seven before it, every 64th the seven such writes before it, and so on.
+    So a row is rewritten a few times in all, and a million upserts leave at most 49 folders to read.
+    The folders that this object wrote and has since superseded are removed at its next fold.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, combine: Combine | None = None
+    ) -> None:
         super().__init__(spark, path, schema)
-        self._partition = partition
-
-    def folders(self) -> list[str]:
-        """The folder of each partition's current copy."""
-        return list(self._current_partitions().values())
+        self._combine = combine
+        self._removers: dict[Write, Callable[[], object]] = {}
 
     def read(self) -> DataFrame:
         """The rows as of now; none while nothing has been written."""
-        return self._load(self.folders())
+        return self._combined(self._load(self.folders()))
+
+    def merge(self, rows: DataFrame, label: str) -> None:
+        """Upsert ``rows``, one per key. Repeating the last merge, as told by its label, does nothing."""
+        current = self._current_writes()
+        if current and current[-1].label == label:
+            return
+        n_folded, span = 0, FAN_IN
+        while len(current) >= n_folded + FAN_IN - 1 and current[-n_folded - FAN_IN + 1].span < span:
+            n_folded, span = n_folded + FAN_IN - 1, span * FAN_IN
+        write = self._next_write(label, since=current[-n_folded].since if n_folded else None)
+        if n_folded:
+            for superseded in self._removers.keys() - set(current):
+                self._removers.pop(superseded)()
+            rows = self._combine(self._load(self._folders_of(current[-n_folded:])).unionByName(rows))
+        self._removers[write] = self._folder.make(write.name)
+        self._commit(self._draft(rows, write))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows) if self._combine and len(self._current_writes()) > 1 else rows
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.mode("append").parquet(folder)
+
+
+class PartitionedTable(MergedTable):
+    """A merged table that can be read in parts. ``partition`` maps a row's key to an integer such as its month."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, combine: Combine, partition: Column
+    ) -> None:
+        super().__init__(spark, path, schema, combine)
+        self._partition = partition
 
     def read_partitions(self, numbers: Container[int]) -> DataFrame:
         """The rows of some partitions. The files of the others are not even listed."""
-        return self._load([folder for number, folder in self._current_partitions().items() if number in numbers])
+        return self._combined(self._load([each for each in self.folders() if int(each.rpartition("=")[2]) in numbers]))
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong to."""
         touched = rows.select(self._partition).distinct().collect() if self.exists() else []
         return self.read_partitions({number for (number,) in touched})
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str) -> None:
-        """Upsert ``rows``, one per key, at most once for any label. ``combine`` folds a key's old and new row."""
-        labels = self.labels()
-        if not labels:
-            self.append(rows, label)
-        elif label not in labels:
-            with cached(rows) as changes:
-                self.append(combine(self.read_beside(changes).unionByName(changes)), label)
-
-    def _current_partitions(self) -> dict[int, str]:
-        return {
-            int(name.removeprefix(f"{_PARTITION}=")): f"{self._path_of(write)}/{name}"
-            for write in self._current_writes()
-            for name in self._folder.names(write.name)
-            if name.startswith(f"{_PARTITION}=")
-        }
+    def _folders_of(self, writes: list[Write]) -> list[str]:
+        listed = ((write, name) for write in writes for name in self._folder.names(write.name))
+        return [f"{self._path_of(write)}/{name}" for write, name in listed if name.startswith(f"{_PARTITION}=")]
 
     def _save(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing merges small partitions into one task and splits a hot one over many.
         placed = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        placed.write.partitionBy(_PARTITION).parquet(folder)
+        placed.write.mode("append").partitionBy(_PARTITION).parquet(folder)
 
     def _load(self, folders: list[str]) -> DataFrame:
         return super()._load(folders).drop(_PARTITION)
 
 
-class KeyedTable(Table):
-    """A large table whose rows can be updated by key.
+class BucketedTable(MergedTable):
+    """A merged table whose files are bucketed by ``key``, so that joins and windows on that key shuffle none of it.
 
-    Updates that are scattered over the whole table would have every partition rewritten. So they are
-    only appended, applied when the table is read, and folded in once more than ``max_pending`` wait.
-    While they are few Spark broadcasts their keys, and reading shuffles nothing.
+    Spark knows buckets only through its catalog. The folders are entered there as an external table for just
+    as long as it takes to write one or to plan a scan.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_pending: int = 8) -> None:
-        super().__init__(spark, path)
-        self._key = key
-        self._max_pending = max_pending
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: str, n_buckets: int, combine: Combine | None = None
+    ) -> None:
+        super().__init__(spark, path, schema, combine)
+        self._definition = f"({schema}) USING parquet CLUSTERED BY ({key}) INTO {n_buckets} BUCKETS"
+        self._buckets = n_buckets, key
+        self._columns = StructType.fromDDL(schema).names
+
+    @contextmanager
+    def _in_catalog(self, location: str) -> Iterator[str]:
+        name, quoted = f"spokeflow_{uuid.uuid4().hex}", location.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"CREATE EXTERNAL TABLE {name} {self._definition} LOCATION '{quoted}'")
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
-    def update(self, rows: DataFrame) -> None:
-        """Let each row replace all stored rows with its key. Doing so twice is harmless."""
-        self.append(rows, _UPDATES)
-        if sum(folder.endswith(_UPDATES) for folder in self.folders()) > self._max_pending:
-            self.replace(self.read())
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        with self._in_catalog(f"{self._folder.address()}/{basename(folder)}") as name:
+            rows.select(self._columns).repartition(*self._buckets).write.insertInto(name)
 
     def _load(self, folders: list[str]) -> DataFrame:
-        rows = super()._load(folders[:1])
-        for folder in folders[1:]:
-            newer = super()._load([folder])
-            if folder.endswith(_UPDATES):
-                rows = rows.join(newer, self._key, "left_anti").select(rows.columns)
-            rows = rows.unionByName(newer)
-        return rows
+        if not folders:
+            return super()._load(folders)
+        # It must be one scan. Spark 4.1 takes a union of bucketed scans for co-located when it is not.
+        pattern = f"{without_wildcards(self._folder.address())}/{{{','.join(map(basename, folders))}}}"
+        with self._in_catalog(pattern) as name:
+            return self.spark.table(name).select(self._columns)

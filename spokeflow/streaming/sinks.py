@@ -5,12 +5,21 @@ A table's checkpoint lives inside its folder, because neither means anything wit
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from spokeflow.sources.tables import output_root
+
 POLL_INTERVAL = "1 minute"
 
 
+def stream_root(spark: SparkSession, output_dir: str | None, keep_running: bool) -> str:
+    """The folder for a stream's tables. One that keeps running must not rely on a scratch folder."""
+    if keep_running and not output_dir:
+        raise ValueError("a stream that keeps running needs an output_dir, or its tables would go when it stops")
+    return output_root(spark, output_dir)
+
+
 def _start(writer: DataStreamWriter, table_path: str, keep_running: bool) -> StreamingQuery:
     trigger = {"processingTime": POLL_INTERVAL} if keep_running else {"availableNow": True}
     return writer.option("checkpointLocation", f"{table_path}/_checkpoint").trigger(**trigger).start()
@@ -27,7 +36,7 @@ def upsert_stream(
     """Hand each micro-batch to ``upsert`` with a label, which is the same again if the batch is replayed.
 
     The tables that ``upsert`` merges into are the only state. So no watermark is needed and a row
-    counts however late it comes, while a batch costs only the partitions that it touches.
+    counts however late it comes, while a batch costs only what it changes.
     """
     writer = rows.writeStream.foreachBatch(lambda batch, batch_id: upsert(batch, f"batch_{batch_id}"))
     return _start(writer, table_path, keep_running)

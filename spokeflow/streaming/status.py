@@ -14,9 +14,8 @@ from spokeflow.operators.stations import newest_reading
 from spokeflow.session import cached, spread_scan
 from spokeflow.sources.inputs import load, load_stream
 from spokeflow.sources.station_feed import as_status, complete_readings, readings
-from spokeflow.sources.tables import output_root
-from spokeflow.sources.upserts import PartitionedTable
-from spokeflow.streaming.sinks import append_stream, upsert_stream
+from spokeflow.sources.upserts import MergedTable, PartitionedTable
+from spokeflow.streaming.sinks import append_stream, stream_root, upsert_stream
 
 LATEST_SCHEMA = (
     "s_id bigint, poll_id bigint, polled_at timestamp_ntz, place int, station_name string, "
@@ -38,7 +37,7 @@ def station_status_stream(
     keep_running: bool = False,
 ) -> DataFrame:
     """Append every reading of the feed to ``status_history``, late and repeated ones too."""
-    path = f"{output_root(spark, output_dir)}/status_history"
+    path = f"{stream_root(spark, output_dir, keep_running)}/status_history"
     arriving = load_stream(spark, data_dir, "station_polls", files_per_batch)
     if not keep_running:
         # A backlog is worth all cores. A single minute of polls would only end up in many tiny files.
@@ -61,11 +60,11 @@ def stream_latest_status(
     keep_running: bool = False,
 ) -> DataFrame:
     """Keep the newest complete reading of every terminal in ``latest_status``. A late one never displaces it."""
-    # Every poll touches every terminal, so there is nothing to gain from more than one partition.
-    table = PartitionedTable(spark, f"{output_root(spark, output_dir)}/latest_status", LATEST_SCHEMA, F.lit(0))
+    path = f"{stream_root(spark, output_dir, keep_running)}/latest_status"
+    table = MergedTable(spark, path, LATEST_SCHEMA, _newest_per_terminal)
 
     def upsert(polls: DataFrame, label: str) -> None:
-        table.merge(_newest_per_terminal(complete_readings(spread_scan(polls))), _newest_per_terminal, label)
+        table.merge(_newest_per_terminal(complete_readings(spread_scan(polls))), label)
 
     arriving = load_stream(spark, data_dir, "station_polls", files_per_batch)
     upsert_stream(arriving, upsert, table.path, keep_running).awaitTermination()
@@ -111,16 +110,16 @@ def stream_hourly_availability(
     A page delivered twice counts once however late its copy comes. Streaming deduplication would hold
     every page id in executor state for ever; ``counted_pages`` keeps them on storage, by day.
     """
-    root = output_root(spark, output_dir)
-    table = PartitionedTable(spark, f"{root}/hourly_availability", AVAILABILITY_SCHEMA, day_number("startdate"))
-    counted = PartitionedTable(spark, f"{root}/counted_pages", PAGE_SCHEMA, day_number("startdate"))
+    root, day = stream_root(spark, output_dir, keep_running), day_number("startdate")
+    table = PartitionedTable(spark, f"{root}/hourly_availability", AVAILABILITY_SCHEMA, _combined_availability, day)
+    counted = PartitionedTable(spark, f"{root}/counted_pages", PAGE_SCHEMA, DataFrame.distinct, day)
 
     def upsert(polls: DataFrame, label: str) -> None:
         with cached(_distinct_stock(spread_scan(polls))) as stock:
             uncounted = stock.join(counted.read_beside(stock), "poll_id", "left_anti")
             # The pages are recorded second. A batch that stops in between is replayed, and skips the first merge.
-            table.merge(_availability(uncounted), _combined_availability, label)
-            counted.merge(stock.select("poll_id", "startdate").distinct(), DataFrame.distinct, label)
+            table.merge(_availability(uncounted), label)
+            counted.merge(stock.select("poll_id", "startdate").distinct(), label)
 
     arriving = load_stream(spark, data_dir, "station_polls", files_per_batch)
     upsert_stream(arriving, upsert, table.path, keep_running).awaitTermination()

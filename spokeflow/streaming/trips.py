@@ -12,10 +12,9 @@ from spokeflow.operators import flows
 from spokeflow.plans.ingest import hourly_trip_table
 from spokeflow.session import spread_scan
 from spokeflow.sources.inputs import load, load_stream
-from spokeflow.sources.tables import output_root
 from spokeflow.sources.trip_files import parse_trips
 from spokeflow.sources.upserts import PartitionedTable
-from spokeflow.streaming.sinks import upsert_stream
+from spokeflow.streaming.sinks import stream_root, upsert_stream
 
 BALANCE_SCHEMA = "startdate timestamp_ntz, station string, balance bigint"
 
@@ -29,11 +28,11 @@ def stream_trip_counts(
     keep_running: bool = False,
 ) -> DataFrame:
     """Keep ``live_hourly_trips``, the trips per hour and route, up to date from arriving CSV lines."""
-    table = hourly_trip_table(spark, f"{output_root(spark, output_dir)}/live_hourly_trips")
+    table = hourly_trip_table(spark, f"{stream_root(spark, output_dir, keep_running)}/live_hourly_trips")
 
     def upsert(lines: DataFrame, label: str) -> None:
         trips = parse_trips(spread_scan(lines), load(spark, data_dir, "trip_files"))
-        table.merge(flows.hourly_route_counts(flows.routed_trips(trips)), flows.summed_routes, label)
+        table.merge(flows.hourly_route_counts(flows.routed_trips(trips)), label)
 
     arriving = load_stream(spark, data_dir, "trip_lines", files_per_batch)
     upsert_stream(arriving, upsert, table.path, keep_running).awaitTermination()
@@ -53,11 +52,11 @@ def stream_net_balance(
     keep_running: bool = False,
 ) -> DataFrame:
     """Keep ``live_net_balance``, each station's hourly arrivals minus departures, up to date from arriving trips."""
-    path = f"{output_root(spark, output_dir)}/live_net_balance"
-    table = PartitionedTable(spark, path, BALANCE_SCHEMA, month_number("startdate"))
+    path = f"{stream_root(spark, output_dir, keep_running)}/live_net_balance"
+    table = PartitionedTable(spark, path, BALANCE_SCHEMA, _summed_balances, month_number("startdate"))
 
     def upsert(trips: DataFrame, label: str) -> None:
-        table.merge(flows.net_balance(trips), _summed_balances, label)
+        table.merge(flows.net_balance(trips), label)
 
     arriving = flows.counted_trips(load_stream(spark, data_dir, "rentals", files_per_batch))
     upsert_stream(arriving, upsert, table.path, keep_running).awaitTermination()

@@ -9,8 +9,9 @@ from spokeflow.plans import ingest
 from spokeflow.sources import landing
 from spokeflow.sources.inputs import load
 from spokeflow.sources.tables import Table
-from tests.awkward import EARLY, EBIKE, at
-from tests.support import assert_same_rows, expected
+from spokeflow.streaming.trips import stream_trip_counts
+from tests.awkward import EARLY, EBIKE, at, trip
+from tests.support import assert_same_rows, expected, write_inputs, written_files
 
 
 def test_a_folder_of_downloads_is_read_by_its_own_headers(spark, tmp_path, output_dir):
@@ -38,7 +39,7 @@ def test_a_long_file_is_landed_in_parts_that_each_have_the_header(spark, awkward
     folder = str(tmp_path / "landing")
     lines, files = load(spark, awkward_dir, "trip_lines"), load(spark, awkward_dir, "trip_files")
     listing = landing.land_files(lines, files, folder, lines_per_part=10)
-    assert [path.read_text().splitlines()[0] for path in Path(folder).glob("part=0_*/part-*")] == [EARLY] * 3
+    assert [path.read_text().splitlines()[0] for path in Path(folder).glob("file_id=0/part-*")] == [EARLY] * 3
     loaded = ingest.ingest_folder(spark, folder, output_dir, listing)
     assert_same_rows(loaded, expected(awkward_dir, "ingest_trip_files"))
 
@@ -55,7 +56,7 @@ def test_batches_resume_after_a_stop_in_the_middle_of_a_load(spark, awkward_dir,
     commit = Table._commit
 
     def stop_before_2022(table, write):
-        if write.label == "2022":
+        if write.label.startswith("2022"):
             raise InterruptedError
         commit(table, write)
 
@@ -64,14 +65,67 @@ def test_batches_resume_after_a_stop_in_the_middle_of_a_load(spark, awkward_dir,
         ingest.append_trip_batches(spark, awkward_dir, output_dir=output_dir)
     table = Table(spark, f"{output_dir}/hourly_trip_batches")
     loaded = table.folders()
-    assert table.labels() == {"2019", "2020", "2021"}
+    assert {label[:4] for label in table.labels()} == {"2019", "2020", "2021"}
 
     resumed = ingest.append_trip_batches(spark, awkward_dir, output_dir=output_dir)
     assert_same_rows(resumed, expected(awkward_dir, "append_trip_batches"))
     assert table.folders()[:3] == loaded
 
 
-def test_merging_the_same_files_again_changes_no_trip(spark, awkward_dir, output_dir):
-    first, second = (ingest.upsert_landed_trips(spark, awkward_dir, output_dir=output_dir) for _ in range(2))
-    assert_same_rows(second.drop("outcome"), first.drop("outcome"))
-    assert second.where("outcome = 'inserted'").isEmpty()
+def test_merging_the_same_files_again_changes_and_writes_nothing(spark, awkward_dir, output_dir):
+    first, files = ingest.upsert_landed_trips(spark, awkward_dir, output_dir=output_dir), written_files(output_dir)
+    assert_same_rows(ingest.upsert_landed_trips(spark, awkward_dir, output_dir=output_dir), first)
+    assert written_files(output_dir) == files
+
+
+def early_line(rental_id: int, origin: str, duration: int = 600) -> str:
+    return f'{rental_id},{duration},5,04/01/2020 00:20,1,B,04/01/2020 00:10,2,"{origin}"'
+
+
+def weekly_file(file_id: int, landed: str) -> tuple:
+    return file_id, f" {file_id}Log2020.csv", EARLY, at(landed)
+
+
+def test_all_loaders_keep_names_with_line_breaks(spark, tmp_path):
+    names = ["Two\r\nLines", "Return\r", "Stuffed\r\0\n", "Plain"]
+    lines = [(n, 1, early_line(n, name)) for n, name in enumerate(names)]
+    data_dir = write_inputs(tmp_path, trip_files=[weekly_file(1, "2020-01-10")], trip_lines=lines)
+    for job in (ingest.ingest_trip_files, ingest.append_trip_batches, stream_trip_counts):
+        assert dict(job(spark, data_dir).select("startstation", "nooftrips").collect()) == dict.fromkeys(names, 1)
+
+
+def test_sparse_line_ids_land_in_one_folder(spark, tmp_path):
+    lines = [(n * 10**6, 1, early_line(n, "A")) for n in range(-100, 100)]
+    data_dir = write_inputs(tmp_path, trip_files=[weekly_file(1, "2020-01-10")], trip_lines=lines)
+    landed = landing.land_files(
+        load(spark, data_dir, "trip_lines"), load(spark, data_dir, "trip_files"), f"{tmp_path}/in"
+    )
+    assert [row.entry for row in landed.collect()] == [path.name for path in tmp_path.glob("in/*/")] == ["file_id=1"]
+    assert landing.read_trips(landed, f"{tmp_path}/in").count() == 200
+
+
+def test_a_file_that_lands_in_a_loaded_year_is_picked_up_once(spark, tmp_path, output_dir):
+    files = [weekly_file(1, "2020-01-10"), weekly_file(2, "2021-01-10"), weekly_file(3, "2020-12-01")]
+    lines = [(file_id, file_id, early_line(file_id, "A")) for file_id in (1, 2, 3)]
+    for n_files, wanted in ((2, [(2020, 1), (2021, 1)]), (3, [(2020, 2), (2021, 1)]), (3, [(2020, 2), (2021, 1)])):
+        data_dir = write_inputs(tmp_path / "input", trip_files=files[:n_files], trip_lines=lines[:n_files])
+        batches = ingest.append_trip_batches(spark, data_dir, output_dir=output_dir)
+        assert sorted(batches.select("batch_year", "nooftrips").collect()) == wanted
+
+
+def test_later_files_are_merged_into_a_history_that_reads_without_a_shuffle(spark, tmp_path, output_dir, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rentals = [trip(rental_id, at("2020-01-04"), "A", "B", 1) for rental_id in (1, 1, 2, 2)]
+    files = [weekly_file(1, "2020-01-10"), weekly_file(2, "2020-01-17"), weekly_file(3, "2020-01-03")]
+    changes = [(1, 2, 20), (1, 3, 30), (2, 3, 31), (2, 4, 40), (3, 2, 99)]
+    lines = [
+        (n, file_id, early_line(rental_id, "A", duration)) for n, (file_id, rental_id, duration) in enumerate(changes)
+    ]
+    for n_files in (1, 2, 3):
+        data_dir = write_inputs(tmp_path / "input", rentals=rentals, trip_files=files[:n_files], trip_lines=lines)
+        merged = ingest.upsert_landed_trips(session, data_dir, output_dir=output_dir)
+    merged.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    wanted = [(1, 1, "kept"), (1, 1, "kept"), (2, 20, "updated"), (3, 31, "updated"), (4, 40, "inserted")]
+    assert sorted(merged.select("rental_id", "duration", "outcome").collect()) == wanted

@@ -62,3 +62,8 @@ def test_a_stream_that_keeps_running_waits_for_more(spark, awkward_dir, output_d
         assert query.isActive
     finally:
         query.stop()
+
+
+def test_a_stream_that_keeps_running_needs_a_lasting_folder(spark, awkward_dir):
+    with pytest.raises(ValueError, match="output_dir"):
+        trips.stream_net_balance(spark, awkward_dir, keep_running=True)

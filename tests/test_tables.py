@@ -5,10 +5,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from spokeflow.sources.exports import CsvTable
+from spokeflow.sources.exports import CsvTable, read_csv
 from spokeflow.sources.scratch import materialize
 from spokeflow.sources.tables import Table, table_name
-from spokeflow.sources.upserts import KeyedTable, PartitionedTable
+from spokeflow.sources.upserts import MergedTable, PartitionedTable
 from tests.awkward import at
 from tests.support import assert_same_rows
 
@@ -58,28 +58,71 @@ def test_a_cache_is_built_once_and_only_if_large_enough(spark, output_dir):
     assert table.read_or_build(pytest.fail).count() == 2
 
 
-def test_a_merge_rewrites_only_its_partitions_and_only_once(spark, output_dir):
-    table = PartitionedTable(spark, output_dir, SCHEMA, F.expr("int(key / 10)"))
-    table.merge(amounts(spark, {1: 1, 11: 1}), added_up, "a")
-    untouched = table.folders()[0]
+def test_a_merge_writes_only_its_changes_and_only_once(spark, output_dir):
+    table = PartitionedTable(spark, output_dir, SCHEMA, added_up, F.expr("int(key / 10)"))
+    table.merge(amounts(spark, {1: 1, 11: 1, 13: 1}), "a")
+    untouched = table.folders()
     for label in "bbc":
-        table.merge(amounts(spark, {11: 1, 12: 5}), added_up, label)
-    assert stored(table) == [(1, 1), (11, 3), (12, 10)]
-    assert untouched in table.folders()
-    assert [Path(folder).name for folder in table.obsolete_folders()] == ["00000002-append-b"]
+        table.merge(amounts(spark, {11: 1, 12: 5}), label)
+    assert stored(table) == [(1, 1), (11, 3), (12, 10), (13, 1)]
+    assert table.folders()[:2] == untouched
+    assert sorted(spark.read.parquet(table.folders()[-1]).collect()) == [(11, 1), (12, 5)]
 
+    for label in "defghhi":
+        table.merge(amounts(spark, {11: 1}), label)
+    assert (stored(table), len(table.folders())) == ([(1, 1), (11, 9), (12, 10), (13, 1)], 3)
+    assert table.read_partitions({0}).collect() == [(1, 1)]
 
-def test_keyed_changes_replace_all_rows_of_their_key_and_are_folded_in(spark, output_dir):
-    table = KeyedTable(spark, output_dir, "key", max_pending=1)
-    table.replace(amounts(spark, {1: 1, 2: 2}).union(amounts(spark, {1: 1, 2: 2})))
-    table.update(amounts(spark, {2: 20, 3: 30}))
-    assert (stored(table), len(table.folders())) == ([(1, 1), (1, 1), (2, 20), (3, 30)], 2)
-    table.update(amounts(spark, {3: 31}))
-    assert (stored(table), len(table.folders())) == ([(1, 1), (1, 1), (2, 20), (3, 31)], 1)
+
+class Tally(int):
+    """Stands in for the rows of a table, so that hundreds of merges take no Spark job."""
+
+    schema = SCHEMA
+
+    def unionByName(self, other):
+        return Tally(self + other)
+
+
+class TallyTable(MergedTable):
+    n_written = 0
+
+    def _save(self, rows, folder):
+        self.n_written += rows
+        Path(folder, "tally").write_text(str(rows))
+
+    def _load(self, folders):
+        return Tally(sum(int(Path(folder, "tally").read_text()) for folder in folders))
+
+
+def test_folders_and_rewrites_stay_few_over_hundreds_of_merges(spark, output_dir):
+    table, most_folders = TallyTable(spark, output_dir, SCHEMA, Tally), 0
+    for batch in range(300):
+        table.merge(Tally(1), f"batch_{batch}")
+        most_folders = max(most_folders, len(list(Path(output_dir).iterdir())))
+    assert table.read() == 300
+    assert most_folders <= 30 and table.n_written <= 3 * 300
+
+
+def test_a_merged_table_removes_only_folders_that_it_wrote_itself(spark, output_dir):
+    TallyTable(spark, output_dir, SCHEMA, Tally).merge(Tally(5), "earlier_run")
+    table = TallyTable(spark, output_dir, SCHEMA, Tally)
+    for batch in range(20):
+        table.merge(Tally(1), f"batch_{batch}")
+    assert table.read() == 25
+    assert Path(table.obsolete_folders()[0]).name == "00000001-append-earlier_run"
+
+
+def test_a_delivered_csv_file_is_split_unless_values_span_lines(spark, tmp_path):
+    (tmp_path / "events.csv").write_text("key,amount\n" + "1,2\n" * 5000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    split, whole = (read_csv(session, f"{tmp_path}/events.csv", SCHEMA, multi_line=each) for each in (False, True))
+    assert (split.rdd.getNumPartitions(), whole.rdd.getNumPartitions()) == (5, 1)
+    assert_same_rows(split, whole)
 
 
 def test_csv_tables_give_back_exactly_what_was_written(spark, output_dir):
-    texts = [None, "", " padded\t", 'a "quote"\\', "two\r\nlines", "#hash", "text", "\U0001f6b2"]
+    texts = [None, "", " padded\t", 'a "quote"\\', "two\r\nlines", "#hash", "text", "\0", "\U0001f6b2"]
     rows = spark.createDataFrame(
         [(text, at("2022-03-27 01:30:00.000001"), 0.1 + 0.2) for text in texts],
         "text string, time timestamp_ntz, amount double",
