@@ -16,7 +16,6 @@ from spokeflow.functions.vectors import dense_vector
 from spokeflow.operators.day_sheets import day_sheets, merged_by_key
 from spokeflow.operators.flows import route_ends
 from spokeflow.periods import Period
-from spokeflow.session import spread_by
 
 _HOURS_PER_BLOCK = 256
 
@@ -36,16 +35,7 @@ class StationSeries:
     @classmethod
     def from_sheets(cls, sheets: DataFrame, period: Period) -> "StationSeries":
         """Merge the spellings in :func:`balance_sheets` and fill their gaps."""
-        return cls._filled(merged_by_key(sheets, by_station=True), period)
-
-    @classmethod
-    def from_balances(cls, balances: DataFrame, period: Period) -> "StationSeries":
-        """Fill the gaps in rows of ``station``, ``startdate`` and ``balance``."""
-        sheets = day_sheets(balances.where(period.contains("startdate")), ["station"], ["balance"])
-        return cls._filled(spread_by(sheets, "station"), period)
-
-    @classmethod
-    def _filled(cls, sheets: DataFrame, period: Period) -> "StationSeries":
+        sheets = merged_by_key(sheets, by_station=True)
         hours = F.expr(f"array({', '.join(f'coalesce(get(balance, {hour}), 0)' for hour in range(DAY))})")
         day = F.col("day") - (period.first - EPOCH).days
         days = dense_vector(day, hours, period.n_days, zero=F.expr(f"array_repeat(0L, {DAY})"))

@@ -23,15 +23,15 @@ ENCODED_SCHEMA = (
 )
 
 
-def _from_csv(spark: SparkSession, data_dir: str, name: str, csv_dir: str | None) -> DataFrame:
+def _from_csv(spark: SparkSession, data_dir: str, name: str, csv_dir: str | None, multi_line: bool) -> DataFrame:
     """Read a hand-kept list from ``<csv_dir>/<name>.csv``.
 
-    Without such a delivery the input table of that name is exported unchanged, so both take the same path.
+    Without such a delivery the input table of that name is exported unchanged, a file for each task.
     """
     if csv_dir is None:
-        csv_dir = scratch_folder(spark)
+        csv_dir, multi_line = scratch_folder(spark), True
         write_csv(load(spark, data_dir, name), f"{csv_dir}/{name}.csv")
-    return read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name])
+    return read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name], multi_line=multi_line)
 
 
 def _calendar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,27 +56,55 @@ def _encoder_table(spark: SparkSession, root: str) -> Table:
     return Table(spark, f"{root}/feature_encoder")
 
 
-def fit_and_encode(spark: SparkSession, data_dir: str, period: Period) -> tuple[FeatureEncoder, DataFrame]:
-    """An encoder fitted on the period's hours, and those hours encoded by it."""
-    in_period = F.col("startdate").between(moment(period.first), moment(period.last))
-    hourly = hourly_summary(spark, data_dir, period).where(in_period)
+def _fitted(hourly: DataFrame, period: Period) -> tuple[FeatureEncoder, DataFrame]:
+    hourly = hourly.where(F.col("startdate").between(moment(period.first), moment(period.last)))
     encoder = FeatureEncoder.fit(hourly)
     return encoder, encoder.transform(hourly)
 
 
+def fit_and_encode(spark: SparkSession, data_dir: str, period: Period) -> tuple[FeatureEncoder, DataFrame]:
+    """An encoder fitted on the period's hours, and those hours encoded by it."""
+    return _fitted(hourly_summary(spark, data_dir, period), period)
+
+
+def store_features(spark: SparkSession, data_dir: str, period: Period, root: str) -> DataFrame:
+    """Store ``raw_features`` and ``feature_encoder`` from one reading of the inputs. Returns the encoded hours."""
+    conditions, events = concurrently(
+        spark,
+        lambda: materialize(_conditions(spark, data_dir, period)),
+        lambda: materialize(calendars.event_days(_calendar(spark, data_dir), period)),
+    )
+
+    def encode() -> DataFrame:
+        encoder, encoded = _fitted(materialize(summarise_conditions(conditions, events)), period)
+        encoder.save(_encoder_table(spark, root))
+        return encoded
+
+    raw = calendars.raw_features(conditions, events, period)
+    return concurrently(spark, encode, lambda: Table(spark, f"{root}/raw_features").replace(raw))[0]
+
+
 def bank_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the holiday feed and the older hand-kept list into one table of days off."""
     return calendars.days_off(load(spark, data_dir, "feed_documents"), load(spark, data_dir, "holiday_list"))
 
 
 def event_calendar(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    multi_line: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Merge holidays and city events, both delivered as CSV, into the CSV export ``event_calendar``."""
+    """Merge holidays and city events, both delivered as CSV, into the CSV export ``event_calendar``.
+
+    Set ``multi_line`` if quoted values hold line breaks. A delivered file can then no longer be split among tasks.
+    """
     holiday_list, city_events = concurrently(
         spark,
-        lambda: _from_csv(spark, data_dir, "holiday_list", csv_dir),
-        lambda: _from_csv(spark, data_dir, "city_events", csv_dir),
+        lambda: _from_csv(spark, data_dir, "holiday_list", csv_dir, multi_line),
+        lambda: _from_csv(spark, data_dir, "city_events", csv_dir, multi_line),
     )
     holidays = calendars.days_off(load(spark, data_dir, "feed_documents"), holiday_list)
     export = CsvTable(spark, f"{output_root(spark, output_dir)}/event_calendar")
@@ -119,15 +147,34 @@ def encode_hourly_features(
     return encoded
 
 
+def _every_hour(encoded: DataFrame, period: Period) -> DataFrame:
+    hours = encoded.sparkSession.range(period.n_hours).select(period.hour_at("id").alias("startdate"))
+    return hours.join(encoded.select("startdate", *COVARIATES), "startdate", "left").fillna(0)
+
+
 def covariate_series(spark: SparkSession, data_dir: str, *, period: Period = HISTORY) -> DataFrame:
     """Give every hour of the period its 18 weather and calendar covariates, 0 where unknown."""
-    _, encoded = fit_and_encode(spark, data_dir, period)
-    hours = spark.range(period.n_hours).select(period.hour_at("id").alias("startdate"))
-    return hours.join(encoded.select("startdate", *COVARIATES), "startdate", "left").fillna(0)
+    return _every_hour(fit_and_encode(spark, data_dir, period)[1], period)
+
+
+def covariates_with_future(
+    spark: SparkSession, data_dir: str, period: Period, csv_dir: str | None, root: str
+) -> DataFrame:
+    """The history's :func:`covariate_series`, continued to the end of ``period`` by the export under ``root``."""
+    encoder, past = fit_and_encode(spark, data_dir, HISTORY)
+    if not (stored := _encoder_table(spark, root)).exists():
+        encoder.save(stored)
+    future = prepare_future_covariates(spark, data_dir, csv_dir=csv_dir, output_dir=root)
+    return _every_hour(past.unionByName(future.where(F.col("startdate") > moment(HISTORY.last))), period)
 
 
 def prepare_future_covariates(
-    spark: SparkSession, data_dir: str, *, csv_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    csv_dir: str | None = None,
+    multi_line: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Encode expected future conditions with the stored encoder into the CSV export ``future_features``.
 
@@ -144,7 +191,7 @@ def prepare_future_covariates(
 
     def encode() -> DataFrame:
         encoder, expected = concurrently(
-            spark, stored_encoder, lambda: _from_csv(spark, data_dir, "future_covariates", csv_dir)
+            spark, stored_encoder, lambda: _from_csv(spark, data_dir, "future_covariates", csv_dir, multi_line)
         )
         return encoder.transform(summarise_rows(expected.fillna(0.0, subset=WEATHER)))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.times import moment
 from spokeflow.operators import flows
 from spokeflow.operators.broadcasts import join_side
-from spokeflow.operators.day_sheets import active_hours
+from spokeflow.operators.day_sheets import active_hours, merged_by_key
 from spokeflow.operators.encoding import FEATURES, FeatureEncoder
 from spokeflow.operators.series import StationSeries, balance_sheets
 from spokeflow.periods import HISTORY, Period
@@ -26,10 +26,6 @@ VAL_DAYS = Period.of("2022-01-02", "2022-07-01")
 TEST_DAYS = Period.of("2022-07-02", "2023-01-01")
 
 
-def _store_net_balance(spark: SparkSession, routes: DataFrame, root: str) -> DataFrame:
-    return Table(spark, f"{root}/net_balance").replace(flows.net_balance(routes))
-
-
 def _with_features(series: StationSeries, encoded: DataFrame, *extra: str) -> DataFrame:
     """Pair every station's hours with that hour's features. Hours without features drop out."""
     # A weather reading between two full hours keeps its row, but has no balance of its own.
@@ -56,7 +52,7 @@ def preprocess_net_balance(
         trips = counted_rentals(spark, data_dir, period)
         cache = Table(spark, f"{root}/{table_name('hourly_counts', period.tag)}")
         counts = cache.read_or_build(lambda: flows.hourly_route_counts(trips), min_rows=2)
-        return _store_net_balance(spark, counts, root)
+        return Table(spark, f"{root}/net_balance").replace(flows.net_balance(counts))
 
     balances, _ = concurrently(
         spark, store_balances, lambda: features.build_raw_features(spark, data_dir, period=period, output_dir=root)
@@ -79,14 +75,16 @@ def station_model_table(
     """
     root = output_root(spark, output_dir)
 
+    def store_balances() -> DataFrame:
+        sheets = materialize(balance_sheets(counted_rentals(spark, data_dir, None), period))
+        Table(spark, f"{root}/net_balance").replace(active_hours(merged_by_key(sheets)))
+        return sheets
+
     def build() -> DataFrame:
-        balances, encoded, _ = concurrently(
-            spark,
-            lambda: _store_net_balance(spark, counted_rentals(spark, data_dir, period), root),
-            lambda: features.encode_hourly_features(spark, data_dir, period=period, output_dir=root),
-            lambda: features.build_raw_features(spark, data_dir, period=period, output_dir=root),
+        sheets, encoded = concurrently(
+            spark, store_balances, lambda: features.store_features(spark, data_dir, period, root)
         )
-        return _with_features(StationSeries.from_balances(balances, period).only(station), encoded)
+        return _with_features(StationSeries.from_sheets(sheets, period).only(station), encoded)
 
     table = Table(spark, f"{root}/{table_name('model_table', period.tag, station)}")
     return table.read_or_build(build).where(period.contains("startdate"))
@@ -94,7 +92,7 @@ def station_model_table(
 
 def _enough_rows(hourly: DataFrame, sheets: DataFrame) -> bool:
     (feature_rows,) = hourly.selectExpr("coalesce(sum(raw_rows), 0)").first()
-    balance_hours = active_hours(sheets, "station_name").select("startdate").distinct().count()
+    balance_hours = active_hours(merged_by_key(sheets.withColumn("station_name", F.lit("all")))).count()
     return min(feature_rows, balance_hours) >= MIN_ROWS
 
 

@@ -3,6 +3,8 @@
 The CSV dialect keeps padding, quotes, line breaks and the difference between null and empty text.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,10 +23,13 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**_DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read CSV files with a header and a declared schema. A value of the wrong type becomes null."""
-    # A bare empty field is null whatever the marker; the default marker would also swallow "".
-    return spark.read.schema(schema).options(**_DIALECT, multiLine="true", nullValue="\0").csv(paths)
+def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str, *, multi_line: bool) -> DataFrame:
+    """Read CSV files with a header and a declared schema. A value of the wrong type becomes null.
+
+    With ``multi_line`` a quoted value may hold line breaks, at the price of one task for each whole file.
+    """
+    # A bare empty field is null whatever the marker. Any fixed marker would also swallow the text that equals it.
+    return spark.read.schema(schema).options(**_DIALECT, multiLine=multi_line, nullValue=uuid.uuid4().hex).csv(paths)
 
 
 class CsvTable(Table):
@@ -34,7 +39,7 @@ class CsvTable(Table):
         write_csv(rows, folder)
 
     def _load(self, folders: list[str]) -> DataFrame:
-        return read_csv(self.spark, folders, self.schema)
+        return read_csv(self.spark, folders, self.schema, multi_line=True)
 
 
 class TextTable(Table):
