@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.functions.columns import sums
-from spokeflow.functions.times import hour_window, moment
+from spokeflow.functions.times import hour_window
 from spokeflow.functions.vectors import dense_vector
 from spokeflow.operators.flows import ROUTE, route_ends, summed_routes
 from spokeflow.operators.ordering import Numbered, numbered
-from spokeflow.operators.profiling import value_counts
-from spokeflow.operators.station_codes import ROUTE_CODES, number_stations, with_station_codes
+from spokeflow.operators.station_codes import number_stations, with_station_codes
 from spokeflow.session import concurrently, task_count
 from spokeflow.sources.scratch import materialize
 
@@ -27,9 +26,9 @@ def public_hourly_trips(routes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TripCube:
-    """Route counts with gap-free codes along the axes. Both station axes share one set of codes.
+    """Stored cells, as ``routes`` by name, with gap-free codes along the axes. Both station axes share their codes.
 
-    ``times`` has ``startdate``, ``date_code`` and ``n_rows``, an upper bound on the cells of that time.
+    ``times`` has ``startdate``, ``date_code`` and ``n_rows``, the number of cells of that time.
     """
 
     routes: DataFrame
@@ -37,9 +36,9 @@ class TripCube:
     times: Numbered
 
     @classmethod
-    def of(cls, routes: DataFrame) -> "TripCube":
-        """Number the stations and times that occur in some route counts. One scan finds them all."""
-        axes = [*ROUTE, "startdate"]
+    def of(cls, trips: DataFrame) -> "TripCube":
+        """Sum some route counts to cells, which is the only scan of them, and number their stations and times."""
+        routes, axes = materialize(summed_routes(trips)), [*ROUTE, "startdate"]
         labels = materialize(routes.groupingSets([[axis] for axis in axes], *axes).agg(F.count("*").alias("n_rows")))
         sizes = labels.select("startdate", "n_rows").dropna()
         stations, times = concurrently(
@@ -48,29 +47,13 @@ class TripCube:
         return cls(routes, stations, times)
 
     def cells(self) -> DataFrame:
-        """One row per occupied cell with its three codes, ``startdate``, ``nooftrips`` and its time's ``n_rows``.
-
-        Names are coded before the trips are summed, so the shuffle carries numbers only.
-        """
-        return (
-            with_station_codes(self.routes, self.stations.rows)
-            .groupBy(*ROUTE_CODES, "startdate")
-            .agg(*sums("nooftrips"))
-            .join(self.times.rows, "startdate")
-        )
+        """The cells with their three codes and their time's ``n_rows``."""
+        return with_station_codes(self.routes, self.stations.rows).join(self.times.rows, "startdate")
 
     def fullest_time(self) -> datetime | None:
-        """The ``startdate`` with the most cells, the earliest on ties, found without building all cells.
-
-        A time has no more cells than rows. So it cannot win with fewer rows than the busiest time has cells.
-        """
-        if not self.times.size:
-            return None
-        (busiest,) = self.times.rows.agg(F.max_by("startdate", "n_rows")).first()
-        to_match = summed_routes(self.routes.where(F.col("startdate") == moment(busiest))).count()
-        contenders = self.routes.join(self.times.rows.where(F.col("n_rows") >= to_match), "startdate", "left_semi")
-        n_cells = value_counts(summed_routes(contenders), "startdate")
-        return n_cells.orderBy(F.desc("n_rows"), "startdate").first().startdate
+        """The ``startdate`` with the most cells, the earliest on ties."""
+        fullest = self.times.rows.orderBy(F.desc("n_rows"), "startdate").first()
+        return fullest and fullest.startdate
 
     def balance_matrix(self) -> DataFrame:
         """Per ``startdate``, in time order, the list of every station's ``balances`` by station code.
@@ -105,10 +88,10 @@ def plane_norms(routes: DataFrame) -> DataFrame:
 
 
 def sparse_rows(plane: DataFrame, stations: Numbered) -> DataFrame:
-    """The route counts of one time as a row per origin. A row lists each station at most once."""
+    """The cells of one time as a row per origin. A row lists each station at most once."""
     cells = F.sort_array(F.collect_list(F.struct("sd_code", "nooftrips")))
     return (
-        with_station_codes(summed_routes(plane), stations.rows)
+        with_station_codes(plane, stations.rows)
         .groupBy("startdate", "so_code", "startstation")
         .agg(cells.sd_code.alias("sd_codes"), cells.nooftrips.alias("trips"), F.sum("nooftrips").alias("row_total"))
         .withColumn("plane_total", plane.agg(F.sum("nooftrips")).scalar())

@@ -24,10 +24,3 @@ def with_station_codes(routes: DataFrame, lookup: DataFrame) -> DataFrame:
     for name, code in zip(ROUTE, ROUTE_CODES):
         routes = routes.join(lookup.toDF(name, code), name)
     return routes
-
-
-def with_station_names(cells: DataFrame, lookup: DataFrame) -> DataFrame:
-    """The inverse of :func:`with_station_codes`."""
-    for name, code in zip(ROUTE, ROUTE_CODES):
-        cells = cells.join(lookup.toDF(name, code), code)
-    return cells

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.times import EPOCH
 from spokeflow.operators.cube import TripCube, plane_norms, public_hourly_trips, sparse_rows
 from spokeflow.operators.flows import ROUTE
-from spokeflow.operators.station_codes import ROUTE_CODES, number_stations, with_station_codes, with_station_names
+from spokeflow.operators.station_codes import ROUTE_CODES, number_stations, with_station_codes
 from spokeflow.operators.stations import with_area
 from spokeflow.periods import SUMMER, Period
 from spokeflow.plans.stations import current_stations
@@ -54,8 +54,7 @@ def _loadings(factors: dict[str, DataFrame], *labels: str) -> DataFrame:
 def coded_od_cube(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
     """List the cube's occupied cells with dense station and hour codes, without trips to workshops."""
     cube = TripCube.of(_hourly_trips(spark, data_dir, period))
-    cells = with_station_names(cube.cells(), cube.stations.rows)
-    return cells.select(*ROUTE_CODES, "date_code", *ROUTE, "startdate", "nooftrips")
+    return cube.cells().select(*ROUTE_CODES, "date_code", *ROUTE, "startdate", "nooftrips")
 
 
 def cube_plane_norms(spark: SparkSession, data_dir: str, *, period: Period | None = None) -> DataFrame:
@@ -68,7 +67,7 @@ def od_matrix_at_hour(spark: SparkSession, data_dir: str, *, hour: datetime | No
     cube = TripCube.of(_hourly_trips(spark, data_dir, None))
     # An empty cube has no fullest hour, and then any hour gives the empty answer.
     hour = hour or cube.fullest_time() or EPOCH
-    return sparse_rows(_hourly_trips(spark, data_dir, Period(hour, hour)), cube.stations)
+    return sparse_rows(cube.routes.where(Period(hour, hour).contains("startdate")), cube.stations)
 
 
 def export_balance_matrix(

@@ -1,71 +1,136 @@
-"""Leading eigenvectors of Gram matrices."""
+"""Leading eigenvectors of Gram matrices, by one iteration and one stopping rule at every size."""
 
 from collections.abc import Callable
+from typing import NamedTuple, Protocol, Self, TypeVar
 
 import numpy as np
 
-SEED = 12345
-TOLERANCE = 1e-3
-MAX_PASSES = 100
+TOLERANCE = 1e-4
+MAX_PASSES = 300
 
+# Eigenvalues closer than this share of the largest differ by rounding errors only.
+_ROUNDING = 1e-12
+# Directions with less than this share of the strongest one's energy cannot be recovered from a Gram matrix.
+_FAINT = 1e-10
+
+
+class Block(Protocol):
+    """A tall matrix, of which only the small products ever have to be in one place."""
+
+    def gram(self) -> np.ndarray:
+        """The inner products of the columns."""
+
+    def times(self, matrix: np.ndarray) -> Self:
+        """The product with a small matrix."""
+
+    def beside(self, other: Self) -> Self:
+        """These columns followed by those of ``other``."""
 
-def search_width(rank: int) -> int:
-    """How many vectors to iterate on. The spare ones make the wanted ones settle in few passes."""
-    return rank + max(10, rank // 2)
 
+class LocalBlock(NamedTuple):
+    """A :class:`Block` that is small enough to broadcast."""
 
-def has_settled(values: np.ndarray, previous: np.ndarray | float, tolerance: float) -> bool:
-    """Whether another pass has changed none of the eigenvalues by more than a share of itself."""
-    return bool((np.abs(values - previous) <= tolerance * np.abs(values) + 1e-9 * values[0]).all())
+    matrix: np.ndarray
 
+    def gram(self) -> np.ndarray:
+        return self.matrix.T @ self.matrix
 
-def _oriented(vectors: np.ndarray) -> np.ndarray:
-    """Give each column the sign that makes its largest entry positive, so that fits are repeatable."""
-    if not vectors.size:
-        return vectors
-    largest = np.abs(vectors).round(9).argmax(axis=0)
-    return vectors * np.sign(vectors[largest, np.arange(vectors.shape[1])])
+    def times(self, matrix: np.ndarray) -> "LocalBlock":
+        return LocalBlock(self.matrix @ matrix)
 
+    def beside(self, other: "LocalBlock") -> "LocalBlock":
+        return LocalBlock(np.hstack([self.matrix, other.matrix]))
 
-def _ties(values: np.ndarray) -> list[np.ndarray]:
-    """The positions of each run of falling values that differ by rounding errors only."""
-    apart = -np.diff(values) > 1e-9 * np.abs(values[1:]) + 1e-15 * values[:1]
-    return [run for run in np.split(np.arange(len(values)), np.flatnonzero(apart) + 1) if len(run) > 1]
+
+AnyBlock = TypeVar("AnyBlock", bound=Block)
+
+# The most blocks of ``search_width`` columns that the iteration holds at once, copies included.
+BLOCKS_HELD = 24
+
+
+def search_width(rank: int, size: int) -> int:
+    """How many vectors to iterate on. The spare ones make the wanted ones settle in few passes."""
+    return min(rank + max(10, rank // 2), size)
 
 
-def leading_eigenvectors(gram: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
-    """The largest eigenvalues, falling, and their vectors.
+def start_rows(codes: np.ndarray, width: int) -> np.ndarray:
+    """Rows of the block to start from: numbers from 0 to 1 that look random, but depend on their place alone."""
+    mixed = (codes.astype(np.uint64)[:, None] << 20) + np.arange(1, width + 1, dtype=np.uint64)
+    for _ in range(3):
+        mixed *= np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> 31
+    return mixed / 2.0**64
 
-    Among equal eigenvalues any rotation of the vectors is right, and the order in which Spark happened
-    to add things up would pick one. Fixed probe vectors pick it instead.
+
+def leading_eigenvectors(gram: np.ndarray, rank: int, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of a small matrix, falling, and their vectors.
+
+    Any sign is right, and among equal eigenvalues any rotation, so the order in which Spark happened to add
+    things up would pick one. The columns of ``probes`` pick it instead.
     """
     values, vectors = np.linalg.eigh(gram)
     values, vectors = values[::-1], vectors[:, ::-1]
-    probes = np.random.default_rng(SEED).standard_normal((len(values), rank))
-    for tied in _ties(values):
-        wanted, space = tied[tied < rank], vectors[:, tied]
-        vectors[:, wanted] = space @ np.linalg.qr(space.T @ probes[:, wanted]).Q
-    return values[:rank], _oriented(vectors[:, :rank])
+    apart = -np.diff(values) > 1e-9 * np.abs(values[1:]) + _ROUNDING * values[:1]
+    for tied in np.split(np.arange(len(values)), np.flatnonzero(apart) + 1):
+        wanted, space = tied[tied < probes.shape[1]], vectors[:, tied]
+        rotation, triangle = np.linalg.qr(space.T @ probes[:, wanted], mode="complete")
+        rotation[:, : len(wanted)] *= np.where(np.diag(triangle) < 0, -1, 1)
+        vectors[:, tied] = space @ rotation
+    return values[:rank], vectors[:, :rank]
+
+
+def _orthonormal(block: AnyBlock, n_known: int, floor: float) -> tuple[AnyBlock, int]:
+    """The first ``n_known`` columns, which are orthonormal, and then an orthonormal basis of what the others add.
+
+    Also returns the number of added directions. A second round removes the rounding errors of the first.
+    """
+    for _ in range(2):
+        gram = block.gram()
+        overlap = gram[:n_known, n_known:]
+        energies, directions = np.linalg.eigh(gram[n_known:, n_known:] - overlap.T @ overlap)
+        strong = energies > max(floor, _FAINT * energies.max(initial=0.0))
+        scaled, floor = directions[:, strong] / np.sqrt(energies[strong]), 0.0
+        block = block.times(np.hstack([np.eye(len(gram), n_known), np.vstack([-overlap @ scaled, scaled])]))
+    return block, int(strong.sum())
 
 
 def lanczos_eigenvectors(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, rank: int, tolerance: float = TOLERANCE
-) -> tuple[np.ndarray, np.ndarray]:
-    """:func:`leading_eigenvectors` of a matrix that is too large to form and known only through ``multiply``.
+    multiply: Callable[[AnyBlock], AnyBlock], start: AnyBlock, rank: int, tolerance: float = TOLERANCE
+) -> tuple[np.ndarray, AnyBlock]:
+    """The ``rank`` largest eigenvalues and vectors of a matrix that is known only through ``multiply``.
 
-    This is a restarted block Lanczos iteration. Each product is a pass over the data, so it works
-    on wide blocks to need few of them.
+    This is a restarted block Lanczos iteration. Each product is a pass over the data, so it works on wide
+    blocks to need few of them. It ends once a pass changes no eigenvalue by more than ``tolerance`` times
+    itself, or finds no new direction, and raises if neither happens.
     """
-    width = search_width(rank)
-    if size <= 4 * width:
-        return leading_eigenvectors(multiply(np.eye(size)), rank)
-    basis = np.linalg.qr(np.random.default_rng(SEED).standard_normal((size, width))).Q
-    image, previous = multiply(basis), 0.0
+    probes, width = _orthonormal(start, 0, 0.0)
+    if not width:
+        return np.zeros(0), probes
+    # The columns of ``held`` are the start block and then the basis and its images. The three matrices pick them out.
+    held, previous = start.beside(probes).beside(multiply(probes)), 0.0
+    gram = held.gram()
+    first, basis, image = np.hsplit(np.eye(len(gram)), [len(gram) - 2 * width, len(gram) - width])
     for _ in range(MAX_PASSES):
-        values, rotation = leading_eigenvectors(basis.T @ image, 3 * width)
-        basis, image = basis @ rotation, image @ rotation
-        if has_settled(values[:rank], previous, tolerance):
-            break
-        fresh = np.linalg.qr(np.hstack([basis, image[:, :width]])).Q[:, -width:]
-        basis, image, previous = np.hstack([basis, fresh]), np.hstack([image, multiply(fresh)]), values[:rank]
-    return values[:rank], _oriented(basis[:, :rank])
+        values, rotation = leading_eigenvectors(basis.T @ gram @ image, 3 * width, basis.T @ gram @ first)
+        basis, image, n_kept = basis @ rotation, image @ rotation, len(values)
+        slack = tolerance * np.abs(values[:rank]) + 1e-9 * values[0]
+        if np.all(np.abs(values[:rank] - previous) <= slack):
+            return values[:rank], held.times(basis[:, :rank])
+        residuals = (image - basis * values)[:, :width]
+        extended, n_fresh = _orthonormal(held.times(np.hstack([basis, residuals])), n_kept, (_FAINT * values[0]) ** 2)
+        if not n_fresh:
+            return values[:rank], held.times(basis[:, :rank])
+        fresh = extended.times(np.eye(n_kept + n_fresh)[:, n_kept:])
+        held, previous = held.times(np.hstack([first, image])).beside(multiply(fresh)).beside(extended), values[:rank]
+        gram = held.gram()
+        first, image, basis = np.hsplit(np.eye(len(gram)), [first.shape[1], len(gram) - n_kept - n_fresh])
+    raise np.linalg.LinAlgError(f"the eigenvalues have not settled in {MAX_PASSES} passes")
+
+
+def local_eigenvectors(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, rank: int, tolerance: float = TOLERANCE
+) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`lanczos_eigenvectors` for ``size`` rows that are few enough to keep as arrays."""
+    start = LocalBlock(start_rows(np.arange(size), search_width(rank, size)))
+    values, vectors = lanczos_eigenvectors(lambda block: LocalBlock(multiply(block.matrix)), start, rank, tolerance)
+    return values, vectors.matrix

@@ -4,6 +4,8 @@ Every product is a join on a code followed by a sum, and no factor is ever colle
 the cells in each pass, so it is used only where the packed form is ruled out.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 from spokeflow.functions.vectors import dense_vector
 from spokeflow.session import task_count
 from spokeflow.sources.scratch import materialize
-from spokeflow.tensors.eigen import MAX_PASSES, SEED, TOLERANCE, has_settled, leading_eigenvectors, search_width
+from spokeflow.tensors.eigen import TOLERANCE, lanczos_eigenvectors, search_width, start_rows
 from spokeflow.tensors.matrices import (
     FACTOR_SCHEMA,
     ORIGIN,
@@ -28,31 +30,37 @@ from spokeflow.tensors.matrices import (
 from spokeflow.tensors.planes import Planes, PlaneSource
 
 _CELL_COLUMNS = ["so_code", "sd_code", "date_code", "value"]
-# This share of the largest eigenvalue is added to all of them, so that no vector of a basis ever vanishes.
-_SHIFT_SHARE = 1e-4
-# Earlier columns are favoured by up to this share, or rounding noise would choose among equally strong vectors.
-_TIE_BREAK = 1e-3
 
 
-def _orthonormalised(entries: DataFrame, size: int, width: int) -> tuple[np.ndarray, Factor]:
-    """The singular values and left singular vectors of a tall matrix, from its small Gram matrix."""
-    listed = entries.groupBy("code").agg(dense_vector("component", "loading", width).alias("loadings"))
-    rows = materialize(listed).coalesce(task_count(entries.sparkSession))
+def _with_loadings(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+    def run(batches: Batches) -> Batches:
+        for step in in_steps(batches):
+            yield pa.record_batch({"code": step["code"], "loadings": as_lists(compute(step))})
+
+    return rows.mapInArrow(run, FACTOR_SCHEMA)
+
 
-    def task_gram(batches: Batches) -> Batches:
-        return subtotal(as_matrix(batch["loadings"]).T @ as_matrix(batch["loadings"]) for batch in batches)
+class _JoinedBlock(Factor):
+    """A :class:`~spokeflow.tensors.eigen.Block` whose rows stay on the executors."""
 
-    gram = grand_total(rows.mapInArrow(task_gram, SUBTOTAL_SCHEMA), (width, width))
-    _, rotation = leading_eigenvectors(gram + np.diag(np.diag(gram) * np.linspace(_TIE_BREAK, 0, width)), width)
-    triangle = np.linalg.cholesky(rotation.T @ gram @ rotation)
-    strengths, to_orthonormal = np.diag(triangle), rotation @ np.linalg.inv(triangle).T
+    def gram(self) -> np.ndarray:
+        """Also stores the rows, since a block that is measured is used again."""
 
-    def rotate(batches: Batches) -> Batches:
-        for batch in batches:
-            loadings = as_matrix(batch["loadings"]) @ to_orthonormal
-            yield pa.record_batch({"code": batch["code"], "loadings": as_lists(loadings)})
+        def task_gram(batches: Batches) -> Batches:
+            return subtotal(as_matrix(batch["loadings"]).T @ as_matrix(batch["loadings"]) for batch in batches)
 
-    return strengths, Factor(materialize(rows.mapInArrow(rotate, FACTOR_SCHEMA)), size, width)
+        self.rows = materialize(self.rows).coalesce(task_count(self.rows.sparkSession))
+        return grand_total(self.rows.mapInArrow(task_gram, SUBTOTAL_SCHEMA), (self.rank, self.rank))
+
+    def times(self, matrix: np.ndarray) -> "_JoinedBlock":
+        rows = _with_loadings(self.rows, lambda step: as_matrix(step["loadings"]) @ matrix)
+        return _JoinedBlock(rows, self.size, matrix.shape[1])
+
+    def beside(self, other: "_JoinedBlock") -> "_JoinedBlock":
+        """Codes that ``other`` lacks get zeros."""
+        both = self.rows.join(other.rows.withColumnRenamed("loadings", "more").hint("merge"), "code", "left")
+        loadings = F.concat("loadings", F.coalesce("more", F.array_repeat(F.lit(0.0), other.rank)))
+        return _JoinedBlock(both.select("code", loadings.alias("loadings")), self.size, self.rank + other.rank)
 
 
 def _contracted(cells: DataFrame, factor: Factor, code: str) -> DataFrame:
@@ -72,24 +80,13 @@ class JoinedTensor:
         self._cells = materialize(cells.withColumn("value", F.col("value").cast("double")).select(_CELL_COLUMNS))
 
     def station_factor(self, axis: str, rank: int, tolerance: float = TOLERANCE) -> Factor:
-        """The leading left singular vectors of the unfolding along a station axis, by subspace iteration."""
-        size = self.n_stations
-        rank, width = min(rank, size), min(search_width(rank), size)
-        noise = (
-            self.spark.range(size)
-            .selectExpr("id AS code", f"explode(sequence(0, {width - 1})) AS component")
-            .withColumn("loading", F.xxhash64("code", "component", F.lit(SEED)) / 2.0**63)
-        )
-        _, basis = _orthonormalised(noise, size, width)
-        (largest,) = self._cells.selectExpr("sum(value * value)").first()
-        values = np.zeros(rank)
-        for _ in range(MAX_PASSES):
-            shift, previous = float(largest * _SHIFT_SHARE), values
-            strengths, basis = _orthonormalised(self._shifted_gram_times(axis, basis, shift), size, width)
-            values, largest = strengths[:rank] - shift, strengths[0]
-            if has_settled(values, previous, tolerance):
-                break
-        return Factor(basis.rows.withColumn("loadings", F.slice("loadings", 1, rank)), size, rank)
+        """The leading left singular vectors of the unfolding along a station axis, at most one per station."""
+        size, width = self.n_stations, search_width(rank, self.n_stations)
+        codes = self.spark.range(size).toDF("code")
+        rows = _with_loadings(codes, lambda step: start_rows(step["code"].to_numpy(), width))
+        start = _JoinedBlock(rows, size, width)
+        values, vectors = lanczos_eigenvectors(lambda block: self._gram_times(axis, block), start, rank, tolerance)
+        return Factor(materialize(vectors.rows), size, len(values))
 
     def planes(self, origin: Factor, destination: Factor) -> Planes:
         """Each time's plane projected on both factors, one axis after the other."""
@@ -112,14 +109,15 @@ class JoinedTensor:
 
         return cells.mapInArrow(rebuild, f"{self._cells.schema.toDDL()}, fitted double")
 
-    def _shifted_gram_times(self, axis: str, basis: Factor, shift: float) -> DataFrame:
-        """The entries of ``(M @ M.T + shift) @ basis`` for the unfolding M along a station axis."""
+    def _gram_times(self, axis: str, block: _JoinedBlock) -> _JoinedBlock:
+        """``M @ M.T @ block`` for the unfolding M along a station axis."""
         own, other = ("so_code", "sd_code") if axis == ORIGIN else ("sd_code", "so_code")
-        columns = _contracted(self._cells, basis, own).withColumnRenamed("value", "weight")
-        return (
+        columns = _contracted(self._cells, block, own).withColumnRenamed("value", "weight")
+        rows = (
             self._cells.join(columns.hint("merge"), [other, "date_code"])
-            .selectExpr(f"{own} AS code", "component", "value * weight AS loading")
-            .unionByName(basis.entries().withColumn("loading", F.col("loading") * shift))
-            .groupBy("code", "component")
-            .agg(F.sum("loading").alias("loading"))
+            .groupBy(F.col(own).alias("code"), "component")
+            .agg(F.expr("sum(value * weight) AS loading"))
+            .groupBy("code")
+            .agg(dense_vector("component", "loading", block.rank).alias("loadings"))
         )
+        return _JoinedBlock(rows, self.n_stations, block.rank)

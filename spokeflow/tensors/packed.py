@@ -14,13 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.session import spread_by, task_count
 from spokeflow.sources.scratch import materialize
-from spokeflow.tensors.eigen import TOLERANCE, lanczos_eigenvectors, leading_eigenvectors
+from spokeflow.tensors.eigen import TOLERANCE, local_eigenvectors
 from spokeflow.tensors.matrices import (
     DESTINATION,
     ORIGIN,
@@ -36,7 +35,7 @@ from spokeflow.tensors.planes import Planes, PlaneSource
 from spokeflow.tensors.unfolding import Unfolding
 
 CELLS_PER_ROW = 50_000
-# Up to this many stations their Gram matrix, 32 MB at most, is summed in one pass instead of iterated on.
+# Up to this many stations their Gram matrix, 32 MB at most, is summed once and gives the same products as a scan.
 MAX_GRAM_STATIONS = 2048
 _ROWS_PER_UNFOLDING = 10_000
 
@@ -97,19 +96,16 @@ class PackedTensor:
 
     def station_factor(self, axis: str, rank: int, tolerance: float = TOLERANCE) -> Factor:
         """The leading left singular vectors of the unfolding along a station axis, at most one per station."""
-        size = self.n_stations
+        size, multiply = self.n_stations, partial(self._gram_times, axis)
         if size <= MAX_GRAM_STATIONS:
-            _, vectors = leading_eigenvectors(self._summed(axis, Unfolding.gram, (size, size)), rank)
-        else:
-            _, vectors = lanczos_eigenvectors(partial(self._gram_times, axis), size, rank, tolerance)
-        return Factor.from_matrix(self.spark, vectors)
+            multiply = self._summed(axis, Unfolding.gram, (size, size)).dot
+        return Factor.from_matrix(self.spark, local_eigenvectors(multiply, size, rank, tolerance)[1])
 
     def planes(self, origin: Factor, destination: Factor) -> Planes:
         """Each time's plane projected on both factors: ``origin.T @ plane @ destination``."""
-        shared, size = self._share(origin.to_matrix(), destination.to_matrix()), origin.rank * destination.rank
+        left, right, size = origin.to_matrix(), destination.to_matrix(), origin.rank * destination.rank
 
         def project(batch: pa.RecordBatch) -> np.ndarray:
-            left, right = shared.value
             planes = [(left[starts].T * values) @ right[ends] for starts, ends, values in _Cells.of(batch).by_row()]
             return np.reshape(planes, (len(planes), size))
 
@@ -122,12 +118,11 @@ class PackedTensor:
 
     def with_fitted(self, core: np.ndarray, origin: Factor, destination: Factor, time: Factor) -> DataFrame:
         """Every cell with the value ``fitted`` there by a Tucker model."""
-        shared = self._share(core, origin.to_matrix(), destination.to_matrix())
+        left, right = origin.to_matrix(), destination.to_matrix()
 
         def rebuild(batches: Batches) -> Batches:
-            weights, left, right = shared.value
             for step in in_steps(batches):
-                cells, planes = _Cells.of(step), np.tensordot(as_matrix(step["loadings"]), weights, (1, 2))
+                cells, planes = _Cells.of(step), np.tensordot(as_matrix(step["loadings"]), core, (1, 2))
                 fitted = [
                     np.einsum("ij,ij->i", left[starts] @ plane, right[ends])
                     for (starts, ends, _), plane in zip(cells.by_row(), planes)
@@ -143,9 +138,6 @@ class PackedTensor:
         """Every cell once, in rows that keep the cells of one time and one station of ``axis`` together."""
         return self._rows.where(F.isnull("split_by") | (F.col("split_by") == axis)).drop("split_by")
 
-    def _share(self, *arrays: np.ndarray) -> Broadcast:
-        return self.spark.sparkContext.broadcast([np.ascontiguousarray(array) for array in arrays])
-
     def _summed(self, axis: str, product: Callable[[Unfolding], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
         """The sum of ``product`` over all pieces of the unfolding along a station axis."""
         n_stations = self.n_stations
@@ -158,7 +150,7 @@ class PackedTensor:
         return grand_total(rows.mapInArrow(run, SUBTOTAL_SCHEMA), shape)
 
     def _gram_times(self, axis: str, basis: np.ndarray) -> np.ndarray:
-        shared = self._share(basis.T)
-        product = self._summed(axis, lambda piece: piece.gram_times(*shared.value), basis.T.shape)
+        shared = self.spark.sparkContext.broadcast(np.ascontiguousarray(basis.T))
+        product = self._summed(axis, lambda piece: piece.gram_times(shared.value), basis.T.shape)
         shared.destroy()
         return product.T

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from spokeflow.functions.vectors import dense_vector
 from spokeflow.session import task_count
 from spokeflow.sources.scratch import materialize
-from spokeflow.tensors.eigen import lanczos_eigenvectors, leading_eigenvectors
+from spokeflow.tensors.eigen import local_eigenvectors
 from spokeflow.tensors.matrices import SUBTOTAL_SCHEMA, Batches, as_lists, as_matrix, grand_total, in_steps, subtotal
 
+# Up to this plane size the Gram matrix, 8 MB at most, is summed once and gives the same products as a scan.
 _MAX_GRAM_SIZE = 1024
 
 # The codes of some times, and a matrix with one flattened plane for each.
@@ -68,15 +69,17 @@ class Planes(NamedTuple):
 
         return self.map(listed, "date_code bigint, plane array<double>, energy double")
 
-    def leading_patterns(self, rank: int) -> tuple[np.ndarray, np.ndarray]:
-        """The unit planes that together explain most of all planes, as columns, after the energy of each.
+    def leading_patterns(self, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The unit planes that explain most of all planes: their energies, themselves as columns, and their images.
 
         What is broadcast and collected here depends on the ranks alone, not on the data.
         """
-        if self.size > _MAX_GRAM_SIZE:
-            return lanczos_eigenvectors(self._gram_times, self.size, rank)
-        grams = self.map(lambda steps: subtotal(planes.T @ planes for _, planes in steps), SUBTOTAL_SCHEMA)
-        return leading_eigenvectors(grand_total(grams, (self.size, self.size)), rank)
+        multiply = self._gram_times
+        if self.size <= _MAX_GRAM_SIZE:
+            grams = self.map(lambda steps: subtotal(planes.T @ planes for _, planes in steps), SUBTOTAL_SCHEMA)
+            multiply = grand_total(grams, (self.size, self.size)).dot
+        energies, patterns = local_eigenvectors(multiply, self.size, rank)
+        return energies, patterns, multiply(patterns)
 
     def _gram_times(self, basis: np.ndarray) -> np.ndarray:
         shared = self.sources[0].rows.sparkSession.sparkContext.broadcast(basis)

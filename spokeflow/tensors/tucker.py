@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokeflow.session import concurrently
-from spokeflow.tensors.eigen import search_width
+from spokeflow.tensors.eigen import BLOCKS_HELD, search_width
 from spokeflow.tensors.joined import JoinedTensor
 from spokeflow.tensors.matrices import DESTINATION, FACTOR_SCHEMA, ORIGIN, Batches, Factor, as_lists
 from spokeflow.tensors.packed import PackedTensor
 from spokeflow.tensors.planes import Planes, Steps
 
-# At rank 30 this allows for some 370,000 stations.
-FACTOR_BROADCAST_LIMIT_BYTES = 128 << 20
+# For all that the iterations of both station axes hold at once. At rank 30 this allows for some 60,000 stations.
+FACTOR_BROADCAST_LIMIT_BYTES = 1 << 30
 # A pattern weaker than this share of the strongest drowns in rounding errors.
 _NEGLIGIBLE_ENERGY = 1e-8
 _CP_TOLERANCE = 1e-8
@@ -43,8 +43,11 @@ class Tucker(NamedTuple):
 
 
 def sparse_tensor(cells: DataFrame, n_stations: int, n_times: int, station_rank: int) -> Tensor:
-    """Prepare cells for a decomposition. Station factors are broadcast if they are small, and joined if not."""
-    fits = n_stations * search_width(station_rank) * 8 <= FACTOR_BROADCAST_LIMIT_BYTES
+    """Prepare cells for a decomposition. Station factors are broadcast if they are small, and joined if not.
+
+    Both plans take the same steps from the same start, so they differ by rounding errors only.
+    """
+    fits = 2 * BLOCKS_HELD * n_stations * search_width(station_rank, n_stations) * 8 <= FACTOR_BROADCAST_LIMIT_BYTES
     return (PackedTensor if fits else JoinedTensor)(cells, n_stations, n_times)
 
 
@@ -73,7 +76,7 @@ def fit_tucker(tensor: Tensor, ranks: tuple[int, int, int]) -> Tucker:
     """Decompose the cube at the given origin, destination and time ranks, each capped at its axis."""
     origin, destination = station_factors(tensor, *ranks[:2])
     planes, rank = tensor.planes(origin, destination), min(ranks[2], tensor.n_times)
-    energies, patterns = planes.leading_patterns(rank)
+    energies, patterns, images = planes.leading_patterns(rank)
     found = int(np.sum(energies > _NEGLIGIBLE_ENERGY * energies.max(initial=0.0)))
     strengths, patterns = np.sqrt(energies[:found]), patterns[:, :found]
 
@@ -83,7 +86,7 @@ def fit_tucker(tensor: Tensor, ranks: tuple[int, int, int]) -> Tucker:
         # are orthogonal to the real components complete the factor; they carry nothing of the cube.
         filler = np.linalg.qr(time.head(rank), mode="complete").Q[:, found:]
         time = Factor(_time_loadings(planes, patterns / strengths, filler), tensor.n_times, rank)
-    core = np.pad(patterns * strengths, ((0, 0), (0, rank - found)))
+    core = np.pad(images[:, :found] / strengths, ((0, 0), (0, rank - found)))
     return Tucker(core.reshape(origin.rank, destination.rank, rank), origin, destination, time)
 
 

@@ -8,8 +8,8 @@ from numpy.testing import assert_allclose
 
 from spokeflow.plans import cubes
 from spokeflow.sources.tables import Table
-from spokeflow.tensors import packed, tucker
-from spokeflow.tensors.eigen import lanczos_eigenvectors, leading_eigenvectors
+from spokeflow.tensors import eigen, packed, tucker
+from spokeflow.tensors.eigen import local_eigenvectors
 from spokeflow.tensors.joined import JoinedTensor
 from spokeflow.tensors.packed import PackedTensor
 from spokeflow.tensors.store import TuckerStore
@@ -158,18 +158,23 @@ def test_a_crowded_hour_is_split_without_changing_the_fit(crowded, ranks):
     assert_allclose(split.core, fit_tucker(PackedTensor(cells, 120, 40), ranks).core, atol=1e-6)
 
 
-def test_stations_too_many_for_a_gram_matrix_are_iterated_on(crowded, monkeypatch):
-    cube, cells = crowded
-    monkeypatch.setattr(packed, "MAX_GRAM_STATIONS", 100)
-    checked_fit(PackedTensor(cells, 120, 40, cells_per_row=300), cube, (4, 3, 5))
+def assert_same_model(model: tucker.Tucker, wanted: tucker.Tucker) -> None:
+    assert_allclose(model.core, wanted.core, rtol=0, atol=1e-6)
+    for factor, other in zip(model[1:], wanted[1:]):
+        assert_allclose(factor.to_matrix(), other.to_matrix(), rtol=0, atol=1e-6)
 
 
-def test_factors_too_large_to_broadcast_are_joined(crowded, monkeypatch):
+def test_the_gram_scan_and_join_plans_give_the_same_model(crowded, monkeypatch):
     cube, cells = crowded
+    by_gram = fit_tucker(PackedTensor(cells, 120, 40), (4, 3, 5))
+
+    monkeypatch.setattr(packed, "MAX_GRAM_STATIONS", 100)
+    assert_same_model(checked_fit(PackedTensor(cells, 120, 40, cells_per_row=300), cube, (4, 3, 5)), by_gram)
+
     monkeypatch.setattr(tucker, "FACTOR_BROADCAST_LIMIT_BYTES", 1000)
     tensor = tucker.sparse_tensor(cells, 120, 40, station_rank=4)
     assert isinstance(tensor, JoinedTensor)
-    checked_fit(tensor, cube, (4, 3, 5))
+    assert_same_model(checked_fit(tensor, cube, (4, 3, 5)), by_gram)
 
 
 def test_equally_strong_stations_get_the_same_joined_factor_every_time(spark):
@@ -194,15 +199,21 @@ def test_vectors_of_equal_eigenvalues_do_not_depend_on_the_order_of_summation():
     random = np.random.default_rng(8)
     root = np.linalg.qr(random.normal(size=(30, 7))).Q * np.sqrt([9, 8, 8, 6, 6, 6, 1])
     shuffled = root[:, random.permutation(7)]
-    values, vectors = leading_eigenvectors(root @ root.T, 5)
+    values, vectors = local_eigenvectors((root @ root.T).dot, 30, 5)
     assert_allclose(root @ root.T @ vectors, vectors * values, atol=1e-12)
-    assert_allclose(leading_eigenvectors(shuffled @ shuffled.T, 5)[1], vectors, atol=1e-12)
+    assert_allclose(local_eigenvectors((shuffled @ shuffled.T).dot, 30, 5)[1], vectors, atol=1e-12)
 
 
 @pytest.mark.parametrize("true_rank", [3, 400])
 def test_block_lanczos_finds_the_leading_eigenvalues(true_rank):
     root = np.random.default_rng(1).normal(size=(400, true_rank))
     gram = root @ root.T
-    values, vectors = lanczos_eigenvectors(lambda basis: gram @ basis, 400, 8, tolerance=1e-9)
+    values, vectors = local_eigenvectors(gram.dot, 400, 8, tolerance=1e-9)
     assert_allclose(values, np.linalg.eigvalsh(gram)[::-1][:8], rtol=1e-6, atol=1e-8)
     assert_allclose(vectors.T @ vectors, np.eye(8), atol=1e-10)
+
+
+def test_an_iteration_that_has_not_settled_raises(monkeypatch):
+    monkeypatch.setattr(eigen, "MAX_PASSES", 2)
+    with pytest.raises(np.linalg.LinAlgError, match="not settled"):
+        local_eigenvectors(np.diag(np.arange(400.0)).dot, 400, 8)
