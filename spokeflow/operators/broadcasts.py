@@ -21,7 +21,10 @@ def hourly_matrix(hourly: DataFrame, columns: Sequence[str], period: Period) ->
     """Share a gap-free hourly series with every task, as a matrix of the period's hours x columns.
 
     Its size follows from the period alone, whatever the number of trips or stations: 70 kB a year per column.
+    A period of centuries is refused before anything is collected.
     """
+    if period.n_hours * 8 * (len(columns) + 1) > JOIN_SIDE_LIMIT_BYTES:
+        raise ValueError(f"{len(columns)} columns over {period} are too large to share with every task")
     rows = hourly.where(period.contains("startdate")).select("startdate", *columns).toArrow().sort_by("startdate")
     if rows.num_rows != period.n_hours:
         raise ValueError(f"the series has {rows.num_rows} rows for the {period.n_hours} hours of {period}")

@@ -8,14 +8,13 @@ from pyspark.sql.types import DataType, IntegralType, StringType, TimestampNTZTy
 
 from spokeflow.functions.statistics import QUARTILES
 from spokeflow.operators.quantiles import Span, exact_quantiles
+from spokeflow.sources.scratch import materialize
 
-# The statistics that apply to some column types only, with their own types.
-_STATISTICS = {
-    **dict.fromkeys(("mean", "std", "min_value", *QUARTILES, "max_value"), "double"),
-    "earliest": "timestamp_ntz",
-    "latest": "timestamp_ntz",
-    "top_value": "string",
-    "top_count": "bigint",
+# The kinds of value that have statistics of their own: the column types of each, and the type they are counted as.
+_KINDS = {
+    "number": (IntegralType, "bigint"),
+    "time": (TimestampNTZType, "timestamp_ntz"),
+    "text": (StringType, "string"),
 }
 
 
@@ -29,47 +28,55 @@ def value_counts(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.groupBy(*columns).agg(F.count("*").alias("n_rows"))
 
 
-def _integer_statistics(frame: DataFrame) -> dict[str, dict[str, Column]]:
-    """The mean, spread, extremes and quartiles of each integer column that has values, as literals."""
-
-    def moments(name: str) -> Column:
-        # Summed exactly, because doubles cannot hold large ids.
-        total = F.sum(F.col(name).cast("decimal(28, 0)"))
-        return F.struct(F.min(name), F.max(name), F.count(name), total, F.stddev_samp(name)).alias(name)
-
-    names = columns_of_type(frame, IntegralType)
-    measured = frame.select(*map(moments, names)).first().asDict() if names else {}
-    spans, statistics = [], {}
-    for name, (low, high, size, total, std) in measured.items():
-        if size:
-            spans.append(Span(name, low, high, size))
-            statistics[name] = {"mean": int(total) / size, "std": std, "min_value": low, "max_value": high}
-    for name, quartiles in exact_quantiles(frame, spans, list(QUARTILES.values())).items():
-        statistics[name] |= zip(QUARTILES, quartiles)
-    return {name: {key: F.lit(value) for key, value in values.items()} for name, values in statistics.items()}
-
-
-def _column_profile(frame: DataFrame, name: str, statistics: dict[str, Column]) -> DataFrame:
-    """A single row about one column. ``statistics`` aggregate its distinct ``value`` and their ``n_rows``."""
-    counts = value_counts(frame, name).toDF("value", "n_rows")
-    return counts.agg(
-        F.lit(name).alias("column_name"),
-        F.expr("coalesce(sum(n_rows) FILTER (WHERE value IS NULL), 0) AS n_null"),
-        F.expr("coalesce(sum(n_rows) FILTER (WHERE value IS NOT NULL), 0) AS n_present"),
-        F.count("value").alias("n_distinct"),
-        *(statistics.get(key, F.lit(None)).cast(data_type).alias(key) for key, data_type in _STATISTICS.items()),
-    )
+def _all_value_counts(frame: DataFrame) -> DataFrame:
+    """For each ``column_name``, its distinct values with their ``n_rows``, as ``number``, ``time`` or ``text``."""
+
+    def counts_of(name: str) -> DataFrame:
+        values = (
+            (F.col("value") if name in columns_of_type(frame, kind) else F.lit(None)).cast(sql_type).alias(alias)
+            for alias, (kind, sql_type) in _KINDS.items()
+        )
+        counts = value_counts(frame, name).toDF("value", "n_rows")
+        return counts.select(F.lit(name).alias("column_name"), F.isnotnull("value").alias("present"), "n_rows", *values)
+
+    return reduce(DataFrame.union, map(counts_of, frame.columns))
+
+
+def _by_column(values: dict[str, float]) -> Column:
+    cases = (F.when(F.col("column_name") == name, float(value)) for name, value in values.items())
+    return F.coalesce(*cases, F.lit(None).cast("double"))
 
 
 def profile(frame: DataFrame) -> DataFrame:
     """One row per column with its nulls and distinct values and, by type, its spread or commonest value.
 
-    Every column is scanned and counted on its own, which keeps the aggregation keys narrow.
+    Every column is scanned once and counted on its own, which keeps the aggregation keys narrow. All
+    statistics then come from those counts.
     """
-    statistics = _integer_statistics(frame)
-    for name in columns_of_type(frame, TimestampNTZType):
-        statistics[name] = {"earliest": F.min("value"), "latest": F.max("value")}
-    top = F.expr("min(struct(-n_rows AS rarity, value)) FILTER (WHERE value IS NOT NULL)")
-    for name in columns_of_type(frame, StringType):
-        statistics[name] = {"top_value": top["value"], "top_count": -top["rarity"]}
-    return reduce(DataFrame.union, (_column_profile(frame, name, statistics.get(name, {})) for name in frame.columns))
+    counts, number, n_rows = materialize(_all_value_counts(frame)), F.col("number"), F.col("n_rows")
+    # Summed exactly, because doubles cannot hold large ids.
+    extents = F.min(number), F.max(number), F.sum(n_rows), F.sum(number.cast("decimal(19, 0)") * n_rows)
+    measured = counts.where(number.isNotNull()).groupBy("column_name").agg(*extents).collect()
+    spans = [Span(*row[:4]) for row in measured]
+    apart = counts.select(n_rows, *(F.when(F.col("column_name") == name, number).alias(name) for name, *_ in spans))
+    quartiles = exact_quantiles(apart, spans, list(QUARTILES.values()), n_rows)
+
+    mean = _by_column({name: int(total) / size for name, _, _, size, total in measured})
+    n_present = F.expr("coalesce(sum(n_rows) FILTER (WHERE present), 0)")
+    top = F.expr("min(struct(-n_rows AS rarity, text)) FILTER (WHERE text IS NOT NULL)")
+    names = frame.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(frame.columns)).alias("column_name"))
+    by_column = counts.unionByName(names, allowMissingColumns=True).groupBy("column_name")
+    return by_column.agg(
+        F.expr("coalesce(sum(n_rows) FILTER (WHERE NOT present), 0) AS n_null"),
+        n_present.alias("n_present"),
+        F.count_if("present").alias("n_distinct"),
+        mean.alias("mean"),
+        F.sqrt(F.try_divide(F.sum(n_rows * (number - mean) ** 2), n_present - 1)).alias("std"),
+        F.min(number).cast("double").alias("min_value"),
+        *(_by_column({name: own[n] for name, own in quartiles.items()}).alias(key) for n, key in enumerate(QUARTILES)),
+        F.max(number).cast("double").alias("max_value"),
+        F.min("time").alias("earliest"),
+        F.max("time").alias("latest"),
+        top["text"].alias("top_value"),
+        (-top["rarity"]).alias("top_count"),
+    )

@@ -9,7 +9,7 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _HISTOGRAM_BITS = 12
@@ -24,15 +24,15 @@ class Span(NamedTuple):
     size: int
 
 
-def _histograms(frame: DataFrame, spans: Sequence[Span]) -> dict[Span, list[Span]]:
+def _histograms(frame: DataFrame, spans: Sequence[Span], weight: Column) -> dict[Span, list[Span]]:
     """Cut every span into its occupied bins, in rising order. One scan serves them all."""
     values = F.array(*(F.when(F.col(span.column).between(span.low, span.high), F.col(span.column)) for span in spans))
     shifts = F.lit([max((span.high - span.low).bit_length() - _HISTOGRAM_BITS, 0) for span in spans])
     bins = (
-        frame.select(F.posexplode(values).alias("span", "value"))
+        frame.select(F.posexplode(values).alias("span", "value"), weight.alias("weight"))
         .where("value IS NOT NULL")
         .groupBy("span", F.call_function("shiftright", F.col("value"), shifts[F.col("span")]))
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.sum("weight").alias("size"))
         .select("span", "low", "high", "size")
     )
     histograms: dict[Span, list[Span]] = {span: [] for span in spans}
@@ -52,8 +52,13 @@ def _locate(histograms: Mapping[Span, list[Span]], span: Span, rank: int) -> Spa
     return span
 
 
-def exact_quantiles(frame: DataFrame, columns: Sequence[Span], shares: Sequence[float]) -> dict[str, list[float]]:
-    """The linearly interpolated quantiles of some columns, each given as the span of all its values."""
+def exact_quantiles(
+    frame: DataFrame, columns: Sequence[Span], shares: Sequence[float], weight: Column | int = 1
+) -> dict[str, list[float]]:
+    """The linearly interpolated quantiles of some columns, each given as the span of all its values.
+
+    A row counts ``weight`` times.
+    """
     wanted = [
         (column, nearest(share * (column.size - 1)))
         for column in columns
@@ -72,5 +77,5 @@ def exact_quantiles(frame: DataFrame, columns: Sequence[Span], shares: Sequence[
         return below + (above - below) * (position % 1)
 
     while spans := unsettled():
-        histograms |= _histograms(frame, spans)
+        histograms |= _histograms(frame, spans, F.lit(weight))
     return {column.column: [quantile(column, share) for share in shares] for column in columns}

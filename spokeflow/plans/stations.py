@@ -48,9 +48,11 @@ def area_flows(spark: SparkSession, data_dir: str, *, period: Period | None = No
     stations = materialize(current_stations(spark, data_dir))
     return (
         counted_rentals(spark, data_dir, period)
+        .withColumns({"weekend": F.weekday("startdate") >= _SATURDAY, "hour_of_day": hour_of_day("startdate")})
+        .groupBy("startstation", "endstation", "weekend", "hour_of_day")
+        .count()
         .transform(with_area, stations, "startstation", "start_area")
         .transform(with_area, stations, "endstation", "end_area")
-        .withColumns({"weekend": F.weekday("startdate") >= _SATURDAY, "hour_of_day": hour_of_day("startdate")})
         .groupBy("start_area", "end_area", "weekend", "hour_of_day")
-        .agg(F.count("*").alias("trips"))
+        .agg(F.sum("count").alias("trips"))
     )

@@ -5,7 +5,10 @@ import re
 import pytest
 
 from spokeflow.catalog import jobs
-from spokeflow.operators.broadcasts import join_side
+from spokeflow.operators.broadcasts import hourly_matrix, join_side
+from spokeflow.operators.cube import TripCube
+from spokeflow.periods import Period
+from spokeflow.plans.trips import counted_rentals
 
 # The shuffles that each job may use on its way from the trip history to its result.
 SHUFFLES = {
@@ -52,7 +55,13 @@ def test_a_period_reaches_the_scan(spark, small_dir, plan_of):
     assert "GreaterThanOrEqual(start_date,2022-06-21" in plan_of(jobs()["summer_od_counts"](spark, small_dir))
 
 
-@pytest.mark.parametrize("name, parser", [("canonical_trips", "concat(csv_line"), ("station_readings", "from_json(")])
+@pytest.mark.parametrize(
+    "name, parser",
+    [
+        ("canonical_trips", "concat(csv_line"),
+        ("station_readings", "from_json(StructField(all,MapType(StringType,Array"),
+    ],
+)
 def test_text_is_parsed_once(spark, small_dir, plan_of, name, parser):
     assert plan_of(jobs()[name](spark, small_dir)).count(parser) == 1
 
@@ -64,3 +73,14 @@ def test_neighbours_are_found_by_equi_joins(spark, small_dir, plan_of):
 @pytest.mark.parametrize("max_rows, join", [(10**4, "BroadcastHashJoin"), (10**8, "SortMergeJoin")])
 def test_a_join_side_is_broadcast_only_while_it_is_small(spark, plan_of, max_rows, join):
     assert join in plan_of(spark.range(10**9).join(join_side(spark.range(5), max_rows), "id"))
+
+
+def test_covariates_too_large_to_broadcast_are_refused(spark):
+    with pytest.raises(ValueError, match="too large"):
+        hourly_matrix(spark.range(0), list("abcdefghij"), Period.of("1800-01-01", "2020-01-01"))
+
+
+def test_a_cube_does_not_go_back_to_the_trips(spark, small_dir):
+    cube = TripCube.of(counted_rentals(spark, small_dir, None))
+    for frame in (cube.cells(), cube.balance_matrix(), jobs()["od_matrix_at_hour"](spark, small_dir)):
+        assert not any("rentals" in path for path in frame.inputFiles())
