@@ -5,17 +5,21 @@ covariates are a broadcast matrix with one row per hour.
 """
 
 from collections.abc import Callable, Sequence
+from math import erfc, sqrt
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from spokeflow.models.arma import INTERVAL_SCHEMA, Outlook, refine
+from spokeflow.functions.statistics import Z_95
+from spokeflow.models.arma import INTERVAL_COLUMNS, INTERVAL_SCHEMA, Outlook, refine, slopes_of
 from spokeflow.models.filters import undo_moving_average
 from spokeflow.models.per_station import map_stations
 from spokeflow.models.regression import lagged, least_squares
 from spokeflow.operators.series import StationSeries
+from spokeflow.periods import Period
 
 STATE_SCHEMA = (
     "ar array<double>, ma double, beta array<double>, n_hours bigint, mse double, "
@@ -26,8 +30,13 @@ STATE_SCHEMA = (
 _MA_GRID = (-1.0, -0.9997, -0.998, -0.98, -0.9, -0.7, -0.5, 0.0, 0.5, 0.9)
 _WORTHWHILE_GAIN = 1e-4
 
+# A term has no standard error if the others explain all but this share of its effect.
+_UNIDENTIFIED = 1e-9
+_ROUNDING = 1e-11
+_TERM = "struct<term string, estimate double, std_error double, z_score double, p_value double>"
 
-def _shifts(covariates: np.ndarray) -> np.ndarray:
+
+def covariate_changes(covariates: np.ndarray) -> np.ndarray:
     """The hourly changes, a row per covariate."""
     return np.ascontiguousarray(np.diff(covariates, axis=0).T)
 
@@ -74,7 +83,7 @@ def fit_arimax(series: StationSeries, covariates: Broadcast, ar_order: int) -> D
     n_hours = series.period.n_hours
 
     def filtered_covariates() -> dict[float, _SharedRegressors]:
-        shifts = _shifts(covariates.value[ar_order:n_hours])
+        shifts = covariate_changes(covariates.value[ar_order:n_hours])
         return {ma: _SharedRegressors.of(undo_moving_average(shifts, [ma])) for ma in _MA_GRID}
 
     def fit(shared: dict[float, _SharedRegressors], balances: np.ndarray) -> dict:
@@ -100,29 +109,86 @@ def fit_arimax(series: StationSeries, covariates: Broadcast, ar_order: int) -> D
     return map_stations(series.frame, fit, ["balances"], STATE_SCHEMA, setup=filtered_covariates)
 
 
-def forecast_arimax(models: DataFrame, covariates: Broadcast, n_trained: int) -> DataFrame:
-    """Forecast with intervals from saved states, for the covariates' hours after the first ``n_trained``."""
+def forecast_arimax(models: DataFrame, covariates: Broadcast, period: Period) -> DataFrame:
+    """Forecast with intervals from saved states, from each ``trained_to`` to the end of the covariates' ``period``.
 
-    def forecast(ar: np.ndarray, ma: float, beta: np.ndarray, mse: float, recent: np.ndarray, residual: float) -> dict:
-        pushes = beta @ _shifts(covariates.value[n_trained - 1 :])
-        return Outlook.of(np.diff(recent), ar, [residual], [ma], pushes).integrated(recent[-1]).with_intervals(mse)
+    A model whose training ended outside that period, or in its last hour, is left out.
+    """
 
-    return map_stations(models, forecast, ["ar", "ma", "beta", "mse", "recent", "last_residual"], INTERVAL_SCHEMA)
+    def forecast(
+        last_hour: int, ar: np.ndarray, ma: float, beta: np.ndarray, mse: float, recent: np.ndarray, residual: float
+    ) -> dict:
+        pushes = beta @ covariate_changes(covariates.value[last_hour:])
+        outlook = Outlook.of(np.diff(recent), ar, [residual], [ma], pushes).integrated(recent[-1:])
+        return {**outlook.with_intervals(mse), "ar": ar, "ma": ma, "beta": beta}
+
+    placed = models.withColumn("last_hour", period.position("trained_to"))
+    return map_stations(
+        placed.where(F.col("last_hour").between(0, period.n_hours - 2)),
+        forecast,
+        ["last_hour", "ar", "ma", "beta", "mse", "recent", "last_residual"],
+        f"{INTERVAL_SCHEMA}, ar array<double>, ma double, beta array<double>",
+    )
+
+
+def _standard_errors(slopes: np.ndarray, mse: float) -> list[float | None]:
+    """From what is left of each term's slopes after fitting them on all the others."""
+    norms = np.linalg.norm(slopes, axis=1)
+    # The triangle has the same inner products as the long rows, without the squared rounding of a Gram matrix.
+    triangle = np.linalg.qr(slopes.T / np.where(norms > 0, norms, 1), mode="r")
+    errors = []
+    for term, own in enumerate(triangle.T):
+        others = np.delete(triangle, term, axis=1)
+        share = np.sum((own - others @ np.linalg.lstsq(others, own, _ROUNDING)[0]) ** 2)
+        errors.append(sqrt(mse / share) / norms[term] if mse and share > _UNIDENTIFIED else None)
+    return errors
+
+
+def coefficient_table(series: StationSeries, covariates: Broadcast, ar_order: int, names: Sequence[str]) -> DataFrame:
+    """Fit as :func:`fit_arimax` does, and give each ``term`` its standard error, significance and 95% interval."""
+    terms = [*(f"ar{lag}" for lag in range(1, ar_order + 1)), *names, "ma1"]
+
+    def summarise(balances: np.ndarray, ar: np.ndarray, ma: float, beta: np.ndarray, mse: float) -> dict:
+        changes, weights = lagged(np.diff(balances), ar_order), np.append(ar, beta)
+        regressors = np.vstack([changes[1:], covariate_changes(covariates.value[ar_order : len(balances)])])
+        residuals = undo_moving_average(changes[0] - weights @ regressors, [ma])
+        rows = [{"term": term, "estimate": estimate} for term, estimate in zip(terms, [*weights, ma])]
+        for row, error in zip(rows, _standard_errors(slopes_of(regressors, residuals, [ma]), mse)):
+            if error:
+                z_score = row["estimate"] / error
+                row.update(std_error=error, z_score=z_score, p_value=erfc(abs(z_score) / sqrt(2)))
+        return {"terms": rows, "mse": mse}
+
+    fits = fit_arimax(series.with_columns(history=F.col("balances")), covariates, ar_order)
+    estimate, margin = F.col("estimate"), Z_95 * F.col("std_error")
+    return (
+        map_stations(fits, summarise, ["history", "ar", "ma", "beta", "mse"], f"terms array<{_TERM}>, mse double")
+        .select("station", F.inline("terms"), "mse")
+        .withColumns({"lower_bound": estimate - margin, "upper_bound": estimate + margin})
+        .selectExpr("* EXCEPT (mse)", "mse")
+    )
 
 
 def forecast_chosen_order(holdout: DataFrame, covariates: Broadcast, max_order: int) -> DataFrame:
-    """Add the covariates to each station's searched ``ar`` and ``ma``, refit on ``train`` and forecast."""
+    """Add the covariates to each station's searched ``ar`` and ``ma``, refit on ``train`` and forecast.
+
+    A station whose refit does not converge gets null forecasts.
+    """
 
     def forecast(shifts: np.ndarray, train: np.ndarray, ar: np.ndarray, ma: np.ndarray) -> dict:
         changes = lagged(np.diff(train), max_order)
         seen, ahead = shifts[:, max_order : len(train) - 1], shifts[:, len(train) - 1 :]
-        fit = refine(changes[0], np.vstack([changes[1 : len(ar) + 1], seen]), np.append(ar, np.zeros(len(seen))), ma)
+        regressors = np.vstack([changes[1 : len(ar) + 1], seen])
+        try:
+            fit = refine(changes[0], regressors, np.append(ar, np.zeros(len(seen))), ma)
+        except np.linalg.LinAlgError:
+            return dict.fromkeys(INTERVAL_COLUMNS, [None] * ahead.shape[1])
         ar, beta = np.split(fit.weights, [len(ar)])
         outlook = Outlook.of(np.diff(train), ar, fit.residuals, fit.ma, beta @ ahead)
-        return outlook.integrated(train[-1]).with_intervals(fit.mse)
+        return outlook.integrated(train[-1:]).with_intervals(fit.mse)
 
     inputs = ["train", "ar", "ma"]
-    return map_stations(holdout, forecast, inputs, INTERVAL_SCHEMA, setup=lambda: _shifts(covariates.value))
+    return map_stations(holdout, forecast, inputs, INTERVAL_SCHEMA, setup=lambda: covariate_changes(covariates.value))
 
 
 def forecast_seasonal_arx(holdout: DataFrame, covariates: Broadcast, n_train: int, lags: Sequence[int]) -> DataFrame:
@@ -130,7 +196,7 @@ def forecast_seasonal_arx(holdout: DataFrame, covariates: Broadcast, n_train: in
     longest = max(lags)
 
     def training_covariates() -> _SharedRegressors:
-        return _SharedRegressors.of(_shifts(covariates.value[longest:n_train]))
+        return _SharedRegressors.of(covariate_changes(covariates.value[longest:n_train]))
 
     def forecast(shared: _SharedRegressors, train: np.ndarray) -> dict:
         changes = lagged(np.diff(train), longest)[[0, *lags]]
@@ -138,7 +204,8 @@ def forecast_seasonal_arx(holdout: DataFrame, covariates: Broadcast, n_train: in
         residuals = changes[0] - own @ changes[1:] - beta @ shared.rows
         ar = np.zeros(longest)
         ar[np.array(lags) - 1] = own
-        outlook = Outlook.of(np.diff(train), ar, residuals, [], beta @ _shifts(covariates.value[n_train - 1 :]))
-        return outlook.integrated(train[-1]).with_intervals(np.mean(residuals**2))
+        pushes = beta @ covariate_changes(covariates.value[n_train - 1 :])
+        outlook = Outlook.of(np.diff(train), ar, residuals, [], pushes)
+        return outlook.integrated(train[-1:]).with_intervals(np.mean(residuals**2))
 
     return map_stations(holdout, forecast, ["train"], INTERVAL_SCHEMA, setup=training_covariates)

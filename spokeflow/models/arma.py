@@ -3,8 +3,8 @@
 Estimates are by conditional least squares: residuals before the sample count as 0.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 
@@ -15,10 +15,12 @@ from spokeflow.models.regression import lagged, least_squares
 INTERVAL_COLUMNS = ("forecast", "lower_bound", "upper_bound")
 INTERVAL_SCHEMA = ", ".join(f"{name} array<double>" for name in INTERVAL_COLUMNS)
 
-_MAX_ITERATIONS = 12
+_MAX_ITERATIONS = 1000
 _STEP_SHARES = (1.0, 0.3, 0.1, 0.01)
 _NEGLIGIBLE_AIC = 0.1
 
+Fitted = TypeVar("Fitted")
+
 
 class Fit(NamedTuple):
     """A regression with moving-average errors: the regressors' ``weights`` and the errors' ``ma``."""
@@ -42,7 +44,7 @@ class Fit(NamedTuple):
         return len(self.residuals) * np.log(self.mse) + 2 * (len(self.weights) + len(self.ma) + 1)
 
 
-def _invertible(ma: np.ndarray) -> np.ndarray:
+def invertible(ma: np.ndarray) -> np.ndarray:
     """Pull explosive roots of the moving-average polynomial back onto the unit circle."""
     roots = np.roots([1.0, *ma])
     if np.abs(roots).max(initial=0.0) <= 1:
@@ -57,23 +59,37 @@ def _without_drift(target: np.ndarray, regressors: np.ndarray, fit: Fit) -> Fit:
     return fit._replace(residuals=residuals, mse=residuals @ residuals / len(residuals))
 
 
-def refine(target: np.ndarray, regressors: np.ndarray, weights: np.ndarray, ma: np.ndarray) -> Fit:
-    """Take Gauss-Newton steps from the given weights, shortened until they lower the squared residuals."""
-    n_weights, order = len(weights), len(ma)
-    fit = Fit.at(target, regressors, weights, _invertible(ma))
+def descend(fit: Fitted, moves: Callable[[Fitted, tuple[float, ...]], Iterator[Fitted]]) -> Fitted:
+    """Improve a fit with ``residuals`` and an ``mse`` until a step gains next to nothing in AIC.
+
+    ``moves`` gives the fits at falling shares of a full step, and the first that is better is taken. A fit
+    that does not settle raises ``LinAlgError``.
+    """
     for _ in range(_MAX_ITERATIONS):
-        filtered = undo_moving_average(np.vstack([regressors, fit.residuals]), fit.ma)
-        slopes = np.vstack([filtered[:-1], lagged(np.append(np.zeros(order), filtered[-1]), order)[1:]])
-        weight_step, ma_step = np.split(least_squares(slopes @ slopes.T, slopes @ fit.residuals), [n_weights])
         start = fit
-        for share in _STEP_SHARES:
-            moved = start.weights + share * weight_step, _invertible(start.ma + share * ma_step)
-            if (trial := Fit.at(target, regressors, *moved)).mse < start.mse:
-                fit = trial
-                break
-        if (start.mse - fit.mse) * len(target) <= _NEGLIGIBLE_AIC * fit.mse:
-            break
-    return _without_drift(target, regressors, fit) if order > 1 else fit
+        fit = next((trial for trial in moves(start, _STEP_SHARES) if trial.mse < start.mse), start)
+        if (start.mse - fit.mse) * len(fit.residuals) <= _NEGLIGIBLE_AIC * fit.mse:
+            return fit
+    raise np.linalg.LinAlgError(f"the fit has not converged in {_MAX_ITERATIONS} steps")
+
+
+def slopes_of(regressors: np.ndarray, residuals: np.ndarray, ma: Sequence[float]) -> np.ndarray:
+    """By how much each residual falls as each weight rises: a row per regressor, then per moving-average term."""
+    filtered = undo_moving_average(np.vstack([regressors, residuals]), ma)
+    return np.vstack([filtered[:-1], lagged(np.append(np.zeros(len(ma)), filtered[-1]), len(ma))[1:]])
+
+
+def refine(target: np.ndarray, regressors: np.ndarray, weights: np.ndarray, ma: np.ndarray) -> Fit:
+    """Take Gauss-Newton steps from the given weights until the fit converges."""
+
+    def moves(fit: Fit, shares: tuple[float, ...]) -> Iterator[Fit]:
+        slopes = slopes_of(regressors, fit.residuals, fit.ma)
+        weight_step, ma_step = np.split(least_squares(slopes @ slopes.T, slopes @ fit.residuals), [len(weights)])
+        for share in shares:
+            yield Fit.at(target, regressors, fit.weights + share * weight_step, invertible(fit.ma + share * ma_step))
+
+    fit = descend(Fit.at(target, regressors, weights, invertible(ma)), moves)
+    return _without_drift(target, regressors, fit) if len(ma) > 1 else fit
 
 
 def _autoregress(history: np.ndarray, ar: np.ndarray, pushes: np.ndarray) -> np.ndarray:
@@ -102,9 +118,15 @@ class Outlook(NamedTuple):
         lingering = np.convolve(recent, echo)[len(recent) :][:horizon]
         return cls(_autoregress(history, ar, pushes + lingering), _autoregress(np.zeros(0), ar, echo[:horizon]))
 
-    def integrated(self, last_value: float) -> "Outlook":
-        """From the outlook of a series' changes to that of the series."""
-        return Outlook(last_value + np.cumsum(self.values), np.cumsum(self.responses))
+    def integrated(self, last_values: np.ndarray) -> "Outlook":
+        """From the outlook of a series' changes over ``len(last_values)`` steps to that of the series."""
+        lag, horizon = len(last_values), len(self.values)
+
+        def summed(start: np.ndarray, changes: np.ndarray) -> np.ndarray:
+            rounds = np.concatenate([start, changes, np.zeros(-horizon % lag)]).reshape(-1, lag)
+            return rounds.cumsum(axis=0).ravel()[lag : lag + horizon]
+
+        return Outlook(summed(last_values, self.values), summed(np.zeros(lag), self.responses))
 
     def with_intervals(self, mse: float) -> dict[str, np.ndarray]:
         """The ``INTERVAL_COLUMNS``, at 95%."""

@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 
 from spokeflow.functions.statistics import error_metrics
 from spokeflow.functions.times import DAY, WEEK
+from spokeflow.models.arma import Outlook
 from spokeflow.models.baselines import NAIVE_MODELS, with_fourier_forecast, with_naive_forecasts
+from spokeflow.models.order_search import best_fit
 from spokeflow.models.per_station import map_stations
 from spokeflow.models.smoothing import smooth
+from spokeflow.models.tbats import select_and_forecast
 
 WEIGHTS = ("alpha", "beta", "gamma")
 _ENTRY = "struct<model:string,forecasts:array<double>,alpha:double,beta:double,gamma:double>"
@@ -18,6 +21,19 @@ def _unweighted_entry(model: str) -> Column:
     return F.struct(F.lit(model), F.col(model), *(F.lit(None) for _ in WEIGHTS)).cast(_ENTRY)
 
 
+def _ranked(entries: DataFrame, *details: str) -> DataFrame:
+    """Errors of each ``model``'s ``forecasts``, in the order of ``details``. The first decides which is ``best``."""
+    kept = [name for name in details if name in entries.columns]
+    hours = F.inline(F.arrays_zip("actual", "forecasts")).alias("actual", "forecast")
+    return (
+        entries.select("station", "model", *kept, hours)
+        .groupBy("station", "model", *kept)
+        .agg(*error_metrics())
+        .select("station", "model", "n_hours", *details)
+        .withColumn("best", F.row_number().over(Window.partitionBy("station").orderBy(details[0], "model")) == 1)
+    )
+
+
 def leaderboard(holdout: DataFrame, n_train: int, horizon: int) -> DataFrame:
     """Score six models fitted on ``train`` against ``actual``; ``best`` marks each station's lowest mse."""
 
@@ -30,13 +46,24 @@ def leaderboard(holdout: DataFrame, n_train: int, horizon: int) -> DataFrame:
 
     baselines = with_fourier_forecast(with_naive_forecasts(holdout, horizon), n_train, horizon)
     entries = F.array("daily", "weekly", *map(_unweighted_entry, (*NAIVE_MODELS, "fourier")))
-    ranking = Window.partitionBy("station").orderBy("mse", "model")
-    return (
-        map_stations(baselines, fit_smoothers, ["train"], f"daily {_ENTRY}, weekly {_ENTRY}")
-        .select("station", "actual", F.inline(entries))
-        .select("station", "model", *WEIGHTS, F.inline(F.arrays_zip("actual", "forecasts")).alias("actual", "forecast"))
-        .groupBy("station", "model", *WEIGHTS)
-        .agg(*error_metrics())
-        .select("station", "model", "n_hours", "mse", "mae", "rmse", *WEIGHTS)
-        .withColumn("best", F.row_number().over(ranking) == 1)
-    )
+    fitted = map_stations(baselines, fit_smoothers, ["train"], f"daily {_ENTRY}, weekly {_ENTRY}")
+    return _ranked(fitted.select("station", "actual", F.inline(entries)), "mse", "mae", "rmse", *WEIGHTS)
+
+
+def searched_models(holdout: DataFrame, horizon: int, max_order: int) -> DataFrame:
+    """Score the searched ARIMA and TBATS beside daily smoothing; ``best`` marks each station's lowest mae."""
+
+    def fit(train: np.ndarray) -> dict:
+        daily, arima = smooth(train, DAY, trend=True), best_fit(train, max_order)
+        changes = Outlook.of(np.diff(train), arima.weights, arima.residuals, arima.ma, np.zeros(horizon))
+        balances = changes.integrated(train[-1:]).values
+        entries = [
+            {"model": "trend_smoothing", "forecasts": daily.ahead(horizon), **daily._asdict()},
+            {"model": "auto_arima", "forecasts": balances, "ar": arima.weights, "ma": arima.ma},
+            {"model": "tbats", "forecasts": select_and_forecast(train, DAY, horizon)["forecast"]},
+        ]
+        return {"entries": entries}
+
+    entry = f"{_ENTRY.removesuffix('>')},ar:array<double>,ma:array<double>>"
+    fitted = map_stations(holdout, fit, ["train"], f"entries array<{entry}>")
+    return _ranked(fitted.select("station", "actual", F.inline("entries")), "mae", "mse", "rmse", *WEIGHTS, "ar", "ma")

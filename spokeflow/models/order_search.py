@@ -47,6 +47,11 @@ def _search(balances: np.ndarray, max_order: int) -> list[Fit]:
     return [fit for fit in tried.values() if fit]
 
 
+def best_fit(balances: np.ndarray, max_order: int) -> Fit:
+    """The candidate that :func:`best_orders` would choose for one series."""
+    return min(_search(balances, max_order), key=lambda fit: (fit.aic, len(fit.weights) + len(fit.ma), len(fit.ma)))
+
+
 def tried_orders(series: StationSeries, max_order: int) -> DataFrame:
     """One row per station and fitted candidate, with its weights, ``mse`` and ``aic`` (null for a perfect fit)."""
 

@@ -15,7 +15,8 @@ ORDERS = ("p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q")
 
 _SCHEMA = f"{INTERVAL_SCHEMA}, ar double, sar double, ma double, sma double, mse double, residuals array<double>"
 _CANDIDATE = (
-    "struct<p:int,seasonal_p:int,q:int,seasonal_q:int,ar:double,sar:double,ma:double,sma:double,n_obs:int,mse:double>"
+    "struct<p int, seasonal_p int, q int, seasonal_q int, ar double, sar double, ma double, sma double, "
+    "n_fitted int, n_obs int, mse double>"
 )
 
 _GRID = np.array(list(product((0.0, -0.5, 0.5, 0.9), repeat=len(WEIGHTS))))
@@ -24,18 +25,20 @@ _TERM_CHOICES = np.array(list(product((0, 1), repeat=len(WEIGHTS))))
 _STRIDES = 0.25 * 0.7 ** np.arange(14)
 
 
-def _residuals(values: np.ndarray, season: int, candidates: np.ndarray) -> np.ndarray:
-    """Residuals per step (rows) and candidate weights (columns), from the first step that has all its lags."""
+def _residuals(values: np.ndarray, season: int, candidates: np.ndarray, first_steps: np.ndarray) -> np.ndarray:
+    """Residuals per step (rows) and candidate weights (columns). They are 0 before a candidate's first step."""
     ar, sar, ma, sma = candidates.T
-    past = lagged(values, season + 1)[:, :, None]
-    residuals = np.zeros((len(values), len(candidates)))
-    residuals[season + 1 :] = past[0] - ar * past[1] - sar * (past[season] - ar * past[season + 1])
-    for at in range(season + 1, len(values)):
-        residuals[at] -= ma * residuals[at - 1] + sma * (residuals[at - season] + ma * residuals[at - season - 1])
-    return residuals[season + 1 :]
+    reach = season + 1
+    past = lagged(np.append(np.zeros(reach), values), reach)[:, :, None]
+    residuals = np.zeros((reach + len(values), len(candidates)))
+    residuals[reach:] = past[0] - ar * past[1] - sar * (past[season] - ar * past[reach])
+    residuals[reach:] *= np.arange(len(values))[:, None] >= first_steps
+    for at in range(reach + first_steps.min(), len(residuals)):
+        residuals[at] -= ma * residuals[at - 1] + sma * (residuals[at - season] + ma * residuals[at - reach])
+    return residuals[reach:]
 
 
-def _best_weights(values: np.ndarray, season: int, terms: np.ndarray) -> np.ndarray:
+def _best_weights(values: np.ndarray, season: int, terms: np.ndarray, first_steps: np.ndarray) -> np.ndarray:
     """The weights of several models, each a row of ``terms`` with 1 for the weights that it uses.
 
     All start at the best point of a grid, which a shrinking pattern search then refines.
@@ -43,7 +46,8 @@ def _best_weights(values: np.ndarray, season: int, terms: np.ndarray) -> np.ndar
 
     def best_of(options: np.ndarray) -> np.ndarray:
         candidates = np.where(terms[:, None, :], options, 0.0)
-        squares = (_residuals(values, season, candidates.reshape(-1, len(WEIGHTS))) ** 2).sum(axis=0)
+        listed, firsts = candidates.reshape(-1, len(WEIGHTS)), np.repeat(first_steps, candidates.shape[1])
+        squares = (_residuals(values, season, listed, firsts) ** 2).sum(axis=0)
         return candidates[np.arange(len(terms)), squares.reshape(len(terms), -1).argmin(axis=1)]
 
     best = best_of(_GRID)
@@ -61,8 +65,9 @@ def fit_sarima(frame: DataFrame, column: str, season: int, horizon: int) -> Data
     """Fit (1,0,1)(1,0,1) to each list in ``column``: its weights, ``mse``, ``residuals`` and forecast intervals."""
 
     def fit(values: np.ndarray) -> dict:
-        ar, sar, ma, sma = weights = _best_weights(values, season, np.ones((1, len(WEIGHTS))))[0]
-        residuals = _residuals(values, season, weights[None, :])[:, 0]
+        first_step = np.array([season + 1])
+        ar, sar, ma, sma = weights = _best_weights(values, season, np.ones((1, len(WEIGHTS))), first_step)[0]
+        residuals = _residuals(values, season, weights[None, :], first_step)[season + 1 :, 0]
         mse = np.mean(residuals**2)
         feedback, echo = -_lag_weights(-ar, -sar, season), _lag_weights(ma, sma, season)
         intervals = Outlook.of(values, feedback, residuals, echo, np.zeros(horizon)).with_intervals(mse)
@@ -72,33 +77,36 @@ def fit_sarima(frame: DataFrame, column: str, season: int, horizon: int) -> Data
 
 
 def _differenced(column: str, lag: int, order: str) -> Column:
-    """The list less ``order``, 0 or 1, times its values ``lag`` earlier. It shortens by ``lag`` either way."""
+    """Where ``order`` is 1, the list less its values ``lag`` earlier; else the list itself."""
     length = F.array_size(column) - lag
-    later, earlier = F.slice(column, lag + 1, length), F.slice(column, 1, length)
-    return F.zip_with(later, earlier, lambda value, before: value - before * F.col(order))
+    changes = F.zip_with(F.slice(column, lag + 1, length), F.slice(column, 1, length), lambda now, then: now - then)
+    return F.when(F.col(order) == 1, changes).otherwise(F.col(column))
 
 
 def rank_orders(frame: DataFrame, column: str, season: int) -> DataFrame:
     """Fit all 64 choices of ``ORDERS`` from 0 and 1 to each station's list, and give each its ``place`` by AIC.
 
-    All are scored on the same steps, so orders of differencing can be compared too. A perfect fit has a
-    null criterion, which ranks first.
+    A candidate is fitted to all ``n_fitted`` steps that have its lags. All are then scored on the same ``n_obs``
+    steps, those left by both differences, where a lag before the differenced series counts as 0. A perfect
+    fit has a null criterion, which ranks first.
     """
 
-    def fit(values: np.ndarray) -> dict:
-        weights = _best_weights(values, season, _TERM_CHOICES)
-        residuals = _residuals(values, season, weights)
-        fits = zip(_TERM_CHOICES, weights, np.mean(residuals**2, axis=0))
-        return {"fits": [(*terms, *fitted, len(residuals), mse) for terms, fitted, mse in fits]}
+    def fit(values: np.ndarray, n_obs: int) -> dict:
+        first_steps = np.minimum(_TERM_CHOICES[:, :2] @ [1, season], len(values) - n_obs)
+        weights = _best_weights(values, season, _TERM_CHOICES, first_steps)
+        errors = np.mean(_residuals(values, season, weights, first_steps)[-n_obs:] ** 2, axis=0)
+        fits = zip(_TERM_CHOICES, weights, len(values) - first_steps, errors)
+        return {"fits": [(*terms, *fitted, n_fitted, n_obs, mse) for terms, fitted, n_fitted, mse in fits]}
 
     return (
-        frame.withColumn("d", F.explode(F.lit([0, 1])))
+        frame.withColumn("n_obs", F.array_size(column) - season - 1)
+        .withColumn("d", F.explode(F.lit([0, 1])))
         .withColumn(column, _differenced(column, 1, "d"))
         .withColumn("seasonal_d", F.explode(F.lit([0, 1])))
         .withColumn(column, _differenced(column, season, "seasonal_d"))
-        .transform(map_stations, fit, [column], f"fits array<{_CANDIDATE}>")
+        .transform(map_stations, fit, [column, "n_obs"], f"fits array<{_CANDIDATE}>")
         .select("station", "d", "seasonal_d", F.inline("fits"))
         .withColumn("aic", F.expr("n_obs * ln(mse) + 2 * (p + q + seasonal_p + seasonal_q + 1)"))
         .withColumn("place", F.row_number().over(Window.partitionBy("station").orderBy("aic", *ORDERS)))
-        .select("station", "place", *ORDERS, *WEIGHTS, "n_obs", "mse", "aic")
+        .select("station", "place", *ORDERS, *WEIGHTS, "n_fitted", "n_obs", "mse", "aic")
     )

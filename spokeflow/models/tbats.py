@@ -87,7 +87,8 @@ def _seed_curves(values: np.ndarray, period: int, horizon: int) -> tuple[int, di
     return len(weights) // 2, {"none": flat, "damped": flat, "linear": flat + slope * elapsed}
 
 
-def _forecast(values: np.ndarray, period: int, horizon: int) -> dict:
+def select_and_forecast(values: np.ndarray, period: int, horizon: int) -> dict:
+    """The ``forecast`` of one series and the ``COMPONENTS`` chosen for it."""
     n_obs = len(values)
     n_harmonics, curves = _seed_curves(values, period, horizon)
 
@@ -119,4 +120,4 @@ def _forecast(values: np.ndarray, period: int, horizon: int) -> dict:
 
 def forecast_tbats(holdout: DataFrame, period: int, horizon: int) -> DataFrame:
     """Replace each station's ``train`` list by a ``forecast`` list and the ``COMPONENTS`` chosen for it."""
-    return map_stations(holdout, lambda train: _forecast(train, period, horizon), ["train"], _SCHEMA)
+    return map_stations(holdout, lambda train: select_and_forecast(train, period, horizon), ["train"], _SCHEMA)

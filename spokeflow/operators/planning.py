@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.functions.columns import most_frequent
+from spokeflow.functions.columns import evaluated_once, most_frequent
 from spokeflow.functions.names import station_key
 from spokeflow.functions.times import floor_hour, from_hour_number, hour_number
 from spokeflow.operators.forecasts import forecast_at
@@ -13,28 +13,33 @@ _ENDS = ["origin_station", "destination_station"]
 _SHOWN_WEATHER = ("temperature", "rainfall")
 
 
-def project_stock(stations: DataFrame, states: DataFrame, hours: int, horizon: int) -> DataFrame:
+def with_stocks(states: DataFrame, stations: DataFrame, hours: int, horizon: Column | int) -> DataFrame:
     """Run each station's stock forward by its forecast balances, never below empty or above full.
 
-    A station needs a dock count and a model whose ``horizon`` covers all ``hours`` after its last poll.
+    Adds ``docks``, the hour number ``now`` of the last poll, and the list of ``stocks`` after each of the next
+    ``hours``. That list is null unless the station has a dock count and the ``horizon`` covers all those hours.
     """
 
     def advance(stocks: Column, step: Column) -> Column:
         stock = F.element_at(stocks, -1) + forecast_at(step)
         return F.array_append(stocks, F.least(F.greatest(stock, F.lit(0.0)), F.col("docks")))
 
-    steps = F.sequence(F.col("model_age") + 1, F.col("model_age") + hours)
-    stocks = F.aggregate(steps, F.array(F.col("bikes").cast("double")), advance)
+    age = F.col("now") - hour_number("trained_to")
+    stocks = F.aggregate(F.sequence(age + 1, age + hours), F.array(F.col("stock")), advance)
+    polled = stations.where("docks IS NOT NULL").select(
+        "station", "docks", hour_number("polled_at").alias("now"), F.col("bikes").cast("double").alias("stock")
+    )
+    joined = spread_by(states, "station").join(polled.hint("shuffle_hash"), "station", "left")
+    covered = age.between(0, horizon - hours)
+    return joined.withColumn("stocks", evaluated_once(F.when(covered, F.slice(stocks, 2, hours))))
+
+
+def project_stock(stations: DataFrame, states: DataFrame, hours: int, horizon: int) -> DataFrame:
+    """The hours of :func:`with_stocks` as rows of ``bikes`` and ``free_docks``."""
     return (
-        stations.where("docks IS NOT NULL")
-        .join(states, "station")
-        .withColumn("now", hour_number("polled_at"))
-        .withColumn("model_age", F.col("now") - hour_number("trained_to"))
-        .where(F.col("model_age").between(0, horizon - hours))
-        .transform(spread_by)
-        .select("station", "now", "docks", F.posexplode(stocks).alias("ahead", "bikes"))
-        .where("ahead > 0")
-        .withColumn("startdate", from_hour_number(F.col("now") + F.col("ahead")))
+        with_stocks(states, stations, hours, horizon)
+        .select("station", "now", "docks", F.posexplode("stocks").alias("ahead", "bikes"))
+        .withColumn("startdate", from_hour_number(F.col("now") + F.col("ahead") + 1))
         .selectExpr("station", "startdate", "bikes", "docks - bikes AS free_docks", "docks")
     )
 

@@ -79,11 +79,11 @@ def deploy_weekly_smoothing(
     horizon: int = WEEK,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit weekly seasonal smoothing, add the models to the store and forecast from the newest stored ones."""
+    """Fit weekly seasonal smoothing, add the models to the store and forecast from them as stored."""
     store = ModelStore(spark, output_root(spark, output_dir))
     fits = smoothing.fit_smoothing(balance_series(spark, data_dir, period, station), WEEK)
-    store.save(fits, WEEKLY_SMOOTHING, period.last)
-    states = store.newest(WEEKLY_SMOOTHING, smoothing.STATE_SCHEMA, station)
+    run = store.save(fits, WEEKLY_SMOOTHING, period.last)
+    states = store.newest(WEEKLY_SMOOTHING, smoothing.STATE_SCHEMA, fitted_at=run)
     return forecast_rows(states, horizon).select("station", "startdate", "forecast", "alpha", "gamma", "mse")
 
 
@@ -159,3 +159,17 @@ def model_leaderboard(
     store = ModelStore(spark, output_root(spark, output_dir))
     store.log(board, F.col("model"), comparison.WEIGHTS, ["n_hours", "mse", "mae", "rmse"])
     return board
+
+
+def searched_model_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = HISTORY,
+    holdout: Period = VALIDATION,
+    station: str | None = None,
+    max_order: int = 7,
+) -> DataFrame:
+    """Compare each station's self-selected TBATS and ARIMA with exponential smoothing, by mean absolute error."""
+    split = balance_series(spark, data_dir, period, station).holdout(holdout)
+    return comparison.searched_models(split, holdout.n_hours, max_order)

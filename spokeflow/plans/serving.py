@@ -1,21 +1,28 @@
 """Jobs that put saved models to use: forecasts, their scores and advice for riders.
 
 The models are those of the ``model_files`` listing. With ``model_dir`` they are instead the ones that
-``deploy_weekly_smoothing`` saved under that folder.
+``deploy_weekly_smoothing`` saved under that folder, or for the ARIMAX forecast ``train_station_arimax``.
 """
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokeflow.functions.times import DAY, WEEK
-from spokeflow.models import smoothing
+from spokeflow.functions.times import DAY, WEEK, hour_number, moment
+from spokeflow.models import arima, smoothing
 from spokeflow.operators import forecasts, planning
+from spokeflow.operators.broadcasts import hourly_matrix
+from spokeflow.operators.encoding import COVARIATES
 from spokeflow.operators.neighbours import nearest_neighbours
-from spokeflow.periods import HISTORY, Period
+from spokeflow.operators.series import hourly_rows
+from spokeflow.periods import HISTORY, HOUR, TEST, Period
+from spokeflow.plans.autoregression import ARIMAX, train_and_save_arimax
+from spokeflow.plans.features import covariates_with_future
 from spokeflow.plans.forecasting import WEEKLY_SMOOTHING
 from spokeflow.plans.series import balance_series
 from spokeflow.plans.stations import NEIGHBOURS, current_stations
 from spokeflow.plans.trips import route_durations
-from spokeflow.session import concurrently
+from spokeflow.session import concurrently, spread_by
 from spokeflow.sources.exports import TextTable
 from spokeflow.sources.inputs import load
 from spokeflow.sources.model_store import ModelStore, is_sound_model, newest_model_files
@@ -26,13 +33,17 @@ from spokeflow.sources.tables import output_root
 HORIZON = 3984
 
 
+def _newest_models(spark: SparkSession, data_dir: str, model_dir: str | None, station: str | None) -> DataFrame:
+    if model_dir is None:
+        return newest_model_files(load(spark, data_dir, "model_files"), station)
+    store = ModelStore(spark, model_dir)
+    newest = store.newest(WEEKLY_SMOOTHING, smoothing.STATE_SCHEMA, station)
+    return newest.withColumn("file_path", F.lit(store.models.path))
+
+
 def _sound_models(spark: SparkSession, data_dir: str, model_dir: str | None, station: str | None = None) -> DataFrame:
     """A station whose newest model is broken is left out rather than served a stale one."""
-    if model_dir is None:
-        newest = newest_model_files(load(spark, data_dir, "model_files"), station)
-    else:
-        newest = ModelStore(spark, model_dir).newest(WEEKLY_SMOOTHING, smoothing.STATE_SCHEMA, station)
-    return newest.where(is_sound_model())
+    return _newest_models(spark, data_dir, model_dir, station).where(is_sound_model())
 
 
 def _requests(spark: SparkSession, data_dir: str, requests: DataFrame | None) -> DataFrame:
@@ -57,6 +68,48 @@ def predict_station_balance(
     return rows.select("station", "step", "startdate", "forecast")
 
 
+def predict_future_arimax(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon: int = HORIZON,
+    station: str | None = None,
+    ar_order: int = 3,
+    model_dir: str | None = None,
+    csv_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Forecast the hours after the history from each station's ARIMAX model and the expected weather and events.
+
+    Without ``model_dir`` the models are first trained and saved. The expected conditions are the export of
+    ``prepare_future_covariates`` under ``output_dir``, which is made from ``csv_dir`` or the input table if it is
+    missing. ``bikes`` and ``free_docks`` are filled for the week after a station's last poll.
+    """
+    root, future = output_root(spark, output_dir), Period(HISTORY.last + HOUR, HISTORY.last + horizon * HOUR)
+    # The stock's week may reach beyond a short horizon.
+    covered = Period(HISTORY.first, HISTORY.last + max(horizon, HORIZON) * HOUR)
+    store = ModelStore(spark, model_dir or root)
+
+    def prepare() -> Broadcast:
+        shared = hourly_matrix(covariates_with_future(spark, data_dir, covered, csv_dir, root), COVARIATES, covered)
+        if not model_dir:
+            train = balance_series(spark, data_dir, HISTORY, station).before(TEST.first)
+            train_and_save_arimax(train, shared, ar_order, store)
+        return shared
+
+    covariates, stations = concurrently(spark, prepare, lambda: materialize(current_stations(spark, data_dir)))
+    models = store.newest(ARIMAX, arima.STATE_SCHEMA, station).where(F.col("trained_to") < moment(future.first))
+    states = arima.forecast_arimax(spread_by(models), covariates, covered)
+    states = states.withColumns({"base_level": F.lit(0.0), "season": F.col("forecast")})
+    stocked = planning.with_stocks(states, stations, WEEK, F.size("season"))
+    rows = hourly_rows(
+        stocked.withColumn("forecast", F.slice("season", -future.position("trained_to"), horizon)), future, "forecast"
+    )
+    return rows.withColumn("bikes", F.get("stocks", hour_number("startdate") - F.col("now") - 1)).selectExpr(
+        "station", "startdate", "forecast", "bikes", "docks - bikes AS free_docks", "ar", "ma", "beta"
+    )
+
+
 def export_forecast_json(
     spark: SparkSession,
     data_dir: str,
@@ -78,10 +131,11 @@ def evaluate_saved_models(
     *,
     period: Period = HISTORY,
     station: str | None = None,
+    model_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Score each station's newest model file against the balances that followed, and log the errors."""
-    models = newest_model_files(load(spark, data_dir, "model_files"), station)
+    """Score each station's newest saved model against the balances that followed, and log the errors."""
+    models = _newest_models(spark, data_dir, model_dir, station)
     scores = materialize(forecasts.score_states(balance_series(spark, data_dir, period, station), models, HORIZON))
     store = ModelStore(spark, output_root(spark, output_dir))
     store.log(scores, "evaluation", ["file_path"], ["n_hours", "mae", "rmse"])

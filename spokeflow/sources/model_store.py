@@ -15,8 +15,8 @@ MODEL_SCHEMA = "station string, kind string, fitted_at timestamp_ntz, trained_to
 RUN_SCHEMA = "station string, kind string, logged_at timestamp_ntz, parameters string, metrics map<string,double>"
 
 
-def _utc_now() -> Column:
-    return moment(datetime.now(UTC).replace(tzinfo=None))
+def _utc_now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None)
 
 
 def _of_station(rows: DataFrame, station: str | None) -> DataFrame:
@@ -33,22 +33,30 @@ class ModelStore:
         self.models = Table(spark, f"{root}/models", MODEL_SCHEMA)
         self.runs = Table(spark, f"{root}/run_log", RUN_SCHEMA)
 
-    def save(self, fits: DataFrame, kind: str, trained_to: datetime | None) -> None:
-        """Add one model per row. Every column but ``station`` is part of its state."""
+    def save(self, fits: DataFrame, kind: str, trained_to: datetime | None) -> datetime:
+        """Add one model per row, and return their ``fitted_at``. Every column but ``station`` is part of the state."""
+        fitted_at = _utc_now()
         last_hour = moment(trained_to) if trained_to else F.lit(None).cast("timestamp_ntz")
         models = fits.select(
             "station",
             F.lit(kind).alias("kind"),
-            _utc_now().alias("fitted_at"),
+            moment(fitted_at).alias("fitted_at"),
             last_hour.alias("trained_to"),
             F.to_json(F.struct(*(name for name in fits.columns if name != "station"))).alias("state"),
         )
         self.models.append(models)
+        return fitted_at
 
-    def newest(self, kind: str, state_schema: str, station: str | None = None) -> DataFrame:
-        """``station``, ``trained_to`` and the state columns of each station's newest model of a kind."""
+    def newest(
+        self, kind: str, state_schema: str, station: str | None = None, fitted_at: datetime | None = None
+    ) -> DataFrame:
+        """``station``, ``trained_to`` and the state columns of each station's newest model of a kind.
+
+        With ``fitted_at``, only the models of that one run count.
+        """
+        models = self.models.read()
         return (
-            _of_station(self.models.read(), station)
+            _of_station(models.where(F.col("fitted_at") == moment(fitted_at)) if fitted_at else models, station)
             .where(F.col("kind") == kind)
             .groupBy("station")
             .agg(F.max_by(F.struct("trained_to", "state"), "fitted_at").alias("model"))
@@ -60,7 +68,7 @@ class ModelStore:
         entries = rows.select(
             "station",
             F.lit(kind).alias("kind"),
-            _utc_now().alias("logged_at"),
+            moment(_utc_now()).alias("logged_at"),
             F.to_json(F.struct(*parameters)).alias("parameters"),
             F.map_from_arrays(F.lit(list(metrics)), F.array(*metrics).cast("array<double>")).alias("metrics"),
         )

@@ -4,11 +4,17 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pytest
 
+from spokeflow.models import arma
 from spokeflow.models.arma import Outlook, refine
+from spokeflow.models.order_search import best_fit, best_orders
+from spokeflow.models.seasonal_arima import rank_orders
+from spokeflow.periods import HOUR, Period
 from spokeflow.plans import autoregression
 from spokeflow.sources.model_store import ModelStore
 from spokeflow.sources.tables import Table
+from tests.awkward import trip
 from tests.stepwise import (
     N_TEST,
     N_TRAIN,
@@ -19,7 +25,7 @@ from tests.stepwise import (
     run_sarima,
     subtract_echo,
 )
-from tests.support import as_pandas, covariates, expected
+from tests.support import as_pandas, covariates, expected, write_inputs
 
 
 def test_gauss_newton_recovers_known_weights():
@@ -140,9 +146,35 @@ def test_monthly_orders_are_scored_on_the_same_months_and_ranked(spark, data_dir
         assert rows.aic.fillna(-np.inf).is_monotonic_increasing
         for row in rows.itertuples():
             values = np.diff(own.trips.to_numpy()[:41], row.d)
-            values = (values[12:] - values[:-12] if row.seasonal_d else values)[-28:]
+            values = values[12:] - values[:-12] if row.seasonal_d else values
             used = np.array([row.p, row.seasonal_p, row.q, row.seasonal_q])
-            _, residuals = run_sarima(values, [], used * [row.ar, row.sar, row.ma, row.sma], 28, 28)
-            assert_close([row.n_obs, row.mse], [15, np.mean(residuals**2)])
-            assert row.mse <= np.mean(values[13:] ** 2) * (1 + 1e-9)
-            assert_close(row.aic, 15 * np.log(row.mse) + 2 * (used.sum() + 1) if row.mse else np.nan)
+            assert row.n_fitted == max(len(values) - row.p - 12 * row.seasonal_p, 28)
+            padded = [*[0] * 13, *values][-row.n_fitted - 13 :]
+            _, residuals = run_sarima(padded, [], used * [row.ar, row.sar, row.ma, row.sma], len(padded), len(padded))
+            assert_close([row.n_obs, row.mse], [28, np.mean(residuals[-28:] ** 2)])
+            assert np.sum(residuals**2) <= np.sum(values[-row.n_fitted :] ** 2) * (1 + 1e-9)
+            assert_close(row.aic, 28 * np.log(row.mse) + 2 * (used.sum() + 1) if row.mse else np.nan)
+
+
+def test_the_first_year_counts_in_the_undifferenced_monthly_fits(spark):
+    trips = np.random.default_rng(1).poisson(20, 41).tolist()
+    frame = spark.createDataFrame([("as is", trips), ("changed", [*trips[:3], 400, *trips[4:]])], ["station", "trips"])
+    plain = rank_orders(frame, "trips", 12).where("p = 1 AND d + q + seasonal_p + seasonal_d + seasonal_q = 0")
+    weights = dict(plain.select("station", "ar").collect())
+    assert weights["as is"] > 0.9 > 0.3 > weights["changed"]
+
+
+def test_a_fit_that_does_not_converge_is_not_returned(monkeypatch):
+    monkeypatch.setattr(arma, "_MAX_ITERATIONS", 1)
+    balances = np.random.default_rng(2).normal(size=2000).cumsum()
+    with pytest.raises(np.linalg.LinAlgError, match="not converged"):
+        refine(np.diff(balances), np.zeros((0, 1999)), np.zeros(0), np.array([-0.95]))
+    assert len(best_fit(balances, 3).ma) == 0
+
+
+def test_the_forecast_search_goes_beyond_order_three(spark, tmp_path, output_dir):
+    period, holdout = Period.of("2022-01-01", "2022-02-10"), Period.of("2022-02-09", "2022-02-10")
+    hours = [hour for hour in range(period.n_hours) if hour % 7 == 0 or hour % 101 == 0]
+    data_dir = write_inputs(tmp_path, rentals=[trip(hour, period.first + hour * HOUR, "A", "B") for hour in hours])
+    autoregression.auto_arimax_forecast(spark, data_dir, period=period, holdout=holdout, output_dir=output_dir)
+    assert all(row.p >= 6 for row in best_orders(Table(spark, f"{output_dir}/arima_candidates").read()).collect())

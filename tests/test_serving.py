@@ -9,8 +9,8 @@ from spokeflow.periods import Period
 from spokeflow.plans import forecasting, serving
 from spokeflow.sources.inputs import SCHEMAS
 from spokeflow.sources.model_store import ModelStore
-from tests.awkward import IDA, MILL, at
-from tests.support import as_pandas, assert_same_rows, expected
+from tests.awkward import IDA, MILL, at, trip
+from tests.support import as_pandas, assert_same_rows, expected, write_inputs, written_files
 
 
 def test_forecast_documents_parse_back_to_the_forecasts(spark, data_dir, output_dir):
@@ -53,3 +53,17 @@ def test_the_newest_deployed_model_is_the_one_served(spark, awkward_dir, output_
 def test_a_forecast_needs_a_horizon(spark, awkward_dir):
     with pytest.raises(ValueError):
         serving.predict_station_balance(spark, awkward_dir, horizon=0)
+
+
+def test_a_deployment_returns_only_its_own_stations_and_is_scored_without_refitting(spark, tmp_path, output_dir):
+    trips = [trip(1, at("2020-03-02"), "Old", "Old"), trip(2, at("2022-03-02"), "New", "New")]
+    data_dir = write_inputs(tmp_path, rentals=[*trips, trip(3, at("2022-04-01 05:00"), "New", "Other")])
+    for year, station in ((2020, "old"), (2022, "new")):
+        march = Period.of(f"{year}-03-01", f"{year}-04-01")
+        deployed = forecasting.deploy_weekly_smoothing(spark, data_dir, period=march, output_dir=output_dir)
+        assert deployed.groupBy("station").count().collect() == [(station, 168)]
+
+    files = written_files(output_dir)
+    scores = serving.evaluate_saved_models(spark, data_dir, model_dir=output_dir).select("station", "n_hours", "mae")
+    assert sorted(scores.collect()) == [("new", 3984, 1 / 3984), ("old", 3984, 0), ("other", 0, None)]
+    assert written_files(output_dir) == files
