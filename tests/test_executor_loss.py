@@ -6,15 +6,7 @@ import pytest
 
 from spokeflow.catalog import jobs
 from spokeflow.sources.scratch import scratch_folder
-from tests.support import assert_same_rows, expected
-
-
-def lose_executors(spark) -> None:
-    """Forget all shuffle output and cached blocks, as Spark does when their executor is gone."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.support import assert_same_rows, expected, lose_executors
 
 
 @pytest.mark.parametrize("name", ["coded_od_cube", "demand_windows", "nearest_stations"])

@@ -100,6 +100,13 @@ def test_long_forecast_beats_repeating_the_last_day(spark, data_dir, job):
     assert own_error < naive_error
 
 
+@pytest.mark.parametrize("job", [forecasting.tbats_forecast, forecasting.neural_station_forecast])
+def test_long_forecast_beats_any_constant(spark, sample_dir, job):
+    stations = [rows for _, rows in per_station(job(spark, sample_dir), sample_dir)]
+    best_constant_error = sum(np.sum((rows.actual - rows.actual.mean()) ** 2) for rows in stations)
+    assert sum(np.sum((rows.actual - rows.forecast) ** 2) for rows in stations) < 0.95 * best_constant_error
+
+
 def test_intervals_of_the_searched_arimax_hold_most_test_hours(spark, data_dir):
     stations = per_station(autoregression.auto_arimax_forecast(spark, data_dir), data_dir, "startdate")
     for values, rows in stations:
