@@ -43,7 +43,11 @@ def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 
 
 def counted_side(stored: DataFrame) -> DataFrame:
-    """A stored frame of fixed-width columns, marked for broadcast if its row count allows that."""
+    """A stored frame of fixed-width columns, marked for broadcast if its row count allows that.
+
+    Otherwise both sides are shuffled, and Spark splits the hot keys. It cannot do that in a join with an
+    aggregate that is still partitioned by the same key, so aggregates are stored before they are joined back.
+    """
     return join_side(stored, stored.count())
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import bounds_of, equal_runs, find
 from spokeflow.llm.batches import Batches, flat, gathered, text_bytes, text_chunks
+from spokeflow.llm.corpus import counted_side
 from spokeflow.llm.words import LETTERS_AND_DIGITS, Words
 from spokeflow.sources.scratch import scratch_tables
 
@@ -112,7 +113,7 @@ def _sums() -> list[Column]:
 
 
 def _evidence(n_cases: Column, total0: Column, total1: Column, min_ratio: float) -> Column:
-    """The log-likelihood that separate rates for ``n0`` and ``n1`` gain; 0 unless one is ``min_ratio`` times the other."""
+    """The log-likelihood that separate rates for ``n0`` and ``n1`` gain; 0 if their ratio is under ``min_ratio``."""
     n0, n1 = F.col("n0").cast("double"), F.col("n1").cast("double")
     gains = (
         F.when(n > 0, n / (n0 + n1) * F.log(n / (n0 + n1) * (total0 + total1) / total)).otherwise(0.0)
@@ -160,13 +161,15 @@ def fit_class_models(
 
         n_kinds = F.col("n0") + F.col("n1")
         distinctive = _evidence(n_kinds, *(F.lit(float(total)) for total in totals), min_ratio) >= needed[0]
-        ranked = continued.withColumn("distinctive", distinctive).orderBy(F.desc("distinctive"), n_kinds.desc(), "token")
+        ranked = continued.withColumn("distinctive", distinctive).orderBy(
+            F.desc("distinctive"), n_kinds.desc(), "token"
+        )
         vocabulary = ranked.limit(max_entries).toArrow().sort_by("token")
 
-        contexts = counts.groupBy("previous").agg(*_sums()).toDF("previous", "total0", "total1")
+        contexts = store(counts.groupBy("previous").agg(*_sums()).toDF("previous", "total0", "total1"))
         bigrams = (
             counts.where(F.col("n_independent") > (1 if needed[1] else 0))
-            .join(contexts, "previous")
+            .join(counted_side(contexts), "previous")
             .withColumn("evidence", _evidence(F.col("n_independent"), F.col("total0"), F.col("total1"), min_ratio))
             .where(F.col("evidence") >= needed[1])
             .orderBy(F.desc("evidence"), "previous", "token")
