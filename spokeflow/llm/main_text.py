@@ -55,7 +55,7 @@ def _summarise(pages: Batches) -> Batches:
 
 
 def _align_all(rows: Iterable[dict]) -> SiteModel:
-    """Align sorted models one after another. Equal layouts are summed first, so their split over tasks has no effect."""
+    """Align sorted models one after another. Equal layouts are summed first, so partitioning has no effect."""
 
     def plus(one: SiteModel, other: SiteModel) -> SiteModel:
         return one.plus(other, Aligner())
@@ -86,7 +86,8 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def _extract(pages: Batches) -> Batches:
     for rows, parsed in _portions(pages):
         aligner, sites, choices, texts = Aligner(), {}, {}, []
-        for host, wrapper, slots, (page, blocks) in zip(rows["host"].to_pylist(), rows["wrapper"], rows["slots"], parsed):
+        hosts = rows["host"].to_pylist()
+        for host, wrapper, slots, (page, blocks) in zip(hosts, rows["wrapper"], rows["slots"], parsed):
             layout = aligner.generalise(page)
             if host not in sites:
                 sites[host] = read_model(wrapper.as_py(), slots.as_py()) if wrapper.is_valid else None

@@ -53,7 +53,8 @@ def split_at_divergence(chosen: DataFrame, rejected: DataFrame, template: ChatTe
     lists = both.groupBy("conv_id").agg(*(F.sort_array(F.collect_set(side))["said"].alias(side) for side in _SIDES))
     agree = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     n_shared = F.col("n_prompt_turns")
-    return lists.withColumn("n_prompt_turns", (F.array_position(F.array_append(agree, False), False) - 1).cast("int")).select(
+    first_difference = F.array_position(F.array_append(agree, False), False).cast("int")
+    return lists.withColumn("n_prompt_turns", first_difference - 1).select(
         "conv_id",
         n_shared,
         F.slice("chosen", 1, n_shared).alias("prompt"),
@@ -61,9 +62,13 @@ def split_at_divergence(chosen: DataFrame, rejected: DataFrame, template: ChatTe
     )
 
 
-def _render(conversations: list[list[dict]], template: ChatTemplate, encoder: TextEncoder, end_id: int) -> list[pa.Array]:
+def _render(
+    conversations: list[list[dict]], template: ChatTemplate, encoder: TextEncoder, end_id: int
+) -> list[pa.Array]:
     """The text, the ids and the loss mask of some lists of turns. Headers and texts are encoded apart."""
-    segments = [[(template.header.format(role=turn["role"]), turn["text"]) for turn in turns] for turns in conversations]
+    segments = [
+        [(template.header.format(role=turn["role"]), turn["text"]) for turn in turns] for turns in conversations
+    ]
     encoded = iter(encoder.encode([text for turn in chain.from_iterable(segments) for text in turn]))
     ids, masks = [[] for _ in conversations], [[] for _ in conversations]
     for turns, own_ids, mask in zip(conversations, ids, masks):

@@ -39,7 +39,8 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = 50_
     counted = examples.select("draw", "label", text_counts().alias("counts"))
     counted = counted.groupBy("draw", "label").agg(F.max("counts").alias("counts"))
     statistics = rates(F.col("counts"))
-    table = counted.where(~base_failed(F.col("counts"))).withColumns(statistics).drop("counts").toArrow().sort_by("draw")
+    judged = counted.where(~base_failed(F.col("counts"))).withColumns(statistics)
+    table = judged.drop("counts").toArrow().sort_by("draw")
     return learn_rules({name: table[name].to_numpy() for name in statistics}, table["label"].to_numpy() == 0)
 
 

@@ -119,7 +119,7 @@ class Aligner:
         return frozenset([(), *((child.tag + child.name, *path) for child, paths in below for path in paths)])
 
     def _likeness(self, one: Pattern, other: Pattern) -> float:
-        """0 if two patterns cannot stand for the same element, else 1 plus the share of structure they have in common."""
+        """0 if two patterns cannot stand for the same element, else 1 plus the share of their common structure."""
         named_apart = one.name != other.name and _ANY_NAME not in (one.name, other.name)
         if one.tag != other.tag or one.role != other.role or named_apart:
             return 0
