@@ -94,15 +94,23 @@ class BucketedTable(MergedTable):
     """A merged table whose files are bucketed by ``key``, so that joins and windows on that key shuffle none of it.
 
     Spark knows buckets only through its catalog. The folders are entered there as an external table for just
-    as long as it takes to write one or to plan a scan.
+    as long as it takes to write one or to plan a scan. Rows are shuffled into their buckets as they are written,
+    unless there are so ``few_keys_per_task`` that each task can write a file for each of its keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, n_buckets: int, combine: Combine | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        n_buckets: int,
+        combine: Combine | None = None,
+        few_keys_per_task: bool = False,
     ) -> None:
         super().__init__(spark, path, schema, combine)
         self._definition = f"({schema}) USING parquet CLUSTERED BY ({key}) INTO {n_buckets} BUCKETS"
-        self._buckets = n_buckets, key
+        self._buckets = None if few_keys_per_task else (n_buckets, key)
         self._columns = StructType.fromDDL(schema).names
 
     @contextmanager
@@ -115,8 +123,9 @@ class BucketedTable(MergedTable):
             self.spark.sql(f"DROP TABLE {name}")
 
     def _save(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.select(self._columns)
         with self._in_catalog(f"{self._folder.address()}/{basename(folder)}") as name:
-            rows.select(self._columns).repartition(*self._buckets).write.insertInto(name)
+            (rows.repartition(*self._buckets) if self._buckets else rows).write.insertInto(name)
 
     def _load(self, folders: list[str]) -> DataFrame:
         if not folders:
