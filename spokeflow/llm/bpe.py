@@ -1,22 +1,38 @@
-"""Byte-level BPE as joins: a table of distinct words encodes, and a table of pieces decodes."""
+"""Byte-level BPE as joins: a table of distinct words encodes, and a table of pieces decodes.
+
+Both joins work on *chunks* of many documents. A chunk asks for each of its distinct words or ids once and
+puts the answers at all their positions. So a word that makes up a third of the corpus is no hot key, and
+rows are spent on what is distinct, not on every token.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh32_intdigest
 
+from spokeflow.llm.arrays import bounds_of, distinct, equal_runs, slices_of
 from spokeflow.llm.batches import Batches, list_array, whole_groups
-from spokeflow.llm.corpus import join_findings, text_hash
 from spokeflow.llm.tokenizer_files import WHITE_SPACE, TokenizerFile, encode_each
-from spokeflow.sources.scratch import materialize, scratch_tables
+from spokeflow.session import spread_by, task_count
+from spokeflow.sources.scratch import materialize
 
-# A word is a run of letters, or else everything up to the next white space, with the white space before it.
+# A word is a run of letters with one space before it, or else any white space and all up to the next.
 # The tokenizer cuts at all these places too. Code points that the JVM does not know yet might be letters.
-WORD = rf"[{WHITE_SPACE}]*+(?:\p{{L}}++(?!\p{{Cn}})|[^{WHITE_SPACE}]++)|[{WHITE_SPACE}]++"
+WORD = rf" ?+\p{{L}}++(?!\p{{Cn}})|[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++"
 
-_ROW_OVERHEAD_BYTES = 64
+_CHUNK_WORDS = 1 << 22
+_ITEMS_AT_ONCE = 1 << 18
+_IDS = pa.list_(pa.int32())
+_ENCODED = pa.schema({"doc_id": pa.int64(), "ids": _IDS})
+_WORD_LIST = "letters binary, lengths binary"
 
 
 def _byte_level_file(path: str | None) -> TokenizerFile:
@@ -26,130 +42,202 @@ def _byte_level_file(path: str | None) -> TokenizerFile:
     return file
 
 
-def _words() -> Column:
-    return F.regexp_extract_all("text", F.lit(WORD), 0)
-
+def _pack(numbers: np.ndarray) -> bytes:
+    """The low seven bits of all numbers, then the next seven of those that have more, and so on.
 
-def _row_starts(batch: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(batch["position"].to_numpy() == 0)
+    In this order a general compressor gets close to the entropy of the numbers.
+    """
+    planes = [len(numbers).to_bytes(4)]
+    while len(numbers):
+        more = numbers > 127
+        planes.append((numbers.astype(np.uint8) & 127 | more.view(np.uint8) << 7).tobytes())
+        numbers = numbers[more] >> 7
+    return zstandard.compress(b"".join(planes), 1)
 
 
-def _row_bounds(batch: pa.RecordBatch) -> np.ndarray:
-    """Where the exploded items of each original row begin. A broadcast join keeps them in order; this checks it."""
-    position = batch["position"].to_numpy()
-    if position[0] or np.any((position[1:] != position[:-1] + 1) & (position[1:] != 0)):
-        raise RuntimeError("the items of a row arrived out of order")
-    return np.append(_row_starts(batch), len(batch))
+def _unpack(packed: bytes) -> np.ndarray:
+    size, rest = np.split(np.frombuffer(zstandard.decompress(packed), np.uint8), [4])
+    rows = np.arange(int.from_bytes(size), dtype=np.int32)
+    numbers, shift = np.zeros_like(rows), 0
+    while len(rows):
+        plane, rest = np.split(rest, [len(rows)])
+        numbers[rows] |= (plane & 127).astype(np.int32) << shift
+        rows, shift = rows[plane > 127], shift + 7
+    return numbers
 
 
-def word_table(docs: DataFrame, tokenizer: Broadcast) -> DataFrame:
-    """Each distinct ``word`` of the texts with its ``count`` and its ``ids``."""
+def _lengths(lists: pa.Array) -> np.ndarray:
+    return lists.value_lengths().fill_null(0).to_numpy()
 
-    @F.arrow_udf("array<int>")
-    def ids_of(words: pa.Array) -> pa.Array:
-        return pa.array(encode_each(tokenizer.value, words.to_pylist()), pa.list_(pa.int32()))
 
-    return docs.select(F.explode(_words()).alias("word")).groupBy("word").count().withColumn("ids", ids_of("word"))
+def _chunks(batches: Batches, column: str, n_items: int) -> Batches:
+    return (batch[rows] for batch in batches for rows in slices_of(_lengths(batch[column]), n_items))
 
 
-def _rare_count(words: DataFrame, max_bytes: int) -> int:
-    """The smallest power of two, less one, such that the words with a higher count fit into ``max_bytes``."""
-    row_bytes = F.octet_length("word") + 4 * F.size("ids") + _ROW_OVERHEAD_BYTES
-    total = 0
-    for n_bits, n_bytes in sorted(words.groupBy(F.length(F.bin("count"))).agg(F.sum(row_bytes)).collect())[::-1]:
-        total += n_bytes
-        if total > max_bytes:
-            return 2**n_bits - 1
-    return 0
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
 
 
-def _rare_ids(docs: DataFrame, frequent: DataFrame, rare: DataFrame) -> DataFrame:
-    """For each document the ids of its rare words, in the order of their positions."""
-    places = docs.select("doc_id", text_hash(), "text")
-    places = places.select("doc_id", "text_hash", F.posexplode(_words()).alias("position", "word"))
-    return (
-        places.join(F.broadcast(frequent), "word", "left_anti")
-        .join(rare, "word")
-        .repartition("doc_id", "text_hash")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.sort_array(F.collect_set(F.struct("position", "ids"))).getField("ids").alias("rare_ids"))
-    )
+def _index_words(split: Batches) -> Batches:
+    """A row for each chunk: its distinct words, the most frequent first, and each position's ``slot`` among them."""
+    for chunk in _chunks(split, "words", _CHUNK_WORDS):
+        indexed = chunk["words"].flatten().cast(pa.binary()).dictionary_encode()
+        order = pc.sort_indices(indexed.dictionary).to_numpy()
+        order = order[np.argsort(-np.bincount(indexed.indices)[order], kind="stable")]
+        words = indexed.dictionary.take(order)
+        yield pa.record_batch(
+            {
+                "doc_ids": list_array(chunk["doc_id"], [0, len(chunk)]),
+                "n_words": [_pack(_lengths(chunk["words"]))],
+                "slots": [_pack(np.argsort(order).astype(np.int32)[indexed.indices])],
+                "letters": [zstandard.compress(b"".join(words.to_pylist()))],
+                "lengths": [_pack(pc.binary_length(words).to_numpy())],
+            }
+        )
 
 
-def _join_ids(words: Batches) -> Batches:
-    for batch in whole_groups(words, _row_starts):
-        bounds, ids, rare_ids = _row_bounds(batch), batch["ids"], batch["rare_ids"].flatten()
-        source = np.arange(len(ids))
-        source[ids.is_null().to_numpy(zero_copy_only=False)] = len(ids) + np.arange(len(rare_ids))
-        ids = pa.concat_arrays([ids, rare_ids.cast(ids.type)]).take(source)
-        joined = list_array(ids.values, ids.offsets.to_numpy()[bounds])
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(bounds[:-1]), "ids": joined})
+def _words_in(row: dict) -> list[bytes]:
+    letters, bounds = zstandard.decompress(row["letters"]), bounds_of(_unpack(row["lengths"])).tolist()
+    return [letters[start:stop] for start, stop in zip(bounds, bounds[1:])]
+
+
+def _ask(chunks: Batches, n_parts: int) -> Batches:
+    """Divide each chunk's words among the parts of the word table."""
+    for row in _rows(chunks):
+        words = np.array(_words_in(row), object)
+        parts = np.fromiter(map(xxh32_intdigest, words), np.int64, len(words)) % n_parts
+        order = np.argsort(parts, kind="stable")
+        starts, _ = equal_runs(parts[order])
+        shares = np.split(order, starts)[1:]
+        if shares:
+            yield pa.record_batch(
+                {
+                    "part": parts[order[starts]].astype(np.int32),
+                    "chunk": [row["chunk"]] * len(shares),
+                    "slot_steps": [_pack(np.diff(slots, prepend=0)) for slots in shares],
+                    "letters": [zstandard.compress(b"".join(words[slots])) for slots in shares],
+                    "lengths": [_pack(np.fromiter(map(len, words[slots]), int)) for slots in shares],
+                }
+            )
+
+
+def _answer(questions: Batches, tokenizer: Broadcast) -> Batches:
+    """One part of the word table. A word is encoded the first time that any chunk asks for it."""
+    table: dict[bytes, list[int]] = {}
+    for batch in questions:
+        n_ids, ids = [], []
+        for words in map(_words_in, _rows([batch])):
+            unknown = [word for word in words if word not in table]
+            table.update(zip(unknown, encode_each(tokenizer.value, [word.decode() for word in unknown])))
+            encoded = [table[word] for word in words]
+            n_ids.append(_pack(np.fromiter(map(len, encoded), int)))
+            ids.append(_pack(np.fromiter(chain.from_iterable(encoded), int)))
+        yield batch.select(["chunk", "slot_steps"]).append_column("n_ids", n_ids).append_column("ids", ids)
+
+
+def _place_ids(chunks: Batches) -> Batches:
+    for row in _rows(chunks):
+        slots, ids = [np.zeros(0, int)], [pa.array([], _IDS)]
+        for answer in row["answers"] or []:
+            slots.append(np.cumsum(_unpack(answer["slot_steps"])))
+            ids.append(list_array(_unpack(answer["ids"]), bounds_of(_unpack(answer["n_ids"]))))
+        by_slot = pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
+        n_words, slot_at = _unpack(row["n_words"]), _unpack(row["slots"])
+        for docs in slices_of(n_words, _ITEMS_AT_ONCE):
+            own, slot_at = np.split(slot_at, [n_words[docs].sum()])
+            placed = by_slot.take(own)
+            joined = list_array(placed.values, placed.offsets.to_numpy()[bounds_of(n_words[docs])])
+            yield pa.record_batch([row["doc_ids"][docs], joined], schema=_ENCODED)
+
+
+def _answered_chunks(docs: DataFrame, tokenizer_path: str | None) -> DataFrame:
+    tokenizer, n_parts = _byte_level_file(tokenizer_path).share(docs.sparkSession), task_count(docs.sparkSession)
+    chunks = docs.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")).mapInArrow(
+        _index_words, f"doc_ids array<bigint>, n_words binary, slots binary, {_WORD_LIST}"
+    )
+    chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), long_lists=True)
+    answers = (
+        chunks.select("chunk", "letters", "lengths")
+        .mapInArrow(partial(_ask, n_parts=n_parts), f"part int, chunk bigint, slot_steps binary, {_WORD_LIST}")
+        .repartitionById(n_parts, "part")
+        .mapInArrow(partial(_answer, tokenizer=tokenizer), "chunk bigint, slot_steps binary, n_ids binary, ids binary")
+        .transform(spread_by, "chunk")
+        .groupBy("chunk")
+        .agg(F.collect_list(F.struct("slot_steps", "n_ids", "ids")).alias("answers"))
+    )
+    return spread_by(chunks.drop("letters", "lengths"), "chunk").join(answers.hint("merge"), "chunk", "left")
 
 
-def encode(docs: DataFrame, tokenizer_path: str | None = None, max_broadcast_bytes: int = 48 << 20) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id`` and the token ``ids`` of every row's whole text, exactly as the tokenizers library gives them.
 
-    Spark splits the texts into words, each distinct word is encoded once, and its ids are joined back to
-    its positions. The most frequent words are broadcast, up to ``max_broadcast_bytes``. Only the rare ones
-    are shuffled, so that join has no hot key. Null and empty texts have no ids; repeated rows give
-    repeated results.
+    Spark splits the texts into words, each distinct word of the corpus is encoded once, and its ids are joined
+    back to its positions. The texts are read once. The word table has one part for each shuffle partition and
+    is never broadcast. Null and empty texts have no ids; repeated rows give repeated results.
     """
-    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    with scratch_tables(spark) as store:
-        words = store(word_table(docs, _byte_level_file(tokenizer_path).share(spark)))
-        rare_count = _rare_count(words, max_broadcast_bytes)
-        frequent = materialize(words.where(F.col("count") > rare_count).drop("count"))
-        if rare_count:
-            rare = words.where(F.col("count") <= rare_count).drop("count")
-            docs = join_findings(docs, materialize(_rare_ids(docs, frequent, rare), long_lists=True), "left")
-        else:
-            docs = docs.withColumn("rare_ids", F.lit(None).cast("array<array<int>>"))
-    places = docs.select("doc_id", "rare_ids", F.posexplode_outer(_words()).alias("position", "word"))
-    return (
-        places.join(F.broadcast(frequent), "word", "left")
-        .select(
-            "doc_id",
-            F.coalesce("position", F.lit(0)).alias("position"),
-            F.when(F.col("word").isNull(), F.array()).otherwise(F.col("ids")).alias("ids"),
-            F.when(F.col("position") == 0, F.col("rare_ids")).alias("rare_ids"),
-        )
-        .mapInArrow(_join_ids, "doc_id bigint, ids array<int>")
-    )
+    return _answered_chunks(docs, tokenizer_path).mapInArrow(_place_ids, "doc_id bigint, ids array<int>")
 
 
-def piece_table(spark: SparkSession, tokenizer_path: str | None = None) -> DataFrame:
+def piece_table(tokenizer_path: str | None = None) -> pa.Table:
     """The bytes (``piece``) that each ``id`` stands for. The table is smaller than the tokenizer's file."""
-    tokenizer = _byte_level_file(tokenizer_path).load()
+    vocabulary = _byte_level_file(tokenizer_path).load().get_vocab(with_added_tokens=True)
     # The file spells a visible Latin-1 byte as itself, and the others, in order, from U+0100 on.
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 32]
     as_latin1 = {256 + place: byte for place, byte in enumerate(hidden)}
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     pieces = [token.translate(as_latin1).encode("latin-1") for token in vocabulary]
-    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
+    return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
 
 
-def _join_pieces(tokens: Batches) -> Batches:
-    for batch in whole_groups(tokens, _row_starts):
-        bounds, ids = _row_bounds(batch), batch["id"]
-        n_ids = np.append(0, np.cumsum(ids.is_valid().to_numpy(zero_copy_only=False)))
-        texts = pc.binary_join(list_array(batch["piece"].fill_null(b""), bounds), b"")
-        yield pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(bounds[:-1]),
-                "ids": list_array(ids.drop_null(), n_ids[bounds]),
-                "text": [text.decode(errors="replace") for text in texts.to_pylist()],
-            }
-        )
+def _ids_in(chunk: pa.RecordBatch, unknown: int) -> np.ndarray:
+    return np.minimum(chunk["ids"].flatten().fill_null(unknown).to_numpy().view(np.uint32), unknown).view(np.int32)
+
+
+def _index_ids(encoded: Batches, unknown: int) -> Batches:
+    """A row for each chunk: its documents as they came, and its distinct ids."""
+    for chunk in _chunks(encoded, "ids", _ITEMS_AT_ONCE):
+        documents, used = zstandard.compress(chunk.serialize(), 1), distinct(_ids_in(chunk, unknown))
+        yield pa.record_batch({"documents": [documents], "used": list_array(used, [0, len(used)])})
+
+
+def _chunk_starts(batch: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(batch["documents"].is_valid())
+
+
+def _place_pieces(joined: Batches, unknown: int) -> Batches:
+    """A broadcast join keeps the rows of a chunk together, and the first of them has its documents."""
+    for batch in whole_groups(joined, _chunk_starts):
+        starts = _chunk_starts(batch)
+        for rows in (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)])):
+            documents = zstandard.decompress(rows["documents"][0].as_py())
+            chunk = pa.ipc.read_record_batch(pa.py_buffer(documents), _ENCODED)
+            row_of = np.full(unknown + 1, len(rows), np.int32)
+            row_of[rows["id"].fill_null(unknown)] = np.arange(len(rows))
+            pieces = rows["piece"].fill_null(b"").take(row_of[_ids_in(chunk, unknown)])
+            texts = pc.binary_join(list_array(pieces, bounds_of(_lengths(chunk["ids"]))), b"")
+            yield chunk.append_column("text", [text.decode(errors="replace") for text in texts.to_pylist()])
+
+
+def _decoded(source: DataFrame, as_encoded: Callable[[Batches], Batches], tokenizer_path: str | None) -> DataFrame:
+    pieces = piece_table(tokenizer_path)
+    unknown = pc.max(pieces["id"]).as_py() + 1
+    return (
+        source.mapInArrow(lambda batches: _index_ids(as_encoded(batches), unknown), "documents binary, used array<int>")
+        .select("documents", F.posexplode_outer("used").alias("place", "id"))
+        .select(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("documents")).alias("documents"), "id")
+        .join(F.broadcast(source.sparkSession.createDataFrame(pieces)), "id", "left")
+        .mapInArrow(partial(_place_pieces, unknown=unknown), "doc_id bigint, ids array<int>, text string")
+    )
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` and the ``text`` that they spell, special tokens included. Nothing is shuffled.
 
-    Unknown ids spell nothing and null ids are dropped. Bytes that are not UTF-8 become U+FFFD.
+    A null list and unknown or null ids spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
-    return (
-        encoded.select("doc_id", F.posexplode_outer("ids").alias("position", "id"))
-        .join(F.broadcast(piece_table(encoded.sparkSession, tokenizer_path)), "id", "left")
-        .select("doc_id", F.coalesce("position", F.lit(0)).alias("position"), "id", "piece")
-        .mapInArrow(_join_pieces, "doc_id bigint, ids array<int>, text string")
-    )
+    typed = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    return _decoded(typed, iter, tokenizer_path)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """``decode(encode(docs))``, with the last step of the one and the first of the other in one Python worker."""
+    return _decoded(_answered_chunks(docs, tokenizer_path), _place_ids, tokenizer_path)

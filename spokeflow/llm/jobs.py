@@ -48,7 +48,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, data_dir: str, *, shingle_words: int = 4) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
     groups = near_duplicate_groups(load_spread(spark, data_dir, "documents"), MinHash(shingle_words))
-    return groups.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
+    return groups.select(
+        "doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept")
+    )
 
 
 def token_counts(spark: SparkSession, data_dir: str, *, cache_dir: str | None = None, limit: int = 1024) -> DataFrame:
@@ -71,7 +73,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the text that came back."""
-    return bpe.decode(bpe.encode(load_spread(spark, data_dir, "documents"))).select(
+    return bpe.round_trip(load_spread(spark, data_dir, "documents")).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
