@@ -43,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, token ``ids``, the ``text`` decoded from them (empty for null) and ``n_tokens``."""
-    return bpe.decode(bpe.encode(docs)).withColumn("n_tokens", F.size("ids").cast("bigint"))
+    return bpe.round_trip(docs).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
