@@ -13,11 +13,18 @@ from spokeflow.llm.wrappers import LINKS, PROSE_TAGS, TEXT, Aligner, Pattern, fr
 MIN_DIFFERENT_PAGES = 4
 
 _EDGE_BLOCKS = 8
+
+# How much a text counts for an element: less with each level between them and inside records such as comments,
+# more under the page's heading or in an element that declares its role.
 _PER_LEVEL = 0.5
 _IN_RECORD = 0.25
-_WITH_HEADING = 2
+_WITH_HEADING = 1.5
 _IN_ROLE = {ARTICLE: 4, MAIN: 2}
 
+# A box among paragraphs is an insert if it has less than this share of their text.
+_INSERT_SHARE = 0.2
+_TEXT_TAGS = PROSE_TAGS | {"td", "th"}
+
 
 def _digest(block: str) -> int:
     return xxh3_64_intdigest(block.encode())
@@ -114,6 +121,7 @@ class _Place(NamedTuple):
     address: tuple[int, ...]
     elements: tuple[Pattern, ...]
     weight: float
+    in_record: bool
 
     def lies_in(self, address: tuple[int, ...]) -> bool:
         return self.address[: len(address)] == address
@@ -121,18 +129,28 @@ class _Place(NamedTuple):
     def enclosing(self, role: str) -> list[tuple[int, ...]]:
         return [self.address[: depth + 1] for depth, each in enumerate(self.elements) if each.role == role]
 
+    @property
+    def parent_tag(self) -> str:
+        return self.elements[-2].tag if len(self.elements) > 1 else ""
+
     @property
     def is_heading(self) -> bool:
         return any(each.tag == "h1" for each in self.elements)
 
 
+def _is_record(element: Pattern) -> bool:
+    """A repeated box with several fields, as comments and teasers are."""
+    fields = [child for child in element.children if child.tag not in ("ul", "ol")]
+    return element.repeated and element.tag in ("div", "li", "article") and len(fields) > 1
+
+
 def _places(layout: Pattern, site: SiteModel, aligner: Aligner) -> list[_Place]:
-    in_record = [any(each.repeated and not each.is_prose for _, each in path) for path in _paths_to_slots(site.wrapper)]
+    in_record = [any(_is_record(each) for _, each in path) for path in _paths_to_slots(site.wrapper)]
     places = []
     for path, match in zip(_paths_to_slots(layout), aligner.slots(layout, site.wrapper)):
         address, elements = zip(*path)
         weight = site.slots[match].variable_chars() * (_IN_RECORD if in_record[match] else 1)
-        places.append(_Place(address, elements, weight * (elements[-1].tag == TEXT)))
+        places.append(_Place(address, elements, weight * (elements[-1].tag == TEXT), in_record[match]))
     return places
 
 
@@ -147,6 +165,15 @@ def _outside_furniture(places: list[_Place]) -> list[_Place]:
     return [place for place in places if all(map(is_layout.get, place.enclosing(FURNITURE)))]
 
 
+def _is_one_of_several_parts(address: tuple[int, ...], places: list[_Place]) -> bool:
+    """Whether an element is a paragraph or section with more of its kind beside it."""
+    depth = len(address) - 1
+    siblings = {place.address[depth]: place.elements[depth] for place in places if place.lies_in(address[:-1])}
+    own = siblings.pop(address[-1])
+    twinned = own.repeated or any((each.tag, each.name) == (own.tag, own.name) for each in siblings.values())
+    return twinned and bool(own.name or own.tag == "section" or own.repeated and own.children[0].tag == TEXT)
+
+
 def _region(places: list[_Place]) -> tuple[int, ...]:
     """The element with the most variable running text close beneath it, or the article around that."""
     scores: dict[tuple[int, ...], float] = {}
@@ -160,7 +187,20 @@ def _region(places: list[_Place]) -> tuple[int, ...]:
         scores[parent] *= _WITH_HEADING
     best = max(scores, key=scores.get, default=())
     articles = (article for place in places if place.lies_in(best) for article in place.enclosing(ARTICLE))
-    return max((article for article in articles if len(article) <= len(best)), key=len, default=best)
+    whole = best[:-1] if best and _is_one_of_several_parts(best, places) else best
+    return max((article for article in articles if len(article) <= len(best)), key=len, default=whole)
+
+
+def _without_inserts(inside: list[_Place], region: tuple[int, ...]) -> list[_Place]:
+    """Leave out records, and small boxes of bare text among paragraphs, unless the article itself is made so."""
+    body = max(inside, key=lambda place: place.weight, default=None)
+
+    def is_insert(place: _Place) -> bool:
+        bare = place.parent_tag not in _TEXT_TAGS and len(place.address) > len(region) + 1
+        small = body.parent_tag in _TEXT_TAGS and place.weight < _INSERT_SHARE * body.weight
+        return place.in_record and not body.in_record or bare and small
+
+    return [place for place in inside if body.is_heading or not is_insert(place)]
 
 
 def article_slots(layout: Pattern, site: SiteModel, aligner: Aligner) -> dict[int, Slot]:
@@ -174,7 +214,7 @@ def article_slots(layout: Pattern, site: SiteModel, aligner: Aligner) -> dict[in
     open_places = [place for place in _outside_furniture(places) if place.is_heading or not place.enclosing(HEADER)]
     titled = {article for place in open_places if place.is_heading for article in place.enclosing(ARTICLE)}
     region = _region([place for place in open_places if not titled or any(map(place.lies_in, titled))])
-    chosen = [place for place in open_places if place.lies_in(region)]
+    chosen = _without_inserts([place for place in open_places if place.lies_in(region)], region)
     if not any(place.is_heading for place in chosen):
         ahead = [place for place in open_places if place.is_heading and place.weight and place.address < region]
         chosen += [place for place in ahead[-1:] if place.lies_in(region[:-1]) and not place.enclosing(HEADER)]
@@ -186,7 +226,6 @@ def article_slots(layout: Pattern, site: SiteModel, aligner: Aligner) -> dict[in
 
 def _is_linked_prose(links: _Place, chosen: list[_Place]) -> bool:
     """Links in a paragraph or heading, or in a list whose items have other text too."""
-    parent = links.elements[-2].tag if len(links.elements) > 1 else ""
-    if parent == "li":
+    if links.parent_tag == "li":
         return any(place.elements[-1].tag == TEXT and place.lies_in(links.address[:-2]) for place in chosen)
-    return parent in PROSE_TAGS or parent in ("td", "th")
+    return links.parent_tag in _TEXT_TAGS

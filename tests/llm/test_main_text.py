@@ -2,6 +2,7 @@
 
 from collections import Counter
 from functools import reduce
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -124,6 +125,47 @@ def test_wrappers_do_not_depend_on_partitions_and_serve_later_pages(spark, sites
     assert bag(extract_main_text(frame(spark, later), wrappers), "page_id", "text") == wanted
 
 
+def each(template, texts):
+    return "".join(map(template.format, texts))
+
+
+LAYOUTS = {
+    "comments beside the body": lambda title, paragraphs, other: (
+        f"<div class=a><h1>{title}</h1><div class=b>{each('<p>{}</p>', paragraphs)}</div>"
+        f"<div class=c>{each('<div class=d><h4>name</h4><p>{}</p></div>', other)}</div></div>"
+    ),
+    "comments and a box in the article": lambda title, paragraphs, other: (
+        f"<article><h1>{title}</h1><p>{paragraphs[0]}</p><div class=e>{other[0][:30]}</div>"
+        f"{each('<p>{}</p>', paragraphs[1:])}<ol>{each('<li><div>name</div><p>{}</p></li>', other)}</ol></article>"
+    ),
+    "boxes as paragraphs": lambda title, paragraphs, other: (
+        f"<div class=a><h2>{title}</h2>{each('<div>{}</div>', paragraphs)}</div><div class=c><p>{other[0]}</p></div>"
+    ),
+    "a body in two parts": lambda title, paragraphs, other: (
+        f"<div class=a><div class=b><h2>{title}</h2><p>{paragraphs[0]}</p></div><div class=ad>{other[0]}</div>"
+        f"<div class=b>{each('<p>{}</p>', paragraphs[1:])}</div></div><div class=c>{other[1]}</div>"
+    ),
+    "a table": lambda title, paragraphs, other: (
+        f"<table><tr><td>{each('<a href=x>{}</a><br>', other)}<td><h1>{title}</h1>{each('{}<br><br>', paragraphs)}"
+        f"<td><p>{other[0]}</table>"
+    ),
+    "no names at all": lambda title, paragraphs, other: (
+        f"<div><div><h1>{title}</h1>{each('<p>{}</p>', paragraphs)}</div><div><h3>More</h3><p>{other[0]}</p></div>"
+        f"</div><div><p>{other[1]}</p></div>"
+    ),
+}
+
+
+def test_layouts_that_give_no_hints(spark):
+    rows, wanted = [], []
+    for page_id, ((name, layout), seed) in enumerate(product(LAYOUTS.items(), range(8))):
+        title, paragraphs = prose(seed, 4), [prose(seed * 9 + n, 40) for n in range(2 + seed % 4)]
+        html = layout(title, paragraphs, [prose(seed * 9 + n + 500, 25) for n in range(2 + seed % 3)])
+        rows.append((page_id, f"http://{name.replace(' ', '-')}.example/{seed}", f"<ul>{links(seed)}</ul>{html}"))
+        wanted.append((rows[-1][1], " ".join([title, *paragraphs])))
+    assert bag(extract_main_text(frame(spark, rows)), "url", "text") == Counter(wanted)
+
+
 def test_odd_pages(spark):
     long = [prose(n, 20) for n in range(5000)]
     cases = [
