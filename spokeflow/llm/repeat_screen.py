@@ -108,8 +108,10 @@ def suspect_spans(texts: DataFrame, length: int, n_bytes: int) -> DataFrame:
     """
     n_tasks = task_count(texts.sparkSession)
     n_buckets = n_tasks * (1 + 4 * n_bytes // (length * _FINGERPRINTS_AT_ONCE * n_tasks))
+    # A task that is run again after a lost executor must form the same batches, so the order of its rows is fixed.
     return (
-        texts.mapInArrow(partial(_deal_fingerprints, length=length, n_buckets=n_buckets), _BUCKET_ROW)
+        texts.sortWithinPartitions("serial")
+        .mapInArrow(partial(_deal_fingerprints, length=length, n_buckets=n_buckets), _BUCKET_ROW)
         .repartitionById(n_tasks, "bucket")
         .sortWithinPartitions("bucket")
         .mapInArrow(partial(_suspect_spans, length=length), "serial bigint, start int, stop int")
