@@ -28,16 +28,19 @@ def _contract(edges: Batches) -> Batches:
         yield pa.record_batch({"node": nodes, "root": roots}).filter(roots < nodes)
 
 
-def connected_components(edges: DataFrame, store: Store) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store, edges_per_task: int = _EDGES_AT_ONCE) -> DataFrame:
     """For edges ``(node, root)``: each ``node`` with the smallest node of its component as ``root``.
 
     That smallest node itself has no row. A round contracts the edges within each task and then lets every
     edge skip to its root's root, so long chains halve. Edges are grouped by their larger end, which keeps
     the many edges of one hub apart.
     """
-    edges = edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")).distinct()
+    edges = store(edges.select(F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")))
+    # The more edges a task has, the more of them it can contract, and the fewer rounds it takes.
+    n_tasks = 1 + edges.count() // edges_per_task
     while True:
-        stars = edges.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, "node bigint, root bigint")
+        shares = edges.repartition("node").coalesce(n_tasks).sortWithinPartitions("node")
+        stars = shares.mapInArrow(_contract, "node bigint, root bigint")
         stars = store(stars.groupBy("node").agg(F.collect_set("root").alias("roots")))
         above = stars.select(F.col("node").alias("root"), F.array_min("roots").alias("above"))
         edges = stars.select("node", F.size("roots").alias("n_roots"), F.explode("roots").alias("root"))

@@ -1,12 +1,12 @@
 """Shingle sets, their MinHash signatures, and the sequential test that compares two signatures."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import accumulate
 from math import ceil, comb, log
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 
 from spokeflow.llm.arrays import bounds_of, distinct, scramble
@@ -67,7 +67,7 @@ class MinHash:
         shared = len(one & other)
         return 100 * shared >= self.min_percent * (len(one) + len(other) - shared)
 
-    def sketch(self, texts: list[bytes]) -> dict[str, pa.Array]:
+    def sketch(self, texts: list[bytes]) -> dict[str, Sequence]:
         """The size, a 128-bit digest and the signature of each text's set."""
         words = Words([text.lower() for text in texts])
         hashes = words.hashes()
@@ -87,7 +87,8 @@ class MinHash:
             for start in range(0, len(odd), _SHINGLES_AT_ONCE):
                 np.minimum(signature, (odd[start : start + _SHINGLES_AT_ONCE] * multipliers).min(axis=0), out=signature)
         signatures = [row.tobytes() for row in scramble(smallest).astype(np.uint16)]
-        return {"n_shingles": pa.array(sizes, pa.int64()), "digest": digests, "signature": signatures}
+        high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
+        return {"n_shingles": np.array(sizes), "digest_high": high, "digest_low": low, "signature": signatures}
 
     def survivors(self, signatures: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Compare pairs of rows a batch of hashes at a time, and return those that were never pruned."""

@@ -28,6 +28,7 @@ from spokeflow.llm.minhash import MinHash
 from spokeflow.session import spread_by
 from spokeflow.sources.scratch import Store, materialize, scratch_tables
 
+_DIGEST = ["digest_high", "digest_low"]
 _HOME_SHINGLES = 200_000
 _NODE_OVERHEAD_SHINGLES = 200
 _PAIRS_AT_ONCE = 1 << 16
@@ -38,42 +39,53 @@ _ANY_BAND = -1
 
 
 def _sketches(docs: DataFrame, minhash: MinHash) -> DataFrame:
-    sketch = per_text(minhash.sketch, "n_shingles bigint, digest binary, signature binary")
+    sketch = per_text(minhash.sketch, "n_shingles bigint, digest_high bigint, digest_low bigint, signature binary")
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_hash(), sketch.alias("sketch"))
-    by_id = rows.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.max(F.struct("text_hash", "sketch")).alias("row"))
+    by_id = rows.groupBy("doc_id").agg(
+        F.count("*").alias("n_rows"), F.max(F.struct("text_hash", "sketch")).alias("row")
+    )
     return by_id.select("doc_id", "n_rows", "row.text_hash", "row.sketch.*")
 
 
-def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+def _with_nodes(sketches: DataFrame, store: Store) -> DataFrame:
+    """Add the ``node`` of each document: the smallest id with the same set, unless that is empty."""
+    sets = sketches.where("n_shingles > 0").groupBy(_DIGEST).agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
+    copied = counted_side(store(sets.where("n > 1").drop("n")))
+    return sketches.join(copied, _DIGEST, "left").withColumn("node", F.coalesce("node", "doc_id"))
+
+
+def _bucket_members(nodes: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
     """The nodes of every bucket that has more than one, each with the bucket's ``first`` node."""
     width = 2 * minhash.band_rows
     bucket = F.xxhash64("band", F.substring("signature", F.col("band") * width + 1, width))
     banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(minhash.n_bands - 1))))
-    banded = banded.select(bucket.alias("bucket"), "band", "doc_id")
-    shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return banded.join(shared.drop("n"), "bucket")
+    banded = banded.select(bucket.alias("bucket"), "band", "doc_id", "n_shingles")
+    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    return banded.join(counted_side(store(buckets.where("n > 1").drop("n"))), "bucket")
 
 
-def _with_homes(nodes: DataFrame, members: DataFrame) -> DataFrame:
+def _homes(members: DataFrame, store: Store) -> DataFrame:
     """Nodes with the same smallest neighbour live together, split into as many homes as their size needs."""
-    nodes = nodes.join(members.groupBy("doc_id").agg(F.min("first").alias("hub")), "doc_id")
-    load = F.sum(F.col("n_shingles") + _NODE_OVERHEAD_SHINGLES) / _HOME_SHINGLES
-    nodes = nodes.join(nodes.groupBy("hub").agg(F.ceil(load).alias("n_homes")), "hub")
+    nodes = store(members.groupBy("doc_id", "n_shingles").agg(F.collect_set("first").alias("firsts")))
+    nodes = nodes.withColumn("hub", F.array_min("firsts"))
+    n_homes = F.ceil(F.sum(F.col("n_shingles") + _NODE_OVERHEAD_SHINGLES) / _HOME_SHINGLES).alias("n_homes")
+    crowded = counted_side(store(nodes.groupBy("hub").agg(n_homes).where("n_homes > 1")))
     home = F.xxhash64("hub", F.pmod(F.xxhash64("doc_id"), F.col("n_homes")))
-    return nodes.select("doc_id", "text_hash", "n_shingles", "signature", home.alias("home"))
+    return nodes.join(crowded, "hub", "left").select("doc_id", "firsts", home.alias("home"))
 
 
-def _tiles_around_firsts(members: DataFrame, nodes: DataFrame) -> DataFrame:
-    followers = members.where(F.col("doc_id") != F.col("first")).select("doc_id", "first").distinct()
+def _tiles_around_firsts(nodes: DataFrame) -> DataFrame:
+    """For each first node of a bucket, one tile with its followers from each home."""
+    followers = nodes.select("doc_id", "home", F.explode("firsts").alias("first")).where("doc_id != first")
     seats = F.array(
         F.struct(F.col("first").alias("doc_id"), F.lit(_LEADING).alias("role")),
         F.struct("doc_id", F.lit(_FOLLOWING).alias("role")),
     )
-    tiles = followers.join(nodes, "doc_id").select(F.xxhash64("first", "home").alias("tile"), F.inline(seats))
+    tiles = followers.select(F.xxhash64("first", "home").alias("tile"), F.inline(seats))
     return tiles.distinct().withColumns({"band": F.lit(_ANY_BAND), "component": F.col("doc_id")})
 
 
-def _tiles_across_components(members: DataFrame, tile_nodes: int) -> DataFrame:
+def _tiles_across_components(members: DataFrame, tile_nodes: int, store: Store) -> DataFrame:
     """Tiles that hold every pair of a bucket, but for those within its largest component.
 
     The nodes outside that component are cut into the first slices of the bucket and the others into the
@@ -88,7 +100,7 @@ def _tiles_across_components(members: DataFrame, tile_nodes: int) -> DataFrame:
     n_outside, n_inside, own, other = (F.col(name) for name in ("n_outside", "n_inside", "own", "other"))
     inside, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id")
     return (
-        members.join(buckets.where(n_outside > 0), "bucket")
+        members.join(counted_side(store(buckets.where(n_outside > 0))), "bucket")
         .withColumn("own", F.when(inside, n_outside + F.pmod(draw, n_inside)).otherwise(F.pmod(draw, n_outside)))
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_outside + F.when(inside, 0).otherwise(n_inside) - 1)))
         .select(
@@ -132,6 +144,7 @@ def _prune(tiles: Batches, minhash: MinHash) -> Batches:
                 {
                     "home": home[np.concatenate([host[starts], hosts])],
                     "doc_id": doc_id[rows],
+                    "text_hash": batch["text_hash"].take(rows),
                     "component": component[rows],
                     "is_host": np.arange(len(rows)) >= len(starts),
                     "partners": list_array(doc_id[host], np.append(bounds_of(lengths), [len(host)] * len(hosts))),
@@ -167,24 +180,24 @@ def _verify(visits: Batches, minhash: MinHash) -> Batches:
 
 
 def _links(tiles: DataFrame, nodes: DataFrame, docs: DataFrame, minhash: MinHash, store: Store) -> DataFrame:
-    seated = spread_by(tiles.join(nodes.drop("text_hash"), "doc_id"), "tile").sortWithinPartitions("tile", "role")
+    seated = spread_by(tiles.join(nodes.drop("firsts"), "doc_id"), "tile").sortWithinPartitions("tile", "role")
     requests = seated.mapInArrow(
         partial(_prune, minhash=minhash),
-        "home bigint, doc_id bigint, component bigint, is_host boolean, partners array<bigint>",
+        "home bigint, doc_id bigint, text_hash bigint, component bigint, is_host boolean, partners array<bigint>",
     )
     visits = store(
-        requests.groupBy("home", "doc_id", "component").agg(
+        requests.groupBy("home", "doc_id", "text_hash", "component").agg(
             F.max("is_host").alias("is_host"), F.flatten(F.collect_list("partners")).alias("partners")
         )
     )
-    wanted = store(nodes.select("doc_id", "text_hash").join(visits, "doc_id", "left_semi"))
-    texts = join_findings(docs, counted_side(wanted), "left_semi").select("doc_id", text_bytes().alias("bytes"))
+    wanted = counted_side(visits.select("doc_id", "text_hash"))
+    texts = join_findings(docs, wanted, "left_semi").select("doc_id", text_bytes().alias("bytes"))
     in_homes = spread_by(visits.join(texts, "doc_id"), "home").sortWithinPartitions("home", F.desc("doc_id"))
     return in_homes.mapInArrow(partial(_verify, minhash=minhash), "node bigint, root bigint")
 
 
 def _with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
-    found = rows.join(roots.withColumnRenamed("node", node), node, "left")
+    found = rows.join(counted_side(roots.withColumnRenamed("node", node)), node, "left")
     return found.withColumn("component", F.coalesce("root", node)).drop("root")
 
 
@@ -198,18 +211,15 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), tile_no
     docs = docs.select("doc_id", "text")
     with scratch_tables(docs.sparkSession) as store:
         sketches = store(_sketches(docs, minhash))
-        sets = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-        documents = sketches.drop("signature").join(sets, "digest", "left").drop("digest")
-        documents = store(documents.withColumn("is_node", F.col("node") == F.col("doc_id")))
-        nodes = sketches.join(counted_side(documents.where("is_node").select("doc_id")), "doc_id", "left_semi")
-        members = store(_bucket_members(nodes, minhash))
-        nodes = store(_with_homes(sketches, members))
-
-        roots = connected_components(_links(_tiles_around_firsts(members, nodes), nodes, docs, minhash, store), store)
-        tiles = _tiles_across_components(_with_component(members, "doc_id", roots), tile_nodes)
+        documents = _with_nodes(sketches, store)
+        members = store(_bucket_members(documents.where("n_shingles > 0 AND node = doc_id"), minhash, store))
+        nodes = store(sketches.drop("n_rows", *_DIGEST).join(_homes(members, store), "doc_id"))
+
+        roots = connected_components(_links(_tiles_around_firsts(nodes), nodes, docs, minhash, store), store)
+        tiles = _tiles_across_components(_with_component(members, "doc_id", roots), tile_nodes, store)
         roots = connected_components(_links(tiles, nodes, docs, minhash, store).unionByName(roots), store)
 
-        groups = _with_component(documents.withColumn("node", F.coalesce("node", "doc_id")), "node", roots)
+        groups = _with_component(documents, "node", roots)
         component_id = F.col("component").alias("component_id")
         return materialize(groups.select("doc_id", "n_shingles", component_id, "n_rows", "text_hash"))
 
