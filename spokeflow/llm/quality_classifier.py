@@ -92,14 +92,16 @@ def dual_coordinate_descent(
 ) -> tuple[np.ndarray, float]:
     """Minimise ``(|w|^2 + b^2) / 2 + cost * sum(hinge losses)`` over sparse rows (Hsieh et al., 2008).
 
-    Each step solves for one row's dual variable exactly. It ends when the duality gap is within
-    ``tolerance`` of the objective, which bounds the distance from the optimum.
+    Each step solves for one row's dual variable exactly, and rows that rest on a bound are skipped until the
+    next check. It ends when the duality gap, which bounds the distance from the optimum, is within ``tolerance``
+    of the objective.
     """
     weights, bias, alphas = np.zeros(n_features), 0.0, np.zeros(len(rows))
     curvatures = [values @ values + 1 for _, values in rows]
     shuffler = np.random.default_rng(0)
+    steps = shuffler.permutation(len(rows))
     while True:
-        for row in shuffler.permutation(len(rows)):
+        for row in steps:
             features, values = rows[row]
             slope = signs[row] * (weights[features] @ values + bias) - 1
             change = min(max(alphas[row] - slope / curvatures[row], 0), cost) - alphas[row]
@@ -112,6 +114,8 @@ def dual_coordinate_descent(
         primal = penalty + cost * np.maximum(1 - margins, 0).sum()
         if primal - (alphas.sum() - penalty) <= tolerance * primal:
             return weights, float(bias)
+        active = np.flatnonzero(np.where(margins < 1, alphas < cost, alphas > 0))
+        steps = np.concatenate([shuffler.permutation(active) for _ in range(2 * len(rows) // len(active))])
 
 
 def _sample(examples: DataFrame, share: float, max_texts: int, ratios: np.ndarray) -> pa.Table:
