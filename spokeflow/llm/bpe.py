@@ -7,7 +7,7 @@ rows are spent on what is distinct, not on every token.
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +22,19 @@ from spokeflow.llm.arrays import bounds_of, distinct, equal_runs, slices_of
 from spokeflow.llm.batches import Batches, list_array, whole_groups
 from spokeflow.llm.tokenizer_files import WHITE_SPACE, TokenizerFile, encode_each
 from spokeflow.session import spread_by, task_count
-from spokeflow.sources.scratch import materialize
+from spokeflow.sources.scratch import scratch_folder
+from spokeflow.sources.upserts import BucketedTable
 
 # A word is a run of letters with one space before it, or else any white space and all up to the next.
 # The tokenizer cuts at all these places too. Code points that the JVM does not know yet might be letters.
 WORD = rf" ?+\p{{L}}++(?!\p{{Cn}})|[{WHITE_SPACE}]*+[^{WHITE_SPACE}]++|[{WHITE_SPACE}]++"
 
-_CHUNK_WORDS = 1 << 22
+_CHUNK_WORDS = 1 << 21
 _ITEMS_AT_ONCE = 1 << 18
 _IDS = pa.list_(pa.int32())
 _ENCODED = pa.schema({"doc_id": pa.int64(), "ids": _IDS})
 _WORD_LIST = "letters binary, lengths binary"
+_ANSWER = "struct<slot_steps binary, n_ids binary, ids binary>"
 
 
 def _byte_level_file(path: str | None) -> TokenizerFile:
@@ -124,48 +126,54 @@ def _ask(chunks: Batches, n_parts: int) -> Batches:
 def _answer(questions: Batches, tokenizer: Broadcast) -> Batches:
     """One part of the word table. A word is encoded the first time that any chunk asks for it."""
     table: dict[bytes, list[int]] = {}
-    for batch in questions:
-        n_ids, ids = [], []
-        for words in map(_words_in, _rows([batch])):
-            unknown = [word for word in words if word not in table]
-            table.update(zip(unknown, encode_each(tokenizer.value, [word.decode() for word in unknown])))
-            encoded = [table[word] for word in words]
-            n_ids.append(_pack(np.fromiter(map(len, encoded), int)))
-            ids.append(_pack(np.fromiter(chain.from_iterable(encoded), int)))
-        yield batch.select(["chunk", "slot_steps"]).append_column("n_ids", n_ids).append_column("ids", ids)
-
-
-def _place_ids(chunks: Batches) -> Batches:
-    for row in _rows(chunks):
-        slots, ids = [np.zeros(0, int)], [pa.array([], _IDS)]
-        for answer in row["answers"] or []:
-            slots.append(np.cumsum(_unpack(answer["slot_steps"])))
-            ids.append(list_array(_unpack(answer["ids"]), bounds_of(_unpack(answer["n_ids"]))))
-        by_slot = pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
-        n_words, slot_at = _unpack(row["n_words"]), _unpack(row["slots"])
-        for docs in slices_of(n_words, _ITEMS_AT_ONCE):
-            own, slot_at = np.split(slot_at, [n_words[docs].sum()])
-            placed = by_slot.take(own)
-            joined = list_array(placed.values, placed.offsets.to_numpy()[bounds_of(n_words[docs])])
-            yield pa.record_batch([row["doc_ids"][docs], joined], schema=_ENCODED)
+    for question in _rows(questions):
+        words = _words_in(question)
+        unknown = [word for word in words if word not in table]
+        table.update(zip(unknown, encode_each(tokenizer.value, [word.decode() for word in unknown])))
+        encoded = pa.array([table[word] for word in words], _IDS)
+        ids = encoded.values.to_numpy()
+        packed = {"slot_steps": [question["slot_steps"]], "n_ids": [_pack(_lengths(encoded))], "ids": [_pack(ids)]}
+        answer = pa.record_batch(packed).to_struct_array()
+        yield pa.record_batch({"chunk": [question["chunk"]], "answer": answer, "used": [distinct(ids)]})
+
+
+def _place_ids(chunk: dict) -> Batches:
+    """The documents of a chunk, with the ids of each word at all its positions."""
+    slots, ids = [np.zeros(0, int)], [pa.array([], _IDS)]
+    for answer in chunk["answers"] or []:
+        slots.append(np.cumsum(_unpack(answer["slot_steps"])))
+        ids.append(list_array(_unpack(answer["ids"]), bounds_of(_unpack(answer["n_ids"]))))
+    by_slot = pa.concat_arrays(ids).take(np.argsort(np.concatenate(slots)))
+    n_words, slot_at = _unpack(chunk["n_words"]), _unpack(chunk["slots"])
+    for docs in slices_of(n_words, _ITEMS_AT_ONCE):
+        own, slot_at = np.split(slot_at, [n_words[docs].sum()])
+        placed = by_slot.take(own)
+        joined = list_array(placed.values, placed.offsets.to_numpy()[bounds_of(n_words[docs])])
+        yield pa.record_batch([chunk["doc_ids"][docs], joined], schema=_ENCODED)
 
 
 def _answered_chunks(docs: DataFrame, tokenizer_path: str | None) -> DataFrame:
-    tokenizer, n_parts = _byte_level_file(tokenizer_path).share(docs.sparkSession), task_count(docs.sparkSession)
-    chunks = docs.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words")).mapInArrow(
-        _index_words, f"doc_ids array<bigint>, n_words binary, slots binary, {_WORD_LIST}"
-    )
-    chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()), long_lists=True)
+    """For each chunk: its ``documents``, as :func:`_place_ids` takes them, and the ids that are ``used`` in it."""
+    spark, columns = docs.sparkSession, f"doc_ids array<bigint>, n_words binary, slots binary, {_WORD_LIST}"
+    tokenizer, n_parts = _byte_level_file(tokenizer_path).share(spark), task_count(spark)
+    split = docs.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), 0).alias("words"))
+    indexed = split.mapInArrow(_index_words, columns).withColumn("chunk", F.monotonically_increasing_id())
+    # Stored in buckets, the chunks stay where they are and only the answers travel.
+    chunks = BucketedTable(
+        spark, scratch_folder(spark), f"chunk bigint, {columns}", "chunk", n_parts, few_keys_per_task=True
+    ).replace(indexed)
     answers = (
         chunks.select("chunk", "letters", "lengths")
         .mapInArrow(partial(_ask, n_parts=n_parts), f"part int, chunk bigint, slot_steps binary, {_WORD_LIST}")
         .repartitionById(n_parts, "part")
-        .mapInArrow(partial(_answer, tokenizer=tokenizer), "chunk bigint, slot_steps binary, n_ids binary, ids binary")
+        .mapInArrow(partial(_answer, tokenizer=tokenizer), f"chunk bigint, answer {_ANSWER}, used array<int>")
         .transform(spread_by, "chunk")
         .groupBy("chunk")
-        .agg(F.collect_list(F.struct("slot_steps", "n_ids", "ids")).alias("answers"))
+        .agg(F.collect_list("answer").alias("answers"), F.flatten(F.collect_list("used")).alias("used"))
+    )
+    return chunks.join(answers.hint("merge"), "chunk", "left").select(
+        F.struct("doc_ids", "n_words", "slots", "answers").alias("documents"), F.array_distinct("used").alias("used")
     )
-    return spread_by(chunks.drop("letters", "lengths"), "chunk").join(answers.hint("merge"), "chunk", "left")
 
 
 def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -175,7 +183,11 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     back to its positions. The texts are read once. The word table has one part for each shuffle partition and
     is never broadcast. Null and empty texts have no ids; repeated rows give repeated results.
     """
-    return _answered_chunks(docs, tokenizer_path).mapInArrow(_place_ids, "doc_id bigint, ids array<int>")
+
+    def place(chunks: Batches) -> Batches:
+        return (batch for row in _rows(chunks) for batch in _place_ids(row["documents"]))
+
+    return _answered_chunks(docs, tokenizer_path).drop("used").mapInArrow(place, "doc_id bigint, ids array<int>")
 
 
 def piece_table(tokenizer_path: str | None = None) -> pa.Table:
@@ -199,33 +211,39 @@ def _index_ids(encoded: Batches, unknown: int) -> Batches:
         yield pa.record_batch({"documents": [documents], "used": list_array(used, [0, len(used)])})
 
 
+def _unpack_documents(packed: bytes) -> Batches:
+    yield pa.ipc.read_record_batch(pa.py_buffer(zstandard.decompress(packed)), _ENCODED)
+
+
 def _chunk_starts(batch: pa.RecordBatch) -> np.ndarray:
     return np.flatnonzero(batch["documents"].is_valid())
 
 
-def _place_pieces(joined: Batches, unknown: int) -> Batches:
+def _place_pieces(joined: Batches, read: Callable[[Any], Batches], unknown: int) -> Batches:
     """A broadcast join keeps the rows of a chunk together, and the first of them has its documents."""
     for batch in whole_groups(joined, _chunk_starts):
         starts = _chunk_starts(batch)
         for rows in (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)])):
-            documents = zstandard.decompress(rows["documents"][0].as_py())
-            chunk = pa.ipc.read_record_batch(pa.py_buffer(documents), _ENCODED)
-            row_of = np.full(unknown + 1, len(rows), np.int32)
+            row_of, pieces = np.full(unknown + 1, len(rows), np.int32), rows["piece"].fill_null(b"")
             row_of[rows["id"].fill_null(unknown)] = np.arange(len(rows))
-            pieces = rows["piece"].fill_null(b"").take(row_of[_ids_in(chunk, unknown)])
-            texts = pc.binary_join(list_array(pieces, bounds_of(_lengths(chunk["ids"]))), b"")
-            yield chunk.append_column("text", [text.decode(errors="replace") for text in texts.to_pylist()])
+            for encoded in read(rows["documents"][0].as_py()):
+                placed = pieces.take(row_of[_ids_in(encoded, unknown)])
+                texts = pc.binary_join(list_array(placed, bounds_of(_lengths(encoded["ids"]))), b"")
+                yield encoded.append_column("text", [text.decode(errors="replace") for text in texts.to_pylist()])
 
 
-def _decoded(source: DataFrame, as_encoded: Callable[[Batches], Batches], tokenizer_path: str | None) -> DataFrame:
-    pieces = piece_table(tokenizer_path)
-    unknown = pc.max(pieces["id"]).as_py() + 1
+def _unknown_id(pieces: pa.Table) -> int:
+    return pc.max(pieces["id"]).as_py() + 1
+
+
+def _decoded(chunks: DataFrame, read: Callable[[Any], Batches], pieces: pa.Table) -> DataFrame:
+    """Join the ``used`` ids of each chunk to their pieces. ``read`` turns its ``documents`` into lists of ids."""
+    place = partial(_place_pieces, read=read, unknown=_unknown_id(pieces))
     return (
-        source.mapInArrow(lambda batches: _index_ids(as_encoded(batches), unknown), "documents binary, used array<int>")
-        .select("documents", F.posexplode_outer("used").alias("place", "id"))
+        chunks.select("documents", F.posexplode_outer("used").alias("place", "id"))
         .select(F.when(F.coalesce("place", F.lit(0)) == 0, F.col("documents")).alias("documents"), "id")
-        .join(F.broadcast(source.sparkSession.createDataFrame(pieces)), "id", "left")
-        .mapInArrow(partial(_place_pieces, unknown=unknown), "doc_id bigint, ids array<int>, text string")
+        .join(F.broadcast(chunks.sparkSession.createDataFrame(pieces)), "id", "left")
+        .mapInArrow(place, "doc_id bigint, ids array<int>, text string")
     )
 
 
@@ -234,10 +252,12 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
 
     A null list and unknown or null ids spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
+    pieces = piece_table(tokenizer_path)
     typed = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return _decoded(typed, iter, tokenizer_path)
+    chunks = typed.mapInArrow(partial(_index_ids, unknown=_unknown_id(pieces)), "documents binary, used array<int>")
+    return _decoded(chunks, _unpack_documents, pieces)
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """``decode(encode(docs))``, with the last step of the one and the first of the other in one Python worker."""
-    return _decoded(_answered_chunks(docs, tokenizer_path), _place_ids, tokenizer_path)
+    """``decode(encode(docs))`` on the same chunks, which takes one Python worker for each task and not three."""
+    return _decoded(_answered_chunks(docs, tokenizer_path), _place_ids, piece_table(tokenizer_path))
