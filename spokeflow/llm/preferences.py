@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.arrays import slices_of
 from spokeflow.llm.batches import CHUNK_BYTES, Batches
+from spokeflow.llm.corpus import counted_side
 from spokeflow.llm.tokenizer_files import TextEncoder, TokenizerFile
+from spokeflow.operators.broadcasts import join_side
+from spokeflow.operators.ordering import numbered
 from spokeflow.session import spread_by
+from spokeflow.sources.scratch import materialize
+
+SEGMENT_TURNS = 1024
 
 _SIDES = ("chosen", "rejected")
 _PARTS = ("prompt", *_SIDES)
 _RESULT = (
-    "conv_id bigint, n_prompt_turns int, usable boolean, prompt string, prompt_ids array<int>, "
+    "conv_id bigint, segment bigint, n_prompt_turns int, usable boolean, prompt string, prompt_ids array<int>, "
     "chosen string, chosen_ids array<int>, chosen_mask array<boolean>, "
     "rejected string, rejected_ids array<int>, rejected_mask array<boolean>"
 )
@@ -31,13 +37,8 @@ class ChatTemplate:
     missing_role: str = "unknown"
 
 
-def split_at_divergence(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """For each ``conv_id``: the turns that both sides begin with (``prompt``), and the rest of each side.
-
-    Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``. Turns go by number, then role and text;
-    those without a number come last. Two turns are the same if role and text are. A null text is empty, a
-    null role is ``missing_role``, equal rows count once, and rows without a ``conv_id`` are left out.
-    """
+def _turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
+    """The rows of both sides as ``conv_id``, ``side`` (its place in ``_SIDES``) and a ``turn`` that sorts in order."""
     turn = F.struct(
         F.col("turn").isNull().alias("unnumbered"),
         "turn",
@@ -45,23 +46,84 @@ def split_at_divergence(chosen: DataFrame, rejected: DataFrame, template: ChatTe
             F.coalesce("role", F.lit(template.missing_role)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
         ).alias("said"),
     )
-    turns = [
-        rows.where(F.col("conv_id").isNotNull()).select("conv_id", turn.alias(side))
-        for side, rows in zip(_SIDES, (chosen, rejected))
-    ]
-    both = spread_by(turns[0].unionByName(turns[1], allowMissingColumns=True), "conv_id")
-    lists = both.groupBy("conv_id").agg(*(F.sort_array(F.collect_set(side))["said"].alias(side) for side in _SIDES))
+    one, other = (
+        rows.where(F.col("conv_id").isNotNull()).select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+        for side, rows in enumerate((chosen, rejected))
+    )
+    return one.unionByName(other)
+
+
+def _with_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Cut each side after every ``segment_turns`` distinct turns. They are counted by a sort over many tasks."""
+    keyed = turns.distinct().select(F.struct("conv_id", "side", "turn").alias("key"))
+    in_order = numbered(keyed, "key", "serial").rows.select("key.*", "serial")
+    starts = materialize(in_order.groupBy("conv_id", "side").agg(F.min("serial").alias("start")))
+    segment = F.floor((F.col("serial") - F.col("start")) / segment_turns)
+    return in_order.join(counted_side(starts), ["conv_id", "side"]).withColumn("segment", segment)
+
+
+def _side_by_side(turns: DataFrame) -> DataFrame:
+    """For each segment, the turns of both sides and the length of their common beginning as ``n_prompt_turns``."""
+    sides = (
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))["said"].alias(name)
+        for side, name in enumerate(_SIDES)
+    )
     agree = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
-    n_shared = F.col("n_prompt_turns")
     first_difference = F.array_position(F.array_append(agree, False), False).cast("int")
-    return lists.withColumn("n_prompt_turns", first_difference - 1).select(
+    segments = spread_by(turns, "conv_id", "segment").groupBy("conv_id", "segment").agg(*sides)
+    return segments.withColumn("n_prompt_turns", first_difference - 1)
+
+
+def _in_parts(segments: DataFrame) -> DataFrame:
+    n_shared = F.col("n_prompt_turns")
+    return segments.select(
         "conv_id",
+        "segment",
         n_shared,
         F.slice("chosen", 1, n_shared).alias("prompt"),
         *(F.slice(side, n_shared + 1, F.size(side)).alias(side) for side in _SIDES),
     )
 
 
+def _has_trained_turn(side: str, template: ChatTemplate) -> Column:
+    return F.array_contains(f"{side}.role", template.trained_role)
+
+
+def _split_long(turns: DataFrame, template: ChatTemplate, segment_turns: int) -> DataFrame:
+    """Split pairs of several segments. Once the sides have parted, no later segment adds to the prompt."""
+    segments = materialize(_side_by_side(_with_segments(turns, segment_turns)), long_lists=True)
+    parted = segments.where(F.col("n_prompt_turns") < F.greatest(*map(F.size, _SIDES)))
+    forks = materialize(parted.groupBy("conv_id").agg(F.min("segment").alias("fork")))
+    n_shared = F.when(F.col("segment") > F.col("fork"), 0).otherwise(F.col("n_prompt_turns"))
+    parts = _in_parts(segments.join(counted_side(forks), "conv_id", "left").withColumn("n_prompt_turns", n_shared))
+    chosen, rejected = (F.bool_or(_has_trained_turn(side, template)) for side in _SIDES)
+    verdicts = materialize(parts.groupBy("conv_id").agg((chosen & rejected).alias("usable")))
+    return parts.join(counted_side(verdicts), "conv_id")
+
+
+def split_at_divergence(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
+    """For each ``conv_id``: the turns that both sides begin with (``prompt``), and the rest of each side.
+
+    Both inputs have ``conv_id``, ``turn``, ``role`` and ``text``. Turns go by number, then role and text;
+    those without a number come last. Two turns are the same if role and text are. A null text is empty, a
+    null role is ``missing_role``, equal rows count once, and rows without a ``conv_id`` are left out. A missing
+    side is an empty conversation. A pair is ``usable`` if both rests have a trained turn, which equal sides do not.
+
+    A row holds at most ``segment_turns`` turns of each side, so that no task has to hold an endless conversation.
+    A longer pair takes several rows, with ``segment`` counting from 0: each part is its pieces in that order.
+    """
+    turns = _turns(chosen, rejected, template)
+    sizes = turns.groupBy("conv_id", "side").count()
+    long_ids = materialize(sizes.where(F.col("count") > segment_turns).select("conv_id").distinct())
+    n_long = long_ids.count()
+    short, long = (turns.join(join_side(long_ids, n_long), "conv_id", how) for how in ("left_anti", "left_semi"))
+    usable = _has_trained_turn("chosen", template) & _has_trained_turn("rejected", template)
+    pairs = _in_parts(_side_by_side(short.withColumn("segment", F.lit(0).cast("bigint")))).withColumn("usable", usable)
+    return pairs.unionByName(_split_long(long, template, segment_turns)) if n_long else pairs
+
+
 def _render(
     conversations: list[list[dict]], template: ChatTemplate, encoder: TextEncoder, end_id: int
 ) -> list[pa.Array]:
@@ -81,14 +143,17 @@ def _render(
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), tokenizer_path: str | None = None
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    tokenizer_path: str | None = None,
+    segment_turns: int = SEGMENT_TURNS,
 ) -> DataFrame:
     """Render and encode the three parts of :func:`split_at_divergence`, the shared prompt only once.
 
     Each part comes as text and as ``<part>_ids``. A completion also has ``<part>_mask``, true for the tokens
     that the loss is taken on: the text and the end of the trained role's turns. Special strings inside a
-    turn are encoded as ordinary text, so a message cannot end its own turn. A missing side is an empty
-    conversation. A pair is ``usable`` if both completions have a trained turn, which equal sides do not.
+    turn are encoded as ordinary text, so a message cannot end its own turn.
     """
     file = TokenizerFile(tokenizer_path)
     tokenizer, by_word = file.share(chosen.sparkSession), file.is_byte_level()
@@ -101,17 +166,13 @@ def format_preferences(
         encoder = TextEncoder(tokenizer.value, by_word)
         for batch in pairs:
             for rows in (batch[some] for some in slices_of(batch["n_bytes"].to_numpy(), CHUNK_BYTES)):
-                result = rows.select(["conv_id", "n_prompt_turns", "usable"])
+                result = rows.select(["conv_id", "segment", "n_prompt_turns", "usable"])
                 for part in _PARTS:
                     names = [part, f"{part}_ids"] + [f"{part}_mask"] * (part in _SIDES)
                     for name, column in zip(names, _render(rows[part].to_pylist(), template, encoder, end_id)):
                         result = result.append_column(name, column)
                 yield result
 
-    def is_trained(side: str) -> Column:
-        return F.array_contains(f"{side}.role", template.trained_role)
-
     n_bytes = F.aggregate(F.concat(*_PARTS), F.lit(0).cast("bigint"), lambda n, turn: n + F.octet_length(turn.text))
-    pairs = split_at_divergence(chosen, rejected, template)
-    pairs = pairs.withColumns({"usable": is_trained("chosen") & is_trained("rejected"), "n_bytes": n_bytes})
-    return pairs.mapInArrow(render, _RESULT)
+    pairs = split_at_divergence(chosen, rejected, template, segment_turns)
+    return pairs.withColumn("n_bytes", n_bytes).mapInArrow(render, _RESULT)

@@ -1,5 +1,9 @@
 """Preference pairs share one prompt and train on the assistant's words only. All turns are made up for the test."""
 
+from functools import reduce
+from itertools import groupby
+from operator import add
+
 import pytest
 
 from spokeflow.llm.preferences import ChatTemplate, format_preferences
@@ -64,3 +68,25 @@ def test_empty_tables_and_unknown_end_tokens(spark):
     assert format_preferences(*sides(spark, {})).count() == 0
     with pytest.raises(ValueError, match="no token"):
         format_preferences(*sides(spark, {}), ChatTemplate(end_of_turn="<|nothing|>"))
+
+
+def test_the_segments_of_long_pairs_add_up_to_the_whole(spark):
+    talk = [(turn // 3, ("user", "assistant")[turn % 2], f"line {turn}") for turn in range(40)]
+    long_pairs = PAIRS | {
+        6: (talk, [(number, role, text.replace("line 13", "line 13!")) for number, role, text in talk]),
+        7: (talk, talk[:12]),
+        8: (talk, talk * 2),
+        9: (OPENING * 20, OPENING),
+    }
+    inputs = sides(spark, long_pairs)
+    whole = {row.conv_id: row for row in format_preferences(*inputs).collect()}
+    cut = sorted(format_preferences(*inputs, segment_turns=3).collect())
+    segments = {conv_id: list(rows) for conv_id, rows in groupby(cut, lambda row: row.conv_id)}
+
+    assert [len(segments[conv_id]) for conv_id in sorted(whole)] == [2, 1, 1, 2, 1, 14, 14, 14, 1]
+    for conv_id, rows in segments.items():
+        assert [row.segment for row in rows] == list(range(len(rows)))
+        assert {row.usable for row in rows} == {whole[conv_id].usable}
+        for column in whole[conv_id].asDict().keys() - {"conv_id", "segment", "usable"}:
+            assert reduce(add, (row[column] for row in rows)) == whole[conv_id][column]
+    assert max((row.prompt + row.chosen).count(END) for row in segments[6]) == 3
