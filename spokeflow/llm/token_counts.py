@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from spokeflow.llm.batches import Batches, text_bytes, text_chunks
 from spokeflow.llm.corpus import join_findings, text_hash
-from spokeflow.llm.tokenizer_files import TextEncoder, TokenizerFile
+from spokeflow.llm.token_counter import TokenCounter
+from spokeflow.llm.tokenizer_files import TokenizerFile
 from spokeflow.operators.broadcasts import join_side
 from spokeflow.sources.scratch import materialize, scratch_tables
 from spokeflow.sources.tables import Table
@@ -30,11 +31,10 @@ def _encoded(texts: DataFrame, file: TokenizerFile) -> DataFrame:
     tokenizer, by_word = file.share(texts.sparkSession), file.is_byte_level()
 
     def count(batches: Batches) -> Batches:
-        encoder = TextEncoder(tokenizer.value, by_word)
+        counter = TokenCounter(tokenizer.value, by_word)
         for batch in batches:
             for rows, chunk in text_chunks(batch["bytes"]):
-                ids = encoder.encode([text.decode(errors="replace") for text in chunk])
-                yield batch[rows].select(_KEY).append_column("n_tokens", pa.array(map(len, ids), pa.int64()))
+                yield batch[rows].select(_KEY).append_column("n_tokens", pa.array(counter.count(chunk)))
 
     return texts.select(*_KEY, text_bytes().alias("bytes")).mapInArrow(count, _CACHE_ROW)
 
