@@ -62,16 +62,15 @@ def _with_segments(turns: DataFrame, segment_turns: int) -> DataFrame:
     return in_order.join(counted_side(starts), ["conv_id", "side"]).withColumn("segment", segment)
 
 
-def _side_by_side(turns: DataFrame) -> DataFrame:
-    """For each segment, the turns of both sides and the length of their common beginning as ``n_prompt_turns``."""
+def _side_by_side(turns: DataFrame, *keys: str) -> DataFrame:
+    """For each group, the turns of both sides and the length of their common beginning as ``n_prompt_turns``."""
     sides = (
         F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn"))))["said"].alias(name)
         for side, name in enumerate(_SIDES)
     )
     agree = F.zip_with(*_SIDES, lambda one, other: one.eqNullSafe(other))
     first_difference = F.array_position(F.array_append(agree, False), False).cast("int")
-    segments = spread_by(turns, "conv_id", "segment").groupBy("conv_id", "segment").agg(*sides)
-    return segments.withColumn("n_prompt_turns", first_difference - 1)
+    return spread_by(turns, *keys).groupBy(*keys).agg(*sides).withColumn("n_prompt_turns", first_difference - 1)
 
 
 def _in_parts(segments: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def _has_trained_turn(side: str, template: ChatTemplate) -> Column:
 
 def _split_long(turns: DataFrame, template: ChatTemplate, segment_turns: int) -> DataFrame:
     """Split pairs of several segments. Once the sides have parted, no later segment adds to the prompt."""
-    segments = materialize(_side_by_side(_with_segments(turns, segment_turns)), long_lists=True)
+    segments = materialize(_side_by_side(_with_segments(turns, segment_turns), "conv_id", "segment"), long_lists=True)
     parted = segments.where(F.col("n_prompt_turns") < F.greatest(*map(F.size, _SIDES)))
     forks = materialize(parted.groupBy("conv_id").agg(F.min("segment").alias("fork")))
     n_shared = F.when(F.col("segment") > F.col("fork"), 0).otherwise(F.col("n_prompt_turns"))
@@ -120,7 +119,8 @@ def split_at_divergence(
     n_long = long_ids.count()
     short, long = (turns.join(join_side(long_ids, n_long), "conv_id", how) for how in ("left_anti", "left_semi"))
     usable = _has_trained_turn("chosen", template) & _has_trained_turn("rejected", template)
-    pairs = _in_parts(_side_by_side(short.withColumn("segment", F.lit(0).cast("bigint")))).withColumn("usable", usable)
+    whole = _side_by_side(short, "conv_id").withColumn("segment", F.lit(0).cast("bigint"))
+    pairs = _in_parts(whole).withColumn("usable", usable)
     return pairs.unionByName(_split_long(long, template, segment_turns)) if n_long else pairs
 
 

@@ -90,3 +90,8 @@ def test_the_segments_of_long_pairs_add_up_to_the_whole(spark):
         for column in whole[conv_id].asDict().keys() - {"conv_id", "segment", "usable"}:
             assert reduce(add, (row[column] for row in rows)) == whole[conv_id][column]
     assert max((row.prompt + row.chosen).count(END) for row in segments[6]) == 3
+
+
+def test_the_turns_are_shuffled_once(spark, capsys):
+    format_preferences(*sides(spark, PAIRS)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
