@@ -9,26 +9,41 @@ For class ``c``, with discount ``D``::
 only for an expression that the classes use at clearly different rates. All other counts, and the discounts,
 go to the backoff and end up in ``S``, which both classes share. So a rare expression that one class happened
 to see moves neither likelihood against the other.
+
+The models grow with the examples, so they stay in Spark. Texts are scored in chunks, and each chunk gets the
+entries for its own distinct tokens and bigrams by a join.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.arrays import bounds_of, equal_runs, find
-from spokeflow.llm.batches import Batches, flat, gathered, text_bytes, text_chunks
+from spokeflow.llm.arrays import bounds_of, distinct, equal_runs, find, slices_of
+from spokeflow.llm.batches import Batches, flat, gathered, list_array, text_bytes, text_chunks
 from spokeflow.llm.corpus import counted_side
 from spokeflow.llm.words import LETTERS_AND_DIGITS, Words
-from spokeflow.sources.scratch import scratch_tables
+from spokeflow.session import spread_by, task_count
+from spokeflow.sources.scratch import materialize, scratch_folder, scratch_tables
+from spokeflow.sources.upserts import BucketedTable
 
 _CLASSES = (0, 1)
 _TOKENS_AT_ONCE = 1 << 19
 _SETTING_BITS = 32
+_SCORED_BYTES_AT_ONCE = 4 << 20
+_CONTINUATION, _BACKOFF, _DISCOUNTED = range(3)
+
+
+def _previous(text_of: np.ndarray, token: np.ndarray) -> np.ndarray:
+    previous = np.roll(token, 1)
+    previous[equal_runs(text_of)[0]] = 0
+    return previous
 
 
 def _tokens(texts: list[bytes], piece_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -36,38 +51,129 @@ def _tokens(texts: list[bytes], piece_bytes: int) -> tuple[np.ndarray, np.ndarra
     words = Words([text.decode(errors="replace").lower().encode() for text in texts], LETTERS_AND_DIGITS)
     pieces, n_pieces = words.pieces(piece_bytes)
     text_of, token = np.repeat(words.text_of, n_pieces), (pieces >> 33).view(np.int64)
-    previous = np.roll(token, 1)
-    previous[equal_runs(text_of)[0]] = 0
-    return text_of, previous, token
+    return text_of, _previous(text_of, token), token
+
+
+def _pack(slots: np.ndarray) -> bytes:
+    """Bytes of equal significance are laid together, because the high ones are mostly zero."""
+    return zstandard.compress(slots.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.flatten().view("<i4")
+
+
+def _one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    return list_array(values, [0, len(values)])
+
+
+def _index_tokens(docs: Batches, piece_bytes: int) -> Batches:
+    """A row for each chunk of whole texts: its distinct ``tokens``, and which of them stands at each position."""
+    for batch in docs:
+        for rows in slices_of(pc.binary_length(batch["bytes"]).to_numpy(), _SCORED_BYTES_AT_ONCE):
+            n_tokens, tokens = [], []
+            for _, texts in text_chunks(batch["bytes"][rows]):
+                text_of, _, token = _tokens(texts, piece_bytes)
+                n_tokens.append(np.bincount(text_of, minlength=len(texts)))
+                tokens.append(token.astype(np.int32))
+            indexed = pa.array(np.concatenate(tokens)).dictionary_encode()
+            lists = map(_one_list, (batch["doc_id"][rows], np.concatenate(n_tokens), indexed.dictionary))
+            slots = pa.array([_pack(indexed.indices.to_numpy())])
+            yield pa.record_batch([*lists, slots], ["doc_ids", "n_tokens", "tokens", "slots"])
+
+
+def _tokens_in(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`_tokens` of one row of :func:`_index_tokens`."""
+    n_tokens, tokens = flat(chunk, "n_tokens", "tokens")
+    text_of = np.repeat(np.arange(len(n_tokens)), n_tokens)
+    token = tokens.astype(np.int64)[_unpack(chunk["slots"][0].as_py())]
+    return text_of, _previous(text_of, token), token
+
+
+def _distinct_bigrams(chunks: Batches) -> Batches:
+    for chunk in (batch.slice(row, 1) for batch in chunks for row in range(len(batch))):
+        _, previous, token = _tokens_in(chunk)
+        yield pa.record_batch({"chunk": chunk["chunk"], "bigrams": _one_list(distinct(previous << 32 | token))})
+
+
+def _probabilities(entries: pa.Table, unseen: list[float], previous: np.ndarray, token: np.ndarray) -> np.ndarray:
+    def table(kind: int, otherwise: list[float]) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys with one row of values for each, one column for each class, and a last row for other keys."""
+        rows = entries.filter(pc.equal(entries["kind"], kind)).sort_by("key")
+        values = np.column_stack([rows[f"p{label}"].to_numpy() for label in _CLASSES])
+        return rows["key"].to_numpy(), np.vstack([values, otherwise])
+
+    tokens, continuation = table(_CONTINUATION, unseen)
+    contexts, backoff = table(_BACKOFF, [1, 1])
+    bigrams, discounted = table(_DISCOUNTED, [0, 0])
+    result = continuation[find(tokens, token)]
+    context = find(contexts, previous)
+    known = np.flatnonzero(context < len(contexts))
+    own = discounted[find(bigrams, previous[known] << 32 | token[known])]
+    result[known] = own + backoff[context[known]] * result[known]
+    return result
 
 
 @dataclass(frozen=True)
 class ClassModels:
-    """Sorted keys with one row of values for each, one column for each class, and a last row for all other keys."""
+    """Stored tables of a ``key`` and its values ``p0`` and ``p1``, each marked for broadcast or shuffle by its size.
+
+    ``continuation`` has ``Q_c`` of every token of the examples, and ``unseen`` that of any other token.
+    ``discounted`` has the own share of every distinctive bigram, and ``backoff`` what these leave of their contexts.
+    """
 
     piece_bytes: int
-    tokens: np.ndarray
-    continuation: np.ndarray
-    contexts: np.ndarray
-    backoff: np.ndarray
-    bigrams: np.ndarray
-    discounted: np.ndarray
+    continuation: DataFrame
+    unseen: list[float]
+    backoff: DataFrame
+    discounted: DataFrame
 
     def probabilities(self, previous: np.ndarray, token: np.ndarray) -> np.ndarray:
-        """``P_c(token | previous)``. All tokens outside the vocabulary count as one."""
-        result = self.continuation[find(self.tokens, token)]
-        context = find(self.contexts, previous)
-        known = np.flatnonzero(context < len(self.contexts))
-        own = self.discounted[find(self.bigrams, previous[known] << 32 | token[known])]
-        result[known] = own + self.backoff[context[known]] * result[known]
-        return result
-
-    def log_likelihoods(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text's number of tokens, and their mean log-probability under each class; 0 without tokens."""
-        text_of, previous, token = _tokens(texts, self.piece_bytes)
-        n_tokens = np.bincount(text_of, minlength=len(texts))
-        totals = (np.bincount(text_of, logs, len(texts)) for logs in np.log(self.probabilities(previous, token)).T)
-        return n_tokens, *(total / np.maximum(n_tokens, 1) for total in totals)
+        """``P_c(token | previous)`` of some pairs. All tokens that no example has count as one."""
+        keys = {"tokens": np.concatenate([previous, token]), "bigrams": previous << 32 | token}
+        row = pa.table({"chunk": [0], **{name: _one_list(distinct(each)) for name, each in keys.items()}})
+        asked = self.continuation.sparkSession.createDataFrame(row)
+        return _probabilities(self._entries(asked, asked).toArrow(), self.unseen, previous, token)
+
+    def log_likelihoods(self, docs: DataFrame) -> DataFrame:
+        """Each row's ``doc_id``, ``n_tokens`` and their mean log-probabilities ``mean0`` and ``mean1``; 0 if none."""
+        spark, id_type, unseen = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString(), self.unseen
+
+        def score(chunk: pa.Table, entries: pa.Table) -> pa.Table:
+            (row,) = chunk.to_batches()
+            (n_tokens,), (text_of, previous, token) = flat(row, "n_tokens"), _tokens_in(row)
+            logs = np.log(_probabilities(entries, unseen, previous, token))
+            means = (np.bincount(text_of, each, len(n_tokens)) / np.maximum(n_tokens, 1) for each in logs.T)
+            return pa.table([row["doc_ids"].flatten(), n_tokens, *means], ["doc_id", "n_tokens", "mean0", "mean1"])
+
+        columns = f"doc_ids array<{id_type}>, n_tokens array<bigint>, tokens array<int>, slots binary"
+        indexed = (
+            docs.select("doc_id", text_bytes().alias("bytes"))
+            .mapInArrow(partial(_index_tokens, piece_bytes=self.piece_bytes), columns)
+            .withColumn("chunk", F.monotonically_increasing_id())
+        )
+        # Stored in buckets, the chunks stay where they are and only the entries travel.
+        chunks = BucketedTable(
+            spark, scratch_folder(spark), f"chunk bigint, {columns}", "chunk", task_count(spark), few_keys_per_task=True
+        ).replace(indexed)
+        bigrams = chunks.drop("doc_ids").mapInArrow(_distinct_bigrams, "chunk bigint, bigrams array<bigint>")
+        entries = spread_by(self._entries(chunks, bigrams), "chunk")
+        together = chunks.alias("chunks").groupBy("chunk").cogroup(entries.groupBy("chunk"))
+        return together.applyInArrow(score, f"doc_id {id_type}, n_tokens bigint, mean0 double, mean1 double")
+
+    def _entries(self, tokens: DataFrame, bigrams: DataFrame) -> DataFrame:
+        """What the three tables hold for the lists of ``tokens`` and of ``bigrams`` of each ``chunk``."""
+
+        def joined(kind: int, table: DataFrame, chunks: DataFrame, keys: Column) -> DataFrame:
+            asked = chunks.select("chunk", F.explode(keys.cast("array<bigint>")).alias("key"))
+            return asked.join(table, "key").withColumn("kind", F.lit(kind))
+
+        parts = (
+            joined(_DISCOUNTED, self.discounted, bigrams, F.col("bigrams")),
+            joined(_BACKOFF, self.backoff, tokens, F.concat("tokens", F.array(F.lit(0)))),
+            joined(_CONTINUATION, self.continuation, tokens, F.col("tokens")),
+        )
+        return reduce(DataFrame.unionByName, parts)
 
 
 def _occurrences(texts: Batches, piece_bytes: int) -> Batches:
@@ -123,17 +229,30 @@ def _evidence(n_cases: Column, total0: Column, total1: Column, min_ratio: float)
     return F.when(differs, n_cases * sum(gains)).otherwise(0.0)
 
 
-def _matrix(table: pa.Table, prefix: str) -> np.ndarray:
-    return np.column_stack([table[f"{prefix}{label}"].to_numpy() for label in _CLASSES]).astype(float)
+def _discounted_count(label: int, discount: float) -> Column:
+    return F.greatest(F.col(f"n{label}") - discount, F.lit(0.0))
+
+
+def _model_table(keys_and_values: DataFrame) -> DataFrame:
+    return counted_side(materialize(keys_and_values.toDF("key", "p0", "p1")))
+
 
+def _continuation_table(vocabulary: DataFrame, totals: list[int], discount: float) -> tuple[DataFrame, list[float]]:
+    """``Q_c`` of every token, and of one more that stands for all unseen ones and counts once in each class."""
+    own = [F.when(F.col("distinctive"), _discounted_count(label, discount)).otherwise(0.0) for label in _CLASSES]
+    given_up = [total + 1 - (kept or 0) for total, kept in zip(totals, vocabulary.agg(*map(F.sum, own)).first())]
+    weights, shared = [each / sum(given_up) for each in given_up], F.col("n0") + F.col("n1") - sum(own)
+    values = ((own[label] + weights[label] * shared) / (totals[label] + 1) for label in _CLASSES)
+    unseen = [weights[label] * len(_CLASSES) / (totals[label] + 1) for label in _CLASSES]
+    return _model_table(vocabulary.select("token", *values)), unseen
 
-def _continuation_table(vocabulary: pa.Table, totals: np.ndarray, discount: float) -> np.ndarray:
-    counts = _matrix(vocabulary, "n")
-    own = np.maximum(counts - discount, 0) * vocabulary["distinctive"].to_numpy()[:, None]
-    # The token for all others has their counts, and one more for those that were never seen.
-    counts, own = np.vstack([counts, totals + 1 - counts.sum(axis=0)]), np.vstack([own, [0, 0]])
-    shared = (counts - own).sum(axis=1, keepdims=True)
-    return (own + (counts - own).sum(axis=0) * shared / shared.sum()) / (totals + 1)
+
+def _bigram_tables(bigrams: DataFrame, discount: float) -> tuple[DataFrame, DataFrame]:
+    """The backoff of every context of the distinctive ``bigrams``, and the own share of each of them."""
+    own = [(_discounted_count(label, discount), F.greatest(f"total{label}", F.lit(1))) for label in _CLASSES]
+    backoff = bigrams.groupBy("previous").agg(*(1 - F.sum(n) / F.max(total) for n, total in own))
+    key = F.shiftleft("previous", 32).bitwiseOR(F.col("token"))
+    return _model_table(backoff), _model_table(bigrams.select(key, *(n / total for n, total in own)))
 
 
 def fit_class_models(
@@ -143,14 +262,12 @@ def fit_class_models(
     discount: float = 0.75,
     min_ratio: float = 8.0,
     min_evidence: float | None = None,
-    max_entries: int = 100_000,
 ) -> ClassModels:
     """Count all of ``examples`` (``text``, ``label``) in Spark and build the models from the counts.
 
     Tokens are lower-case runs of letters and digits, cut after every ``piece_bytes`` bytes. An expression is
     distinctive if its rates differ ``min_ratio`` times and that gains ``min_evidence`` nats, by default the
-    log of the number of expressions tested. The models hold at most ``max_entries`` tokens and as many
-    bigrams, the most telling first, so they can be sent to every task.
+    log of the number of expressions tested. The models hold every token and every distinctive bigram.
     """
     with scratch_tables(examples.sparkSession) as store:
         counts = store(bigram_counts(examples, piece_bytes))
@@ -161,32 +278,13 @@ def fit_class_models(
 
         n_kinds = F.col("n0") + F.col("n1")
         distinctive = _evidence(n_kinds, *(F.lit(float(total)) for total in totals), min_ratio) >= needed[0]
-        ranked = continued.withColumn("distinctive", distinctive).orderBy(
-            F.desc("distinctive"), n_kinds.desc(), "token"
-        )
-        vocabulary = ranked.limit(max_entries).toArrow().sort_by("token")
+        continuation, unseen = _continuation_table(continued.withColumn("distinctive", distinctive), totals, discount)
 
         contexts = store(counts.groupBy("previous").agg(*_sums()).toDF("previous", "total0", "total1"))
-        bigrams = (
+        bigrams = store(
             counts.where(F.col("n_independent") > (1 if needed[1] else 0))
             .join(counted_side(contexts), "previous")
             .withColumn("evidence", _evidence(F.col("n_independent"), F.col("total0"), F.col("total1"), min_ratio))
             .where(F.col("evidence") >= needed[1])
-            .orderBy(F.desc("evidence"), "previous", "token")
-            .limit(max_entries)
-            .toArrow()
-            .sort_by([("previous", "ascending"), ("token", "ascending")])
         )
-
-    previous = bigrams["previous"].to_numpy()
-    discounted = np.maximum(_matrix(bigrams, "n") - discount, 0) / np.maximum(_matrix(bigrams, "total"), 1)
-    starts, _ = equal_runs(previous)
-    return ClassModels(
-        piece_bytes=piece_bytes,
-        tokens=vocabulary["token"].to_numpy(),
-        continuation=_continuation_table(vocabulary, np.array(totals, float), discount),
-        contexts=previous[starts],
-        backoff=np.vstack([1 - np.add.reduceat(discounted, starts), [1, 1]]),
-        bigrams=previous << 32 | bigrams["token"].to_numpy(),
-        discounted=np.vstack([discounted, [0, 0]]),
-    )
+        return ClassModels(piece_bytes, continuation, unseen, *_bigram_tables(bigrams, discount))

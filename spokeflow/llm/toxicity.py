@@ -4,7 +4,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokeflow.llm.batches import per_text
 from spokeflow.llm.corpus import clean_labels, labelled_texts, logistic
 from spokeflow.llm.kneser_ney import ClassModels, fit_class_models
 from spokeflow.sources.scratch import materialize
@@ -15,11 +14,7 @@ _RATIO_DECIMALS = 4
 
 def log_likelihoods(docs: DataFrame, models: ClassModels) -> DataFrame:
     """``doc_id``, ``n_tokens`` and the log-likelihood per token under the ``ordinary`` and the ``toxic`` model."""
-    measures = per_text(
-        lambda texts: dict(zip(("n_tokens", "ordinary", "toxic"), models.log_likelihoods(texts))),
-        "n_tokens bigint, ordinary double, toxic double",
-    )
-    return docs.select("doc_id", measures.alias("measures")).select("doc_id", "measures.*")
+    return models.log_likelihoods(docs).withColumnsRenamed({"mean0": "ordinary", "mean1": "toxic"})
 
 
 def _fit_logistic(x: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:

@@ -14,7 +14,8 @@ from spokeflow.llm.quality_classifier import (
     ngram_indicators,
     score_quality,
 )
-from spokeflow.llm.toxicity import score_toxicity
+from spokeflow.llm.toxicity import log_likelihoods, score_toxicity
+from spokeflow.operators import broadcasts
 from tests.llm.texts import ODD_TEXTS, documents, labels, prose
 
 ODD_LABELS = [(None, 1), (9000, None), (9001, 0), (9001, 1), (9002, 7)]
@@ -56,6 +57,27 @@ def test_unpruned_probabilities_follow_the_kneser_ney_formula(spark):
         np.testing.assert_allclose(actual.sum(axis=0), 1)
 
 
+@pytest.mark.parametrize("limit", [broadcasts.JOIN_SIDE_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
+def test_every_token_and_bigram_of_a_large_vocabulary_keeps_its_count(spark, monkeypatch, limit):
+    monkeypatch.setattr(broadcasts, "JOIN_SIDE_LIMIT_BYTES", limit)
+    n_texts, length = 600, 100
+    n_words = n_texts * length
+    # Each class has n_texts texts, and no token occurs twice: the words are numbers whose hashes all differ.
+    hashes = _tokens([b"%d" % number for number in range(3 * n_words)], 6)[2]
+    words = np.unique(hashes, return_index=True)[1][: 2 * n_words].reshape(-1, length)
+    rows = [(at, " ".join(map(str, text))) for at, text in enumerate(words)]
+    docs = documents(spark, rows)
+    models = fit_class_models(docs.selectExpr("text", "int(doc_id % 2) AS label"), min_ratio=1, min_evidence=0)
+    scored = sorted(log_likelihoods(docs, models).collect())
+
+    foreign = 0.75 / 2 / (n_words + 1)
+    lower = 0.25 / (n_words + 1) + foreign
+    own = (np.log(0.25 / n_texts + 0.75 * lower) + (length - 1) * np.log(0.25 + 0.75 * lower)) / length
+    other = np.log(0.75) / length + np.log(foreign)
+    wanted = [(at, length, *((other, own) if at % 2 else (own, other))) for at, _ in rows]
+    np.testing.assert_allclose(scored, wanted, rtol=1e-12)
+
+
 def test_toxic_words_and_phrases_are_learnt(spark):
     # The insults are made up for the test. The words of the phrase are harmless in the other order.
     inserts = [("grobnik", 1), ("sour apple", 1), ("apple sour", 0), ("apple and sour", 0), ("", 0)]
