@@ -12,8 +12,6 @@ from spokeflow.llm.wrappers import LINKS, PROSE_TAGS, TEXT, Aligner, Pattern, fr
 # A text belongs to the template once it has filled its slot on every page, among them this many different ones.
 MIN_DIFFERENT_PAGES = 4
 
-_EDGE_BLOCKS = 8
-
 # How much a text counts for an element: less with each level between them and inside records such as comments,
 # more under the page's heading or in an element that declares its role.
 _PER_LEVEL = 0.5
@@ -31,7 +29,7 @@ def _digest(block: str) -> int:
 
 
 class Slot(NamedTuple):
-    """A summary of fixed size: pages and characters seen, the texts that all pages had, and a few page digests."""
+    """Pages and characters seen, the texts that all pages had, and a few page digests. More pages add no texts."""
 
     n_pages: int = 0
     n_chars: int = 0
@@ -103,9 +101,8 @@ def page_model(page: Pattern, blocks: list[str], aligner: Aligner) -> SiteModel:
     identity = frozenset([_digest("\n".join(blocks))])
     slots = []
     for texts in filled:
-        # A template can only add text at the beginning or the end of a slot.
-        edges = frozenset((_digest(text), len(text)) for text in {*texts[:_EDGE_BLOCKS], *texts[-_EDGE_BLOCKS:]})
-        slots.append(Slot(1, sum(map(len, texts)), edges, identity))
+        digests = frozenset((_digest(text), len(text)) for text in texts)
+        slots.append(Slot(1, sum(map(len, texts)), digests, identity))
     return SiteModel(wrapper, slots)
 
 

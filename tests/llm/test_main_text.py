@@ -166,6 +166,16 @@ def test_layouts_that_give_no_hints(spark):
     assert bag(extract_main_text(frame(spark, rows)), "url", "text") == Counter(wanted)
 
 
+def test_template_text_is_found_in_the_middle_of_a_long_article(spark):
+    rows, wanted = [], []
+    for seed, n_paragraphs in enumerate([2, 4, 6, 8, 40]):
+        title, paragraphs = prose(seed, 4), [prose(seed * 100 + n, 25) for n in range(n_paragraphs)]
+        blocks = [*paragraphs[: n_paragraphs // 2], "Tell your friends.", *paragraphs[n_paragraphs // 2 :]]
+        rows.append((seed, f"http://site.example/{seed}", f"<article><h1>{title}</h1>{each('<p>{}</p>', blocks)}"))
+        wanted.append((seed, " ".join([title, *paragraphs])))
+    assert bag(extract_main_text(frame(spark, rows)), "page_id", "text") == Counter(wanted)
+
+
 def test_odd_pages(spark):
     long = [prose(n, 20) for n in range(5000)]
     cases = [
