@@ -12,6 +12,7 @@ from spokeflow.models.order_search import best_fit
 from spokeflow.models.per_station import map_stations
 from spokeflow.models.smoothing import smooth
 from spokeflow.models.tbats import select_and_forecast
+from spokeflow.session import spread_by
 
 WEIGHTS = ("alpha", "beta", "gamma")
 _ENTRY = "struct<model:string,forecasts:array<double>,alpha:double,beta:double,gamma:double>"
@@ -53,17 +54,24 @@ def leaderboard(holdout: DataFrame, n_train: int, horizon: int) -> DataFrame:
 def searched_models(holdout: DataFrame, horizon: int, max_order: int) -> DataFrame:
     """Score the searched ARIMA and TBATS beside daily smoothing; ``best`` marks each station's lowest mae."""
 
-    def fit(train: np.ndarray) -> dict:
-        daily, arima = smooth(train, DAY, trend=True), best_fit(train, max_order)
+    def trend_smoothing(train: np.ndarray) -> dict:
+        daily = smooth(train, DAY, trend=True)
+        return {"forecasts": daily.ahead(horizon), **daily._asdict()}
+
+    def auto_arima(train: np.ndarray) -> dict:
+        arima = best_fit(train, max_order)
         changes = Outlook.of(np.diff(train), arima.weights, arima.residuals, arima.ma, np.zeros(horizon))
-        balances = changes.integrated(train[-1:]).values
-        entries = [
-            {"model": "trend_smoothing", "forecasts": daily.ahead(horizon), **daily._asdict()},
-            {"model": "auto_arima", "forecasts": balances, "ar": arima.weights, "ma": arima.ma},
-            {"model": "tbats", "forecasts": select_and_forecast(train, DAY, horizon)["forecast"]},
-        ]
-        return {"entries": entries}
+        return {"forecasts": changes.integrated(train[-1:]).values, "ar": arima.weights, "ma": arima.ma}
+
+    def tbats(train: np.ndarray) -> dict:
+        return {"forecasts": select_and_forecast(train, DAY, horizon)["forecast"]}
+
+    fits = {"trend_smoothing": trend_smoothing, "auto_arima": auto_arima, "tbats": tbats}
+
+    def fit(model: str, train: np.ndarray) -> dict:
+        return {"entry": {"model": model, **fits[model](train)}}
 
     entry = f"{_ENTRY.removesuffix('>')},ar:array<double>,ma:array<double>>"
-    fitted = map_stations(holdout, fit, ["train"], f"entries array<{entry}>")
-    return _ranked(fitted.select("station", "actual", F.inline("entries")), "mae", "mse", "rmse", *WEIGHTS, "ar", "ma")
+    candidates = spread_by(holdout.withColumn("model", F.explode(F.lit(list(fits)))), "station", "model")
+    fitted = map_stations(candidates, fit, ["model", "train"], f"entry {entry}")
+    return _ranked(fitted.select("station", "actual", "entry.*"), "mae", "mse", "rmse", *WEIGHTS, "ar", "ma")

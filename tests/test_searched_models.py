@@ -9,7 +9,9 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from spokeflow.models import comparison
 from spokeflow.models.auto_seasonal import forecast_monthly
+from spokeflow.models.per_station import map_stations
 from spokeflow.models.seasonal_search import SeasonalSeries, Weights
 from spokeflow.models.unit_root import unit_root_significance
 from spokeflow.operators.encoding import COVARIATES
@@ -143,6 +145,21 @@ def test_searched_models_are_scored_by_their_own_forecasts(spark, awkward_dir):
         assert list(rows.index[rows.best]) == [rows.mae.idxmin()]
 
 
+def test_each_model_of_a_station_is_fitted_in_a_row_of_its_own(spark, monkeypatch):
+    fitted = []
+
+    def recorded(frame, *arguments):
+        fitted.append(frame)
+        return map_stations(frame, *arguments)
+
+    monkeypatch.setattr(comparison, "map_stations", recorded)
+    values = np.random.default_rng(2).normal(size=504).tolist()
+    holdout = spark.createDataFrame([("a", values[:480], values[480:])], ["station", "train", "actual"])
+    ranked = comparison.searched_models(holdout, 24, 2).collect()
+    assert [frame.count() for frame in fitted] == [3]
+    assert sorted(row.model for row in ranked) == ["auto_arima", "tbats", "trend_smoothing"]
+
+
 def test_standard_errors_follow_from_the_slopes_of_the_residuals(spark, awkward_dir):
     station, terms = "st_idas_row__elm", ["ar1", "ar2", "ar3", *COVARIATES, "ma1"]
     summary = autoregression.arimax_model_summary(spark, awkward_dir, station=station)
