@@ -53,6 +53,13 @@ def _merged(spans: DataFrame) -> DataFrame:
     )
 
 
+def _join_spans(docs: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """Bring stored lists of ``spans`` to their documents. The texts are shuffled only if the lists are too large."""
+    n_lists, n_spans = stored.agg(F.count("*"), F.sum(F.size("spans"))).first()
+    # Neither a span nor the head of a list takes more room than a row.
+    return join_findings(docs, join_side(stored, 2 * n_lists + (n_spans or 0)), how)
+
+
 def _passages(texts: Batches, length: int) -> Iterator[tuple[int, int, bytes]]:
     """Serial, start and bytes of each suspect passage. Long ones are cut, with an overlap that keeps all windows."""
     previous = None
@@ -81,11 +88,11 @@ def _fill_blocks(texts: Batches, length: int) -> Batches:
         yield block_of(held, number)
 
 
-def _blocks(texts: DataFrame, spans: DataFrame, length: int) -> DataFrame:
-    """Lay the given spans of the texts end to end, in the order of the corpus."""
+def _blocks(texts: DataFrame, length: int) -> DataFrame:
+    """Lay the ``spans`` of the texts end to end, in the order of the corpus."""
     passages = F.transform("spans", lambda span: F.substring("bytes", span.start + 1, span.stop - span.start))
     return (
-        texts.join(spans, "serial")
+        texts.withColumn("bytes", text_bytes())
         .select("serial", F.col("spans.start").alias("starts"), passages.alias("passages"))
         .repartitionByRange(task_count(texts.sparkSession), "serial")
         .sortWithinPartitions("serial")
@@ -134,8 +141,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
         texts = join_findings(docs.select("doc_id", "text"), join_side(originals, n_originals), "inner")
         texts = texts.select("serial", text_bytes().alias("bytes"))
 
-        suspects = store(_merged(suspect_spans(texts, length, n_bytes or 0)))
-        blocks = store(_blocks(texts, suspects, length))
+        suspects = store(_merged(suspect_spans(texts, length, n_bytes or 0)).join(originals.drop("n_bytes"), "serial"))
+        blocks = store(_blocks(_join_spans(docs.select("doc_id", "text"), suspects, "inner"), length))
         repeats = _spans_in_texts(repeated_positions(blocks, length, store), blocks, length)
 
         copies = numbered.join(originals, "serial", "left_anti")
@@ -158,7 +165,7 @@ def cut_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes`` of the input, the removed ``spans`` and the ``kept`` bytes.
     """
-    found = join_findings(docs.select("doc_id", "text"), repeated_spans(docs, length), "left")
+    found = _join_spans(docs.select("doc_id", "text"), repeated_spans(docs, length), "left")
     kept = F.array_join(_remaining_pieces(F.col("text"), F.col("spans")), "").cast("binary")
     return found.select(
         "doc_id",
@@ -174,7 +181,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     A character that a span ends in goes as a whole, so the text stays valid UTF-8. A row goes if the cuts leave
     only white space. Rows without a cut, null texts among them, stay as they are.
     """
-    found = join_findings(docs, repeated_spans(docs, length), "left")
+    found = _join_spans(docs, repeated_spans(docs, length), "left")
     pieces = F.transform(_remaining_pieces(F.col("docs.text"), F.col("findings.spans")), _whole_characters)
     cut = found.select(F.struct("docs.*").alias("row"), F.array_join(pieces, "").alias("rest"))
     left = cut.where(F.coalesce(F.col("rest").rlike(r"\S"), F.lit(True)))

@@ -1,6 +1,7 @@
 """Suffix-array deduplication removes exactly the bytes that a brute-force search does."""
 
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -9,6 +10,8 @@ import pytest
 from spokeflow.llm import prefix_doubling
 from spokeflow.llm.repeat_screen import minimizers
 from spokeflow.llm.repeats import cut_repeats, without_repeats
+from spokeflow.operators import broadcasts
+from spokeflow.sources import scratch
 from tests.llm.texts import ODD_TEXTS, bag, documents, edited, prose
 
 
@@ -77,6 +80,38 @@ def test_cut_texts_are_valid_and_keep_their_other_columns(spark):
     )
 
 
+@pytest.fixture
+def text_shuffles(spark, monkeypatch, capsys):
+    """How often each stored step shuffles whole texts for a join. Spark's own broadcasts are switched off."""
+    counts, write_and_read = [], scratch._write_and_read
+
+    def counted(frame, path, long_lists):
+        frame.explain("formatted")
+        plan = capsys.readouterr().out
+        counts.append(len(re.findall(r"\) Exchange\nInput .*\b(?:text|bytes)#.*\n.*ENSURE_REQUIREMENTS", plan)))
+        return write_and_read(frame, path, long_lists)
+
+    monkeypatch.setattr(scratch, "_write_and_read", counted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield counts
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("cut", [cut_repeats, without_repeats])
+def test_texts_are_not_shuffled_to_meet_a_few_spans(spark, text_shuffles, cut):
+    passage = prose(3, 40)
+    scratch.materialize(cut(documents(spark, [(1, f"a{passage}"), (2, f"b{passage}!")])))
+    assert set(text_shuffles) == {0}
+
+
+def test_spans_too_large_to_broadcast_cost_a_step_one_shuffle_of_the_texts(spark, text_shuffles, monkeypatch):
+    monkeypatch.setattr(broadcasts, "JOIN_SIDE_LIMIT_BYTES", 0)
+    rows = list(enumerate([*patchwork(100), None, ""]))
+    rows += [rows[5], (None, f"no id {rows[0][1]}")]
+    assert actual(spark, rows, 100) == brute_force(rows, 100)
+    assert max(text_shuffles) == 1
+
+
 def test_too_short_a_length_is_refused(spark):
     with pytest.raises(ValueError, match="length"):
         cut_repeats(documents(spark, []), 8)
