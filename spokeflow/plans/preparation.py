@@ -51,7 +51,7 @@ def preprocess_net_balance(
     def store_balances() -> DataFrame:
         trips = counted_rentals(spark, data_dir, period)
         cache = Table(spark, f"{root}/{table_name('hourly_counts', period.tag)}")
-        counts = cache.read_or_build(lambda: flows.hourly_route_counts(trips), min_rows=2)
+        counts = cache.read_or_build(lambda: flows.hourly_route_counts(trips, by_time=True), min_rows=2)
         return Table(spark, f"{root}/net_balance").replace(flows.net_balance(counts))
 
     balances, _ = concurrently(
